@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,15 @@ class MaximaJob(StreamJob):
 
     early_results: AppendTable
 
+    def await_ticks(self, count: int) -> None:
+        """Block until a live job has taken in the input at hand and then published ``count`` ticks."""
+        readings, clock = self.queries
+        readings.processAllAvailable()
+        caught_up = time.time_ns() // 1_000_000
+        while sum(tick > caught_up for tick in self.early_results.batch_ids()) < count:
+            if clock.awaitTermination(0.2):
+                raise RuntimeError("The job was stopped before the ticks came.")
+
 
 def start_hourly_maxima(
     spark: SparkSession,

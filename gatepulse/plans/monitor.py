@@ -198,6 +198,20 @@ GROUP BY age, window_start, window_end
 """
 
 
+def ticked_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The open hours' maxima as a live job publishes them on real clock ticks.
+
+    The job runs on for two ticks after the last message, the second of which has nothing new.
+    """
+    source, output = location(data_dir, "temp_messages"), new_folder(spark, "ticked-maxima")
+    job = hourly_maxima.start_hourly_maxima(spark, source, output, every=0.5)
+    try:
+        job.await_ticks(2)
+    finally:
+        job.stop()
+    return job.early_results.read().drop("first_seq")
+
+
 def early_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly maxima per age as of each clock tick that changed them, then the final ones."""
     return maxima.replay_early_results(table(spark, data_dir, "readings"))

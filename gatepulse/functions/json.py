@@ -36,23 +36,29 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
     return fields.select(*typed)
 
 
-def parse_object(text: Column, data_type: str) -> Column:
-    """Parse ``text`` as a struct or map; null unless it is exactly one standard JSON object.
+def parse_object(text: Column, fields: Sequence[str] = ()) -> Column:
+    """The values of a JSON object as texts: a struct with the given fields, or else a map of all.
 
-    ``from_json`` alone ignores whatever follows the first value. So the text is parsed inside an
-    envelope that ends with the text's own hash, which the parser reaches only by way of all of it.
+    Null unless ``text`` is exactly one standard JSON object. ``from_json`` alone ignores whatever
+    follows the first value, so the text is parsed in an array between two seals. They hold its own
+    hash, and come out as its only neighbours only if it is one whole value.
     """
-    seal = F.xxhash64(text)
+    code = F.xxhash64(text).cast("string")
     envelope = F.concat(
-        F.lit('{"items":['), text, F.lit('],"seal":'), seal.cast("string"), F.lit("}")
+        *(F.lit('{"items":[{"_seal":"'), code, F.lit('"},')),
+        text,
+        *(F.lit(',{"_seal":"'), code, F.lit('"}]}')),
     )
-    schema = f"items array<{data_type}>, seal bigint, corrupt string"
+    named = ", ".join(f"`{name}`: string" for name in (*fields, "_seal"))
+    item_type = f"struct<{named}>" if fields else "map<string, string>"
 
     def content(opened: Column) -> Column:
-        intact = opened["corrupt"].isNull() & (opened["seal"] == seal)
-        return F.when(intact & (F.size(opened["items"]) == 1), opened["items"][0])
+        items = opened["items"]
+        sealed = (F.get(items, 0)["_seal"] == code) & (F.get(items, 2)["_seal"] == code)
+        return F.when(opened["corrupt"].isNull() & sealed, items[1])
 
-    return _with_value(F.from_json(envelope, schema, _STANDARD_JSON), content)
+    opened = F.from_json(envelope, f"items array<{item_type}>, corrupt string", _STANDARD_JSON)
+    return _with_value(opened, content)
 
 
 def holds_string(text: Column, field: str, value: Column) -> Column:
@@ -79,7 +85,7 @@ def object_entries(text: Column) -> Column:
             F.when(fields.isNotNull() & spelling_at_risk, verbatim).otherwise(fields)
         )
 
-    parsed = _with_value(parse_object(text, "map<string,string>"), entries)
+    parsed = _with_value(parse_object(text), entries)
     return _with_value(parsed, _last_of_each_key)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 SECOND = 1_000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
+DAY = 24 * HOUR
 
 # The last millisecond of the year 9999.
 LATEST_MS = 253_402_300_799_999
@@ -34,6 +36,16 @@ def _has_shape(text: Column, time_format: str) -> Column:
     return text.rlike(rf"\A(?!0000){digits}\z")
 
 
+def _compact_second(ms: Column) -> Column:
+    """A time from 1970 on as ``COMPACT_SECOND``. ``date_format`` would use the session's zone."""
+    day = F.date_from_unix_date(F.floor(ms / DAY).cast("int"))
+    number = F.year(day).cast("bigint")
+    clock = (F.floor(ms % whole / unit) for whole, unit in pairwise((DAY, HOUR, MINUTE, SECOND)))
+    for two_digits in (F.month(day), F.dayofmonth(day), *clock):
+        number = number * 100 + two_digits
+    return number.cast("string")
+
+
 def floor_to(ms: Column, size_ms: int) -> Column:
     """Start of the epoch-aligned period that holds ``ms``, also for times before 1970."""
     if size_ms <= 0:
@@ -49,11 +61,12 @@ def next_tick(ms: Column, interval_ms: int, offset_ms: int) -> Column:
 def format_time(ms: Column, time_format: str) -> Column:
     """Show a time in one of ``FORMATS``; null outside the years 1970 to 9999."""
     _require_known(time_format)
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    text = F.timestamp_add("MILLISECOND", ms, epoch).cast("string")
-    if time_format.isalpha():
-        text = F.translate(text, "-: ", "")
-    return F.when(ms.between(0, LATEST_MS), F.substring(text, 1, len(time_format)))
+    digits = _compact_second(F.when(ms.between(0, LATEST_MS), ms))
+    parts = (
+        digits.substr(COMPACT_SECOND.index(part) + 1, len(part)) if part.isalpha() else F.lit(part)
+        for part in re.split("([-: ])", time_format)
+    )
+    return F.concat(*parts)
 
 
 def parse_time(text: Column, time_format: str) -> Column:

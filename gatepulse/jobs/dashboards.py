@@ -128,7 +128,7 @@ def start_abnormal_hours(
         )
 
     intake = typed_intake(spark, source, schemas.READINGS, output, every)
-    return StreamJob(intake.each_update(per_hour, hours.upsert), hours.read)
+    return StreamJob(intake.each_update(per_hour, hours), hours.read)
 
 
 def build_hourly_dashboard(

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatepulse import schemas
-from gatepulse.functions.json import parse_records, record_json
+from gatepulse.functions.json import record_json
 from gatepulse.jobs.common import typed_intake
 from gatepulse.operators.readings import TEMP_LIMIT, is_abnormal, route_side_outputs, widen
-from gatepulse.operators.rows import assign_writers, combine_feeds
+from gatepulse.operators.rows import assign_writers, route
 from gatepulse.sinks.tables import write_lines, write_run
 from gatepulse.sources.feeds import Source, read_feed
 from gatepulse.streaming.runner import StreamJob
@@ -30,12 +30,9 @@ def split_wide_readings(
 ) -> DataFrame:
     """Write all readings, with age band and hour, as JSON, and the abnormal ones as typed rows."""
     wide = widen(read_feed(spark, source, schemas.READING))
-    lines = write_lines(wide.select(record_json(wide, wide.columns)), f"{output}/main")
-    routes = {
-        "main": parse_records(lines, wide.schema),
-        "specificTemp": write_run(wide.where(is_abnormal(temp_limit)), f"{output}/abnormal"),
-    }
-    return combine_feeds(routes).withColumnRenamed("feed", "route")
+    write_lines(wide.select(record_json(wide, wide.columns)), f"{output}/main")
+    write_run(wide.where(is_abnormal(temp_limit)), f"{output}/abnormal")
+    return route(wide, {"main": F.lit(True), "specificTemp": is_abnormal(temp_limit)})
 
 
 def start_side_outputs(

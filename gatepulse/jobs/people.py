@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatepulse import schemas
 from gatepulse.jobs.common import typed_intake
+from gatepulse.operators.patterns import list_members
 from gatepulse.operators.readings import (
     BADGE_PATTERN,
     RUN_LENGTH,
@@ -49,9 +50,17 @@ def report_name_runs(
     pattern: str = BADGE_PATTERN,
     min_length: int = RUN_LENGTH,
     limit_ms: int = RUN_LIMIT_MS,
+    list_per_match: bool = False,
 ) -> DataFrame:
-    """Write every quick run of adjacent readings whose names match a pattern, and its readings."""
+    """Write every quick run of adjacent readings whose names match a pattern, and its readings.
+
+    Matches overlap, so ``match_readings`` holds each reading once, and a match's readings are those
+    from its ``first_position`` to its ``last_position``. With ``list_per_match`` they are also
+    written out once per match, which is far larger where runs are long.
+    """
     runs = find_name_runs(read_feed(spark, source, schemas.READINGS), pattern, min_length, limit_ms)
     matches = write_run(runs.matches(), f"{output}/matches")
-    write_run(runs.rows_of(matches), f"{output}/match_readings")
+    members = write_run(runs.members(), f"{output}/match_readings")
+    if list_per_match:
+        write_run(list_members(matches, members), f"{output}/readings_per_match")
     return matches

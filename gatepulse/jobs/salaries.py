@@ -106,7 +106,7 @@ def start_watermarked_salary_windows(
         )
 
     intake = decoded_intake(spark, source, SALARY_DECODER, output, every)
-    return StreamJob(intake.each_update(per_window, windows.upsert), windows.read)
+    return StreamJob(intake.each_update(per_window, windows), windows.read)
 
 
 def start_salary_sessions(

@@ -30,7 +30,7 @@ def start_word_count(
     """Count words as lines arrive, publishing the counts that change."""
     counts = KeyedTable(spark, f"{output}/counts", "word string, word_count bigint", ["word"])
     intake = typed_intake(spark, source, schemas.UNORDERED_LINES, output, every)
-    return StreamJob(intake.each_update(count_words, counts.upsert), counts.read)
+    return StreamJob(intake.each_update(count_words, counts), counts.read)
 
 
 def export_running_counts(

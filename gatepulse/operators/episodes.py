@@ -99,7 +99,7 @@ def ownerships(owner_records: DataFrame) -> DataFrame:
 def episodes_by_owner(episodes: DataFrame, pairs: DataFrame, owner: str = "uid") -> DataFrame:
     """Each episode once per owner of its device, or once with a null owner if there is none."""
     owners = Lookup(pairs.select(owner, "device_id"), "device_id")
-    return owners.enrich(episodes).select(owner, *episodes.columns)
+    return owners.enrich(materialize(episodes, "episodes")).select(owner, *episodes.columns)
 
 
 def summarize_owners(episodes: DataFrame, pairs: DataFrame) -> DataFrame:

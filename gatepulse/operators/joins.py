@@ -21,13 +21,13 @@ _BYTES_PER_FIELD = 16
 class Lookup:
     """A dimension that is fixed and measured once, and can then be joined to many batches.
 
-    A small dimension is broadcast. A larger one is joined by a shuffle in which the facts of hot
-    keys are salted, and only those keys' dimension rows are copied.
+    A small dimension is broadcast. A larger one is joined by a shuffle in which a key that is hot
+    on either side is salted there, and only that key's rows on the other side are copied.
     """
 
     def __init__(self, dimension: DataFrame, key: str):
         self.key = key
-        self.rows = materialize(dimension, "lookup")
+        self.rows = materialize(dimension.where(F.isnotnull(key)), "lookup")
         limit = dimension.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES))
         self.is_small = _size_in_bytes(self.rows) <= int(limit)
 
@@ -35,11 +35,28 @@ class Lookup:
         """Add the dimension's columns to ``facts`` by a left or inner join. Null never matches."""
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.key, how)
-        skew = plan_slices(facts, [self.key])
-        salts = F.when(skew.is_hot, skew.widest).otherwise(1)
-        salted = facts.withColumn("_salt", F.pmod(F.hash(*facts.columns), salts))
-        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(copies, [self.key, "_salt"], how).drop("_salt")
+        fact_salts, own_salts = _salts(facts, self.key), _salts(self.rows, self.key)
+        left = facts.withColumns({"_a": _one_of(facts, fact_salts), "_b": _each_of(own_salts)})
+        right = self.rows.withColumns(
+            {"_a": _each_of(fact_salts), "_b": _one_of(self.rows, own_salts), "_found": F.lit(True)}
+        )
+        # A key that is hot in the dimension has matches, though perhaps not under every salt.
+        joined = left.join(right, [self.key, "_a", "_b"], how)
+        return joined.where(F.col("_found") | (own_salts == 1)).drop("_a", "_b", "_found")
+
+
+def _salts(rows: DataFrame, key: str) -> Column:
+    """The number of salts that a key needs in ``rows``."""
+    skew = plan_slices(rows, [key])
+    return F.when(skew.is_hot, skew.widest).otherwise(1)
+
+
+def _one_of(rows: DataFrame, salts: Column) -> Column:
+    return F.pmod(F.hash(*rows.columns), salts)
+
+
+def _each_of(salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), salts - 1))
 
 
 def _size_in_bytes(rows: DataFrame) -> int:

@@ -1,9 +1,9 @@
 """Row patterns within a time limit, on arrival time.
 
 Rows are ordered by ``received_at``, then ``seq``. Every overlapping match counts, so a burst of n
-rows holds on the order of n² matches. They are counted without being listed: each row sends a probe
-to the far end of its time limit, and one running count over rows and probes tells how many rows lie
-between the two. The work is linear in the rows however dense they are.
+rows holds on the order of n² matches. They are counted without being listed, from each row's
+*reach*: the number of rows within the time limit behind it and ahead of it. That takes work linear
+in the rows, however dense they are.
 """
 
 from __future__ import annotations
@@ -11,11 +11,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatepulse.operators.rows import explode_range
 from gatepulse.operators.running import count, last, running, total
+from gatepulse.operators.skew import plan_slices
 from gatepulse.workspace import materialize
 
 # Kinds of timeline entry, in the order in which a backward walk meets them at one instant. Both
@@ -44,43 +45,35 @@ def burst_members(
     rows: DataFrame, keys: Sequence[str], min_length: int, limit_ms: int
 ) -> DataFrame:
     """The rows that lie in a match of ``burst_matches``, with the number of such matches."""
-    reach = materialize(_reach(rows, keys, limit_ms, look_ahead=True), "burst-reach")
-    members = _members(reach, keys, min_length, last_row_is_member=True)
+    reach = _reach(rows, keys, limit_ms, look_ahead=True).drop("first_seq")
+    members = _members(materialize(reach, "burst-reach"), keys, min_length, counts_last_row=True)
     return members.select(*rows.columns, "match_count")
 
 
 @dataclass(frozen=True)
 class Runs:
-    """The result of ``find_runs``, from which matches and their members are derived."""
+    """The result of ``find_runs``. A row's ``position`` is its place among all rows, from 1."""
 
     columns: Sequence[str]
     reach: DataFrame
     min_length: int
 
     def matches(self) -> DataFrame:
-        """One row per match: its first and last row, the row after it, and its length."""
-        closing = self.reach.selectExpr("_previous AS last_seq", "seq AS next_seq", "_at", "_behind")
+        """One row per match: its first and last row, the row after it, its length and positions."""
+        closing = self.reach.selectExpr(
+            "_previous AS last_seq", "seq AS next_seq", "position - 1 AS last_position", "_behind"
+        )
         lengths = explode_range(closing, F.lit(self.min_length), F.col("_behind") - 1, "run_length")
-        starts = self.reach.selectExpr("_at AS _start", "seq AS first_seq")
-        return (
-            lengths.withColumn("_start", F.col("_at") - F.col("run_length"))
-            .join(starts, "_start")
-            .select("first_seq", "last_seq", "next_seq", "run_length")
+        spans = lengths.withColumn("first_position", F.expr("last_position - run_length + 1"))
+        starts = self.reach.selectExpr("position AS first_position", "seq AS first_seq")
+        return spans.join(starts, "first_position").select(
+            "first_seq", "last_seq", "next_seq", "run_length", "first_position", "last_position"
         )
 
-    def rows_of(self, matches: DataFrame) -> DataFrame:
-        """One row per given match and row in it, with the match's ``first_seq`` and ``last_seq``."""
-        starts = self.reach.selectExpr("seq AS first_seq", "_at AS _start")
-        start = F.col("_start")
-        spans = matches.join(starts, "first_seq")
-        places = explode_range(spans, start, start + F.col("run_length") - 1, "_at")
-        members = self.reach.select("_at", *self.columns)
-        return places.join(members, "_at").select("first_seq", "last_seq", *self.columns)
-
     def members(self) -> DataFrame:
         """The rows that lie in a match, each once, with the number of matches that hold it."""
-        members = _members(self.reach, ["_run"], self.min_length + 1, last_row_is_member=False)
-        return members.select(*self.columns, "match_count")
+        members = _members(self.reach, ["_run"], self.min_length + 1, counts_last_row=False)
+        return members.select(*self.columns, "position", "match_count")
 
 
 def find_runs(rows: DataFrame, qualifies: Column, min_length: int, limit_ms: int) -> Runs:
@@ -96,7 +89,7 @@ def find_runs(rows: DataFrame, qualifies: Column, min_length: int, limit_ms: int
         [],
         ["_time", "seq"],
         {
-            "_at": count(),
+            "position": count(),
             # A run shares its number with the row that ends it, so a match and its next row are
             # simply a burst within one run.
             "_run": count(~F.col("_qualifies")).before(),
@@ -105,12 +98,21 @@ def find_runs(rows: DataFrame, qualifies: Column, min_length: int, limit_ms: int
         },
     )
     in_runs = numbered.where("_qualifies OR _follows_run")
-    candidates = in_runs.select(*rows.columns, "_at", "_run", "_previous")
+    candidates = materialize(in_runs.select(*rows.columns, "position", "_run", "_previous"), "runs")
     reach = _reach(candidates, ["_run"], limit_ms, look_ahead=True).drop("first_seq")
     in_company = reach.where(F.col("_behind") + F.col("_ahead") > min_length + 1)
     return Runs(rows.columns, materialize(in_company, "run-reach"), min_length)
 
 
+def list_members(matches: DataFrame, members: DataFrame) -> DataFrame:
+    """One row per match and member, for any selection of ``Runs.matches``.
+
+    The matches of a run of n rows have on the order of n³ such rows, so select before listing.
+    """
+    places = explode_range(matches, F.col("first_position"), F.col("last_position"), "position")
+    return places.join(members, "position").select("first_seq", "last_seq", *members.columns)
+
+
 def _reach(rows: DataFrame, keys: Sequence[str], limit_ms: int, look_ahead: bool) -> DataFrame:
     """Count the rows within the time limit before each row, and optionally after it.
 
@@ -119,18 +121,50 @@ def _reach(rows: DataFrame, keys: Sequence[str], limit_ms: int, look_ahead: bool
     """
     if limit_ms <= 0:
         raise ValueError("The time limit must be positive.")
-    shifts = {_LOOK_BACK: -limit_ms * 1000, _ROW: 0}
-    if look_ahead:
-        shifts[_LOOK_AHEAD] = limit_ms * 1000
+    limit_us = limit_ms * 1000
+    if not keys:
+        return _reach_by_probes(rows, keys, limit_us, look_ahead)
+    skew = plan_slices(rows, keys)
+    reach = _reach_by_frames(rows.where(~skew.is_hot), keys, limit_us)
+    if skew.cuts:
+        reach = reach.union(_reach_by_probes(rows.where(skew.is_hot), keys, limit_us, look_ahead))
+    return reach
+
+
+def _reach_by_frames(rows: DataFrame, keys: Sequence[str], limit_us: int) -> DataFrame:
+    """For keys that fit in a task. The frames only grow, since Spark rescans a sliding one per row."""
+    time = F.unix_micros("received_at")
+    by_key = Window.partitionBy(*keys)
+    passed = F.row_number().over(by_key.orderBy(F.desc("_time"), F.desc("seq")))
+    backwards = by_key.orderBy(F.desc("_time"))
+    down_to_limit = backwards.rangeBetween(Window.unboundedPreceding, limit_us - 1)
+    beyond_limit = backwards.rangeBetween(Window.unboundedPreceding, -limit_us)
+    return rows.withColumn("_time", time).select(
+        *rows.columns,
+        (F.count("*").over(down_to_limit) - passed + 1).alias("_behind"),
+        (passed - F.count("*").over(beyond_limit)).alias("_ahead"),
+        F.min(F.struct("_time", "seq")).over(down_to_limit)["seq"].alias("first_seq"),
+    )
+
+
+def _reach_by_probes(
+    rows: DataFrame, keys: Sequence[str], limit_us: int, look_ahead: bool
+) -> DataFrame:
+    """For keys of any size.
+
+    Each row sends a probe to the far end of its time limit. One running count over rows and probes
+    then tells how many rows lie between a row and its probe.
+    """
+    shifts = {_LOOK_BACK: -limit_us, _ROW: 0} | ({_LOOK_AHEAD: limit_us} if look_ahead else {})
     time = F.unix_micros("received_at")
     entries = [
         F.struct(F.lit(kind).alias("_kind"), (-time - shift).alias("_time_desc"))
         for kind, shift in shifts.items()
     ]
-    timeline = rows.select("*", F.inline(F.array(*entries)), F.bitwise_not("seq").alias("_seq_desc"))
+    seq_desc = F.bitwise_not("seq").alias("_seq_desc")
     is_row = F.col("_kind") == _ROW
     walked = running(
-        timeline,
+        rows.select("*", F.inline(F.array(*entries)), seq_desc),
         keys,
         ["_time_desc", "_kind", "_seq_desc"],
         {"_passed": count(is_row), "_nearest": last(F.when(is_row, F.col("seq")))},
@@ -151,7 +185,7 @@ def _stretches(rows_in_reach: Column, min_length: int) -> Column:
 
 
 def _members(
-    reach: DataFrame, keys: Sequence[str], min_length: int, last_row_is_member: bool
+    reach: DataFrame, keys: Sequence[str], min_length: int, counts_last_row: bool
 ) -> DataFrame:
     """A row lies in the matches that have begun by it, less those that have ended."""
     ended = total(_stretches(F.col("_behind"), min_length))
@@ -161,7 +195,7 @@ def _members(
         ["_time", "seq"],
         {
             "_begun": total(_stretches(F.col("_ahead"), min_length)),
-            "_ended": ended.before() if last_row_is_member else ended,
+            "_ended": ended.before() if counts_last_row else ended,
         },
     )
     return tallied.withColumn("match_count", F.expr("_begun - _ended")).where("match_count > 0")

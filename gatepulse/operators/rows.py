@@ -48,7 +48,8 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], *order: str) -> DataFra
     others = [name for name in rows.columns if name not in keys]
     if not others:
         return rows.distinct()
-    winner = F.max_by(F.struct(*others), F.struct(*order)).alias("_winner")
+    rank = order[0] if len(order) == 1 else F.struct(*order)
+    winner = F.max_by(F.struct(*others), rank).alias("_winner")
     return rows.groupBy(*keys).agg(winner).select(*keys, "_winner.*").select(*rows.columns)
 
 
@@ -69,7 +70,7 @@ def explode_range(
     starts = F.sequence(low.cast("bigint"), high.cast("bigint"), F.lit(chunk))
     chunks = rows.where(low <= high).withColumn("_from", F.explode(starts))
     # An explicit count, because adaptive execution would merge these few but weighty rows again.
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = chunks.repartition(tasks, *chunks.columns)
     values = F.sequence("_from", F.least(F.col("_from") + (chunk - 1), high))
     return spread.withColumn(name, F.explode(values)).drop("_from")

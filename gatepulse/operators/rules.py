@@ -48,14 +48,16 @@ def match_rules(temps: DataFrame, rules: DataFrame) -> DataFrame:
     """Add ``matching_rules``, and the deciding ``rule_id`` and ``classify``, to distinct temps.
 
     The range join runs as an equi-join. Each rule is filed in a grid whose cells are about as wide
-    as the rule, where it touches at most three; each temp probes its cell in every grid.
+    as the rule, where it touches at most three; each temp probes its cell in each of the at most
+    32 grids.
     """
     filed = (
         rules.where(_CAN_MATCH)
         .withColumn("_grid", F.expr("int(log2(bigint(max_temp) - min_temp))"))
         .withColumn("_cell", F.expr("explode(sequence(min_temp >> _grid, max_temp - 1 >> _grid))"))
     )
-    probes = temps.withColumn("_probed", F.expr("explode(sequence(0, 31))"))
+    grids = filed.agg(F.collect_set("_grid")).first()[0] or [0]
+    probes = temps.withColumn("_probed", F.explode(F.lit(grids)))
     covers = "_grid = _probed AND _cell = temp >> _probed AND temp >= min_temp AND temp < max_temp"
     return (
         probes.join(filed, F.expr(covers), "left")

@@ -47,27 +47,38 @@ class Slicing:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``, which never falls along a key's order."""
+        rows = rows.withColumn(SLICE, F.lit(0))
         if not self.cuts:
-            return rows.withColumn(SLICE, F.lit(0))
-        fields = [_key_hash(self.keys), *(f"`{name}`" for name in self.order)]
-        position = ", ".join(f"{field} AS c{index}" for index, field in enumerate(fields))
-        rows = rows.selectExpr("*", f"struct({position}) AS _position", f"0 AS {SLICE}")
-        levels = self._search_tree()
-        tree_type = f"array<array<{rows.schema['_position'].dataType.simpleString()}>>"
-        rows = rows.withColumn("_cuts", F.from_json(F.lit(json.dumps(levels)), tree_type))
-        # A binary search, unrolled so that it stays in generated code.
-        for level in range(len(levels)):
-            step = f"2 * {SLICE} + int(_cuts[{level}][{SLICE}] < _position)"
-            rows = rows.withColumn(SLICE, F.expr(step))
-        return rows.drop("_position", "_cuts")
-
-    def _search_tree(self) -> list[list[dict]]:
-        """The cuts as the levels of a complete binary tree, padded with the last cut."""
-        depth = len(self.cuts).bit_length()
-        nodes = [{f"c{index}": value for index, value in enumerate(cut)} for cut in self.cuts]
-        nodes += nodes[-1:] * (2**depth - 1 - len(nodes))
-        strides = (2 ** (depth - level) for level in range(depth))
-        return [nodes[stride // 2 - 1 :: stride] for stride in strides]
+            return rows
+        rows = rows.withColumn("_hash", F.expr(_key_hash(self.keys)))
+        columns, types = self._deciding_columns(), dict(rows.dtypes)
+        tree = {name: _tree_levels([cut[at] for cut in self.cuts]) for at, name in columns}
+        tree_type = ", ".join(f"`{name}` array<array<{types[name]}>>" for name in tree)
+        rows = rows.withColumn("_cuts", F.from_json(F.lit(json.dumps(tree)), tree_type))
+        # A binary search, unrolled and on plain columns so that it is fast in generated code.
+        for level in range(len(self.cuts).bit_length()):
+            is_past = "false"
+            for name in reversed(tree):
+                cut = f"_cuts.`{name}`[{level}][{SLICE}]"
+                is_past = f"(`{name}` > {cut} OR `{name}` = {cut} AND {is_past})"
+            rows = rows.withColumn(SLICE, F.expr(f"2 * {SLICE} + int({is_past})"))
+        return rows.drop("_hash", "_cuts")
+
+    def _deciding_columns(self) -> list[tuple[int, str]]:
+        """The leading columns that suffice to tell the cuts apart, each with its place in a cut."""
+        columns = list(enumerate(["_hash", *self.order]))
+        width = 2
+        while len({cut[:width] for cut in self.cuts}) < len(self.cuts) and width < len(columns):
+            width += 1
+        return columns[0 if self.keys else 1 : width]
+
+
+def _tree_levels(values: list) -> list[list]:
+    """Ordered values as the levels of a complete binary search tree, padded with the last one."""
+    depth = len(values).bit_length()
+    padded = values + values[-1:] * (2**depth - 1 - len(values))
+    strides = (2 ** (depth - level) for level in range(depth))
+    return [padded[stride // 2 - 1 :: stride] for stride in strides]
 
 
 def plan_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> Slicing:

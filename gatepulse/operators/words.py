@@ -56,10 +56,12 @@ def frequent_words(lines: DataFrame, one_in: int = 1000) -> DataFrame:
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(word, {counters}) AS sketch"), F.expr("count(*) AS n"))
     )
-    merged = sketches.selectExpr(
-        f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(n) AS total_tokens"
+    # Combining no sketches is an error, which a grouped aggregate never attempts.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
+        F.sum("n").alias("total_tokens"),
     )
-    candidates = merged.where("total_tokens > 0").selectExpr(
+    candidates = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (word, count_estimate)",
         "total_tokens",
     )

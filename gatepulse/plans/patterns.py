@@ -31,7 +31,8 @@ name_runs AS (
 def name_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of two or more readings under the badges a to c that is followed within a second."""
     output = new_folder(spark, "name-runs")
-    return people.report_name_runs(spark, location(data_dir, "readings"), output)
+    matches = people.report_name_runs(spark, location(data_dir, "readings"), output)
+    return matches.drop("first_position", "last_position")
 
 
 NAME_RUNS_SQL = f"""
@@ -42,7 +43,8 @@ SELECT first_seq, last_seq, next_seq, last_place - first_place + 1 AS run_length
 
 def name_run_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings in those runs, each with the number of runs that hold it."""
-    return find_name_runs(table(spark, data_dir, "readings")).members().drop("received_at")
+    members = find_name_runs(table(spark, data_dir, "readings")).members()
+    return members.select(*READING_COLUMNS, "match_count")
 
 
 NAME_RUN_MEMBERS_SQL = f"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from gatepulse import files, schemas
@@ -119,10 +119,10 @@ class KeyedTable:
         self._snapshots = AppendTable(spark, f"{path}/snapshots", stored, file_format)
 
     def upsert(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
-        """Record a batch's new rows and the keys that it removes. No key may occur twice."""
+        """Record a batch's new rows and the rows that it removes. No key may occur twice."""
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted is not None:
-            removals = deleted.select(*self.keys, F.lit(True).alias("_deleted"))
+            removals = deleted.withColumn("_deleted", F.lit(True))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._changes.append(changes.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
         if len(self._in_force(batch_id + 1)[1]) >= self._snapshot_every:
@@ -134,12 +134,21 @@ class KeyedTable:
         self.upsert(rows.join(known, self.keys, "anti"), batch_id)
         return self._changes.read_batches([batch_id]).drop("_batch", "_deleted")
 
-    def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        before: int | None = None,
+        keys_of: DataFrame | None = None,
+        where: Column | None = None,
+    ) -> DataFrame:
         """The current rows, or the rows as they stood before a batch.
 
-        With ``keys_of``, only the rows whose key occurs in that DataFrame.
+        ``keys_of`` keeps the keys that occur in that DataFrame. ``where`` is applied as the files
+        are scanned, so once it holds for a row it must hold for that key's later rows too.
         """
-        return self._current(before, keys_of).drop("_batch", "_deleted")
+        return self._current(before, keys_of, where).drop("_batch", "_deleted")
+
+    def has_batch(self, batch_id: int) -> bool:
+        return self._changes.has_batch(batch_id)
 
     def next_batch_id(self) -> int:
         """The id under which a batch job can add its changes."""
@@ -151,11 +160,15 @@ class KeyedTable:
         covered = max(snapshot, default=-1)
         return snapshot, [each for each in self._changes.batch_ids(before) if each > covered]
 
-    def _current(self, before: int | None, keys_of: DataFrame | None = None) -> DataFrame:
+    def _current(
+        self, before: int | None, keys_of: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
         snapshot, changes = self._in_force(before)
         rows = self._changes.read_batches(changes)
         if snapshot:
             rows = rows.union(self._snapshots.read_batches(snapshot))
+        if where is not None:
+            rows = rows.where(where)
         if keys_of is not None and self.keys:
             rows = having_keys(rows, keys_of, self.keys)
         if len(snapshot + changes) > 1:

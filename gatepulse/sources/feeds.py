@@ -3,7 +3,8 @@
 Jobs take a feed or one of these locations:
 
 - ``PATH``: a Parquet file or folder that has the job's input schema
-- ``text:PATH``: text files, in the order of their names and lines
+- ``parquet:PATH?maxFilesPerTrigger=100``: the same, with reader options
+- ``text:PATH``: text files, in the order of their names and lines; it takes options too
 - ``kafka://HOST:PORT/TOPIC,TOPIC?startingOffsets=latest``: topics, with any consumer options
 - ``socket://HOST:PORT``: lines from a socket, for trying things out
 """
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from gatepulse import files, schemas
 from gatepulse.operators.running import count, running
+from gatepulse.workspace import materialize
 
 # A feed without a seq of its own gives each micro-batch a block of this many numbers.
 SEQ_PER_BATCH = 2**37
@@ -76,8 +78,13 @@ class TextFeed(Feed):
             "line", "_metadata.file_path AS _file", "_metadata.file_block_start AS _split"
         )
 
+    def read(self, spark: SparkSession) -> DataFrame:
+        # Numbering takes several passes, and only a micro-batch splits its files alike on each.
+        lines = _with_row_ids(self.load(spark, streaming=False))
+        return super().numbered(materialize(lines, "text-lines"))
+
     def numbered(self, rows: DataFrame, batch_id: int = 0) -> DataFrame:
-        return super().numbered(rows.withColumn("_row", F.monotonically_increasing_id()), batch_id)
+        return super().numbered(_with_row_ids(rows), batch_id)
 
 
 @dataclass(frozen=True)
@@ -140,7 +147,7 @@ class SocketFeed(Feed):
         return reader.options(host=self.host, port=self.port, numPartitions=1).load().toDF("line")
 
     def numbered(self, rows: DataFrame, batch_id: int = 0) -> DataFrame:
-        return super().numbered(rows.withColumn("_row", F.monotonically_increasing_id()), batch_id)
+        return super().numbered(_with_row_ids(rows), batch_id)
 
 
 Source = Feed | str
@@ -152,10 +159,13 @@ def open_feed(source: Source, schema: str) -> Feed:
         return source
     wants_lines = schema in (schemas.LINES, schemas.UNORDERED_LINES)
     url = urlsplit(source)
+    path, options = source.partition(":")[2].partition("?")[0], dict(parse_qsl(url.query))
+    if url.scheme == "parquet":
+        return TableFeed(path, schema, options)
     if url.scheme == "kafka" and (wants_lines or schema == schemas.MESSAGES):
-        return TopicFeed(url.netloc, url.path.strip("/"), wants_lines, dict(parse_qsl(url.query)))
+        return TopicFeed(url.netloc, url.path.strip("/"), wants_lines, options)
     if url.scheme == "text" and wants_lines:
-        return TextFeed(source.removeprefix("text:"))
+        return TextFeed(path, options)
     if url.scheme == "socket" and wants_lines:
         return SocketFeed(url.hostname, url.port)
     if url.scheme in ("kafka", "text", "socket"):
@@ -165,8 +175,16 @@ def open_feed(source: Source, schema: str) -> Feed:
 
 def read_feed(spark: SparkSession, source: Source | DataFrame, schema: str) -> DataFrame:
     """All rows of a source, with exactly the schema's columns."""
-    rows = source if isinstance(source, DataFrame) else open_feed(source, schema).read(spark)
-    return rows.select(schemas.column_names(schema))
+    columns = schemas.column_names(schema)
+    if isinstance(source, DataFrame):
+        return source.select(*(F.col(f.name).cast(f.dataType) for f in schemas.parsed(schema)))
+    feed = open_feed(source, schema)
+    rows = feed.read(spark) if "seq" in columns else feed.load(spark, streaming=False)
+    return rows.select(columns)
+
+
+def _with_row_ids(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_row", F.monotonically_increasing_id())
 
 
 def _load_files(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gatepulse.operators.decoding import Decoder
-from gatepulse.sinks.tables import AppendTable
+from gatepulse.sinks.tables import AppendTable, KeyedTable
 from gatepulse.sources.feeds import Feed
 from gatepulse.streaming.state import follow_order
 
@@ -85,15 +85,14 @@ class Intake:
         """
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            rows = self.feed.numbered(batch, batch_id)
-            if in_order and not self.feed.arrival:
-                follow_order(rows, self.state_path("seq"), batch_id)
-            if self.decoder is None:
-                _side_by_side(rows, [partial(handle, rows, batch_id) for handle in handlers])
-                return
-            with self.decoder.split(rows) as (records, rejects):
-                self._rejects().append(rejects, batch_id)
-                _side_by_side(rows, [partial(handle, records, batch_id) for handle in handlers])
+            with ExitStack() as caches:
+                records = self.feed.numbered(batch, batch_id)
+                if self.decoder:
+                    records, rejects = caches.enter_context(self.decoder.split(records))
+                    self._rejects().append(rejects, batch_id)
+                if in_order:
+                    follow_order(records, self.state_path("seq"), batch_id)
+                _side_by_side(batch, [partial(handle, records, batch_id) for handle in handlers])
 
         stream = self.feed.stream(self.spark)
         if self.columns is not None:
@@ -101,12 +100,19 @@ class Intake:
         return [self.start(stream.writeStream.foreachBatch(process))]
 
     def each_update(
-        self, aggregate: Callable[[DataFrame], DataFrame], handle: BatchHandler
+        self, aggregate: Callable[[DataFrame], DataFrame], table: KeyedTable
     ) -> list[StreamingQuery]:
-        """Run a streaming aggregation of the valid records, and pass changed rows to ``handle``."""
+        """Run a streaming aggregation of the valid records, and upsert the rows that change."""
+
+        def upsert(changes: DataFrame, batch_id: int) -> None:
+            if table.has_batch(batch_id):
+                # Spark rebuilds a replayed batch's state only if the batch is computed.
+                changes.write.format("noop").mode("append").save()
+            table.upsert(changes, batch_id)
+
         stream = self.feed.stream(self.spark)
         records = self.decoder.records(stream) if self.decoder else stream
-        updates = aggregate(records).writeStream.outputMode("update").foreachBatch(handle)
+        updates = aggregate(records).writeStream.outputMode("update").foreachBatch(upsert)
         with _defaults(self.spark, _STATE_SETTINGS):
             queries = [self.start(updates)]
         if self.decoder:

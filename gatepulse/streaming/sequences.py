@@ -140,7 +140,9 @@ class Sessions:
     def add(self, events: DataFrame, batch_id: int) -> None:
         keys = self._keys
         pieces = session_pieces(events, keys, self._gap_ms, self._summary)
-        stored = self._within_reach(events, batch_id)
+        earliest, latest = events.agg(F.min("ct"), F.max("ct") + self._gap_ms).first()
+        in_reach = (F.col("session_end") >= earliest) & (F.col("session_start") <= latest)
+        stored = self._table.read(before=batch_id, where=in_reach)
         both = pieces.withColumn("_is_new", F.lit(True)).unionByName(
             stored.withColumn("_is_new", F.lit(False))
         )
@@ -151,9 +153,3 @@ class Sessions:
 
     def read(self) -> DataFrame:
         return self._table.read()
-
-    def _within_reach(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """The stored sessions that these events might touch."""
-        earliest, latest = events.agg(F.min("ct"), F.max("ct") + self._gap_ms).first()
-        overlaps = (F.col("session_end") >= earliest) & (F.col("session_start") <= latest)
-        return self._table.read(before=batch_id, keys_of=None).where(overlaps)

@@ -19,6 +19,7 @@ from gatepulse.operators.lateness import window_closed
 from gatepulse.operators.running import Measure, running, totals
 from gatepulse.operators.windows import Summary
 from gatepulse.sinks.tables import AppendTable, KeyedTable
+from gatepulse.workspace import cached
 
 
 class OutOfOrderInput(RuntimeError):
@@ -77,11 +78,16 @@ def carried_scan(path: str, batch_id: int) -> Callable[..., DataFrame]:
     return scan
 
 
-def accumulate(table: KeyedTable, summary: Summary, summaries: DataFrame, batch_id: int) -> None:
-    """Merge a batch's summaries into the table's rows for the same keys, however old those are."""
-    earlier = table.read(before=batch_id, keys_of=summaries)
-    both = summaries.unionByName(earlier, allowMissingColumns=True)
-    table.upsert(summary.merge(both, table.keys), batch_id)
+def accumulate(table: KeyedTable, summary: Summary, windows: DataFrame, batch_id: int) -> None:
+    """Merge a batch's window summaries into the table's, however old those windows are."""
+    if batch_id == 0:
+        table.upsert(windows, batch_id)
+        return
+    with cached(windows):
+        start = F.col("window_start")
+        in_range = start.between(*windows.agg(F.min(start), F.max(start)).first())
+        earlier = table.read(before=batch_id, keys_of=windows, where=in_range)
+        table.upsert(summary.merge(windows.unionByName(earlier), table.keys), batch_id)
 
 
 class ClosingWindows:

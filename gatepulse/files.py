@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import uuid
+from typing import Any
 
 from pyspark.sql import SparkSession
 
@@ -40,23 +42,23 @@ def commit(spark: SparkSession, staged: str, target: str) -> None:
         raise OSError(f"Cannot commit {target}; is another job writing to the same place?")
 
 
-def read_text(spark: SparkSession, path: str) -> str:
-    """The content of a small UTF-8 file."""
+def read_json(spark: SparkSession, path: str) -> Any:
+    """The value in a small JSON file."""
     system, location = _locate(spark, path)
     stream = system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return json.loads(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that appears whole or not at all."""
+def write_json(spark: SparkSession, path: str, value: Any) -> None:
+    """Create a small JSON file that appears whole or not at all."""
     staged = f"{path}.{uuid.uuid4().hex}.staged"
     system, location = _locate(spark, staged)
     stream = system.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(json.dumps(value).encode())
     finally:
         stream.close()
     commit(spark, staged, path)

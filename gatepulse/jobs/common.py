@@ -6,9 +6,6 @@ a stream's progress and state in ``_checkpoint``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +13,7 @@ from gatepulse.operators.decoding import Decoder
 from gatepulse.sinks.tables import write_run
 from gatepulse.sources.feeds import Source, open_feed, read_feed
 from gatepulse.streaming.runner import Intake
+from gatepulse.workspace import caching
 
 
 def typed_intake(
@@ -39,19 +37,17 @@ def decoded_intake(
     return Intake(spark, feed, checkpoint, every, decoder, f"{output}/quarantine")
 
 
-@contextmanager
-def decoded(
-    spark: SparkSession, source: Source, decoder: Decoder, quarantine: str
-) -> Iterator[DataFrame]:
-    """The valid records of a whole source, cached, once its rejects are in quarantine."""
-    with decoder.split(read_feed(spark, source, decoder.raw_schema)) as (records, rejects):
-        write_run(rejects, quarantine)
-        yield records
+def decode(spark: SparkSession, source: Source, decoder: Decoder, quarantine: str) -> DataFrame:
+    """The valid records of a whole source, once its rejects are in quarantine."""
+    records, rejects = decoder.split(read_feed(spark, source, decoder.raw_schema))
+    write_run(rejects, quarantine)
+    return records
 
 
+@caching()
 def load_lines(spark: SparkSession, source: Source, decoder: Decoder, output: str) -> DataFrame:
     """Write a source's records and rejects, and return one row per line with ``is_valid``."""
-    with decoder.split(read_feed(spark, source, decoder.raw_schema)) as (records, rejects):
-        valid = write_run(records, f"{output}/records").withColumn("is_valid", F.lit(True))
-        invalid = write_run(rejects, f"{output}/quarantine").selectExpr("seq", "false AS is_valid")
+    records, rejects = decoder.split(read_feed(spark, source, decoder.raw_schema))
+    valid = write_run(records, f"{output}/records").withColumn("is_valid", F.lit(True))
+    invalid = write_run(rejects, f"{output}/quarantine").selectExpr("seq", "false AS is_valid")
     return invalid.unionByName(valid, allowMissingColumns=True)

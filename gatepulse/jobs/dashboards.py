@@ -17,7 +17,7 @@ from gatepulse.sinks.tables import KeyedTable, write_run
 from gatepulse.sources.feeds import Source, read_feed
 from gatepulse.streaming.runner import StreamJob
 from gatepulse.streaming.state import carried_scan
-from gatepulse.workspace import cached
+from gatepulse.workspace import reusable
 
 VISIT_INDEX, ABNORMAL_INDEX = "allcount", "specificcount"
 
@@ -97,9 +97,9 @@ def start_band_totals(
         ):
             parts = parts.unionByName(part, allowMissingColumns=True)
         sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("pv", "band_uv", "first_seen"))
-        with cached(parts.groupBy("age_range").agg(*sums, F.max("max_temp").alias("max_temp"))) as bands:
-            site = bands.agg(F.sum("first_seen")).scalar()
-            totals.upsert(bands.withColumn("uv", site), batch_id)
+        bands = parts.groupBy("age_range").agg(*sums, F.max("max_temp").alias("max_temp"))
+        bands = reusable(bands, "bands")
+        totals.upsert(bands.withColumn("uv", bands.agg(F.sum("first_seen")).scalar()), batch_id)
 
     queries = intake.only("name", "age", "temp").each_batch(update)
     return StreamJob(queries, lambda: totals.read().drop("first_seen"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatepulse import schemas
-from gatepulse.jobs.common import decoded, decoded_intake, typed_intake
+from gatepulse.jobs.common import decode, decoded_intake, typed_intake
 from gatepulse.operators.decoding import MESSAGE_DECODER
 from gatepulse.operators.messages import TOPIC_PARTITIONS, offset_entries, outgoing_messages
 from gatepulse.operators.readings import document_id
@@ -16,6 +16,7 @@ from gatepulse.sinks.stores import Store, open_set, open_store
 from gatepulse.sinks.tables import KeyedTable, write_run
 from gatepulse.sources.feeds import Source, read_feed
 from gatepulse.streaming.runner import StreamJob
+from gatepulse.workspace import caching
 
 OFFSET_ENTRY = f"store_key string, {schemas.MESSAGE_ORIGIN}, stored_at bigint, seq bigint"
 INDEXED_READING = f"doc_id string, {schemas.READING}, {schemas.MESSAGE_ORIGIN}"
@@ -79,11 +80,8 @@ def start_visitor_set(
     """Keep the set of everyone ever measured. The result has the members and their number."""
     members = open_set(spark, store, "name")
 
-    def new_names(readings: DataFrame) -> DataFrame:
-        return readings.select("name").where("name IS NOT NULL").distinct()
-
     def add(readings: DataFrame, batch_id: int) -> None:
-        members.upsert(new_names(readings), batch_id)
+        members.upsert(readings.select("name").where("name IS NOT NULL").distinct(), batch_id)
 
     def content() -> DataFrame:
         names = members.read()
@@ -102,6 +100,7 @@ def load_reading_table(spark: SparkSession, readings: Source, output: str) -> Da
     return table.read().drop("seq")
 
 
+@caching()
 def merge_messages(spark: SparkSession, messages: Source, output: str) -> DataFrame:
     """Merge messages into the document table, all or nothing. Repeating a merge changes nothing.
 
@@ -110,12 +109,12 @@ def merge_messages(spark: SparkSession, messages: Source, output: str) -> DataFr
     """
     table = _reading_table(spark, output)
     stored = table.read().selectExpr("doc_id", "seq AS stored_seq", "merge_action AS stored_action")
-    with decoded(spark, messages, MESSAGE_DECODER, f"{output}/quarantine") as records:
-        offered = _documents(records.select(*schemas.READING_COLUMNS)).join(stored, "doc_id", "left")
-        changes = offered.where("stored_action IS NULL OR stored_action = 'kept' OR seq > stored_seq")
-        was_loaded = F.col("stored_action").isin("kept", "updated")
-        action = F.when(was_loaded, "updated").otherwise("inserted")
-        table.upsert(changes.withColumn("merge_action", action), table.next_batch_id())
+    records = decode(spark, messages, MESSAGE_DECODER, f"{output}/quarantine")
+    offered = _documents(records.select(*schemas.READING_COLUMNS)).join(stored, "doc_id", "left")
+    changes = offered.where("stored_action IS NULL OR stored_action = 'kept' OR seq > stored_seq")
+    was_loaded = F.col("stored_action").isin("kept", "updated")
+    action = F.when(was_loaded, "updated").otherwise("inserted")
+    table.upsert(changes.withColumn("merge_action", action), table.next_batch_id())
     return table.read().drop("seq")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gatepulse import schemas
 from gatepulse.functions.json import record_json
-from gatepulse.jobs.common import decoded, typed_intake
+from gatepulse.jobs.common import decode, typed_intake
 from gatepulse.operators import departments
 from gatepulse.operators.decoding import REMARK_DECODER
 from gatepulse.operators.joins import Lookup
@@ -16,6 +16,7 @@ from gatepulse.sinks.tables import AppendTable, write_lines, write_run
 from gatepulse.sources.feeds import Source, open_feed, read_feed
 from gatepulse.streaming.runner import StreamJob
 from gatepulse.streaming.state import carried_scan, follow_order
+from gatepulse.workspace import caching
 
 ENRICHED_EMPLOYEE = f"{schemas.EMPLOYEES}, remark string"
 EXPORT_COUNTER = "ACC_PV"
@@ -75,7 +76,7 @@ def start_live_enrichment(
         enriched.append(departments.with_remark_as_of(records, news.where(is_due), scan), batch_id)
 
     streams = {
-        "employees": intake.feed.stream(spark),
+        "employees": intake.stream(),
         "updates": open_feed(updates, schemas.DEPARTMENTS).stream(spark),
     }
     both = combine_feeds(streams, fill=dict.fromkeys(("name", "age", "remark")))
@@ -96,12 +97,13 @@ def start_visit_counts(
     return StreamJob(intake.each_batch(count, in_order=True), counts.read)
 
 
+@caching()
 def enrich_from_file(
     spark: SparkSession, employees: Source, lookup: Source, output: str
 ) -> DataFrame:
     """Add remarks from a hand-kept lookup file, in which a code's last line counts."""
-    with decoded(spark, lookup, REMARK_DECODER, f"{output}/quarantine") as entries:
-        remarks = Lookup(departments.latest_updates(entries, "code"), "code")
+    entries = decode(spark, lookup, REMARK_DECODER, f"{output}/quarantine")
+    remarks = Lookup(departments.latest_updates(entries, "code"), "code")
     records = read_feed(spark, employees, schemas.EMPLOYEES).selectExpr("seq", "dep AS code", "name")
     enriched = departments.with_latest_remark(records, remarks, UNLISTED_REMARK)
     return write_run(enriched.withColumnRenamed("code", "num"), f"{output}/records")

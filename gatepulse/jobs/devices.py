@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatepulse.jobs.common import decoded, decoded_intake, load_lines
+from gatepulse.jobs.common import decode, decoded_intake, load_lines
 from gatepulse.operators import episodes
 from gatepulse.operators.decoding import DEVICE_DECODER, OWNER_DECODER
 from gatepulse.sinks.tables import write_run
 from gatepulse.sources.feeds import Source
 from gatepulse.streaming.runner import StreamJob
 from gatepulse.streaming.sequences import ClosedEpisodes
+from gatepulse.workspace import caching
 
 
 def load_device_lines(spark: SparkSession, source: Source, output: str) -> DataFrame:
@@ -18,27 +19,27 @@ def load_device_lines(spark: SparkSession, source: Source, output: str) -> DataF
     return load_lines(spark, source, DEVICE_DECODER, output)
 
 
+@caching()
 def load_owner_lines(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Write the distinct pairs of owner and device, and quarantine lines that name no device."""
-    with decoded(spark, source, OWNER_DECODER, f"{output}/quarantine") as records:
-        return write_run(episodes.ownerships(records), f"{output}/ownerships")
+    records = decode(spark, source, OWNER_DECODER, f"{output}/quarantine")
+    return write_run(episodes.ownerships(records), f"{output}/ownerships")
 
 
+@caching()
 def report_device_states(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Write, for every meter reading, how long its device has been abnormal."""
-    with decoded(spark, source, DEVICE_DECODER, f"{output}/quarantine") as readings:
-        return write_run(episodes.device_states(readings), f"{output}/states")
+    readings = decode(spark, source, DEVICE_DECODER, f"{output}/quarantine")
+    return write_run(episodes.device_states(readings), f"{output}/states")
 
 
+@caching()
 def report_episodes(spark: SparkSession, meters: Source, owners: Source, output: str) -> DataFrame:
     """Write each abnormal episode once for every owner of its device."""
-    with (
-        decoded(spark, meters, DEVICE_DECODER, f"{output}/quarantine/meters") as readings,
-        decoded(spark, owners, OWNER_DECODER, f"{output}/quarantine/owners") as records,
-    ):
-        pairs = episodes.ownerships(records)
-        report = episodes.episodes_by_owner(episodes.find_episodes(readings), pairs)
-        return write_run(report, f"{output}/report")
+    readings = decode(spark, meters, DEVICE_DECODER, f"{output}/quarantine/meters")
+    pairs = episodes.ownerships(decode(spark, owners, OWNER_DECODER, f"{output}/quarantine/owners"))
+    report = episodes.episodes_by_owner(episodes.find_episodes(readings), pairs)
+    return write_run(report, f"{output}/report")
 
 
 def start_episode_alerts(

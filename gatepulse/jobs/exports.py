@@ -48,7 +48,7 @@ def start_side_outputs(
     Each route has its own folder. They share one commit log, so they always advance together.
     """
     intake = typed_intake(spark, source, schemas.READING, output, every)
-    routed = route_side_outputs(intake.feed.stream(spark), temp_limit)
+    routed = route_side_outputs(intake.stream(), temp_limit)
     path = f"{output}/routes"
     query = intake.start(routed.writeStream.format("parquet").partitionBy("route").option("path", path))
     return StreamJob(

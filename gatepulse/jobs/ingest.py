@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatepulse import files, schemas
-from gatepulse.jobs.common import decoded, decoded_intake
+from gatepulse.jobs.common import decode, decoded_intake
 from gatepulse.operators.decoding import MESSAGE_DECODER
 from gatepulse.operators.rows import combine_feeds
 from gatepulse.sinks.console import print_rows
 from gatepulse.sinks.tables import AppendTable, write_run
-from gatepulse.sources.feeds import Source, TopicFeed, open_feed, read_feed
-from gatepulse.streaming.runner import StreamJob
+from gatepulse.sources.feeds import Source, TopicFeed, read_feed
+from gatepulse.streaming.runner import Intake, StreamJob
+from gatepulse.workspace import caching
 
 READING_WITH_ORIGIN = f"{schemas.READING}, {schemas.MESSAGE_ORIGIN}"
 
@@ -53,33 +54,35 @@ def start_live_tail(
     Messages that were there when the job first started are passed over. A batch that is replayed
     after a failure may be printed again, but is logged once.
     """
-    feed = open_feed(source, schemas.MESSAGES)
-    if isinstance(feed, TopicFeed):
-        feed = replace(feed, options={**feed.options, "startingOffsets": "latest"})
-        is_new = F.lit(True)
-    else:
-        bookmark = f"{output}/_checkpoint/backlog_end"
-        if not files.exists(spark, bookmark):
-            backlog_end = feed.read(spark).agg(F.max("seq")).first()[0]
-            files.write_text(spark, bookmark, "" if backlog_end is None else str(backlog_end))
-        recorded = files.read_text(spark, bookmark)
-        is_new = F.col("seq") > int(recorded) if recorded else F.lit(True)
     log = AppendTable(spark, f"{output}/printed", f"label string, {READING_WITH_ORIGIN}")
 
     def show(readings: DataFrame, batch_id: int) -> None:
-        new = readings.where(is_new)
-        print_rows(new.drop("seq", "received_at"), label)
-        log.append(new.withColumn("label", F.lit(label)), batch_id)
+        print_rows(readings.drop("seq", "received_at"), label)
+        log.append(readings.withColumn("label", F.lit(label)), batch_id)
 
-    intake = decoded_intake(spark, feed, MESSAGE_DECODER, output, every)
+    intake = _from_latest(decoded_intake(spark, source, MESSAGE_DECODER, output, every))
     return StreamJob(intake.each_batch(show), log.read)
 
 
+def _from_latest(intake: Intake) -> Intake:
+    """Start at a feed's present end. A broker knows its end; for files it is noted down once."""
+    spark, feed = intake.spark, intake.feed
+    if isinstance(feed, TopicFeed):
+        options = {**feed.options, "startingOffsets": "latest"}
+        return replace(intake, feed=replace(feed, options=options))
+    bookmark = intake.state_path("backlog_end")
+    if not files.exists(spark, bookmark):
+        files.write_json(spark, bookmark, feed.read(spark).agg(F.max("seq")).first()[0])
+    backlog_end = files.read_json(spark, bookmark)
+    return intake if backlog_end is None else intake.where(F.col("seq") > backlog_end)
+
+
+@caching()
 def combine_readings(
     spark: SparkSession, readings: Source, messages: Source, output: str
 ) -> DataFrame:
     """Write typed readings and decoded messages as one feed, labelled by origin. Duplicates stay."""
     typed = read_feed(spark, readings, schemas.READING)
-    with decoded(spark, messages, MESSAGE_DECODER, f"{output}/quarantine") as records:
-        feeds = {"readings": typed, "temp_messages": records.select(typed.columns)}
-        return write_run(combine_feeds(feeds), f"{output}/readings")
+    records = decode(spark, messages, MESSAGE_DECODER, f"{output}/quarantine")
+    feeds = {"readings": typed, "temp_messages": records.select(typed.columns)}
+    return write_run(combine_feeds(feeds), f"{output}/readings")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gatepulse.jobs.common import decoded_intake, load_lines
 from gatepulse.operators.decoding import SALARY_DECODER
+from gatepulse.operators.lateness import place_in_windows
 from gatepulse.operators.salaries import (
     COUNTRY_WINDOW,
     LATE_WINDOW_SUMMARY,
@@ -16,8 +17,6 @@ from gatepulse.operators.salaries import (
     SESSION_SUMMARY,
     WINDOW_MS,
     WINDOW_SUMMARY,
-    is_late,
-    place_events,
     present_sessions,
 )
 from gatepulse.sinks.tables import KeyedTable
@@ -48,7 +47,8 @@ def start_salary_windows(
 
     def add(events: DataFrame, batch_id: int) -> None:
         before, after = follow_watermark(events, intake.state_path("watermark"), batch_id)
-        windows.add(place_events(events, size_ms, before).where(~is_late()), after, batch_id)
+        placed = place_in_windows(events, size_ms, watermark_ms=before)
+        windows.add(placed.where("NOT is_late"), after, batch_id)
 
     return StreamJob(intake.each_batch(add, in_order=True), windows.read)
 
@@ -69,7 +69,7 @@ def start_corrected_salary_windows(
 
     def add(events: DataFrame, batch_id: int) -> None:
         before, _ = follow_watermark(events, intake.state_path("watermark"), batch_id)
-        kept = place_events(events, size_ms, before).where(~is_late(lateness_ms))
+        kept = place_in_windows(events, size_ms, lateness_ms, before).where("NOT is_too_late")
         fresh = LATE_WINDOW_SUMMARY.summarize(kept, COUNTRY_WINDOW)
         accumulate(windows, LATE_WINDOW_SUMMARY, fresh, batch_id)
 
@@ -87,7 +87,7 @@ def start_watermarked_salary_windows(
 ) -> StreamJob:
     """Keep salary windows on Spark's own watermark, which releases the state of old windows.
 
-    This is the cheapest form, as lines are never ordered. Every line up to ``lateness_ms`` late
+    This is the cheapest form, with a single pass per batch. Every line up to ``lateness_ms`` late
     counts. A later one may count too, because the watermark moves only between micro-batches.
     """
     windows = KeyedTable(spark, f"{output}/windows", SALARY_WINDOW_SCHEMA, COUNTRY_WINDOW)

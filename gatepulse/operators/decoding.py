@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +12,7 @@ from gatepulse import schemas
 from gatepulse.functions import json, times
 from gatepulse.functions.text import comma_fields, strict_integer, tokens, trimmed
 from gatepulse.operators.rows import evaluate_once
-from gatepulse.workspace import cached
+from gatepulse.workspace import reusable
 
 # The level that a meter reports when all is well. Meters may leave it out.
 NORMAL_LEVEL = 220
@@ -38,14 +37,13 @@ class Decoder:
         """The invalid rows, with their raw text and the first reason that applies."""
         return self._rejects(self.check(raw))
 
-    @contextmanager
-    def split(self, raw: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """Records and rejects from a single decoding pass, cached for the length of the block."""
+    def split(self, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Records and rejects from a single decoding pass, kept for reuse."""
         text_of_rejects = F.when(F.col("reason").isNotNull(), F.col(self.raw_column))
         columns = dict.fromkeys(schemas.column_names(f"{self.record_schema}, {self.reject_schema}"))
         checked = self.check(raw).withColumn(self.raw_column, text_of_rejects).select(*columns)
-        with cached(checked):
-            yield self._records(checked), self._rejects(checked)
+        kept = reusable(checked, "decoded")
+        return self._records(kept), self._rejects(kept)
 
     def _records(self, checked: DataFrame) -> DataFrame:
         return checked.where("reason IS NULL").select(schemas.column_names(self.record_schema))

@@ -13,7 +13,7 @@ from gatepulse.operators.components import connected_components
 from gatepulse.operators.decoding import NORMAL_LEVEL
 from gatepulse.operators.joins import Lookup
 from gatepulse.operators.running import count, highest, running
-from gatepulse.workspace import materialize
+from gatepulse.workspace import reusable
 
 EPISODE_SCHEMA = (
     "device_id string, start_seq bigint, start_time bigint, stop_time bigint, duration bigint"
@@ -99,7 +99,7 @@ def ownerships(owner_records: DataFrame) -> DataFrame:
 def episodes_by_owner(episodes: DataFrame, pairs: DataFrame, owner: str = "uid") -> DataFrame:
     """Each episode once per owner of its device, or once with a null owner if there is none."""
     owners = Lookup(pairs.select(owner, "device_id"), "device_id")
-    return owners.enrich(materialize(episodes, "episodes")).select(owner, *episodes.columns)
+    return owners.enrich(reusable(episodes, "episodes")).select(owner, *episodes.columns)
 
 
 def summarize_owners(episodes: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -122,7 +122,7 @@ def summarize_owners(episodes: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def group_owners(pairs: DataFrame) -> DataFrame:
     """Group owners who share devices, directly or through others, under their smallest ``uid``."""
-    pairs = materialize(pairs.select("uid", "device_id"), "ownerships")
+    pairs = reusable(pairs.select("uid", "device_id"), "ownerships")
     # Linking each owner to one owner of the device connects them all, without listing their pairs.
     first_owners = pairs.groupBy("device_id").agg(F.min("uid").alias("first_owner"))
     devices = Lookup(first_owners, "device_id")
@@ -133,7 +133,7 @@ def group_owners(pairs: DataFrame) -> DataFrame:
     credits = pairs.selectExpr("uid", "0 AS devices").union(devices.rows.selectExpr("first_owner", "1"))
     owners = credits.groupBy("uid").agg(F.sum("devices").alias("devices"))
     labelled = owners.join(groups, "uid", "left")
-    grouped = materialize(labelled.withColumn("group_uid", F.coalesce("group_uid", "uid")), "groups")
+    grouped = reusable(labelled.withColumn("group_uid", F.coalesce("group_uid", "uid")), "groups")
     sizes = grouped.groupBy("group_uid").agg(
         F.count("*").alias("owner_count"), F.sum("devices").alias("device_count")
     )

@@ -10,7 +10,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from gatepulse.operators.running import last, running
 from gatepulse.operators.skew import plan_slices
-from gatepulse.workspace import materialize
+from gatepulse.workspace import reusable
 
 # Session setting for the largest dimension, in uncompressed bytes, that may be broadcast.
 BROADCAST_BYTES_SETTING = "spark.gatepulse.broadcastBytes"
@@ -27,7 +27,7 @@ class Lookup:
 
     def __init__(self, dimension: DataFrame, key: str):
         self.key = key
-        self.rows = materialize(dimension.where(F.isnotnull(key)), "lookup")
+        self.rows = reusable(dimension.where(F.isnotnull(key)), "lookup")
         limit = dimension.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES))
         self.is_small = _size_in_bytes(self.rows) <= int(limit)
 

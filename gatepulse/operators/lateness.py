@@ -7,31 +7,70 @@ replay or a backfill drops exactly the rows that the live job dropped.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatepulse.functions.times import SECOND
-from gatepulse.operators.running import highest, running
+from gatepulse.functions.times import SECOND, floor_to
+from gatepulse.operators.joins import Lookup
+from gatepulse.operators.running import highest, lowest, running
+from gatepulse.operators.windows import tumble
+from gatepulse.workspace import reusable
 
 
-def with_watermark(rows: DataFrame, floor_ms: int = 0) -> DataFrame:
-    """Add ``watermark_ms``: the highest ``ct`` of all earlier rows, and at least ``floor_ms``."""
-    marked = running(rows, [], ["seq"], {"watermark_ms": highest("ct").before()})
-    return marked.withColumn("watermark_ms", F.greatest("watermark_ms", F.lit(floor_ms)))
+def audit_lateness(rows: DataFrame, delay_ms: int = 5 * SECOND) -> DataFrame:
+    """Each row's watermark, how far it lags behind, and whether ``delay_ms`` would cover that."""
+    marked = running(rows.select("seq", "ct"), [], ["seq"], {"_seen": highest("ct").before()})
+    ct, watermark = F.col("ct"), F.greatest("_seen", F.lit(0))
+    return marked.select(
+        "seq",
+        ct,
+        watermark.alias("watermark_ms"),
+        F.try_subtract(F.greatest(watermark, ct), ct).alias("lag_ms"),
+        (ct < watermark).alias("is_late"),
+        (ct < watermark - delay_ms).alias("is_late_with_delay"),
+    )
 
 
-def window_closed(watermark_ms: Column, lateness_ms: int = 0) -> Column:
-    """Whether the watermark has reached the window's last millisecond plus ``lateness_ms``."""
-    return watermark_ms - lateness_ms >= F.col("window_end") - 1
+def window_closed(watermark_ms: int) -> Column:
+    """Whether the watermark has reached the window's last millisecond."""
+    return F.col("window_end") - 1 <= watermark_ms
 
 
-def audit_lateness(rows: DataFrame, delay_ms: int = 5 * SECOND) -> DataFrame:
-    """How far each row lags behind the watermark, and whether ``delay_ms`` would have covered it."""
-    lag = F.try_subtract(F.greatest("watermark_ms", "ct"), "ct")
-    return with_watermark(rows.select("seq", "ct")).withColumns(
-        {
-            "lag_ms": lag,
-            "is_late": F.col("ct") < F.col("watermark_ms"),
-            "is_late_with_delay": F.col("ct") < F.col("watermark_ms") - delay_ms,
-        }
+def place_in_windows(
+    rows: DataFrame, size_ms: int, lateness_ms: int = 0, watermark_ms: int = 0
+) -> DataFrame:
+    """Add each row's tumbling window of ``ct``, and whether the row came after that window closed.
+
+    ``is_late`` says that it did, and ``is_too_late`` that it would have even if the window had been
+    held open ``lateness_ms`` longer. ``watermark_ms`` is the watermark before the first row.
+
+    The rows are neither sorted nor shuffled: a row is late if its ``seq`` is above that of the row
+    that closed its window, and those are found from one aggregate per window.
+    """
+    windowed = tumble(rows, F.col("ct"), size_ms)
+    graces = {"is_late": 0, "is_too_late": lateness_ms}
+    closers = Lookup(_closing_seqs(windowed, size_ms, graces), "window_start")
+    flags = {
+        name: window_closed(watermark_ms - grace) | (F.col("seq") > F.coalesce(name, "seq"))
+        for name, grace in graces.items()
+    }
+    return closers.enrich(windowed).withColumns(flags)
+
+
+def _closing_seqs(windowed: DataFrame, size_ms: int, graces: Mapping[str, int]) -> DataFrame:
+    """For each window and grace period, the ``seq`` of the first row that closes it, if any."""
+    latest_closed = [
+        floor_to(F.try_subtract("ct", F.lit(grace + size_ms - 1)), size_ms).alias(name)
+        for name, grace in graces.items()
+    ]
+    own_window = F.col("window_start").alias("own")
+    firsts = windowed.groupBy(own_window, *latest_closed).agg(F.min("seq").alias("seq"))
+    mentions = firsts.unpivot("seq", ["own", *graces], "role", "window_start")
+    per_window = mentions.where("window_start IS NOT NULL").groupBy("window_start").agg(
+        *(F.min(F.when(F.col("role") == name, F.col("seq"))).alias(name) for name in graces)
     )
+    # A row that closes a window closes all earlier ones too.
+    backwards = reusable(per_window, "closings").withColumn("_back", F.bitwise_not("window_start"))
+    return running(backwards, [], ["_back"], {name: lowest(name) for name in graces}).drop("_back")

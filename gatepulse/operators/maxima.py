@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatepulse.functions.times import HOUR, SECOND, next_tick
-from gatepulse.operators.lateness import window_closed, with_watermark
+from gatepulse.operators.lateness import place_in_windows
 from gatepulse.operators.readings import arrival_ms
-from gatepulse.operators.windows import WINDOW, WINDOW_SCHEMA, Summary, maxima_by_tick, tumble
+from gatepulse.operators.windows import WINDOW, WINDOW_SCHEMA, Summary, maxima_by_tick
 
 TICK_INTERVAL_MS, TICK_OFFSET_MS = 10 * SECOND, 2 * SECOND
 
@@ -32,10 +32,9 @@ MAXIMUM_SUMMARY = Summary(
 )
 
 
-def punctual_readings(readings: DataFrame, size_ms: int = HOUR, floor_ms: int = 0) -> DataFrame:
+def punctual_readings(readings: DataFrame, size_ms: int = HOUR, watermark_ms: int = 0) -> DataFrame:
     """The readings that came before the watermark passed their window, with that window."""
-    placed = tumble(with_watermark(readings, floor_ms), F.col("ct"), size_ms)
-    return placed.where(~window_closed(F.col("watermark_ms")))
+    return place_in_windows(readings, size_ms, watermark_ms=watermark_ms).where("NOT is_late")
 
 
 def replay_early_results(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gatepulse.operators.rows import explode_range
 from gatepulse.operators.running import count, last, running, total
 from gatepulse.operators.skew import plan_slices
-from gatepulse.workspace import materialize
+from gatepulse.workspace import reusable
 
 # Kinds of timeline entry, in the order in which a backward walk meets them at one instant. Both
 # probes thereby leave out rows that lie exactly one time limit away.
@@ -46,7 +46,7 @@ def burst_members(
 ) -> DataFrame:
     """The rows that lie in a match of ``burst_matches``, with the number of such matches."""
     reach = _reach(rows, keys, limit_ms, look_ahead=True).drop("first_seq")
-    members = _members(materialize(reach, "burst-reach"), keys, min_length, counts_last_row=True)
+    members = _members(reusable(reach, "burst-reach"), keys, min_length, counts_last_row=True)
     return members.select(*rows.columns, "match_count")
 
 
@@ -98,10 +98,10 @@ def find_runs(rows: DataFrame, qualifies: Column, min_length: int, limit_ms: int
         },
     )
     in_runs = numbered.where("_qualifies OR _follows_run")
-    candidates = materialize(in_runs.select(*rows.columns, "position", "_run", "_previous"), "runs")
+    candidates = reusable(in_runs.select(*rows.columns, "position", "_run", "_previous"), "runs")
     reach = _reach(candidates, ["_run"], limit_ms, look_ahead=True).drop("first_seq")
     in_company = reach.where(F.col("_behind") + F.col("_ahead") > min_length + 1)
-    return Runs(rows.columns, materialize(in_company, "run-reach"), min_length)
+    return Runs(rows.columns, reusable(in_company, "run-reach"), min_length)
 
 
 def list_members(matches: DataFrame, members: DataFrame) -> DataFrame:

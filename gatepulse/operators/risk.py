@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gatepulse.operators.readings import is_abnormal
 from gatepulse.operators.running import last, running
-from gatepulse.workspace import materialize
+from gatepulse.workspace import reusable
 
 MAX_AGE = 100
 
@@ -36,7 +36,7 @@ def fit_risk(readings: DataFrame) -> DataFrame:
     The cells hold all that the likelihood depends on, so the readings are passed over once and the
     fit sees at most 2 * (MAX_AGE + 1) rows.
     """
-    cells = materialize(risk_cells(readings), "risk-cells")
+    cells = reusable(risk_cells(readings), "risk-cells")
     age, previous, trials, hits = np.array(cells.collect(), dtype=float).reshape(-1, 4).T
     inputs = np.column_stack([np.ones_like(age), age / MAX_AGE, previous])
     base, per_age, per_previous = fit_logistic(inputs, trials, hits).tolist()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatepulse.operators.joins import Lookup
-from gatepulse.workspace import materialize
+from gatepulse.workspace import reusable
 
 NORMAL_CLASS = "01"
 MAX_INLINE_RULES = 64
@@ -29,7 +29,7 @@ class Classifier:
         usable = rules.where(_CAN_MATCH)
         self._inline = usable.take(max_inline_rules + 1)
         too_many = len(self._inline) > max_inline_rules
-        self._table = materialize(usable, "rules") if too_many else None
+        self._table = reusable(usable, "rules") if too_many else None
 
     def classify(self, readings: DataFrame) -> DataFrame:
         """Add the column ``classify``. Overlapping rules never multiply rows."""

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatepulse.functions.text import comma_fields
 from gatepulse.functions.times import SECOND, format_of, parse_any_time
-from gatepulse.operators.lateness import window_closed, with_watermark
+from gatepulse.operators.lateness import place_in_windows
 from gatepulse.operators.running import BEFORE_ALL, highest, running, total
 from gatepulse.operators.windows import WINDOW, WINDOW_SCHEMA, Summary, tumble
-from gatepulse.workspace import materialize
+from gatepulse.workspace import reusable
 
 WINDOW_MS = 10 * SECOND
 LATENESS_MS = 5 * SECOND
@@ -30,7 +30,7 @@ WINDOW_SUMMARY = Summary(
     ],
 )
 LATE_WINDOW_SUMMARY = Summary(
-    of_rows=lambda: [*WINDOW_SUMMARY.of_rows(), F.count_if(is_late()).alias("late_count")],
+    of_rows=lambda: [*WINDOW_SUMMARY.of_rows(), F.count_if("is_late").alias("late_count")],
     of_summaries=lambda: [*WINDOW_SUMMARY.of_summaries(), F.sum("late_count").alias("late_count")],
 )
 # The sum is a wide decimal, since a partial sum may pass 64 bits when the whole sum doesn't.
@@ -58,20 +58,9 @@ def normalize_times(lines: DataFrame) -> DataFrame:
     return parsed.select("seq", text, time_format, "ct")
 
 
-def place_events(events: DataFrame, size_ms: int = WINDOW_MS, floor_ms: int = 0) -> DataFrame:
-    """Give each event its window and its watermark, which is at least ``floor_ms``."""
-    marked = with_watermark(events.select("seq", "country", "ct", "salary"), floor_ms)
-    return tumble(marked, F.col("ct"), size_ms)
-
-
-def is_late(lateness_ms: int = 0) -> Column:
-    """Whether a placed event came after its window, held open for ``lateness_ms``, had closed."""
-    return window_closed(F.col("watermark_ms"), lateness_ms)
-
-
 def backfill_windows(events: DataFrame, size_ms: int = WINDOW_MS) -> DataFrame:
     """Windows over all events, with the number that came too late for a live job to count."""
-    windows = LATE_WINDOW_SUMMARY.summarize(place_events(events, size_ms), COUNTRY_WINDOW)
+    windows = LATE_WINDOW_SUMMARY.summarize(place_in_windows(events, size_ms), COUNTRY_WINDOW)
     return windows.withColumnRenamed("late_count", "missed_count")
 
 
@@ -79,11 +68,11 @@ def late_corrections(
     events: DataFrame, size_ms: int = WINDOW_MS, lateness_ms: int = LATENESS_MS
 ) -> DataFrame:
     """A window's result after each event that is late but within the allowed lateness."""
-    kept = place_events(events, size_ms).where(~is_late(lateness_ms))
+    kept = place_in_windows(events, size_ms, lateness_ms).where("NOT is_too_late")
     # The watermark never falls, so a window's punctual events all precede its late ones and can be
     # summed up as one first step.
-    stepped = kept.withColumn("seq", F.when(is_late(), F.col("seq")).otherwise(BEFORE_ALL))
-    steps = materialize(WINDOW_SUMMARY.summarize(stepped, ["seq", *COUNTRY_WINDOW]), "late-steps")
+    stepped = kept.withColumn("seq", F.when(F.col("is_late"), F.col("seq")).otherwise(BEFORE_ALL))
+    steps = reusable(WINDOW_SUMMARY.summarize(stepped, ["seq", *COUNTRY_WINDOW]), "late-steps")
     measures = {"max_salary": highest("max_salary"), "total_count": total("total_count")}
     results = running(steps, ["country", "window_start"], ["seq"], measures)
     return results.where(F.col("seq") != BEFORE_ALL)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gatepulse.functions.times import floor_to
 from gatepulse.operators.running import highest, running
 from gatepulse.operators.windows import Summary
+from gatepulse.workspace import reusable
 
 
 def session_pieces(
@@ -40,7 +41,7 @@ def link_pieces(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
     start = F.col("session_start")
     opens = F.isnull("_reach") | (start > F.col("_reach"))
     return running(
-        pieces,
+        reusable(pieces, "session-pieces"),
         keys,
         ["session_start", "first_seq"],
         {"_reach": highest("session_end").before()},

@@ -22,7 +22,7 @@ from gatepulse.operators.readings import (
 )
 from gatepulse.operators.running import Measure, count, highest, running, total
 from gatepulse.operators.windows import Summary
-from gatepulse.workspace import materialize
+from gatepulse.workspace import reusable
 
 DOCUMENT_SCHEMA = "doc_id string, seq bigint, label string, pv bigint, uv bigint, max_temp int"
 
@@ -74,7 +74,7 @@ def visitor_growth(readings: DataFrame) -> DataFrame:
         )
     )
     return running(
-        materialize(hours, "visitor-hours"), [], ["hour_start"], {"total_uv": total("new_visitors")}
+        reusable(hours, "visitor-hours"), [], ["hour_start"], {"total_uv": total("new_visitors")}
     )
 
 

@@ -8,7 +8,7 @@ from gatepulse.jobs import devices
 from gatepulse.operators import episodes
 from gatepulse.operators.decoding import DEVICE_DECODER, OWNER_DECODER
 from gatepulse.plans.inputs import METERS, OWNERSHIPS, location, table
-from gatepulse.workspace import materialize, new_folder
+from gatepulse.workspace import new_folder, reusable
 
 _SEGMENTS = f"""{METERS},
 segments AS (
@@ -38,7 +38,7 @@ owner_groups AS (SELECT uid, min(other) AS group_uid FROM reachable GROUP BY uid
 
 def _episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = DEVICE_DECODER.records(table(spark, data_dir, "device_lines"))
-    return episodes.find_episodes(materialize(readings, "meter-readings"))
+    return episodes.find_episodes(reusable(readings, "meter-readings"))
 
 
 def _ownerships(spark: SparkSession, data_dir: str) -> DataFrame:

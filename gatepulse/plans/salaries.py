@@ -8,7 +8,7 @@ from gatepulse.jobs import salaries as jobs
 from gatepulse.operators import salaries
 from gatepulse.operators.decoding import SALARY_DECODER
 from gatepulse.plans.inputs import SALARIES, floor_sql, location, parse_time_sql, table
-from gatepulse.workspace import materialize, new_folder
+from gatepulse.workspace import new_folder, reusable
 
 _PLACED = f"""{SALARIES},
 placed AS (
@@ -27,7 +27,7 @@ def _source(data_dir: str) -> str:
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     events = SALARY_DECODER.records(table(spark, data_dir, "salary_lines"))
-    return materialize(events.drop("name"), "salary-events")
+    return reusable(events.drop("name"), "salary-events")
 
 
 def parsed_salaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Feeds: inputs that can be read whole or followed as a stream.
 
-Jobs take a feed or one of these locations:
+Jobs take a feed, a DataFrame, or one of these locations:
 
 - ``PATH``: a Parquet file or folder that has the job's input schema
 - ``parquet:PATH?maxFilesPerTrigger=100``: the same, with reader options
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from gatepulse import files, schemas
 from gatepulse.operators.running import count, running
-from gatepulse.workspace import materialize
+from gatepulse.workspace import reusable
 
 # A feed without a seq of its own gives each micro-batch a block of this many numbers.
 SEQ_PER_BATCH = 2**37
@@ -81,7 +81,7 @@ class TextFeed(Feed):
     def read(self, spark: SparkSession) -> DataFrame:
         # Numbering takes several passes, and only a micro-batch splits its files alike on each.
         lines = _with_row_ids(self.load(spark, streaming=False))
-        return super().numbered(materialize(lines, "text-lines"))
+        return super().numbered(reusable(lines, "text-lines"))
 
     def numbered(self, rows: DataFrame, batch_id: int = 0) -> DataFrame:
         return super().numbered(_with_row_ids(rows), batch_id)
@@ -150,13 +150,28 @@ class SocketFeed(Feed):
         return super().numbered(_with_row_ids(rows), batch_id)
 
 
-Source = Feed | str
+@dataclass(frozen=True)
+class FrameFeed(Feed):
+    """A DataFrame of the caller's, such as a literal rule table or a stream from another connector."""
+
+    rows: DataFrame
+    schema: str
+
+    def load(self, spark: SparkSession, streaming: bool) -> DataFrame:
+        if self.rows.isStreaming != streaming:
+            raise ValueError(f"This input must be {'a stream' if streaming else 'bounded'}.")
+        return self.rows.select(*(F.col(f.name).cast(f.dataType) for f in schemas.parsed(self.schema)))
+
+
+Source = Feed | DataFrame | str
 
 
 def open_feed(source: Source, schema: str) -> Feed:
     """The feed at a location, for a job whose input has the given schema."""
     if isinstance(source, Feed):
         return source
+    if isinstance(source, DataFrame):
+        return FrameFeed(source, schema)
     wants_lines = schema in (schemas.LINES, schemas.UNORDERED_LINES)
     url = urlsplit(source)
     path, options = source.partition(":")[2].partition("?")[0], dict(parse_qsl(url.query))
@@ -173,11 +188,9 @@ def open_feed(source: Source, schema: str) -> Feed:
     return TableFeed(source, schema)
 
 
-def read_feed(spark: SparkSession, source: Source | DataFrame, schema: str) -> DataFrame:
+def read_feed(spark: SparkSession, source: Source, schema: str) -> DataFrame:
     """All rows of a source, with exactly the schema's columns."""
     columns = schemas.column_names(schema)
-    if isinstance(source, DataFrame):
-        return source.select(*(F.col(f.name).cast(f.dataType) for f in schemas.parsed(schema)))
     feed = open_feed(source, schema)
     rows = feed.read(spark) if "seq" in columns else feed.load(spark, streaming=False)
     return rows.select(columns)

@@ -8,23 +8,26 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gatepulse.operators.decoding import Decoder
 from gatepulse.sinks.tables import AppendTable, KeyedTable
 from gatepulse.sources.feeds import Feed
 from gatepulse.streaming.state import follow_order
+from gatepulse.workspace import caching
 
 BatchHandler = Callable[[DataFrame, int], None]
 
-# Aggregation state goes to RocksDB rather than the heap, unless the session has chosen otherwise.
-_STATE_SETTINGS = {
+# Unless the session has chosen otherwise, aggregation state goes to RocksDB rather than the heap,
+# and a small cached result is merged into few partitions, so that it is written as few files.
+_STREAM_SETTINGS = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -67,11 +70,24 @@ class Intake:
     decoder: Decoder | None = None
     quarantine: str | None = None
     columns: Sequence[str] | None = None
+    condition: Column | None = None
 
     def only(self, *columns: str) -> Intake:
         """Read just these columns. Spark can't prune a source on behalf of a batch handler."""
         return replace(self, columns=columns)
 
+    def where(self, condition: Column) -> Intake:
+        """Pass over the raw rows that don't meet a condition."""
+        return replace(self, condition=condition)
+
+    def stream(self) -> DataFrame:
+        stream = self.feed.stream(self.spark)
+        if self.condition is not None:
+            stream = stream.where(self.condition)
+        if self.columns is not None:
+            stream = stream.drop(*set(stream.columns) - {*self.columns, *self.feed.arrival})
+        return stream
+
     def state_path(self, name: str) -> str:
         return f"{self.checkpoint}/state/{name}"
 
@@ -85,19 +101,16 @@ class Intake:
         """
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            with ExitStack() as caches:
+            with caching():
                 records = self.feed.numbered(batch, batch_id)
                 if self.decoder:
-                    records, rejects = caches.enter_context(self.decoder.split(records))
+                    records, rejects = self.decoder.split(records)
                     self._rejects().append(rejects, batch_id)
                 if in_order:
                     follow_order(records, self.state_path("seq"), batch_id)
                 _side_by_side(batch, [partial(handle, records, batch_id) for handle in handlers])
 
-        stream = self.feed.stream(self.spark)
-        if self.columns is not None:
-            stream = stream.drop(*set(stream.columns) - {*self.columns, *self.feed.arrival})
-        return [self.start(stream.writeStream.foreachBatch(process))]
+        return [self.start(self.stream().writeStream.foreachBatch(process))]
 
     def each_update(
         self, aggregate: Callable[[DataFrame], DataFrame], table: KeyedTable
@@ -110,11 +123,10 @@ class Intake:
                 changes.write.format("noop").mode("append").save()
             table.upsert(changes, batch_id)
 
-        stream = self.feed.stream(self.spark)
+        stream = self.stream()
         records = self.decoder.records(stream) if self.decoder else stream
         updates = aggregate(records).writeStream.outputMode("update").foreachBatch(upsert)
-        with _defaults(self.spark, _STATE_SETTINGS):
-            queries = [self.start(updates)]
+        queries = [self.start(updates)]
         if self.decoder:
 
             def quarantine(batch: DataFrame, batch_id: int) -> None:
@@ -130,7 +142,8 @@ class Intake:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{int(self.every * 1000)} milliseconds")
-        return writer.option("checkpointLocation", f"{self.checkpoint}/{name}").start()
+        with _defaults(self.spark, _STREAM_SETTINGS):
+            return writer.option("checkpointLocation", f"{self.checkpoint}/{name}").start()
 
     def _rejects(self) -> AppendTable:
         return AppendTable(self.spark, self.quarantine, self.decoder.reject_schema)
@@ -141,7 +154,7 @@ def _side_by_side(batch: DataFrame, steps: Sequence[Callable[[], None]]) -> None
     if len(steps) == 1:
         steps[0]()
         return
-    targets = [inheritable_thread_target(batch.sparkSession)(step) for step in steps]
+    targets = [inheritable_thread_target(batch.sparkSession)(caching()(step)) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
         for outcome in [pool.submit(target) for target in targets]:
             outcome.result()

@@ -16,7 +16,7 @@ from gatepulse.operators.sessions import link_pieces, merge_pieces, session_piec
 from gatepulse.operators.windows import COUNT_WINDOW_SCHEMA, Summary, count_windows
 from gatepulse.sinks.tables import AppendTable, KeyedTable
 from gatepulse.streaming.state import HighWaterMark
-from gatepulse.workspace import cached
+from gatepulse.workspace import reusable
 
 
 def _joined(*fields: str) -> str:
@@ -38,9 +38,9 @@ class CountWindows:
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         latest = self._latest.read(before=batch_id, keys_of=rows) if batch_id else None
-        with cached(count_windows(rows, self._keys, self._size, latest)) as groups:
-            self._full.append(groups.where(F.col("reading_count") == self._size), batch_id)
-            self._latest.upsert(latest_per_key(groups, self._keys, "window_no"), batch_id)
+        groups = reusable(count_windows(rows, self._keys, self._size, latest), "count-windows")
+        self._full.append(groups.where(F.col("reading_count") == self._size), batch_id)
+        self._latest.upsert(latest_per_key(groups, self._keys, "window_no"), batch_id)
 
     def read(self) -> DataFrame:
         return self._full.read()
@@ -111,10 +111,10 @@ class ClosedEpisodes:
 
     def add(self, readings: DataFrame, batch_id: int) -> None:
         was_open = self._open.read(before=batch_id, keys_of=readings)
-        with cached(find_episodes(readings, was_open)) as episodes:
-            self._closed.append(episodes.where("stop_time IS NOT NULL"), batch_id)
-            is_open = episodes.where("stop_time IS NULL")
-            self._open.upsert(is_open, batch_id, deleted=was_open.join(is_open, "device_id", "anti"))
+        episodes = reusable(find_episodes(readings, was_open), "episodes")
+        self._closed.append(episodes.where("stop_time IS NOT NULL"), batch_id)
+        is_open = episodes.where("stop_time IS NULL")
+        self._open.upsert(is_open, batch_id, deleted=was_open.join(is_open, "device_id", "anti"))
 
     def read(self) -> DataFrame:
         return self._closed.read()
@@ -146,10 +146,10 @@ class Sessions:
         both = pieces.withColumn("_is_new", F.lit(True)).unionByName(
             stored.withColumn("_is_new", F.lit(False))
         )
-        with cached(both), cached(link_pieces(both, keys)) as linked:
-            changed = having_keys(linked, linked.where("_is_new"), [*keys, "merged_start"])
-            absorbed = linked.where("NOT _is_new AND session_start <> merged_start")
-            self._table.upsert(merge_pieces(changed, keys, self._summary), batch_id, absorbed)
+        linked = reusable(link_pieces(both, keys), "linked-pieces")
+        changed = having_keys(linked, linked.where("_is_new"), [*keys, "merged_start"])
+        absorbed = linked.where("NOT _is_new AND session_start <> merged_start")
+        self._table.upsert(merge_pieces(changed, keys, self._summary), batch_id, absorbed)
 
     def read(self) -> DataFrame:
         return self._table.read()

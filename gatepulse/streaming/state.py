@@ -8,7 +8,6 @@ after a failure gives the same result.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +18,7 @@ from gatepulse.operators.lateness import window_closed
 from gatepulse.operators.running import Measure, running, totals
 from gatepulse.operators.windows import Summary
 from gatepulse.sinks.tables import AppendTable, KeyedTable
-from gatepulse.workspace import cached
+from gatepulse.workspace import reusable
 
 
 class OutOfOrderInput(RuntimeError):
@@ -35,14 +34,14 @@ class HighWaterMark:
     def before(self, batch_id: int) -> int | None:
         if batch_id == 0:
             return self._initial
-        return json.loads(files.read_text(self._spark, f"{self._path}/{batch_id - 1}"))
+        return files.read_json(self._spark, f"{self._path}/{batch_id - 1}")
 
     def advance(self, batch_id: int, highest: int | None) -> int | None:
         """Record a batch's highest value, if it had any, and return the mark after that batch."""
         known = [value for value in (self.before(batch_id), highest) if value is not None]
         mark = max(known, default=None)
         if not files.exists(self._spark, f"{self._path}/{batch_id}"):
-            files.write_text(self._spark, f"{self._path}/{batch_id}", json.dumps(mark))
+            files.write_json(self._spark, f"{self._path}/{batch_id}", mark)
         return mark
 
 
@@ -83,11 +82,10 @@ def accumulate(table: KeyedTable, summary: Summary, windows: DataFrame, batch_id
     if batch_id == 0:
         table.upsert(windows, batch_id)
         return
-    with cached(windows):
-        start = F.col("window_start")
-        in_range = start.between(*windows.agg(F.min(start), F.max(start)).first())
-        earlier = table.read(before=batch_id, keys_of=windows, where=in_range)
-        table.upsert(summary.merge(windows.unionByName(earlier), table.keys), batch_id)
+    windows, start = reusable(windows, "windows"), F.col("window_start")
+    in_range = start.between(*windows.agg(F.min(start), F.max(start)).first())
+    earlier = table.read(before=batch_id, keys_of=windows, where=in_range)
+    table.upsert(summary.merge(windows.unionByName(earlier), table.keys), batch_id)
 
 
 class ClosingWindows:
@@ -107,7 +105,7 @@ class ClosingWindows:
         """Count in rows that came while their window was open; ``watermark_ms`` follows them."""
         fresh = self._summary.summarize(rows, self._keys)
         merged = self._summary.merge(fresh.unionByName(self.still_open(batch_id)), self._keys)
-        self._table.append(merged.withColumn("is_final", window_closed(F.lit(watermark_ms))), batch_id)
+        self._table.append(merged.withColumn("is_final", window_closed(watermark_ms)), batch_id)
 
     def final(self) -> DataFrame:
         return self._table.read().where("is_final").drop("is_final")

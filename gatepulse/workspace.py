@@ -6,10 +6,13 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+_held: ContextVar[list[DataFrame] | None] = ContextVar("held", default=None)
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -31,8 +34,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/gatepulse/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder, under the application's id."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark)}/gatepulse/{application}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -46,11 +50,27 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def reusable(rows: DataFrame, label: str) -> DataFrame:
+    """Keep ``rows`` for several passes: cached within ``caching``, and materialized outside it."""
+    held = _held.get()
+    if held is None:
+        return materialize(rows, label)
+    held.append(rows.persist())
+    return rows
+
+
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for the length of a block. Lost partitions are recomputed from the lineage."""
-    rows.persist()
+def caching() -> Iterator[None]:
+    """A block, or a decorated function, that has written all its results by the time it ends.
+
+    What it reuses needn't outlive it, so it is cached instead of written, and released at the end.
+    Partitions that are lost with an executor are recomputed from their lineage.
+    """
+    held: list[DataFrame] = []
+    token = _held.set(held)
     try:
-        yield rows
+        yield
     finally:
-        rows.unpersist()
+        _held.reset(token)
+        for rows in reversed(held):
+            rows.unpersist()

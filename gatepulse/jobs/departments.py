@@ -89,12 +89,8 @@ def start_visit_counts(
     """Write each department's running count of named visits after every record."""
     intake = typed_intake(spark, source, schemas.EMPLOYEES, output, every)
     counts = AppendTable(spark, f"{output}/visits", "seq bigint, dep string, pv bigint")
-
-    def count(records: DataFrame, batch_id: int) -> None:
-        scan = carried_scan(intake.state_path("visits"), batch_id)
-        counts.append(departments.running_visits(records, scan), batch_id)
-
-    return StreamJob(intake.each_batch(count, in_order=True), counts.read)
+    trace = intake.tracer(departments.running_visits, counts)
+    return StreamJob(intake.each_batch(trace, in_order=True), counts.read)
 
 
 @caching()

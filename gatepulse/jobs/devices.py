@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from gatepulse.jobs.common import decode, decoded_intake, load_lines
 from gatepulse.operators import episodes
 from gatepulse.operators.decoding import DEVICE_DECODER, OWNER_DECODER
+from gatepulse.operators.owners import episodes_by_group, episodes_by_owner, ownerships
 from gatepulse.sinks.tables import write_run
 from gatepulse.sources.feeds import Source
 from gatepulse.streaming.runner import StreamJob
-from gatepulse.streaming.sequences import ClosedEpisodes
+from gatepulse.streaming.sequences import ClosedEpisodes, DeviceStates
 from gatepulse.workspace import caching
 
 
@@ -23,7 +24,7 @@ def load_device_lines(spark: SparkSession, source: Source, output: str) -> DataF
 def load_owner_lines(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Write the distinct pairs of owner and device, and quarantine lines that name no device."""
     records = decode(spark, source, OWNER_DECODER, f"{output}/quarantine")
-    return write_run(episodes.ownerships(records), f"{output}/ownerships")
+    return write_run(ownerships(records), f"{output}/ownerships")
 
 
 @caching()
@@ -34,12 +35,26 @@ def report_device_states(spark: SparkSession, source: Source, output: str) -> Da
 
 
 @caching()
-def report_episodes(spark: SparkSession, meters: Source, owners: Source, output: str) -> DataFrame:
-    """Write each abnormal episode once for every owner of its device."""
+def report_episodes(
+    spark: SparkSession, meters: Source, owners: Source, output: str, *, per_group: bool = False
+) -> DataFrame:
+    """Write each abnormal episode once for every owner of its device.
+
+    With ``per_group`` it is written just once, for the group of linked owners that has the device.
+    """
     readings = decode(spark, meters, DEVICE_DECODER, f"{output}/quarantine/meters")
-    pairs = episodes.ownerships(decode(spark, owners, OWNER_DECODER, f"{output}/quarantine/owners"))
-    report = episodes.episodes_by_owner(episodes.find_episodes(readings), pairs)
-    return write_run(report, f"{output}/report")
+    pairs = ownerships(decode(spark, owners, OWNER_DECODER, f"{output}/quarantine/owners"))
+    address = episodes_by_group if per_group else episodes_by_owner
+    return write_run(address(episodes.find_episodes(readings), pairs), f"{output}/report")
+
+
+def start_device_states(
+    spark: SparkSession, source: Source, output: str, *, every: float | None = None
+) -> StreamJob:
+    """Write how long its device has been abnormal for every meter reading, as the lines arrive."""
+    intake = decoded_intake(spark, source, DEVICE_DECODER, output, every)
+    states = DeviceStates(spark, f"{output}/states", intake.state_path("open_episodes"))
+    return StreamJob(intake.each_batch(states.add, in_order=True), states.read)
 
 
 def start_episode_alerts(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,10 @@ from gatepulse.operators.visitors import VISITOR_SUMMARY
 from gatepulse.operators.windows import WINDOW_SCHEMA, slide
 from gatepulse.sinks.tables import AppendTable, KeyedTable
 from gatepulse.sources.feeds import Source, read_feed
+from gatepulse.streaming.patterns import BurstAlerts
 from gatepulse.streaming.runner import BatchHandler, StreamJob
-from gatepulse.streaming.sequences import BurstAlerts, CountWindows
-from gatepulse.streaming.state import accumulate, carried_scan
+from gatepulse.streaming.sequences import CountWindows
+from gatepulse.streaming.state import accumulate
 
 LIST_PAGE_SIZE = 100_000
 
@@ -134,12 +137,8 @@ def start_busy_windows(
     """Publish a class's window result after every reading, once the window has ``threshold``."""
     intake = typed_intake(spark, source, schemas.READINGS, output, every)
     updates = AppendTable(spark, f"{output}/updates", BUSY_WINDOW)
-
-    def add(classified: DataFrame, batch_id: int) -> None:
-        scan = carried_scan(intake.state_path("windows"), batch_id)
-        updates.append(classes.busy_window_updates(classified, size_ms, threshold, scan), batch_id)
-
-    handlers = _classifying(spark, rules, add)
+    operator = partial(classes.busy_window_updates, size_ms=size_ms, threshold=threshold)
+    handlers = _classifying(spark, rules, intake.tracer(operator, updates))
     queries = intake.only("seq", "temp", "received_at").each_batch(*handlers, in_order=True)
     return StreamJob(queries, updates.read)
 

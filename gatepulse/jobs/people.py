@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gatepulse import schemas
+from gatepulse.functions.text import matches_whole
 from gatepulse.jobs.common import typed_intake
 from gatepulse.operators.patterns import list_members
 from gatepulse.operators.readings import (
@@ -13,13 +15,15 @@ from gatepulse.operators.readings import (
     RUN_LIMIT_MS,
     find_name_runs,
     running_age_stats,
+    running_age_sum,
 )
 from gatepulse.sinks.tables import AppendTable, write_run
 from gatepulse.sources.feeds import Source, read_feed
+from gatepulse.streaming.patterns import RunMatches
 from gatepulse.streaming.runner import StreamJob
-from gatepulse.streaming.state import carried_scan
 
 AGE_STATS = "seq bigint, name string, min_age int, max_age int, reading_count bigint"
+AGE_SUM = "seq bigint, name string, age_sum bigint, first_temp int, first_ct bigint"
 
 
 def report_age_stats(spark: SparkSession, source: Source, output: str) -> DataFrame:
@@ -34,12 +38,18 @@ def start_age_stats(
     """Write each person's age figures after every reading, as the readings arrive."""
     intake = typed_intake(spark, source, schemas.READING, output, every).only("seq", "name", "age")
     stats = AppendTable(spark, f"{output}/age_stats", AGE_STATS)
+    trace = intake.tracer(running_age_stats, stats)
+    return StreamJob(intake.each_batch(trace, in_order=True), stats.read)
 
-    def update(readings: DataFrame, batch_id: int) -> None:
-        scan = carried_scan(intake.state_path("people"), batch_id)
-        stats.append(running_age_stats(readings, scan), batch_id)
 
-    return StreamJob(intake.each_batch(update, in_order=True), stats.read)
+def start_age_sums(
+    spark: SparkSession, source: Source, output: str, *, every: float | None = None
+) -> StreamJob:
+    """Write each person's running sum of ages after every reading, as the readings arrive."""
+    intake = typed_intake(spark, source, schemas.READING, output, every)
+    sums = AppendTable(spark, f"{output}/age_sums", AGE_SUM)
+    trace = intake.tracer(running_age_sum, sums)
+    return StreamJob(intake.each_batch(trace, in_order=True), sums.read)
 
 
 def report_name_runs(
@@ -58,9 +68,32 @@ def report_name_runs(
     from its ``first_position`` to its ``last_position``. With ``list_per_match`` they are also
     written out once per match, which is far larger where runs are long.
     """
-    runs = find_name_runs(read_feed(spark, source, schemas.READINGS), pattern, min_length, limit_ms)
+    readings = read_feed(spark, source, schemas.READINGS)
+    runs = find_name_runs(readings, pattern, min_length, limit_ms)
     matches = write_run(runs.matches(), f"{output}/matches")
     members = write_run(runs.members(), f"{output}/match_readings")
     if list_per_match:
         write_run(list_members(matches, members), f"{output}/readings_per_match")
     return matches
+
+
+def start_name_runs(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    *,
+    pattern: str = BADGE_PATTERN,
+    min_length: int = RUN_LENGTH,
+    limit_ms: int = RUN_LIMIT_MS,
+    every: float | None = None,
+) -> StreamJob:
+    """Report each quick run of matching names as soon as the reading after it has arrived."""
+    intake = typed_intake(spark, source, schemas.READINGS, output, every)
+    matches = RunMatches(spark, f"{output}/matches", intake.state_path("rows"), min_length, limit_ms)
+
+    def add(readings: DataFrame, batch_id: int) -> None:
+        qualifies = matches_whole(F.col("name"), pattern)
+        matches.add(readings.withColumn("qualifies", qualifies), batch_id)
+
+    queries = intake.only("seq", "name", "received_at").each_batch(add, in_order=True)
+    return StreamJob(queries, matches.read)

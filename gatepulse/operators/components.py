@@ -30,6 +30,8 @@ def connected_components(links: DataFrame, finish_edges: int = FINISH_EDGES) ->
         edges = _simplified(_relabel(_relabel(edges, "a", merge), "b", merge))
 
     roots = _union_find(edges)
+    if not merges:
+        return roots.toDF("node", "component")
     for merge in reversed(merges):
         roots = _relabel(merge, "target", Lookup(roots, "node"))
     roots = materialize(roots, "roots")
@@ -60,7 +62,7 @@ def _relabel(rows: DataFrame, column: str, targets: Lookup) -> DataFrame:
 
 
 def _union_find(edges: DataFrame) -> DataFrame:
-    """The root of each node, as ``target``, for a graph whose size has been checked."""
+    """Each node's smallest connected node, as ``target``, for a graph whose size has been checked."""
 
     def find_roots(batches):
         import pandas as pd
@@ -75,7 +77,8 @@ def _union_find(edges: DataFrame) -> DataFrame:
 
         for batch in batches:
             for a, b in zip(batch["a"], batch["b"], strict=True):
-                parent[root(a)] = root(b)
+                smaller, larger = sorted((root(a), root(b)))
+                parent[larger] = smaller
         if parent:
             yield pd.DataFrame([(node, root(node)) for node in parent], columns=["node", "target"])
 

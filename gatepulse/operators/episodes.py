@@ -1,4 +1,4 @@
-"""Abnormal episodes in meter readings, and what they mean for the devices' owners.
+"""Abnormal episodes in meter readings.
 
 Per device, in ``seq`` order, an episode opens at a value above the normal level and closes at the
 next value equal to it. Lower values neither count nor close.
@@ -9,28 +9,32 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatepulse.operators.components import connected_components
 from gatepulse.operators.decoding import NORMAL_LEVEL
-from gatepulse.operators.joins import Lookup
 from gatepulse.operators.running import count, highest, running
-from gatepulse.workspace import reusable
 
 EPISODE_SCHEMA = (
     "device_id string, start_seq bigint, start_time bigint, stop_time bigint, duration bigint"
 )
+STATE_SCHEMA = (
+    "seq bigint, device_id string, start_time string, stop_time string, abnormal_count bigint"
+)
 
 
 def _tick_before() -> Column:
     return F.col("dt").cast("bigint") - 1
 
 
-def device_states(readings: DataFrame) -> DataFrame:
+def device_states(readings: DataFrame, still_open: DataFrame | None = None) -> DataFrame:
     """For every reading, the length of its device's current episode.
 
     A closing reading still reports the length, along with the tick at which the episode stopped.
     The times are text, empty where they don't apply; ``start_time`` is always empty, and
-    ``find_episodes`` gives the starts.
+    ``find_episodes`` gives the starts. ``still_open`` has the ``abnormal_count`` of each device
+    that earlier readings left in an episode.
     """
+    start = None
+    if still_open is not None:
+        start = still_open.selectExpr("device_id", "abnormal_count AS _surges", "0L AS _closed")
     value = F.col("device_value")
     is_normal = value == NORMAL_LEVEL
     counted = running(
@@ -39,6 +43,7 @@ def device_states(readings: DataFrame) -> DataFrame:
         ["seq"],
         {"_surges": count(value > NORMAL_LEVEL)},
         {"_closed": highest(F.when(is_normal, F.col("_surges"))).before()},
+        start=start,
     )
     length = F.col("_surges") - F.zeroifnull("_closed")
     stop = F.when(is_normal & (length > 0), _tick_before().cast("string")).otherwise("")
@@ -89,53 +94,3 @@ def find_episodes(readings: DataFrame, still_open: DataFrame | None = None) -> D
         )
         .drop("_last_normal")
     )
-
-
-def ownerships(owner_records: DataFrame) -> DataFrame:
-    """The distinct (``uid``, ``device_id``) pairs, with the number of lines that state each."""
-    return owner_records.groupBy("uid", "device_id").agg(F.count("*").alias("line_count"))
-
-
-def episodes_by_owner(episodes: DataFrame, pairs: DataFrame, owner: str = "uid") -> DataFrame:
-    """Each episode once per owner of its device, or once with a null owner if there is none."""
-    owners = Lookup(pairs.select(owner, "device_id"), "device_id")
-    return owners.enrich(reusable(episodes, "episodes")).select(owner, *episodes.columns)
-
-
-def summarize_owners(episodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Episode figures per owner, zeros included. A shared device counts fully for each owner."""
-    per_device = episodes.groupBy("device_id").agg(
-        F.count("*").alias("episodes"),
-        F.count_if(F.isnull("stop_time")).alias("open"),
-        F.sum("duration").alias("total"),
-        F.max("duration").alias("longest"),
-    )
-    owned = Lookup(per_device, "device_id").enrich(pairs.select("uid", "device_id"))
-    return owned.groupBy("uid").agg(
-        F.count("*").alias("device_count"),
-        F.zeroifnull(F.sum("episodes")).alias("episode_count"),
-        F.zeroifnull(F.sum("open")).alias("open_count"),
-        F.zeroifnull(F.sum("total")).alias("total_duration"),
-        F.zeroifnull(F.max("longest")).alias("max_duration"),
-    )
-
-
-def group_owners(pairs: DataFrame) -> DataFrame:
-    """Group owners who share devices, directly or through others, under their smallest ``uid``."""
-    pairs = reusable(pairs.select("uid", "device_id"), "ownerships")
-    # Linking each owner to one owner of the device connects them all, without listing their pairs.
-    first_owners = pairs.groupBy("device_id").agg(F.min("uid").alias("first_owner"))
-    devices = Lookup(first_owners, "device_id")
-    links = devices.enrich(pairs, "inner").select("uid", "first_owner")
-    groups = connected_components(links).toDF("uid", "group_uid")
-
-    # Each device counts for its first owner only, so that a group's devices can simply be summed.
-    credits = pairs.selectExpr("uid", "0 AS devices").union(devices.rows.selectExpr("first_owner", "1"))
-    owners = credits.groupBy("uid").agg(F.sum("devices").alias("devices"))
-    labelled = owners.join(groups, "uid", "left")
-    grouped = reusable(labelled.withColumn("group_uid", F.coalesce("group_uid", "uid")), "groups")
-    sizes = grouped.groupBy("group_uid").agg(
-        F.count("*").alias("owner_count"), F.sum("devices").alias("device_count")
-    )
-    sized = Lookup(sizes, "group_uid").enrich(grouped, "inner")
-    return sized.select("uid", "group_uid", "owner_count", "device_count")

@@ -19,6 +19,8 @@ from gatepulse.operators.running import count, last, running, total
 from gatepulse.operators.skew import plan_slices
 from gatepulse.workspace import reusable
 
+RUN_COLUMNS = ("first_seq", "last_seq", "next_seq", "run_length")
+
 # Kinds of timeline entry, in the order in which a backward walk meets them at one instant. Both
 # probes thereby leave out rows that lie exactly one time limit away.
 _LOOK_BACK, _ROW, _LOOK_AHEAD = 0, 1, 2
@@ -61,13 +63,17 @@ class Runs:
     def matches(self) -> DataFrame:
         """One row per match: its first and last row, the row after it, its length and positions."""
         closing = self.reach.selectExpr(
-            "_previous AS last_seq", "seq AS next_seq", "position - 1 AS last_position", "_behind"
+            "_previous AS last_seq",
+            "seq AS next_seq",
+            "received_at AS next_at",
+            "position - 1 AS last_position",
+            "_behind",
         )
         lengths = explode_range(closing, F.lit(self.min_length), F.col("_behind") - 1, "run_length")
         spans = lengths.withColumn("first_position", F.expr("last_position - run_length + 1"))
         starts = self.reach.selectExpr("position AS first_position", "seq AS first_seq")
         return spans.join(starts, "first_position").select(
-            "first_seq", "last_seq", "next_seq", "run_length", "first_position", "last_position"
+            *RUN_COLUMNS, "first_position", "last_position", "next_at"
         )
 
     def members(self) -> DataFrame:

@@ -9,7 +9,8 @@ from gatepulse.functions.text import comma_fields
 from gatepulse.functions.times import SECOND, format_of, parse_any_time
 from gatepulse.operators.lateness import place_in_windows
 from gatepulse.operators.running import BEFORE_ALL, highest, running, total
-from gatepulse.operators.windows import WINDOW, WINDOW_SCHEMA, Summary, tumble
+from gatepulse.operators.sessions import link_pieces, merge_pieces, session_pieces
+from gatepulse.operators.windows import WINDOW, WINDOW_SCHEMA, Summary
 from gatepulse.workspace import reusable
 
 WINDOW_MS = 10 * SECOND
@@ -78,6 +79,13 @@ def late_corrections(
     return results.where(F.col("seq") != BEFORE_ALL)
 
 
+def sum_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:
+    """Salaries summed per country and session, with the name and time of its first line."""
+    keys = ["country"]
+    linked = link_pieces(session_pieces(events, keys, gap_ms, SESSION_SUMMARY), keys)
+    return present_sessions(merge_pieces(linked, keys, SESSION_SUMMARY))
+
+
 def present_sessions(sessions: DataFrame) -> DataFrame:
     """Sessions as they are reported; a sum beyond 64 bits is null."""
     salary_sum = F.col("salary_sum").try_cast("bigint").alias("salary_sum")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gatepulse.jobs import devices
-from gatepulse.operators import episodes
+from gatepulse.operators import episodes, owners
 from gatepulse.operators.decoding import DEVICE_DECODER, OWNER_DECODER
 from gatepulse.plans.inputs import METERS, OWNERSHIPS, location, table
 from gatepulse.workspace import new_folder, reusable
@@ -42,7 +42,7 @@ def _episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _ownerships(spark: SparkSession, data_dir: str) -> DataFrame:
-    return episodes.ownerships(OWNER_DECODER.records(table(spark, data_dir, "owner_lines")))
+    return owners.ownerships(OWNER_DECODER.records(table(spark, data_dir, "owner_lines")))
 
 
 def parsed_meters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +73,12 @@ def device_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return devices.report_device_states(spark, location(data_dir, "device_lines"), output)
 
 
+def streamed_device_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The states of ``device_states``, written as the lines arrive."""
+    output = new_folder(spark, "streamed-device-states")
+    return devices.start_device_states(spark, location(data_dir, "device_lines"), output).wait()
+
+
 DEVICE_STATES_SQL = f"""
 WITH {_SEGMENTS},
 counted AS (
@@ -86,6 +92,7 @@ SELECT seq, device_id, '' AS start_time,
        abnormal_count
 FROM counted
 """
+STREAMED_DEVICE_STATES_SQL = DEVICE_STATES_SQL
 
 
 def device_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +126,7 @@ SELECT uid, episodes.* FROM episodes LEFT JOIN ownerships USING (device_id)
 
 def owner_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episode figures per owner, including owners without any."""
-    return episodes.summarize_owners(_episodes(spark, data_dir), _ownerships(spark, data_dir))
+    return owners.summarize_owners(_episodes(spark, data_dir), _ownerships(spark, data_dir))
 
 
 OWNER_SUMMARY_SQL = f"""
@@ -134,7 +141,7 @@ FROM ownerships LEFT JOIN episodes USING (device_id) GROUP BY uid
 
 def owner_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each owner's group of owners who are linked through shared devices."""
-    return episodes.group_owners(_ownerships(spark, data_dir))
+    return owners.group_owners(_ownerships(spark, data_dir))
 
 
 OWNER_GROUPS_SQL = f"""
@@ -145,3 +152,17 @@ sizes AS (
 )
 SELECT uid, group_uid, owner_count, device_count FROM owner_groups JOIN sizes USING (group_uid)
 """
+
+
+def group_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each episode once, for the group of linked owners that has its device."""
+    sources = location(data_dir, "device_lines"), location(data_dir, "owner_lines")
+    output = new_folder(spark, "group-report")
+    return devices.report_episodes(spark, *sources, output, per_group=True)
+
+
+GROUP_REPORT_SQL = f"""
+WITH RECURSIVE {_EPISODES}, {_OWNER_GROUPS}
+SELECT DISTINCT group_uid, episodes.*
+FROM episodes LEFT JOIN ownerships USING (device_id) LEFT JOIN owner_groups USING (uid)
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatepulse.jobs import monitor, people
 from gatepulse.operators.classes import FEVER_LIMIT_MS, FEVER_READINGS
-from gatepulse.operators.patterns import burst_matches, burst_members
+from gatepulse.operators.patterns import RUN_COLUMNS, burst_matches, burst_members
 from gatepulse.operators.readings import find_name_runs, has_fever
 from gatepulse.operators.rules import Classifier
 from gatepulse.plans.inputs import classified_sql, location, table
@@ -32,13 +32,20 @@ def name_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run of two or more readings under the badges a to c that is followed within a second."""
     output = new_folder(spark, "name-runs")
     matches = people.report_name_runs(spark, location(data_dir, "readings"), output)
-    return matches.drop("first_position", "last_position")
+    return matches.select(*RUN_COLUMNS)
+
+
+def streamed_name_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matches of ``name_runs``, found as the readings arrive."""
+    output = new_folder(spark, "streamed-name-runs")
+    return people.start_name_runs(spark, location(data_dir, "readings"), output).wait()
 
 
 NAME_RUNS_SQL = f"""
 WITH {_NAME_RUNS}
 SELECT first_seq, last_seq, next_seq, last_place - first_place + 1 AS run_length FROM name_runs
 """
+STREAMED_NAME_RUNS_SQL = NAME_RUNS_SQL
 
 
 def name_run_members(spark: SparkSession, data_dir: str) -> DataFrame:

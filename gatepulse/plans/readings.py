@@ -114,11 +114,18 @@ def age_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.running_age_sum(table(spark, data_dir, "readings"))
 
 
+def streamed_age_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sums of ``age_sums``, kept up on a stream."""
+    output = new_folder(spark, "streamed-age-sums")
+    return people.start_age_sums(spark, location(data_dir, "readings"), output).wait()
+
+
 AGE_SUMS_SQL = """
 SELECT seq, name, (sum(age) OVER w)::BIGINT AS age_sum,
        first_value(temp) OVER w AS first_temp, first_value(ct) OVER w AS first_ct
 FROM readings WINDOW w AS (PARTITION BY name ORDER BY seq)
 """
+STREAMED_AGE_SUMS_SQL = AGE_SUMS_SQL
 
 
 def lateness_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,6 +128,11 @@ def salary_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.start_salary_sessions(spark, _source(data_dir), output).wait()
 
 
+def backfilled_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sessions of ``salary_sessions``, recomputed from the stored lines in one go."""
+    return salaries.sum_sessions(SALARY_DECODER.records(table(spark, data_dir, "salary_lines")))
+
+
 SALARY_SESSIONS_SQL = f"""
 WITH {SALARIES},
 gaps AS (
@@ -142,3 +147,4 @@ SELECT country, min(ct) AS session_start, max(ct) + 30000 AS session_end,
        try_cast(sum(salary) AS BIGINT) AS salary_sum
 FROM numbered GROUP BY country, session
 """
+BACKFILLED_SESSIONS_SQL = SALARY_SESSIONS_SQL

@@ -35,6 +35,11 @@ def column_names(schema: str) -> list[str]:
     return parsed(schema).fieldNames()
 
 
+def joined(*schemas: str) -> str:
+    """The fields of several DDL strings, any of which may be empty, as one."""
+    return ", ".join(schema for schema in schemas if schema)
+
+
 def empty(spark: SparkSession, schema: str) -> DataFrame:
     """A DataFrame without rows, which the optimizer removes from unions and joins."""
     nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in parsed(schema)]

@@ -19,7 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from gatepulse.operators.decoding import Decoder
 from gatepulse.sinks.tables import AppendTable, KeyedTable
 from gatepulse.sources.feeds import Feed
-from gatepulse.streaming.state import follow_order
+from gatepulse.streaming.state import carried_scan, follow_order
 from gatepulse.workspace import caching
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -112,6 +112,15 @@ class Intake:
 
         return [self.start(self.stream().writeStream.foreachBatch(process))]
 
+    def tracer(self, operator: Callable[..., DataFrame], table: AppendTable) -> BatchHandler:
+        """A handler that appends the rows of an operator which takes a ``scan``, carrying it on."""
+
+        def trace(records: DataFrame, batch_id: int) -> None:
+            scan = carried_scan(self.state_path("totals"), batch_id)
+            table.append(operator(records, scan=scan), batch_id)
+
+        return trace
+
     def each_update(
         self, aggregate: Callable[[DataFrame], DataFrame], table: KeyedTable
     ) -> list[StreamingQuery]:

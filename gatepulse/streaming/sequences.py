@@ -1,38 +1,25 @@
-"""Sequence operators continued across micro-batches: groups, bursts, episodes and sessions."""
+"""Sequence operators continued across micro-batches: count windows, episodes and sessions."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import takewhile
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatepulse import schemas
-from gatepulse.operators.episodes import EPISODE_SCHEMA, find_episodes
-from gatepulse.operators.patterns import burst_matches
+from gatepulse.operators.episodes import EPISODE_SCHEMA, STATE_SCHEMA, device_states, find_episodes
 from gatepulse.operators.rows import having_keys, latest_per_key
 from gatepulse.operators.sessions import link_pieces, merge_pieces, session_pieces
 from gatepulse.operators.windows import COUNT_WINDOW_SCHEMA, Summary, count_windows
+from gatepulse.schemas import column_names, joined
 from gatepulse.sinks.tables import AppendTable, KeyedTable
-from gatepulse.streaming.state import HighWaterMark
 from gatepulse.workspace import reusable
 
 
-def _joined(*fields: str) -> str:
-    return ", ".join(each for each in fields if each)
-
-
-def _key_names(key_schema: str) -> list[str]:
-    return schemas.column_names(key_schema) if key_schema else []
-
-
 class CountWindows:
     """Writes each full group of ``size`` rows per key once. The state is each key's last group."""
 
     def __init__(self, spark: SparkSession, output: str, state: str, key_schema: str, size: int):
-        schema = _joined(key_schema, COUNT_WINDOW_SCHEMA)
-        self._keys, self._size = _key_names(key_schema), size
+        schema = joined(key_schema, COUNT_WINDOW_SCHEMA)
+        self._keys, self._size = column_names(key_schema), size
         self._full = AppendTable(spark, output, schema)
         self._latest = KeyedTable(spark, state, schema, self._keys)
 
@@ -46,60 +33,23 @@ class CountWindows:
         return self._full.read()
 
 
-class BurstAlerts:
-    """Writes an alert for each row that ends a burst, as ``burst_matches`` defines it.
+class DeviceStates:
+    """Writes each meter reading's device state. The state is the length of each open episode."""
 
-    A batch is matched together with those earlier batches that reach into its time limit. While
-    arrival times don't run backwards, each alert is written once. A row that does arrive out of
-    time order can only lengthen later bursts, and their alerts are then replaced.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        state: str,
-        min_length: int,
-        limit_ms: int,
-        label_schema: str,
-        keys: Sequence[str] = (),
-    ):
-        self._keys, self._min_length, self._limit_ms = keys, min_length, limit_ms
-        alert = _joined(label_schema, "last_seq bigint, first_seq bigint, longest_length bigint")
-        self._alerts = KeyedTable(spark, output, alert, ["last_seq"])
-        row = _joined(label_schema, "seq bigint, received_at timestamp")
-        self._history = AppendTable(spark, f"{state}/rows", row)
-        self._latest_time = HighWaterMark(spark, f"{state}/latest_time")
+    def __init__(self, spark: SparkSession, output: str, state: str):
+        self._states = AppendTable(spark, output, STATE_SCHEMA)
+        open_episode = "device_id string, abnormal_count bigint"
+        self._open = KeyedTable(spark, state, open_episode, ["device_id"])
 
-    def add(self, rows: DataFrame, batch_id: int) -> None:
-        self._history.append(rows, batch_id)
-        fresh = self._history.read_batches([batch_id])
-        time = F.unix_micros("received_at")
-        earliest, latest, lowest_seq = fresh.agg(F.min(time), F.max(time), F.min("seq")).first()
-        self._latest_time.advance(batch_id, latest)
-        if earliest is None:
-            return
-
-        horizon = earliest - self._limit_ms * 1000
-        context = self._history.read_batches(self._batches_past(horizon, batch_id))
-        if self._keys:
-            context = having_keys(context, fresh, self._keys)
-        candidates = fresh.union(context.where(time > horizon))
-        matches = burst_matches(candidates, self._keys, self._min_length, self._limit_ms)
-        affected = (time > earliest) | (F.col("seq") >= lowest_seq)
-        self._alerts.upsert(matches.where(affected).withColumnRenamed("seq", "last_seq"), batch_id)
+    def add(self, readings: DataFrame, batch_id: int) -> None:
+        was_open = self._open.read(before=batch_id, keys_of=readings) if batch_id else None
+        self._states.append(device_states(readings, was_open), batch_id)
+        latest = latest_per_key(self._states.read_batches([batch_id]), ["device_id"], "seq")
+        is_open = (F.col("abnormal_count") > 0) & (F.col("stop_time") == "")
+        self._open.upsert(latest.where(is_open), batch_id, deleted=latest.where(~is_open))
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
-
-    def _batches_past(self, horizon: int, batch_id: int) -> list[int]:
-        """The batches before ``batch_id`` that may hold rows later than ``horizon``."""
-
-        def reaches(earlier: int) -> bool:
-            mark = self._latest_time.before(earlier + 1)
-            return mark is not None and mark > horizon
-
-        return list(takewhile(reaches, reversed(range(batch_id))))
+        return self._states.read()
 
 
 class ClosedEpisodes:
@@ -132,21 +82,21 @@ class Sessions:
         summary: Summary,
         summary_schema: str,
     ):
-        self._keys, self._gap_ms, self._summary = _key_names(key_schema), gap_ms, summary
+        self._keys, self._gap_ms, self._summary = column_names(key_schema), gap_ms, summary
         bounds = "session_start bigint, session_end bigint, first_seq bigint"
-        schema = _joined(key_schema, bounds, summary_schema)
+        schema = joined(key_schema, bounds, summary_schema)
         self._table = KeyedTable(spark, output, schema, [*self._keys, "session_start"])
 
     def add(self, events: DataFrame, batch_id: int) -> None:
         keys = self._keys
-        pieces = session_pieces(events, keys, self._gap_ms, self._summary)
         earliest, latest = events.agg(F.min("ct"), F.max("ct") + self._gap_ms).first()
         in_reach = (F.col("session_end") >= earliest) & (F.col("session_start") <= latest)
         stored = self._table.read(before=batch_id, where=in_reach)
-        both = pieces.withColumn("_is_new", F.lit(True)).unionByName(
+        fresh = session_pieces(events, keys, self._gap_ms, self._summary)
+        pieces = fresh.withColumn("_is_new", F.lit(True)).unionByName(
             stored.withColumn("_is_new", F.lit(False))
         )
-        linked = reusable(link_pieces(both, keys), "linked-pieces")
+        linked = reusable(link_pieces(pieces, keys), "linked-pieces")
         changed = having_keys(linked, linked.where("_is_new"), [*keys, "merged_start"])
         absorbed = linked.where("NOT _is_new AND session_start <> merged_start")
         self._table.upsert(merge_pieces(changed, keys, self._summary), batch_id, absorbed)

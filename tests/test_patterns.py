@@ -9,11 +9,12 @@ from random import Random
 import pytest
 
 from gatepulse import schemas
-from gatepulse.jobs.people import report_name_runs
+from gatepulse.jobs.monitor import start_fever_alerts
+from gatepulse.jobs.people import report_name_runs, start_name_runs
 from gatepulse.operators.patterns import burst_matches, burst_members, list_members
 from gatepulse.operators.readings import find_name_runs
 from gatepulse.sinks.tables import latest_run
-from tests.support import bag, frame
+from tests.support import add_file, bag, frame
 
 SCHEMA = "seq bigint, name string, received_at timestamp"
 
@@ -88,6 +89,24 @@ def test_runs(spark, names, min_length, limit_ms):
     )
 
 
+def test_streams_correct_their_matches_when_arrival_times_run_backwards(spark, tmp_path):
+    rows = make_rows(9)
+    for low in (-60, -20, 20):
+        part = [(seq, name, 1, 38, 3, 4, time) for seq, name, time in rows if low <= seq < low + 40]
+        source = add_file(tmp_path / "source", schemas.READINGS, part)
+        matches = start_name_runs(spark, source, str(tmp_path / "runs")).wait()
+        alerts = start_fever_alerts(spark, source, str(tmp_path / "fever"), limit_ms=2000).wait()
+
+    assert bag(matches) == bag(
+        (stretch[0][0], stretch[-1][0], after[0], len(stretch))
+        for stretch, after in runs(rows, set("abc"), 2, 1000)
+    )
+    longest = {match[-1]: match for match in sorted(bursts(rows, True, 5, 2000), key=len)}
+    assert bag(alerts) == bag(
+        (name, seq, match[0][0], len(match)) for (seq, name, _), match in longest.items() if name
+    )
+
+
 def test_six_fevers_a_minute_apart(spark):
     source = frame(spark, SCHEMA, [(n, "p", n * 60_000_000) for n in range(6)])
     members = burst_members(source, [], 5, 600_000).orderBy("seq").collect()
@@ -108,7 +127,8 @@ def test_the_job_writes_matches_and_their_readings(spark, tmp_path):
     def written(name):
         return spark.read.parquet(latest_run(spark, str(tmp_path / name)))
 
-    assert bag(matches) == bag([(0, 1, 2, 2, 1, 2), (0, 2, 3, 3, 1, 3), (1, 2, 3, 2, 2, 3)])
+    expected = [(0, 1, 2, 2, 1, 2), (0, 2, 3, 3, 1, 3), (1, 2, 3, 2, 2, 3)]
+    assert bag(matches) == bag((*match, match[2] * 100_000) for match in expected)
     readings = written("match_readings").select("name", "position", "match_count")
     assert bag(readings) == bag([("a", 1, 2), ("b", 2, 3), ("c", 3, 2)])
     assert written("readings_per_match").count() == 7

@@ -114,6 +114,8 @@ CASES = {
         "readings", _plain(monitor.start_fever_alerts), pattern_plans.PERSON_FEVER_ALERTS_SQL
     ),
     "age_stats": Case("readings", _plain(people.start_age_stats), reading_plans.AGE_STATS_SQL),
+    "age_sums": Case("readings", _plain(people.start_age_sums), reading_plans.AGE_SUMS_SQL),
+    "name_runs": Case("readings", _plain(people.start_name_runs), pattern_plans.NAME_RUNS_SQL),
     "salary_windows": Case(
         "salary_lines", _plain(salaries.start_salary_windows), salary_plans.SALARY_WINDOWS_SQL
     ),
@@ -128,6 +130,9 @@ CASES = {
     "episodes": Case(
         "device_lines", _plain(devices.start_episode_alerts), device_plans.CLOSED_EPISODES_SQL
     ),
+    "device_states": Case(
+        "device_lines", _plain(devices.start_device_states), device_plans.DEVICE_STATES_SQL
+    ),
     "word_count": Case("text_lines", _plain(words.start_word_count), word_plans.WORD_COUNTS_SQL),
     "enrichment": Case(
         "employees",

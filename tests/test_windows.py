@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from gatepulse.operators import classes, episodes, salaries, windows
 from gatepulse.operators.decoding import DEVICE_DECODER, SALARY_DECODER
-from gatepulse.operators.sessions import link_pieces, merge_pieces, session_pieces
 from tests.support import bag, frame
 
 
@@ -48,8 +47,7 @@ def test_a_late_event_corrects_its_window_and_a_later_one_is_dropped(spark):
 def test_sessions_agree_with_sparks_session_window(spark):
     rng = Random(5)
     events = events_at(spark, [0, 10, 21, *(rng.randrange(100, 1500) for _ in range(200))])
-    pieces = session_pieces(events, ["country"], 10_000, salaries.SESSION_SUMMARY)
-    sessions = merge_pieces(link_pieces(pieces, ["country"]), ["country"], salaries.SESSION_SUMMARY)
+    sessions = salaries.sum_sessions(events, gap_ms=10_000)
     ours = bag(sessions.select("session_start", "session_end", "salary_sum"))
 
     native = events.groupBy("country", F.session_window(F.timestamp_millis("ct"), "10 seconds"))

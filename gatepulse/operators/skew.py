@@ -14,6 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatepulse.operators.rows import evaluate_once
+
 SLICE = "_slice"
 
 # Session setting for the fewest rows that are worth a slice of their own.
@@ -47,10 +49,9 @@ class Slicing:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``, which never falls along a key's order."""
-        rows = rows.withColumn(SLICE, F.lit(0))
         if not self.cuts:
-            return rows
-        rows = rows.withColumn("_hash", F.expr(_key_hash(self.keys)))
+            return rows.withColumn(SLICE, F.lit(0))
+        rows = rows.selectExpr("*", f"{_key_hash(self.keys)} AS _hash", "0 AS _node")
         columns, types = self._deciding_columns(), dict(rows.dtypes)
         tree = {name: _tree_levels([cut[at] for cut in self.cuts]) for at, name in columns}
         tree_type = ", ".join(f"`{name}` array<array<{types[name]}>>" for name in tree)
@@ -59,10 +60,11 @@ class Slicing:
         for level in range(len(self.cuts).bit_length()):
             is_past = "false"
             for name in reversed(tree):
-                cut = f"_cuts.`{name}`[{level}][{SLICE}]"
+                cut = f"_cuts.`{name}`[{level}][_node]"
                 is_past = f"(`{name}` > {cut} OR `{name}` = {cut} AND {is_past})"
-            rows = rows.withColumn(SLICE, F.expr(f"2 * {SLICE} + int({is_past})"))
-        return rows.drop("_hash", "_cuts")
+            rows = rows.withColumn("_node", F.expr(f"2 * _node + int({is_past})"))
+        # If the optimizer could substitute the levels into each other, they'd grow exponentially.
+        return evaluate_once(rows.drop("_hash", "_cuts"), **{SLICE: F.col("_node")}).drop("_node")
 
     def _deciding_columns(self) -> list[tuple[int, str]]:
         """The leading columns that suffice to tell the cuts apart, each with its place in a cut."""

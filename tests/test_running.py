@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatepulse.operators import running as R
+from gatepulse.operators import skew
 from gatepulse.operators.skew import MIN_SLICE_ROWS_SETTING, SLICE, plan_slices
 from tests.support import bag, frame, settings
 
@@ -89,6 +90,15 @@ def test_a_hot_key_is_spread_and_other_keys_stay_whole(spark, order):
     assert sum(group.key is not None for group in groups) == 1000
 
 
+def test_a_cluster_sized_number_of_slices(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SLICES_PER_CORE", skew.MAX_SLICES)
+    rows = spark.range(100_000).withColumn("key", F.col("id") % 100)
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: 10}):
+        assert len(plan_slices(rows, ["key"], ["id"]).cuts) > 2**13
+        result = R.running(rows, ["key"], ["id"], {"n": R.count()})
+    assert result.where("n = id div 100 + 1").count() == 100_000
+
+
 def test_the_rows_are_shuffled_once(spark):
     rows = spark.range(100_000).withColumns({"key": F.col("id") % 2, "wide": F.md5(F.hex("id"))})
     result = R.running(rows, ["key"], ["id"], {"n": R.count()}, {"top": R.highest("n")})

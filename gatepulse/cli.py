@@ -56,7 +56,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, required=True)
     else:
         kind = int if parameter.annotation == "int" else str
-        command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)r")
+        command.add_argument(flag, type=kind, default=parameter.default, help="default %(default)r")
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -30,7 +30,7 @@ def record_json(rows: DataFrame, columns: Sequence[str]) -> Column:
 
 
 def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Flat JSON records, held in a DataFrame's only column, as typed rows. Numbers may be quoted."""
+    """The flat JSON records in a DataFrame's only column as typed rows. Numbers may be quoted."""
     fields = lines.select(F.from_json(lines[0], "map<string,string>").alias("fields"))
     typed = (F.col("fields")[each.name].cast(each.dataType).alias(each.name) for each in schema)
     return fields.select(*typed)
@@ -104,7 +104,7 @@ def _last_of_each_key(entries: Column) -> Column:
 
 
 def _quote_values(text: Column) -> Column:
-    """Turn a valid object's numbers and nested values into strings, so parsing can't respell them."""
+    """Turn a valid object's numbers and nested values into strings, to keep their spelling."""
 
     def append(done: Column, piece: Column) -> Column:
         step = F.when(piece.isin("{", "["), 1).when(piece.isin("}", "]"), -1).otherwise(0)

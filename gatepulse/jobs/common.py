@@ -1,7 +1,7 @@
 """The folder layout that all jobs share.
 
-A job owns its ``output`` folder. Its tables lie in subfolders, rejected input in ``quarantine``, and
-a stream's progress and state in ``_checkpoint``.
+A job owns its ``output`` folder. Its tables lie in subfolders, rejected input in ``quarantine``,
+and a stream's progress and state in ``_checkpoint``.
 """
 
 from __future__ import annotations
@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatepulse import files
 from gatepulse.operators.decoding import Decoder
 from gatepulse.sinks.tables import write_run
 from gatepulse.sources.feeds import Source, open_feed, read_feed
@@ -20,7 +21,7 @@ def typed_intake(
     spark: SparkSession, source: Source, schema: str, output: str, every: float | None
 ) -> Intake:
     """The intake of a stream of records that are already typed."""
-    return Intake(spark, open_feed(source, schema), f"{output}/_checkpoint", every)
+    return Intake(spark, open_feed(source, schema), _checkpoint(spark, output), every)
 
 
 def decoded_intake(
@@ -33,10 +34,18 @@ def decoded_intake(
 ) -> Intake:
     """The intake of a stream of raw messages or lines."""
     feed = open_feed(source, decoder.raw_schema)
-    checkpoint = checkpoint or f"{output}/_checkpoint"
+    checkpoint = _checkpoint(spark, output, checkpoint)
     return Intake(spark, feed, checkpoint, every, decoder, f"{output}/quarantine")
 
 
+def _checkpoint(spark: SparkSession, output: str, chosen: str | None = None) -> str:
+    """A stream's checkpoint. A new one would mistake an old output's batches for its own."""
+    checkpoint = chosen or f"{output}/_checkpoint"
+    if files.list_names(spark, output) and not files.list_names(spark, checkpoint):
+        raise ValueError(f"{output} isn't empty, but {checkpoint} has no progress to resume from.")
+    return checkpoint
+
+
 def decode(spark: SparkSession, source: Source, decoder: Decoder, quarantine: str) -> DataFrame:
     """The valid records of a whole source, once its rejects are in quarantine."""
     records, rejects = decoder.split(read_feed(spark, source, decoder.raw_schema))

@@ -134,7 +134,7 @@ def start_abnormal_hours(
 def build_hourly_dashboard(
     spark: SparkSession, source: Source, rules: Source, output: str
 ) -> DataFrame:
-    """Write visits, visitors and temperatures per hour, age band and class. A rerun replaces them."""
+    """Write the figures per hour, age band and class. A rerun replaces the table's rows."""
     classifier = Classifier(read_feed(spark, rules, schemas.RULES))
     classified = classifier.classify(read_feed(spark, source, schemas.READING))
     return write_run(visitors.hourly_dashboard(classified), f"{output}/dashboard")

@@ -92,7 +92,7 @@ def start_visitor_set(
 
 
 def load_reading_table(spark: SparkSession, readings: Source, output: str) -> DataFrame:
-    """Start a document table from historic readings. A table that has been started is left alone."""
+    """Start a document table from historic readings, unless it has been started already."""
     table = _reading_table(spark, output)
     documents = _documents(read_feed(spark, readings, schemas.READING))
     if table.next_batch_id() == 0:

@@ -51,29 +51,34 @@ def start_live_enrichment(
     updates: Source,
     output: str,
     *,
+    wait_for_updates: bool = False,
     every: float | None = None,
 ) -> StreamJob:
     """Add to each employee record the remark that held when it arrived, as updates keep coming.
 
-    The two streams share one ``seq``. Updates may run ahead of the employees; they wait until the
-    employees reach them. An update that lags behind applies from the next record on, because a
-    written record is never revised.
+    The two streams share one ``seq``. Updates that run ahead wait until the employees reach them.
+    A written record is never revised, so if the updates can lag behind, set ``wait_for_updates``:
+    a record is then held back until the updates have reached its ``seq``.
     """
     intake = typed_intake(spark, employees, schemas.EMPLOYEES, output, every)
     enriched = AppendTable(spark, f"{output}/employees", ENRICHED_EMPLOYEE)
-    waiting = AppendTable(spark, intake.state_path("waiting_updates"), schemas.DEPARTMENTS)
+    waiting = AppendTable(spark, intake.state_path("waiting"), f"feed string, {ENRICHED_EMPLOYEE}")
+    is_update = F.col("feed") == "updates"
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        records = batch.where("feed = 'employees'").select(schemas.column_names(schemas.EMPLOYEES))
-        news = batch.where("feed = 'updates'").select(schemas.column_names(schemas.DEPARTMENTS))
-        follow_order(news, intake.state_path("update_seq"), batch_id)
-        reached = follow_order(records, intake.state_path("employee_seq"), batch_id)
-
-        news = news.union(waiting.read_batches([batch_id - 1] if batch_id else []))
-        is_due = F.coalesce(F.col("seq") <= reached, F.lit(False))
-        waiting.append(news.where(~is_due), batch_id)
+        last_employee = follow_order(batch.where(~is_update), intake.state_path("seq"), batch_id)
+        last_update = follow_order(batch.where(is_update), intake.state_path("updates"), batch_id)
+        reached = F.col("seq") <= last_employee
+        if wait_for_updates:
+            reached &= F.col("seq") <= last_update
+        is_due = F.coalesce(reached, F.lit(False))
+
+        rows = batch.unionByName(waiting.read_batches([batch_id - 1] if batch_id else []))
+        waiting.append(rows.where(~is_due), batch_id)
+        records = rows.where(is_due & ~is_update).drop("feed", "remark")
         scan = carried_scan(intake.state_path("remarks"), batch_id)
-        enriched.append(departments.with_remark_as_of(records, news.where(is_due), scan), batch_id)
+        matched = departments.with_remark_as_of(records, rows.where(is_due & is_update), scan)
+        enriched.append(matched, batch_id)
 
     streams = {
         "employees": intake.stream(),
@@ -100,8 +105,9 @@ def enrich_from_file(
     """Add remarks from a hand-kept lookup file, in which a code's last line counts."""
     entries = decode(spark, lookup, REMARK_DECODER, f"{output}/quarantine")
     remarks = Lookup(departments.latest_updates(entries, "code"), "code")
-    records = read_feed(spark, employees, schemas.EMPLOYEES).selectExpr("seq", "dep AS code", "name")
-    enriched = departments.with_latest_remark(records, remarks, UNLISTED_REMARK)
+    records = read_feed(spark, employees, schemas.EMPLOYEES)
+    coded = records.selectExpr("seq", "dep AS code", "name")
+    enriched = departments.with_latest_remark(coded, remarks, UNLISTED_REMARK)
     return write_run(enriched.withColumnRenamed("code", "num"), f"{output}/records")
 
 

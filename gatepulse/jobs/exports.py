@@ -18,7 +18,7 @@ from gatepulse.streaming.runner import StreamJob
 def export_readings(
     spark: SparkSession, source: Source, output: str, *, older_than: int = 10
 ) -> DataFrame:
-    """Write the readings of people above an age as JSON lines; return each line with its ``seq``."""
+    """Write the readings of people above an age as JSON lines; return each with its ``seq``."""
     readings = read_feed(spark, source, schemas.READING).where(F.col("age") > older_than)
     text = record_json(readings, ["name", "age", "temp", "ct"]).alias("json_text")
     write_lines(readings.select(text), f"{output}/messages")
@@ -50,16 +50,18 @@ def start_side_outputs(
     intake = typed_intake(spark, source, schemas.READING, output, every)
     routed = route_side_outputs(intake.stream(), temp_limit)
     path = f"{output}/routes"
-    query = intake.start(routed.writeStream.format("parquet").partitionBy("route").option("path", path))
-    return StreamJob(
-        [query], lambda: spark.read.schema(routed.schema).parquet(path).select(routed.columns)
-    )
+    writer = routed.writeStream.format("parquet").partitionBy("route").option("path", path)
+
+    def content() -> DataFrame:
+        return spark.read.schema(routed.schema).parquet(path).select(routed.columns)
+
+    return StreamJob([intake.start(writer)], content)
 
 
 def redistribute_readings(
     spark: SparkSession, source: Source, output: str, *, writers: int = 4, spread: str = "even"
 ) -> DataFrame:
-    """Spread readings over one folder per writer: ``even``, ``random``, or all to a ``single`` one."""
+    """Spread readings over one folder per writer: ``even``, ``random`` or ``single``."""
     assigned = assign_writers(read_feed(spark, source, schemas.READING), writers, spread)
     return write_run(assigned, f"{output}/readings", partition_by=["writer_id"])
 

@@ -32,7 +32,7 @@ class MaximaJob(StreamJob):
     early_results: AppendTable
 
     def await_ticks(self, count: int) -> None:
-        """Block until a live job has taken in the input at hand and then published ``count`` ticks."""
+        """Block until a live job has caught up and then published ``count`` ticks."""
         readings, clock = self.queries
         readings.processAllAvailable()
         caught_up = time.time_ns() // 1_000_000

@@ -81,7 +81,7 @@ def _from_latest(intake: Intake) -> Intake:
 def combine_readings(
     spark: SparkSession, readings: Source, messages: Source, output: str
 ) -> DataFrame:
-    """Write typed readings and decoded messages as one feed, labelled by origin. Duplicates stay."""
+    """Write typed readings and decoded messages as one labelled feed, keeping duplicates."""
     typed = read_feed(spark, readings, schemas.READING)
     records = decode(spark, messages, MESSAGE_DECODER, f"{output}/quarantine")
     feeds = {"readings": typed, "temp_messages": records.select(typed.columns)}

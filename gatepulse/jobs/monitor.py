@@ -95,7 +95,7 @@ def start_sliding_visitors(
     step_ms: int = SLIDING_STEP_MS,
     every: float | None = None,
 ) -> StreamJob:
-    """Estimate each class's distinct visitors in sliding arrival windows, from mergeable sketches."""
+    """Estimate each class's distinct visitors in sliding arrival windows, with sketches."""
     table = KeyedTable(spark, f"{output}/sliding_visitors", SLIDING_VISITORS, CLASS_WINDOW)
 
     def add(classified: DataFrame, batch_id: int) -> None:
@@ -103,7 +103,8 @@ def start_sliding_visitors(
         accumulate(table, VISITOR_SUMMARY, windows, batch_id)
 
     intake = typed_intake(spark, source, schemas.READINGS, output, every)
-    queries = intake.only("name", "temp", "received_at").each_batch(*_classifying(spark, rules, add))
+    handlers = _classifying(spark, rules, add)
+    queries = intake.only("name", "temp", "received_at").each_batch(*handlers)
     return StreamJob(queries, lambda: table.read().drop("visitors"))
 
 
@@ -212,7 +213,9 @@ def start_monitor(
     )
 
 
-def _reconcile(stats: DataFrame, lists: DataFrame, groups: DataFrame, alerts: DataFrame) -> DataFrame:
+def _reconcile(
+    stats: DataFrame, lists: DataFrame, groups: DataFrame, alerts: DataFrame
+) -> DataFrame:
     outputs = {
         "sliding_windows": stats.select("classify", "reading_count"),
         "abnormal_lists": lists.select("classify", "window_start").distinct().select("classify"),

@@ -89,7 +89,8 @@ def start_name_runs(
 ) -> StreamJob:
     """Report each quick run of matching names as soon as the reading after it has arrived."""
     intake = typed_intake(spark, source, schemas.READINGS, output, every)
-    matches = RunMatches(spark, f"{output}/matches", intake.state_path("rows"), min_length, limit_ms)
+    state = intake.state_path("readings")
+    matches = RunMatches(spark, f"{output}/matches", state, min_length, limit_ms)
 
     def add(readings: DataFrame, batch_id: int) -> None:
         qualifies = matches_whole(F.col("name"), pattern)

@@ -39,7 +39,7 @@ def start_salary_windows(
     size_ms: int = WINDOW_MS,
     every: float | None = None,
 ) -> StreamJob:
-    """Write the top salary and count per country and window once, dropping lines that come later."""
+    """Write the top salary and count per country and window once, dropping late lines."""
     intake = decoded_intake(spark, source, SALARY_DECODER, output, every)
     windows = ClosingWindows(
         spark, f"{output}/windows", SALARY_WINDOW_SCHEMA, COUNTRY_WINDOW, WINDOW_SUMMARY
@@ -62,7 +62,7 @@ def start_corrected_salary_windows(
     size_ms: int = WINDOW_MS,
     every: float | None = None,
 ) -> StreamJob:
-    """Publish salary windows, and replace a result when a line up to ``lateness_ms`` late arrives."""
+    """Publish salary windows, and correct them for lines that are up to ``lateness_ms`` late."""
     intake = decoded_intake(spark, source, SALARY_DECODER, output, every)
     schema = f"{SALARY_WINDOW_SCHEMA}, late_count bigint"
     windows = KeyedTable(spark, f"{output}/windows", schema, COUNTRY_WINDOW)

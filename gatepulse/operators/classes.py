@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatepulse.functions.times import MINUTE, SECOND
 from gatepulse.operators.readings import arrival_ms, shown_temp
 from gatepulse.operators.rules import NORMAL_CLASS, match_rules
-from gatepulse.operators.running import highest, running
+from gatepulse.operators.running import Scan, highest, running
 from gatepulse.operators.windows import WINDOW, Summary, count_triggered, slide, tumble
 from gatepulse.schemas import READING_COLUMNS
 
@@ -71,7 +69,7 @@ def busy_window_updates(
     classified: DataFrame,
     size_ms: int = BUSY_WINDOW_MS,
     threshold: int = BUSY_FROM_READINGS,
-    scan: Callable[..., DataFrame] = running,
+    scan: Scan = running,
 ) -> DataFrame:
     """A class's count and maximum in a window after each reading, once it has ``threshold``."""
     windowed = tumble(classified, arrival_ms(), size_ms).select("seq", *CLASS_WINDOW, "temp")
@@ -80,5 +78,5 @@ def busy_window_updates(
 
 
 def rule_coverage(readings: DataFrame, rules: DataFrame) -> DataFrame:
-    """For each measured temperature, its readings and matching rules: none is a gap in the rules."""
+    """For each measured temperature, its readings and the number of rules that match it."""
     return match_rules(readings.groupBy("temp").agg(F.count("*").alias("reading_count")), rules)

@@ -46,8 +46,8 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
     """For each node, the one with the lowest hash among it and its neighbours."""
-    ranked = F.least(*(F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in "ab"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), ranked.alias("offer"))
+    ends = [f"struct(xxhash64({seed}, {end}) AS rank, {end} AS id)" for end in ("a", "b")]
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ends)}) AS offer")
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("target"))
 
 
@@ -62,7 +62,7 @@ def _relabel(rows: DataFrame, column: str, targets: Lookup) -> DataFrame:
 
 
 def _union_find(edges: DataFrame) -> DataFrame:
-    """Each node's smallest connected node, as ``target``, for a graph whose size has been checked."""
+    """Each node's smallest connected node, as ``target``, for a graph of checked size."""
 
     def find_roots(batches):
         import pandas as pd

@@ -62,7 +62,8 @@ def _check_messages(messages: DataFrame) -> DataFrame:
     Integers may be quoted. An absent or null name is null, and such a number is 0.
     """
     payload, body = F.col("payload"), F.col("_body")
-    parsed = evaluate_once(messages, _body=json.parse_object(payload, ("name", "age", "temp", "ct")))
+    fields = ("name", "age", "temp", "ct")
+    parsed = evaluate_once(messages, _body=json.parse_object(payload, fields))
     typed = evaluate_once(
         parsed,
         age=strict_integer(F.coalesce(body["age"], F.lit("0")), "int", signs="-"),

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatepulse.operators.joins import Lookup, join_as_of
-from gatepulse.operators.running import count, running
+from gatepulse.operators.running import Scan, count, running
 
 UNKNOWN_REMARK = "unknown"
 
@@ -36,14 +34,14 @@ def with_latest_remark(
 
 
 def with_remark_as_of(
-    employees: DataFrame, updates: DataFrame, scan: Callable[..., DataFrame] = running
+    employees: DataFrame, updates: DataFrame, scan: Scan = running
 ) -> DataFrame:
     """Add the ``remark`` that held when each record arrived, and the ``update_seq`` that set it."""
     matched = join_as_of(employees, updates, "dep", ["remark"], scan)
     return matched.select(*employees.columns, _remark(), F.col("update.seq").alias("update_seq"))
 
 
-def running_visits(employees: DataFrame, scan: Callable[..., DataFrame] = running) -> DataFrame:
+def running_visits(employees: DataFrame, scan: Scan = running) -> DataFrame:
     """Each department's named visits so far, after every record, named or not."""
     visits = employees.select("seq", "dep", _is_named().alias("_named"))
     return scan(visits, ["dep"], ["seq"], {"pv": count(F.col("_named"))}).drop("_named")

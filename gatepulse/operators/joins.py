@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from gatepulse.operators.running import last, running
+from gatepulse.operators.running import Scan, last, running
 from gatepulse.operators.skew import plan_slices
 from gatepulse.workspace import reusable
 
@@ -74,7 +74,7 @@ def join_as_of(
     updates: DataFrame,
     key: str,
     values: Sequence[str],
-    scan: Callable[..., DataFrame] = running,
+    scan: Scan = running,
 ) -> DataFrame:
     """Give each fact the latest update for its key, as the struct ``update`` (null if none).
 

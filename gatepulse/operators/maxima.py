@@ -43,6 +43,6 @@ def replay_early_results(
     interval_ms: int = TICK_INTERVAL_MS,
     offset_ms: int = TICK_OFFSET_MS,
 ) -> DataFrame:
-    """The maxima that would have been published on each tick of arrival time, then the final ones."""
+    """The maxima as they stood at each tick of arrival time, and then the final ones."""
     tick = next_tick(arrival_ms(), interval_ms, offset_ms)
     return maxima_by_tick(punctual_readings(readings, size_ms), ["age"], tick, "temp", "max_temp")

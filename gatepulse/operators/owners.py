@@ -53,7 +53,7 @@ def group_owners(pairs: DataFrame) -> DataFrame:
 
 
 def episodes_by_group(episodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Each episode exactly once, with the group of ``group_owners`` that owns its device, if any."""
+    """Each episode once, with the group of ``group_owners`` that owns its device, if any."""
     devices = _with_groups(pairs).where("uid = first_owner")
     return episodes_by_owner(episodes, devices, owner="group_uid")
 

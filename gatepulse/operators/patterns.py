@@ -138,7 +138,7 @@ def _reach(rows: DataFrame, keys: Sequence[str], limit_ms: int, look_ahead: bool
 
 
 def _reach_by_frames(rows: DataFrame, keys: Sequence[str], limit_us: int) -> DataFrame:
-    """For keys that fit in a task. The frames only grow, since Spark rescans a sliding one per row."""
+    """For keys that fit in a task. The frames only grow; a sliding one is rescanned per row."""
     time = F.unix_micros("received_at")
     by_key = Window.partitionBy(*keys)
     passed = F.row_number().over(by_key.orderBy(F.desc("_time"), F.desc("seq")))

@@ -9,7 +9,7 @@ from gatepulse.functions import times
 from gatepulse.functions.text import matches_whole
 from gatepulse.operators.patterns import Runs, find_runs
 from gatepulse.operators.rows import route
-from gatepulse.operators.running import count, first, highest, lowest, running, total
+from gatepulse.operators.running import Scan, count, first, highest, lowest, running, total
 from gatepulse.schemas import READING_COLUMNS
 
 ELDERLY_FROM_AGE = 60
@@ -68,7 +68,8 @@ def document_id() -> Column:
 
 def label_times(readings: DataFrame) -> DataFrame:
     """Each reading's time of measuring in the forms used for grouping and folder names."""
-    labels = (times.format_time(F.col("ct"), form).alias(name) for name, form in TIME_LABELS.items())
+    ct = F.col("ct")
+    labels = (times.format_time(ct, form).alias(name) for name, form in TIME_LABELS.items())
     return readings.select("seq", *labels)
 
 
@@ -85,13 +86,13 @@ def route_side_outputs(readings: DataFrame, limit: int = TEMP_LIMIT) -> DataFram
     return route(readings.select(*READING_COLUMNS), routes)
 
 
-def running_age_stats(readings: DataFrame, scan=running) -> DataFrame:
+def running_age_stats(readings: DataFrame, scan: Scan = running) -> DataFrame:
     """Each person's lowest age, highest age and number of readings, after every reading."""
     measures = {"min_age": lowest("age"), "max_age": highest("age"), "reading_count": count()}
     return scan(readings.select("seq", "name", "age"), ["name"], ["seq"], measures).drop("age")
 
 
-def running_age_sum(readings: DataFrame, scan=running) -> DataFrame:
+def running_age_sum(readings: DataFrame, scan: Scan = running) -> DataFrame:
     """Each person's sum of ages so far, with the other fields of that person's first reading."""
     measures = {"age_sum": total("age"), "first_temp": first("temp"), "first_ct": first("ct")}
     so_far = scan(readings.select(*READING_COLUMNS), ["name"], ["seq"], measures)

@@ -18,6 +18,10 @@ from gatepulse.operators.skew import SLICE, Slicing, plan_slices
 # An order value for rows that stand for everything before the first real row.
 BEFORE_ALL = -(2**63)
 
+# Operators take ``running`` as an argument of this type, so that a stream can pass a form of it
+# that continues from earlier micro-batches.
+Scan = Callable[..., DataFrame]
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -179,5 +183,7 @@ def _earlier_slices(
     before = (
         Window.partitionBy(*slicing.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     )
-    carried = [each.in_order(F.col(name)).over(before).alias(name) for name, each in measures.items()]
+    carried = [
+        each.in_order(F.col(name)).over(before).alias(name) for name, each in measures.items()
+    ]
     return per_slice.select(F.struct(*group).alias("_group"), F.struct(*carried).alias("_earlier"))

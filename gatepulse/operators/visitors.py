@@ -5,7 +5,7 @@ Every reading is a visit. A visitor is a name that isn't null, compared exactly.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from gatepulse.operators.readings import (
     is_abnormal,
     shown_temp,
 )
-from gatepulse.operators.running import Measure, count, highest, running, total
+from gatepulse.operators.running import Measure, Scan, count, highest, running, total
 from gatepulse.operators.windows import Summary
 from gatepulse.workspace import reusable
 
@@ -102,7 +102,7 @@ def visit_documents(
     readings: DataFrame,
     newcomers: DataFrame,
     per_band: bool,
-    scan: Callable[..., DataFrame] = running,
+    scan: Scan = running,
 ) -> DataFrame:
     """A dashboard document for each reading, labelled with its age band.
 
@@ -127,7 +127,7 @@ def visit_documents(
 
 
 def abnormal_documents(
-    abnormal: DataFrame, per_hour: bool, scan: Callable[..., DataFrame] = running
+    abnormal: DataFrame, per_hour: bool, scan: Scan = running
 ) -> DataFrame:
     """A dashboard document for each abnormal reading, labelled with its hour of measuring.
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatepulse.functions.times import floor_to
-from gatepulse.operators.running import Measure, count, running
+from gatepulse.operators.running import Measure, Scan, count, running
 
 WINDOW = ("window_start", "window_end")
 WINDOW_SCHEMA = "window_start bigint, window_end bigint"
@@ -112,10 +112,11 @@ def count_triggered(
     keys: Sequence[str],
     measures: Mapping[str, Measure],
     threshold: int,
-    scan: Callable[..., DataFrame] = running,
+    scan: Scan = running,
 ) -> DataFrame:
     """A window's ``reading_count`` and measures after each row, from row ``threshold`` on."""
-    so_far = scan(windowed, [*keys, "window_start"], ["seq"], {"reading_count": count(), **measures})
+    counted = {"reading_count": count(), **measures}
+    so_far = scan(windowed, [*keys, "window_start"], ["seq"], counted)
     return so_far.where(F.col("reading_count") >= threshold)
 
 

@@ -54,12 +54,15 @@ def frequent_words(lines: DataFrame, one_in: int = 1000) -> DataFrame:
         _words(lines)
         .withColumn("merge_group", group)
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(word, {counters}) AS sketch"), F.expr("count(*) AS n"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(word, {counters}) AS sketch"),
+            F.count("*").alias("tokens"),
+        )
     )
     # Combining no sketches is an error, which a grouped aggregate never attempts.
     merged = sketches.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"),
-        F.sum("n").alias("total_tokens"),
+        F.sum("tokens").alias("total_tokens"),
     )
     candidates = merged.selectExpr(
         f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS (word, count_estimate)",

@@ -2,5 +2,5 @@
 
 Each takes ``(spark, data_dir)`` and returns a DataFrame. One that runs a job gives it a new output
 folder under ``spark.checkpoint.dir`` and lets it catch up with the whole input. Beside a query
-stands, where SQL can state it, the same result in plain DuckDB SQL, which the tests compare it with.
+stands, where SQL can state it, the same result in plain DuckDB SQL for the tests to compare.
 """

@@ -78,7 +78,7 @@ def visit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 VISIT_COUNTS_SQL = """
-SELECT seq, dep, count(*) FILTER (name <> '') OVER (PARTITION BY dep ORDER BY seq) AS pv
+SELECT seq, dep, count(nullif(name, '')) OVER (PARTITION BY dep ORDER BY seq) AS pv
 FROM employees
 """
 

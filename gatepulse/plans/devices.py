@@ -12,7 +12,7 @@ from gatepulse.workspace import new_folder, reusable
 
 _SEGMENTS = f"""{METERS},
 segments AS (
-    SELECT *, count(*) FILTER (device_value = 220) OVER (
+    SELECT *, count(CASE WHEN device_value = 220 THEN 1 END) OVER (
                   PARTITION BY device_id ORDER BY seq ROWS UNBOUNDED PRECEDING EXCLUDE CURRENT ROW
               ) AS segment
     FROM meters
@@ -82,7 +82,7 @@ def streamed_device_states(spark: SparkSession, data_dir: str) -> DataFrame:
 DEVICE_STATES_SQL = f"""
 WITH {_SEGMENTS},
 counted AS (
-    SELECT *, count(*) FILTER (device_value > 220)
+    SELECT *, count(CASE WHEN device_value > 220 THEN 1 END)
               OVER (PARTITION BY device_id, segment ORDER BY seq) AS abnormal_count
     FROM segments
 )

@@ -16,7 +16,7 @@ from gatepulse.workspace import new_folder
 _NAME_RUNS = """
 placed AS (
     SELECT *, coalesce(name IN ('a', 'b', 'c'), false) AS qualifies, row_number() OVER w AS place,
-           count(*) FILTER (name IS NULL OR name NOT IN ('a', 'b', 'c')) OVER w AS run,
+           count(CASE WHEN NOT qualifies THEN 1 END) OVER w AS run,
            lead(seq) OVER w AS next_seq, lead(epoch_us(received_at)) OVER w AS next_time
     FROM readings WINDOW w AS (ORDER BY received_at, seq)
 ),
@@ -29,7 +29,7 @@ name_runs AS (
 
 
 def name_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run of two or more readings under the badges a to c that is followed within a second."""
+    """Every run of two or more readings under the badges a to c, followed within a second."""
     output = new_folder(spark, "name-runs")
     matches = people.report_name_runs(spark, location(data_dir, "readings"), output)
     return matches.select(*RUN_COLUMNS)
@@ -68,7 +68,7 @@ def _fevers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fever_ends_sql(scope: str) -> str:
-    """``fevers`` in their order, and ``fever_ends``: those with four or more shortly before them."""
+    """``fevers`` in order, and ``fever_ends``: those with four or more shortly before them."""
     return f"""
 fevers AS (
     SELECT *, {scope} AS scope, epoch_us(received_at) AS us,

@@ -18,7 +18,8 @@ placed AS (
     FROM salaries
 )"""
 _WINDOW_FIGURES = """
-country, window_start, window_end, greatest(0, max(salary)) AS max_salary, count(*) AS total_count"""
+country, window_start, window_end,
+greatest(0, max(salary)) AS max_salary, count(*) AS total_count"""
 
 
 def _source(data_dir: str) -> str:
@@ -139,7 +140,8 @@ gaps AS (
     SELECT *, ct - lag(ct) OVER (PARTITION BY country ORDER BY ct, seq) AS gap FROM salaries
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (gap > 30000) OVER (PARTITION BY country ORDER BY ct, seq) AS session
+    SELECT *, count(CASE WHEN gap > 30000 THEN 1 END)
+              OVER (PARTITION BY country ORDER BY ct, seq) AS session
     FROM gaps
 )
 SELECT country, min(ct) AS session_start, max(ct) + 30000 AS session_end,

@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every column expression slows each micro-batch's planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches repeat the same few dozen stages, so their generated code is worth keeping, and
+    # worth sharing between a job's queries.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

@@ -10,6 +10,7 @@ Each task opens one connection and writes in bulk. The client packages are impor
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import batched
@@ -18,7 +19,7 @@ from typing import Any, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatepulse import schemas
+from gatepulse import files, schemas
 from gatepulse.functions.json import parse_records, record_json
 from gatepulse.sinks.tables import KeyedTable
 
@@ -35,6 +36,30 @@ class Store(Protocol):
         """The current row of every key."""
 
 
+@dataclass(frozen=True)
+class FolderStore:
+    """A ``KeyedTable`` that, like the other stores, can pass from one job to the next.
+
+    Each job's batch ids start from 0, so a write claims the table's next number in the name of its
+    stream and batch. A replayed batch finds its claim and writes nothing twice.
+    """
+
+    table: KeyedTable
+
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        spark, claims = rows.sparkSession, f"{self.table.path}/_claims"
+        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or uuid.uuid4().hex
+        claimed = (int(name) for name in files.list_names(spark, claims) if name.isdigit())
+        number = max(claimed, default=-1)
+        if number < 0 or files.read_json(spark, f"{claims}/{number}") != [stream, batch_id]:
+            number = max(number + 1, self.table.next_batch_id())
+            files.write_json(spark, f"{claims}/{number}", [stream, batch_id])
+        self.table.upsert(rows, number)
+
+    def read(self) -> DataFrame:
+        return self.table.read()
+
+
 @dataclass(frozen=True)
 class RedisValues:
     """Rows as JSON strings. A stored row with a higher ``version`` is left in place."""
@@ -120,7 +145,7 @@ class RedisMembers:
 
 @dataclass(frozen=True)
 class SearchIndex:
-    """Rows as Elasticsearch documents. External versioning keeps the one with the highest version."""
+    """Rows as Elasticsearch documents. External versioning keeps the highest ``version``."""
 
     spark: SparkSession
     connect: Callable[[], Any]
@@ -184,7 +209,7 @@ def open_store(
     if location.startswith("elasticsearch+"):
         url, _, index = location.removeprefix("elasticsearch+").rpartition("/")
         return SearchIndex(spark, _search_client(url), index, schema, key, version)
-    return KeyedTable(spark, location, schema, [key], version, file_format)
+    return FolderStore(KeyedTable(spark, location, schema, [key], version, file_format))
 
 
 def open_set(spark: SparkSession, location: Store | str, key: str) -> Store:
@@ -194,7 +219,7 @@ def open_set(spark: SparkSession, location: Store | str, key: str) -> Store:
     if _is_redis(location):
         url, _, hash_name = location.partition("#")
         return RedisMembers(spark, _redis_client(url), key, hash_name or DEFAULT_MEMBER_HASH)
-    return KeyedTable(spark, location, f"{key} string", [key])
+    return FolderStore(KeyedTable(spark, location, f"{key} string", [key]))
 
 
 def _is_redis(location: str) -> bool:

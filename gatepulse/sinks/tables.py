@@ -17,6 +17,7 @@ from gatepulse import files, schemas
 from gatepulse.operators.rows import having_keys, latest_per_key
 
 SNAPSHOT_EVERY = 64
+_LAYOUT_FILE = "_layout.json"
 
 
 def _numbers(spark: SparkSession, path: str, kind: str, before: int | None = None) -> list[int]:
@@ -65,6 +66,15 @@ def latest_run(spark: SparkSession, path: str) -> str:
     return f"{path}/run={runs[-1]}"
 
 
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of any keyed table, or any Parquet table, that a job has written."""
+    if files.exists(spark, f"{path}/{_LAYOUT_FILE}"):
+        return KeyedTable(spark, path, **files.read_json(spark, f"{path}/{_LAYOUT_FILE}")).read()
+    if _numbers(spark, path, "batch"):
+        return spark.read.parquet(path).drop("batch")
+    return spark.read.parquet(latest_run(spark, path))
+
+
 class AppendTable:
     """A table that grows by one ``batch=N`` folder per micro-batch, exactly once."""
 
@@ -111,7 +121,14 @@ class KeyedTable:
         file_format: str = "parquet",
         snapshot_every: int = SNAPSHOT_EVERY,
     ):
-        self.schema, self.keys = schema, list(keys)
+        self.path, self.keys = path, list(keys)
+        self._spark, self._layout_path = spark, f"{path}/{_LAYOUT_FILE}"
+        self._layout = {
+            "schema": schema,
+            "keys": self.keys,
+            "version": version,
+            "file_format": file_format,
+        }
         self._precedence = [version, "_batch"] if version else ["_batch"]
         self._snapshot_every = snapshot_every
         stored = f"{schema}, _batch bigint, _deleted boolean"
@@ -120,6 +137,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
         """Record a batch's new rows and the rows that it removes. No key may occur twice."""
+        self._confirm_layout()
         changes = rows.withColumn("_deleted", F.lit(False))
         if deleted is not None:
             removals = deleted.withColumn("_deleted", F.lit(True))
@@ -129,7 +147,7 @@ class KeyedTable:
             self._snapshots.append(self._current(batch_id + 1), batch_id)
 
     def insert_new(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add the rows whose key no earlier batch has brought, and return them. Keys aren't null."""
+        """Add and return the rows whose key, which mustn't be null, no earlier batch had."""
         known = self.read(before=batch_id, keys_of=rows)
         self.upsert(rows.join(known, self.keys, "anti"), batch_id)
         return self._changes.read_batches([batch_id]).drop("_batch", "_deleted")
@@ -154,6 +172,13 @@ class KeyedTable:
         """The id under which a batch job can add its changes."""
         return max(self._changes.batch_ids() + self._snapshots.batch_ids(), default=-1) + 1
 
+    def _confirm_layout(self) -> None:
+        """Describe the table for ``read_table``, or check that it is the table described."""
+        if not files.exists(self._spark, self._layout_path):
+            files.write_json(self._spark, self._layout_path, self._layout)
+        elif (stored := files.read_json(self._spark, self._layout_path)) != self._layout:
+            raise ValueError(f"{self._layout_path} describes another table: {stored}.")
+
     def _in_force(self, before: int | None) -> tuple[list[int], list[int]]:
         """The latest snapshot, if there is one, and the changes since."""
         snapshot = self._snapshots.batch_ids(before)[-1:]

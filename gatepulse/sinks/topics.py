@@ -24,7 +24,7 @@ def publish(messages: DataFrame, broker: str, topic: str) -> DataFrame:
     """Write each message to its ``partition_id``, and return the messages as written.
 
     ``broker`` is ``kafka://HOST:PORT``, optionally followed by producer options as a query string,
-    or a folder in which each topic has one subfolder per partition. Kafka delivery is at least once.
+    or a folder with one subfolder per topic and partition. Kafka delivery is at least once.
     """
     require_topic_name(topic)
     url = urlsplit(broker)

@@ -48,8 +48,8 @@ class Feed(ABC):
         """Give a bounded set of rows their ``seq``, above that of all earlier batches."""
         if not self.arrival:
             return rows
-        counted = running(rows, [], self.arrival, {"seq": count()})
-        return counted.withColumn("seq", F.col("seq") + batch_id * SEQ_PER_BATCH).drop(*self.arrival)
+        counted = running(rows, [], self.arrival, {"seq": count()}).drop(*self.arrival)
+        return counted.withColumn("seq", F.col("seq") + batch_id * SEQ_PER_BATCH)
 
 
 @dataclass(frozen=True)
@@ -152,7 +152,7 @@ class SocketFeed(Feed):
 
 @dataclass(frozen=True)
 class FrameFeed(Feed):
-    """A DataFrame of the caller's, such as a literal rule table or a stream from another connector."""
+    """The caller's DataFrame, such as a literal rule table or a stream from another connector."""
 
     rows: DataFrame
     schema: str
@@ -160,7 +160,8 @@ class FrameFeed(Feed):
     def load(self, spark: SparkSession, streaming: bool) -> DataFrame:
         if self.rows.isStreaming != streaming:
             raise ValueError(f"This input must be {'a stream' if streaming else 'bounded'}.")
-        return self.rows.select(*(F.col(f.name).cast(f.dataType) for f in schemas.parsed(self.schema)))
+        fields = schemas.parsed(self.schema)
+        return self.rows.select(*(F.col(each.name).cast(each.dataType) for each in fields))
 
 
 Source = Feed | DataFrame | str

@@ -33,7 +33,7 @@ class _RecentRows:
     def add(
         self, rows: DataFrame, batch_id: int, keys: Sequence[str] = ()
     ) -> tuple[DataFrame, Column]:
-        """Return the batch with its context, and a test for the rows whose matches it can change."""
+        """Return the batch with its context, and a test for rows whose matches it affects."""
         self._rows.append(rows, batch_id)
         fresh = self._rows.read_batches([batch_id])
         time = F.unix_micros("received_at")
@@ -98,7 +98,9 @@ class RunMatches:
 
     _KEY = ("first_seq", "last_seq", "seq")
 
-    def __init__(self, spark: SparkSession, output: str, state: str, min_length: int, limit_ms: int):
+    def __init__(
+        self, spark: SparkSession, output: str, state: str, min_length: int, limit_ms: int
+    ):
         self._min_length, self._limit_ms = min_length, limit_ms
         span = "first_seq bigint, last_seq bigint, run_length bigint"
         match = joined(span, "seq bigint, received_at timestamp")

@@ -1,6 +1,6 @@
 """Starting, awaiting and stopping the queries that make up a streaming job.
 
-Every job takes ``every``, the number of seconds between micro-batches. Left out, the job catches up
+Every job takes ``every``, the seconds between micro-batches. With None, the job catches up
 with the input that is there and stops. Either way it resumes from its checkpoint when restarted.
 """
 
@@ -45,8 +45,9 @@ class StreamJob:
     def wait(self) -> DataFrame:
         """Block until the job ends and return its result. One query's failure stops the others."""
         try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                continue
+            active = list(self.queries)
+            while active:
+                active = [query for query in active if not query.awaitTermination(1)]
         finally:
             self.stop()
         return self.result()

@@ -8,14 +8,14 @@ after a failure gives the same result.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatepulse import files
 from gatepulse.operators.lateness import window_closed
-from gatepulse.operators.running import Measure, running, totals
+from gatepulse.operators.running import Measure, Scan, running, totals
 from gatepulse.operators.windows import Summary
 from gatepulse.sinks.tables import AppendTable, KeyedTable
 from gatepulse.workspace import reusable
@@ -61,7 +61,7 @@ def follow_watermark(rows: DataFrame, path: str, batch_id: int) -> tuple[int, in
     return mark.before(batch_id), mark.advance(batch_id, rows.agg(F.max("ct")).first()[0])
 
 
-def carried_scan(path: str, batch_id: int) -> Callable[..., DataFrame]:
+def carried_scan(path: str, batch_id: int) -> Scan:
     """A form of ``running`` whose measures continue from the earlier batches, kept at ``path``."""
 
     def scan(
@@ -107,9 +107,6 @@ class ClosingWindows:
         merged = self._summary.merge(fresh.unionByName(self.still_open(batch_id)), self._keys)
         self._table.append(merged.withColumn("is_final", window_closed(watermark_ms)), batch_id)
 
-    def final(self) -> DataFrame:
-        return self._table.read().where("is_final").drop("is_final")
-
     def still_open(self, before: int | None = None) -> DataFrame:
         latest = self._table.read_batches(self._table.batch_ids(before)[-1:])
         return latest.where("NOT is_final").drop("is_final")

@@ -47,7 +47,7 @@ ODD_PAYLOADS = [
     '{"name":"a\\q,"age":1}',
     '{"name":"raw\ttab"}',
     '{"other":"raw\nbreak"}',
-    '﻿{"name":"a"}',
+    '\ufeff{"name":"a"}',
     '{"other":NaN}',
     '{"age":01}',
     '{"age":+1}',
@@ -129,7 +129,7 @@ ODD_DEVICE_LINES = [
     "hot,2147483648,230",
     "hot,5,230.5",
     "hot,5,230\x7f",
-    "hot,5, 230",
+    "hot,5,\u00a0230",
     "hot,5,99999999999",
     "\x01hot\t, +5 ,\x0b230 ,extra",
     "hot,-2147483648, ",
@@ -146,8 +146,8 @@ TEXT_LINES = [
     " a",
     ",a ,b",
     "a\x0bb\x0cc\rd\ne\n",
-    "a b a　b a，b a b a\x85b a\x1cb",
-    'A "a" "" " \\ \\" a\\ \'a\' #a null NULL \\N ﻿a a\x00b',
+    "a\u00a0b a\u3000b a，b a\u2028b a\x85b a\x1cb",
+    'A "a" "" " \\ \\" a\\ \'a\' #a null NULL \\N \ufeffa a\x00b',
     "🌿 é é",
     "java go python go java java",
     "a " * 300,
@@ -225,9 +225,11 @@ def _salary_lines(rng):
 def _device_lines(rng):
     def line(at):
         device = rng.choice(["hot", "hot", " hot", "HOT", "d1", "d2", "d3", "ownerless", "u1"])
-        return f"{device},{at - rng.choice([0, 0, 50])},{rng.choice([220, '', 219, *[221, 300] * 4])}"
+        tick = at - rng.choice([0, 0, 50])
+        return f"{device},{tick},{rng.choice([220, '', 219, *[221, 300] * 4])}"
 
-    return _numbered([(text,) for text in _mixed(map(line, range(300)), ODD_DEVICE_LINES, rng)], rng)
+    lines = _mixed(map(line, range(300)), ODD_DEVICE_LINES, rng)
+    return _numbered([(text,) for text in lines], rng)
 
 
 def _owner_lines():

@@ -57,15 +57,14 @@ def damaged_payloads(count):
 
 def test_decoder_agrees_with_a_strict_parser(spark):
     payloads = [*ODD_PAYLOADS, *damaged_payloads(20_000)]
-    messages = frame(
-        spark, schemas.MESSAGES, [(seq, "t", 0, 0, None, text, 0) for seq, text in enumerate(payloads)]
-    )
+    rows = [(seq, "t", 0, 0, None, text, 0) for seq, text in enumerate(payloads)]
+    messages = frame(spark, schemas.MESSAGES, rows)
     records = MESSAGE_DECODER.records(messages).select(*schemas.READING_COLUMNS)
     outcomes = {row[0]: row[1:] for row in bag(records)}
     outcomes |= dict(bag(MESSAGE_DECODER.rejects(messages).select("seq", "reason")).keys())
 
-    wrong = [(text, outcomes[seq]) for seq, text in enumerate(payloads) if outcomes[seq] != decode(text)]
-    assert not wrong
+    for seq, text in enumerate(payloads):
+        assert outcomes[seq] == decode(text), text
 
 
 def test_a_payload_is_parsed_once(spark, sample_dir):

@@ -69,9 +69,9 @@ def test_sliding_visitor_estimates(spark, data_dir):
 
 
 def test_sliding_sketches_merge_across_restarts(spark, tmp_path, awkward_dir):
-    rules = location(awkward_dir, "temp_rules")
+    rules, rows = location(awkward_dir, "temp_rules"), awkward.TABLES["readings"]
     for part in range(3):
-        source = add_file(tmp_path / "source", schemas.READINGS, awkward.TABLES["readings"][part::3])
+        source = add_file(tmp_path / "source", schemas.READINGS, rows[part::3])
         result = start_sliding_visitors(spark, source, rules, str(tmp_path / "output")).wait()
     # With so few names a sketch is exact, which shows that the empty name counts and null doesn't.
     assert bag(result) == bag(run_sql(awkward_dir, SLIDING_VISITORS))

@@ -25,8 +25,8 @@ def apply(spark):
 
 
 def test_tokens(apply):
-    lines = {"a, b,,": ["a", "", "b"], "": [""], " a": ["", "a"], ",,": [], "a\n": ["a"], None: None}
-    assert apply(text.tokens, lines) == list(lines.values())
+    lines = {"a, b,,": ["a", "", "b"], "": [""], " a": ["", "a"], ",,": [], "a\n": ["a"]}
+    assert apply(text.tokens, [*lines, None]) == [*lines.values(), None]
 
 
 def test_strict_integers(apply):
@@ -57,7 +57,7 @@ def test_times_are_formatted_and_parsed_in_utc(apply, time_format, pattern):
     instants += [rng.randrange(times.LATEST_MS) for _ in range(200)]
     epoch = datetime.fromtimestamp(0, UTC)
     texts = [(epoch + timedelta(milliseconds=ms)).strftime(pattern) for ms in instants]
-    cut = [datetime.strptime(each, pattern).replace(tzinfo=UTC).timestamp() * 1000 for each in texts]
+    cut = [datetime.strptime(t, pattern).replace(tzinfo=UTC).timestamp() * 1000 for t in texts]
 
     outside = [-1, times.LATEST_MS + 1, -(2**63), 2**63 - 1, None]
     formatted = apply(lambda ms: times.format_time(ms, time_format), instants + outside, "bigint")
@@ -71,14 +71,15 @@ def test_unknown_time_format_is_refused(spark):
 
 
 def test_ticks_fall_strictly_later(apply):
-    ticks = apply(lambda ms: times.next_tick(ms, 10_000, 2_000), [1000, 2000, 11_000, -9000], "bigint")
+    arrivals = [1000, 2000, 11_000, -9000]
+    ticks = apply(lambda ms: times.next_tick(ms, 10_000, 2_000), arrivals, "bigint")
     assert ticks == [2000, 12_000, 12_000, -8000]
 
 
 @pytest.mark.parametrize("algorithm", ["MD5", "SHA-1", "SHA-224", "SHA-256", "SHA-384", "SHA-512"])
 def test_digests(apply, algorithm):
-    texts = ["", "é🌿"]
-    expected = [hashlib.new(algorithm.replace("-", ""), each.encode()).hexdigest() for each in texts]
+    texts, name = ["", "é🌿"], algorithm.replace("-", "")
+    expected = [hashlib.new(name, each.encode()).hexdigest() for each in texts]
     assert apply(lambda each: digests.hex_digest(each, algorithm), texts) == expected
 
 

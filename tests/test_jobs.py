@@ -17,7 +17,7 @@ from gatepulse.plans import messages, readings
 from gatepulse.plans import salaries as salary_plans
 from gatepulse.plans.inputs import location
 from gatepulse.sinks import console, topics
-from gatepulse.sinks.tables import latest_run
+from gatepulse.sinks.tables import read_table
 from tests import awkward
 from tests.support import add_file, assert_same, bag, frame, run_sql
 
@@ -62,7 +62,7 @@ def test_wide_routes_are_written_as_json_and_as_typed_rows(spark, tmp_path, awkw
     exports.split_wide_readings(spark, location(awkward_dir, "readings"), str(tmp_path))
     records = [json.loads(line) for line in lines_in(tmp_path / "main", "*.txt")]
     main = [(each | {"seq": int(each["seq"]), "ct": int(each["ct"])}).values() for each in records]
-    side = bag(spark.read.parquet(latest_run(spark, str(tmp_path / "abnormal"))))
+    side = bag(read_table(spark, str(tmp_path / "abnormal")))
     written = [("main", *row) for row in main] + [("specificTemp", *row) for row in side.elements()]
     assert bag(written) == bag(run_sql(awkward_dir, readings.WIDE_ROUTES_SQL))
 
@@ -91,7 +91,7 @@ def test_a_retried_task_is_counted_once(spark, tmp_path):
 )
 def test_invalid_lines_are_quarantined_with_their_text(spark, tmp_path, job, good, bad, reason):
     job(spark, frame(spark, schemas.LINES, [(1, good), (2, bad)]), str(tmp_path))
-    quarantine = spark.read.parquet(latest_run(spark, str(tmp_path / "quarantine")))
+    quarantine = read_table(spark, str(tmp_path / "quarantine"))
     assert bag(quarantine.select("line", "reason")) == bag([(bad, reason)])
 
 
@@ -101,12 +101,12 @@ def test_publishing_writes_partitions_and_quarantines_the_nameless(spark, tmp_pa
     folders = {path.name for path in tmp_path.glob("broker/gate/run=0/partition_id=*")}
     assert folders == {f"partition_id={n}" for n in range(3)}
     assert topics.producer_records(sent).columns == ["key", "value", "partition"]
-    quarantine = spark.read.parquet(latest_run(spark, str(tmp_path / "quarantine")))
+    quarantine = read_table(spark, str(tmp_path / "quarantine"))
     assert quarantine.count() == sum(row[1] is None for row in awkward.TABLES["readings"])
 
 
 @pytest.mark.parametrize("topic", ["", " ", "..", "a/b", None])
-def test_a_bad_topic_name_is_refused_before_anything_is_written(spark, tmp_path, awkward_dir, topic):
+def test_a_bad_topic_name_is_refused_before_any_write(spark, tmp_path, awkward_dir, topic):
     source = location(awkward_dir, "readings")
     with pytest.raises(ValueError, match="topic name"):
         delivery.publish_readings(spark, source, str(tmp_path), topic, str(tmp_path))
@@ -114,14 +114,17 @@ def test_a_bad_topic_name_is_refused_before_anything_is_written(spark, tmp_path,
 
 
 def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, tmp_path, awkward_dir, monkeypatch):
-    def interrupt(*_):
-        raise OSError("Simulated crash.")
+    commit = files.commit
+
+    def interrupt(session, staged, target):
+        if "/documents/" in target:
+            raise OSError("Simulated crash.")
+        commit(session, staged, target)
 
     history, topic = location(awkward_dir, "readings"), location(awkward_dir, "temp_messages")
     loaded = bag(delivery.load_reading_table(spark, history, str(tmp_path)))
     with monkeypatch.context() as patch, pytest.raises(OSError, match="Simulated"):
-        commit = files.commit
-        patch.setattr(files, "commit", lambda *a: (interrupt if "/documents" in a[2] else commit)(*a))
+        patch.setattr(files, "commit", interrupt)
         delivery.merge_messages(spark, topic, str(tmp_path))
     assert bag(delivery.load_reading_table(spark, history, str(tmp_path))) == loaded
 
@@ -197,7 +200,7 @@ def test_the_command_line_runs_a_job_with_its_options(spark, tmp_path):
     (tmp_path / "pay.txt").write_text("X,a,19700101000000,1\nX,b,19700101000050,2\n")
     options = ["--source", f"text:{tmp_path}/pay.txt", "--output", str(tmp_path / "output")]
     cli.main(["salary-sessions", *options, "--gap-ms", "60000", "--catch-up"], spark)
-    sessions = spark.read.parquet(str(tmp_path / "output/sessions/changes"))
+    sessions = read_table(spark, str(tmp_path / "output/sessions"))
     assert bag(sessions.select("session_end", "salary_sum")) == bag([(110_000, 3)])
 
 

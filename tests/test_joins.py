@@ -33,7 +33,8 @@ def test_salted_join_equals_a_plain_join(spark, how):
 @pytest.mark.parametrize("value", ["repeat('x', {0})", "struct(repeat('x', {0}) AS text)"])
 def test_broadcast_depends_on_the_uncompressed_size(spark, value):
     def is_small(length):
-        return Lookup(spark.range(10).selectExpr("id", f"{value.format(length)} AS v"), "id").is_small
+        dimension = spark.range(10).selectExpr("id", f"{value.format(length)} AS value")
+        return Lookup(dimension, "id").is_small
 
     with settings(spark, {BROADCAST_BYTES_SETTING: 100_000}):
         assert is_small(10)
@@ -44,7 +45,7 @@ def test_any_number_of_rules(spark):
     rng = Random(4)
     edges = [-(2**31), -(2**31) + 1, -1025, 2**30, 2**31 - 2, 2**31 - 1, *range(-20, 20)]
     bounds = [*edges, None]
-    rules = [(n, rng.choice(bounds), rng.choice(bounds), rng.choice([f"c{n}", None])) for n in range(99)]
+    rules = [(n, *rng.choices(bounds, k=2), rng.choice([f"c{n}", None])) for n in range(99)]
     rules.append((-1, -(2**31), 2**31 - 1, "widest"))
     expected = []
     for temp in edges:

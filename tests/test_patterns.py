@@ -13,7 +13,7 @@ from gatepulse.jobs.monitor import start_fever_alerts
 from gatepulse.jobs.people import report_name_runs, start_name_runs
 from gatepulse.operators.patterns import burst_matches, burst_members, list_members
 from gatepulse.operators.readings import find_name_runs
-from gatepulse.sinks.tables import latest_run
+from gatepulse.sinks.tables import read_table
 from tests.support import add_file, bag, frame
 
 SCHEMA = "seq bigint, name string, received_at timestamp"
@@ -28,7 +28,8 @@ def make_rows(seed):
 
 
 def as_readings(spark, rows):
-    return frame(spark, schemas.READINGS, [(seq, name, 1, 2, 3, 4, time) for seq, name, time in rows])
+    readings = [(seq, name, 1, 2, 3, 4, time) for seq, name, time in rows]
+    return frame(spark, schemas.READINGS, readings)
 
 
 def bursts(rows, keyed, min_length, limit_ms):
@@ -125,7 +126,7 @@ def test_the_job_writes_matches_and_their_readings(spark, tmp_path):
     matches = report_name_runs(spark, source, str(tmp_path), list_per_match=True)
 
     def written(name):
-        return spark.read.parquet(latest_run(spark, str(tmp_path / name)))
+        return read_table(spark, str(tmp_path / name))
 
     expected = [(0, 1, 2, 2, 1, 2), (0, 2, 3, 3, 1, 3), (1, 2, 3, 2, 2, 3)]
     assert bag(matches) == bag((*match, match[2] * 100_000) for match in expected)

@@ -263,6 +263,48 @@ def test_live_enrichment_across_restarts(spark, tmp_path, awkward_dir, lead):
     assert_same(result, run_sql(awkward_dir, department_plans.LIVE_REMARKS_SQL))
 
 
+def test_live_enrichment_can_wait_for_updates_that_lag(spark, tmp_path, awkward_dir):
+    updates = awkward.TABLES["departments"]
+    lagging = [], [], updates[:9], updates[9:]
+    for records, news in zip(instalments("employees"), lagging, strict=True):
+        employees = add_file(tmp_path / "employees", TABLE_SCHEMAS["employees"], records)
+        remarks = add_file(tmp_path / "updates", TABLE_SCHEMAS["departments"], news)
+        result = departments.start_live_enrichment(
+            spark, employees, remarks, str(tmp_path / "output"), wait_for_updates=True
+        ).wait()
+    assert_same(result, run_sql(awkward_dir, department_plans.LIVE_REMARKS_SQL))
+
+
+def test_an_old_output_is_not_continued_from_a_new_checkpoint(spark, tmp_path, awkward_dir):
+    source, output = location(awkward_dir, "temp_messages"), str(tmp_path / "output")
+    ingest.start_reading_ingest(spark, source, output, str(tmp_path / "one"), every=None).wait()
+    with pytest.raises(ValueError, match="no progress to resume from"):
+        ingest.start_reading_ingest(spark, source, output, str(tmp_path / "another"))
+
+
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("name", ["corrected_windows", "episodes", "count_windows"])
+def test_cached_blocks_can_be_lost_in_the_middle_of_a_batch(
+    spark, tmp_path, awkward_dir, monkeypatch, name
+):
+    commit, context, lost = files.commit, spark.sparkContext._jsc, []
+    blocks = context.env().blockManager()
+
+    def commit_and_lose_blocks(*arguments):
+        commit(*arguments)
+        for cached in context.getPersistentRDDs():
+            block = spark._jvm.org.apache.spark.storage.RDDBlockId(cached, 0)
+            was_held = blocks.getStatus(block).isDefined()
+            blocks.removeRdd(cached)
+            lost.append(was_held and blocks.getStatus(block).isEmpty())
+
+    monkeypatch.setattr(files, "commit", commit_and_lose_blocks)
+    case = CASES[name]
+    job = case.start(spark, location(awkward_dir, case.table), str(tmp_path), awkward_dir)
+    assert_same(job.wait(), run_sql(awkward_dir, case.sql))
+    assert any(lost)
+
+
 def test_offset_store_never_moves_backwards(spark, tmp_path):
     first, second, third, fourth = instalments("temp_messages")
     for rows in (first, fourth, third + second, awkward.TABLES["temp_messages"]):

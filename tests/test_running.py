@@ -28,7 +28,9 @@ def make_rows(count=300):
     times = [-(2**62), 0, 0, 0, 0, 1, 2, 2**62]
     values = [None, None, None, 2**31 - 1, *range(-5, 5)]
     keys = ["hot", "hot", "hot", None, None, "", "x", "y"]
-    rows = [(rng.choice(keys), rng.choice(times), f"é'{n}", rng.choice(values)) for n in range(count)]
+    rows = [
+        (rng.choice(keys), rng.choice(times), f"é'{n}", rng.choice(values)) for n in range(count)
+    ]
     return sorted([*rows, ("only nulls", 1, "", None)], key=lambda row: row[1:3])
 
 

@@ -1,4 +1,4 @@
-"""Feeds and databases. Topics are tried with connector-shaped rows, databases with embedded Derby."""
+"""Feeds and databases, with connector-shaped rows for topics and embedded Derby for JDBC."""
 
 from __future__ import annotations
 
@@ -9,17 +9,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatepulse import schemas
-from gatepulse.jobs import dashboards, departments, devices, registry, salaries, words
+from gatepulse.jobs import dashboards, departments, devices, monitor, registry, salaries, words
 from gatepulse.plans import departments as department_plans
 from gatepulse.plans import devices as device_plans
 from gatepulse.plans.inputs import location
-from gatepulse.sinks.tables import latest_run
+from gatepulse.sinks.tables import read_table
 from gatepulse.sources.database import Database
 from gatepulse.sources.feeds import SocketFeed, TableFeed, TextFeed, TopicFeed, open_feed
 from tests import awkward
 from tests.support import add_file, assert_same, bag, frame, run_sql, settings
 
-RECORDS = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+RECORDS = (
+    "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+)
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,8 @@ def test_locations_choose_the_feed():
     assert open_feed("text:hdfs:///in?maxFilesPerTrigger=2", schemas.LINES) == TextFeed(
         "hdfs:///in", {"maxFilesPerTrigger": "2"}
     )
-    assert open_feed("socket://gate.example:9999", schemas.LINES) == SocketFeed("gate.example", 9999)
+    socket = open_feed("socket://gate.example:9999", schemas.LINES)
+    assert socket == SocketFeed("gate.example", 9999)
     topics = open_feed("kafka://a:9092,b:9092/t1,t2?startingOffsets=latest", schemas.MESSAGES)
     assert topics.consumer_options() == {
         "kafka.bootstrap.servers": "a:9092,b:9092",
@@ -110,11 +113,17 @@ def test_word_count_of_a_single_text_file(spark, tmp_path):
 
 def test_topic_messages_are_ordered_by_batch_then_time_then_position(spark, tmp_path):
     def record(name, partition, offset, time):
-        return None, f'{{"name":"{name}","temp":{offset}}}'.encode(), "gate", partition, offset, time
+        payload = f'{{"name":"{name}","temp":{offset}}}'
+        return None, payload.encode(), "gate", partition, offset, time
 
     feed, output = FolderTopics(str(tmp_path / "topics"), "gate"), str(tmp_path / "output")
     batches = [
-        [record("b", 1, 30, 5), record("a", 0, 21, 5), record("a", 0, 20, 5), record("a", 2, 10, 4)],
+        [
+            record("b", 1, 30, 5),
+            record("a", 0, 21, 5),
+            record("a", 0, 20, 5),
+            record("a", 2, 10, 4),
+        ],
         [record("c", 0, 22, 1), (None, None, "gate", 1, 31, 9)],
     ]
     for batch in batches:
@@ -127,18 +136,20 @@ def test_topic_messages_are_ordered_by_batch_then_time_then_position(spark, tmp_
 def test_salary_lines_from_a_topic(spark, tmp_path):
     seconds = [1, 12, 3, 16, 4, 5]
     lines = [f"X,n,197001010000{second:02},{second}".encode() for second in seconds]
-    add_file(tmp_path / "topics", RECORDS, [(None, v, "pay", 0, at, 0) for at, v in enumerate(lines)])
+    records = [(None, line, "pay", 0, offset, 0) for offset, line in enumerate(lines)]
+    add_file(tmp_path / "topics", RECORDS, records)
     feed = FolderTopics(str(tmp_path / "topics"), "pay", as_lines=True)
     windows = salaries.start_corrected_salary_windows(spark, feed, str(tmp_path / "output")).wait()
     assert bag(windows) == bag([("X", 0, 10_000, 3, 2, 1), ("X", 10_000, 20_000, 16, 2, 0)])
 
 
-PEOPLE = [*awkward.TABLES["registry"], (-(2**63), "lowest"), (2**63 - 1, "highest"), (None, "no id")]
+PEOPLE = [*awkward.TABLES["registry"], (-(2**63), "low"), (2**63 - 1, "high"), (None, "no id")]
 
 
 @pytest.fixture(scope="module")
 def database(spark):
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    system = spark._jvm.java.lang.System
+    system.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
     url = "jdbc:derby:memory:people"
     frame(spark, "ID bigint, NAME string", PEOPLE).write.jdbc(f"{url};create=true", "people")
     return Database(url)
@@ -164,12 +175,24 @@ def test_clustered_keys_are_shared_among_the_readers(spark, database):
 def test_query_columns_are_mapped_by_position(spark, tmp_path, database, key):
     query = "SELECT id AS code, name AS label, 1 AS extra FROM people"
     records = registry.extract_query(spark, database, query, str(tmp_path), key=key)
-    quarantine = spark.read.parquet(latest_run(spark, str(tmp_path / "quarantine")))
+    quarantine = read_table(spark, str(tmp_path / "quarantine"))
     assert records.columns == ["id", "name"]
     assert bag(records) == bag(row for row in PEOPLE if None not in row)
     assert bag(quarantine) == bag((*row, 1) for row in PEOPLE if None in row)
 
 
+def test_rules_from_a_database_classify_a_callers_own_stream(spark, tmp_path, database):
+    rules = [("9", "30", "40", "lower id"), ("10", "35", "37", "higher id")]
+    texts = "ID string, MIN_TEMP string, MAX_TEMP string, CLASSIFY string"
+    frame(spark, texts, rules).write.jdbc(database.url, "rules")
+    folder = add_file(tmp_path / "source", schemas.READINGS, [(1, "a", 30, 36, 0, 0, 0)])
+    stream = spark.readStream.schema(schemas.READINGS).parquet(folder)
+
+    stored_rules = database.query(spark, "SELECT * FROM rules")
+    job = monitor.start_count_windows(spark, stream, stored_rules, str(tmp_path / "output"), size=1)
+    assert bag(job.wait()) == bag([("higher id", 0, 1, 1, 1)])
+
+
 def test_connection_settings_stay_out_of_logs():
     # The password is made up for the test.
     assert "hunter2" not in repr(Database("jdbc:x?password=hunter2", {"password": "hunter2"}))

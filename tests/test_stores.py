@@ -76,12 +76,13 @@ class FakeSearch(FolderClient):
         return {"items": [{"index": self._index(action["index"], body)} for action, body in pairs]}
 
     def _index(self, target, body):
-        stored = self.get(target["_id"][:99])
         if len(target["_id"].encode()) > 512:
             return {"status": 400, "error": "id is too long"}
+        stored = self.get(target["_id"])
         if stored and json.loads(stored)["version"] > target["version"]:
             return {"status": 409, "error": "version conflict"}
-        self.put(target["_id"], json.dumps({"version": target["version"], "_source": json.loads(body)}))
+        document = {"version": target["version"], "_source": json.loads(body)}
+        self.put(target["_id"], json.dumps(document))
         return {"status": 200}
 
     def search(self, index, slice, scroll, size):
@@ -125,13 +126,22 @@ def test_visitors_in_redis(spark, tmp_path, awkward_dir):
 
 
 def test_readings_in_a_search_index(spark, tmp_path, awkward_dir):
-    client = FakeSearch(tmp_path / "index")
-    index = SearchIndex(spark, lambda: client, "readings", delivery.INDEXED_READING, "doc_id", "seq")
+    schema, client = delivery.INDEXED_READING, FakeSearch(tmp_path / "index")
+    index = SearchIndex(spark, lambda: client, "readings", schema, "doc_id", "seq")
     source = newest_first(tmp_path / "source")
     result = delivery.start_reading_index(spark, source, index, str(tmp_path / "job")).wait()
     assert_same(result, run_sql(awkward_dir, messages.INDEXED_READINGS_SQL))
 
 
+def test_a_folder_store_passes_from_one_job_to_the_next(spark, tmp_path, awkward_dir):
+    rows, index = awkward.TABLES["temp_messages"], str(tmp_path / "index")
+    for name, part in (("first", rows[100:]), ("second", rows[:200])):
+        source = add_file(tmp_path / name / "source", schemas.MESSAGES, part)
+        job = delivery.start_reading_index(spark, source, index, str(tmp_path / name / "job"))
+        result = job.wait()
+    assert_same(result, run_sql(awkward_dir, messages.INDEXED_READINGS_SQL))
+
+
 def test_a_refused_document_fails_the_batch(spark, tmp_path):
     schema, client = "doc_id string, seq bigint", FakeSearch(tmp_path / "index")
     index = SearchIndex(spark, lambda: client, "readings", schema, "doc_id", "seq")
@@ -143,7 +153,7 @@ def test_locations_choose_the_store(spark, tmp_path):
     def opened(place):
         return open_store(spark, place, "key string, seq bigint", "key", "seq")
 
-    assert isinstance(opened(str(tmp_path)), KeyedTable)
+    assert isinstance(opened(str(tmp_path)).table, KeyedTable)
     assert opened("redis://cache.example:6379/1#offset:").prefix == "offset:"
     assert opened("elasticsearch+https://search.example:9200/readings").index == "readings"
     assert open_set(spark, "redis://cache.example/0#visitors", "name").hash_name == "visitors"

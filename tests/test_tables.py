@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatepulse import workspace
-from gatepulse.sinks.tables import AppendTable, KeyedTable, latest_run, write_run
+from gatepulse.sinks.tables import AppendTable, KeyedTable, latest_run, read_table, write_run
 from tests.support import bag, frame
 
 
@@ -27,7 +27,7 @@ def test_a_rerun_replaces_the_rows_and_a_failed_run_does_not(spark, tmp_path):
     write_run(spark.range(7, 9), path)
     with pytest.raises(Exception, match="made-up failure"):
         write_run(failing_rows(spark), path)
-    assert bag(spark.read.parquet(latest_run(spark, path))) == bag([(7,), (8,)])
+    assert bag(read_table(spark, path)) == bag([(7,), (8,)])
 
 
 def test_a_batch_is_appended_once_despite_failures_and_replays(spark, tmp_path):
@@ -37,7 +37,7 @@ def test_a_batch_is_appended_once_despite_failures_and_replays(spark, tmp_path):
     assert table.read().count() == 0
     for batch_id in (0, 0, 1, 1):
         table.append(spark.range(batch_id, batch_id + 1), batch_id)
-    assert bag(table.read()) == bag([(0,), (1,)])
+    assert bag(table.read()) == bag(read_table(spark, table.path)) == bag([(0,), (1,)])
     assert bag(spark.read.parquet(table.path)) == bag([(0, 0), (1, 1)])
 
 
@@ -68,7 +68,13 @@ def test_a_lower_version_never_replaces_a_higher_one(spark, tmp_path, file_forma
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], "seq", file_format, snapshot_every=2)
     for batch_id, seq in enumerate([5, 9, 7]):
         table.upsert(frame(spark, schema, [("k", seq)]), batch_id)
-    assert bag(table.read()) == bag([("k", 9)])
+    assert bag(table.read()) == bag(read_table(spark, str(tmp_path))) == bag([("k", 9)])
+
+
+def test_a_keyed_table_refuses_rows_of_another_layout(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), "id bigint", ["id"]).upsert(spark.range(1), 0)
+    with pytest.raises(ValueError, match="another table"):
+        KeyedTable(spark, str(tmp_path), "id bigint", []).upsert(spark.range(1), 1)
 
 
 def session_without_shared_folder(master):

@@ -6,6 +6,7 @@ with the input that is there and stops. Either way it resumes from its checkpoin
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -33,6 +34,7 @@ _STREAM_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -152,7 +154,7 @@ class Intake:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{int(self.every * 1000)} milliseconds")
-        with _defaults(self.spark, _STREAM_SETTINGS):
+        with _starting, _defaults(self.spark, _STREAM_SETTINGS):
             return writer.option("checkpointLocation", f"{self.checkpoint}/{name}").start()
 
     def _rejects(self) -> AppendTable:

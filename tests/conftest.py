@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,6 +11,9 @@ from gatepulse.session import build_session
 from tests import awkward
 from tests.support import settings, write_tables
 
+# These make small inputs take the paths of large ones: sliced hot keys and salted joins.
+AS_IF_LARGE = {MIN_SLICE_ROWS_SETTING: 12, BROADCAST_BYTES_SETTING: -1}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,6 +23,7 @@ def spark(tmp_path_factory):
         "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.ui.retainedExecutions": "10",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with daylight saving and a half-hour offset, which no result may depend on.
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -46,6 +51,37 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the paths of large ones: sliced hot keys and salted joins."""
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: 12, BROADCAST_BYTES_SETTING: -1}):
+    with settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture(scope="session")
+def large_spark(spark):
+    """A second session that always has the settings of ``as_if_large``."""
+    session = spark.newSession()
+    with settings(session, AS_IF_LARGE):
+        yield session
+
+
+@pytest.fixture(scope="session")
+def background(spark):
+    pool = ThreadPoolExecutor(4)
+    yield pool, {}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def concurrently(request, background):
+    """Run ``check`` for all selected cases of this test at once, and report this case's outcome.
+
+    A small Spark job mostly waits, so running several together shortens the suite severalfold.
+    """
+    pool, futures = background
+
+    def run(check):
+        for case in request.session.items:
+            if case.function is request.function and case not in futures:
+                futures[case] = pool.submit(check, **case.callspec.params)
+        futures[request.node].result()
+
+    return run

@@ -11,8 +11,17 @@ import pytest
 from pyspark import TaskContext
 
 from gatepulse import cli, files, schemas
-from gatepulse.jobs import dashboards, delivery, departments, devices, exports, hourly_maxima
-from gatepulse.jobs import ingest, salaries, words
+from gatepulse.jobs import (
+    dashboards,
+    delivery,
+    departments,
+    devices,
+    exports,
+    hourly_maxima,
+    ingest,
+    salaries,
+    words,
+)
 from gatepulse.plans import messages, readings
 from gatepulse.plans import salaries as salary_plans
 from gatepulse.plans.inputs import location

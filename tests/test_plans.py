@@ -20,22 +20,17 @@ def _queries_with_sql():
                 yield pytest.param(getattr(module, name), sql, id=name)
 
 
-each_query = pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-
-
-@each_query
-def test_sample_tables(spark, sample_dir, query, sql):
-    assert_same(query(spark, sample_dir), run_sql(sample_dir, sql))
-
-
-@each_query
-@pytest.mark.usefixtures("as_if_large")
-def test_awkward_tables(spark, awkward_dir, query, sql):
-    expected = run_sql(awkward_dir, sql)
-    assert expected.num_rows > 0
-    assert_same(query(spark, awkward_dir), expected)
-
-
-@each_query
-def test_empty_tables(spark, empty_dir, query, sql):
-    assert_same(query(spark, empty_dir), run_sql(empty_dir, sql))
+@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_query_agrees_with_its_sql(
+    concurrently, spark, large_spark, sample_dir, awkward_dir, empty_dir, tables, query, sql
+):
+    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+    def check(tables, query, sql):
+        expected = run_sql(folders[tables], sql)
+        if tables == "awkward":
+            assert expected.num_rows > 0
+        assert_same(query(large_spark if tables == "awkward" else spark, folders[tables]), expected)
+
+    concurrently(check)

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Callable
-from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -15,8 +14,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from gatepulse import files
-from gatepulse.jobs import dashboards, delivery, departments, devices, exports, hourly_maxima
-from gatepulse.jobs import ingest, monitor, people, salaries, words
+from gatepulse.jobs import (
+    dashboards,
+    delivery,
+    departments,
+    devices,
+    exports,
+    hourly_maxima,
+    ingest,
+    monitor,
+    people,
+    salaries,
+    words,
+)
 from gatepulse.plans import dashboards as dashboard_plans
 from gatepulse.plans import departments as department_plans
 from gatepulse.plans import devices as device_plans
@@ -152,50 +162,61 @@ def instalments(name):
     return [rows[a:b] for a, b in pairwise([0, third, third + 1, 2 * third, len(rows)])]
 
 
-@contextmanager
-def crashing_after_one_commit():
-    """Let one more folder or file be committed, and then fail as if the application had died."""
-    commit, only_one = files.commit, threading.Lock()
+# For each folder in which a job is to crash, a lock that lets one more commit through.
+DOOMED: dict[str, threading.Lock] = {}
 
-    def crash(*arguments):
-        if only_one.acquire(blocking=False):
-            commit(*arguments)
-        raise OSError("Simulated crash.")
+
+@pytest.fixture(scope="module", autouse=True)
+def crashing_commits():
+    commit = files.commit
+
+    def commit_or_crash(spark, staged, target):
+        locks = [lock for folder, lock in DOOMED.copy().items() if target.startswith(f"{folder}/")]
+        if not locks or locks[0].acquire(blocking=False):
+            commit(spark, staged, target)
+        if locks:
+            raise OSError("Simulated crash.")
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(files, "commit", crash)
+        patch.setattr(files, "commit", commit_or_crash)
         yield
 
 
-def run_with_crashes(start: Callable[[], StreamJob]):
-    """Crash after every single commit of a batch, restarting until none is left to make."""
+def run_with_crashes(folder, start: Callable[[], StreamJob]):
+    """Crash after every single commit under ``folder``, restarting until none is left to make."""
     for crashes in range(20):
+        DOOMED[str(folder)] = threading.Lock()
         try:
-            with crashing_after_one_commit():
-                result = start().wait()
+            result = start().wait()
         except StreamingQueryException as failure:
             assert "Simulated crash" in str(failure)
         else:
             assert crashes > 0
             return result
+        finally:
+            del DOOMED[str(folder)]
     raise AssertionError("The job made no progress across restarts.")
 
 
-@pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("name", CASES)
-def test_result_is_unaffected_by_batches_and_crashes(spark, tmp_path, awkward_dir, name):
-    case, source = CASES[name], tmp_path / "source"
+def test_result_is_unaffected_by_batches_and_crashes(
+    concurrently, large_spark, tmp_path_factory, awkward_dir, name
+):
+    def check(name):
+        case, folder = CASES[name], tmp_path_factory.mktemp(name)
 
-    def start():
-        return case.start(spark, str(source), str(tmp_path / "output"), awkward_dir)
+        def start():
+            return case.start(large_spark, f"{folder}/source", f"{folder}/output", awkward_dir)
 
-    for number, rows in enumerate(instalments(case.table)):
-        add_file(source, TABLE_SCHEMAS[case.table], rows[::-1])
-        if number == 2:
-            run_with_crashes(start)
-        else:
-            start().wait()
-    assert_same(start().wait(), run_sql(awkward_dir, case.sql))
+        for number, rows in enumerate(instalments(case.table)):
+            add_file(folder / "source", TABLE_SCHEMAS[case.table], rows[::-1])
+            if number == 2:
+                run_with_crashes(folder, start)
+            else:
+                start().wait()
+        assert_same(start().wait(), run_sql(awkward_dir, case.sql))
+
+    concurrently(check)
 
 
 @pytest.mark.parametrize("name", CASES)
@@ -206,13 +227,18 @@ def test_job_starts_before_any_input_has_arrived(spark, tmp_path, awkward_dir, n
 
 
 @pytest.mark.parametrize("name", ["reading_index", "sliding_stats", "sessions", "band_totals"])
-def test_order_free_jobs_accept_instalments_in_any_order(spark, tmp_path, awkward_dir, name):
-    case = CASES[name]
-    for rows in reversed(instalments(case.table)):
-        source = add_file(tmp_path / "source", TABLE_SCHEMAS[case.table], rows)
-    one_by_one = f"parquet:{source}?maxFilesPerTrigger=1"
-    result = case.start(spark, one_by_one, str(tmp_path / "output"), awkward_dir).wait()
-    assert_same(result, run_sql(awkward_dir, case.sql))
+def test_order_free_jobs_accept_instalments_in_any_order(
+    concurrently, spark, tmp_path_factory, awkward_dir, name
+):
+    def check(name):
+        case, folder = CASES[name], tmp_path_factory.mktemp(name)
+        for rows in reversed(instalments(case.table)):
+            source = add_file(folder / "source", TABLE_SCHEMAS[case.table], rows)
+        one_by_one = f"parquet:{source}?maxFilesPerTrigger=1"
+        result = case.start(spark, one_by_one, f"{folder}/output", awkward_dir).wait()
+        assert_same(result, run_sql(awkward_dir, case.sql))
+
+    concurrently(check)
 
 
 def test_order_dependent_job_refuses_input_that_goes_back(spark, tmp_path):
@@ -231,7 +257,7 @@ def test_each_rejected_message_is_quarantined_once(spark, tmp_path, awkward_dir)
     source, output = str(tmp_path / "source"), str(tmp_path / "output")
     for rows in instalments("temp_messages"):
         add_file(tmp_path / "source", TABLE_SCHEMAS["temp_messages"], rows)
-        run_with_crashes(lambda: ingest.start_message_decoding(spark, source, output))
+        run_with_crashes(tmp_path, lambda: ingest.start_message_decoding(spark, source, output))
     quarantine = spark.read.parquet(f"{output}/quarantine").drop("batch")
     assert_same(quarantine, run_sql(awkward_dir, message_plans.REJECTED_MESSAGES_SQL))
 
@@ -259,7 +285,7 @@ def test_live_enrichment_across_restarts(spark, tmp_path, awkward_dir, lead):
         updates = [row for row in awkward.TABLES["departments"] if after < row[0] <= upto]
         add_file(tmp_path / "employees", TABLE_SCHEMAS["employees"], parts[number])
         add_file(tmp_path / "updates", TABLE_SCHEMAS["departments"], updates)
-        result = run_with_crashes(start) if number == 2 else start().wait()
+        result = run_with_crashes(tmp_path, start) if number == 2 else start().wait()
     assert_same(result, run_sql(awkward_dir, department_plans.LIVE_REMARKS_SQL))
 
 

@@ -65,7 +65,8 @@ def start_dashboard(
         both = combine_feeds({VISIT_INDEX: visits.read(), ABNORMAL_INDEX: abnormal.read()})
         return both.withColumnRenamed("feed", "index_name")
 
-    return StreamJob(intake.each_batch(index_visits, index_abnormal, in_order=True), content)
+    readings = intake.only(*schemas.READING_COLUMNS)
+    return StreamJob(readings.each_batch(index_visits, index_abnormal, in_order=True), content)
 
 
 def start_band_totals(

@@ -109,8 +109,9 @@ def merge_messages(spark: SparkSession, messages: Source, output: str) -> DataFr
     """
     table = _reading_table(spark, output)
     stored = table.read().selectExpr("doc_id", "seq AS stored_seq", "merge_action AS stored_action")
-    records = decode(spark, messages, MESSAGE_DECODER, f"{output}/quarantine")
-    offered = _documents(records.select(*schemas.READING_COLUMNS)).join(stored, "doc_id", "left")
+    decoder = MESSAGE_DECODER.keeping(*schemas.READING_COLUMNS)
+    records = decode(spark, messages, decoder, f"{output}/quarantine")
+    offered = _documents(records).join(stored, "doc_id", "left")
     changes = offered.where("stored_action IS NULL OR stored_action = 'kept' OR seq > stored_seq")
     was_loaded = F.col("stored_action").isin("kept", "updated")
     action = F.when(was_loaded, "updated").otherwise("inserted")

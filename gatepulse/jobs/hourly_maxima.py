@@ -18,6 +18,7 @@ from gatepulse.operators.maxima import (
     TICK_OFFSET_MS,
     punctual_readings,
 )
+from gatepulse.schemas import READING_COLUMNS
 from gatepulse.sinks.tables import AppendTable
 from gatepulse.sources.feeds import Source
 from gatepulse.streaming.clock import TickPublisher
@@ -69,7 +70,7 @@ def start_hourly_maxima(
         if every is None:
             clock.publish_due()
 
-    queries = intake.each_batch(add, in_order=True)
+    queries = intake.only(*READING_COLUMNS).each_batch(add, in_order=True)
     if every is not None:
         queries.append(clock.start(f"{intake.checkpoint}/clock"))
     return MaximaJob(queries, lambda: windows.read().drop("first_seq"), clock.table)

@@ -38,7 +38,8 @@ def start_reading_ingest(
     """
     readings = AppendTable(spark, f"{output}/readings", schemas.READING)
     intake = decoded_intake(spark, source, MESSAGE_DECODER, output, every, checkpoint)
-    return StreamJob(intake.each_batch(readings.append), readings.read)
+    queries = intake.only(*schemas.READING_COLUMNS).each_batch(readings.append)
+    return StreamJob(queries, readings.read)
 
 
 def start_live_tail(
@@ -83,6 +84,7 @@ def combine_readings(
 ) -> DataFrame:
     """Write typed readings and decoded messages as one labelled feed, keeping duplicates."""
     typed = read_feed(spark, readings, schemas.READING)
-    records = decode(spark, messages, MESSAGE_DECODER, f"{output}/quarantine")
-    feeds = {"readings": typed, "temp_messages": records.select(typed.columns)}
+    decoder = MESSAGE_DECODER.keeping(*typed.columns)
+    records = decode(spark, messages, decoder, f"{output}/quarantine")
+    feeds = {"readings": typed, "temp_messages": records}
     return write_run(combine_feeds(feeds), f"{output}/readings")

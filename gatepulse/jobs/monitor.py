@@ -82,7 +82,8 @@ def start_sliding_stats(
     """Report each class's count, maximum and mean of the messages in sliding arrival windows."""
     stats = _SlidingStats(spark, f"{output}/sliding_stats", size_ms, step_ms)
     intake = decoded_intake(spark, source, MESSAGE_DECODER, output, every)
-    return StreamJob(intake.each_batch(*_classifying(spark, rules, stats.add)), stats.read)
+    handlers = _classifying(spark, rules, stats.add)
+    return StreamJob(intake.only("temp", "received_at").each_batch(*handlers), stats.read)
 
 
 def start_sliding_visitors(
@@ -165,11 +166,8 @@ def start_fever_alerts(
         label_schema="name string",
         keys=["name"],
     )
-
-    def add(readings: DataFrame, batch_id: int) -> None:
-        alerts.add(readings.where(has_fever(temp_limit) & F.isnotnull("name")), batch_id)
-
-    queries = intake.only("seq", "name", "temp", "received_at").each_batch(add, in_order=True)
+    fevers = intake.where(has_fever(temp_limit) & F.isnotnull("name"))
+    queries = fevers.only("seq", "name", "received_at").each_batch(alerts.add, in_order=True)
     return StreamJob(queries, alerts.read)
 
 
@@ -208,7 +206,7 @@ def start_monitor(
 
     handlers = _classifying(spark, rules, stats.add, list_unusual, groups.add, watch_fevers)
     return StreamJob(
-        intake.each_batch(*handlers, in_order=True),
+        intake.only(*schemas.READING_COLUMNS, "received_at").each_batch(*handlers, in_order=True),
         lambda: _reconcile(stats.read(), lists.read(), groups.read(), alerts.read()),
     )
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,10 +25,19 @@ class Decoder:
     # Adds the typed columns and ``reason``, which is null for a valid row.
     check: Callable[[DataFrame], DataFrame]
     raw_schema: str
-    raw_column: str
     record_schema: str
     reject_schema: str
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns of the records, followed by those that only the rejects have."""
+        both = schemas.joined(self.record_schema, self.reject_schema)
+        return list(dict.fromkeys(schemas.column_names(both)))
+
+    def keeping(self, *columns: str) -> Decoder:
+        """A decoder that validates just the same, but whose records have only these columns."""
+        return replace(self, record_schema=schemas.subset(self.record_schema, columns))
+
     def records(self, raw: DataFrame) -> DataFrame:
         """The valid rows, typed."""
         return self._records(self.check(raw))
@@ -39,10 +48,12 @@ class Decoder:
 
     def split(self, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Records and rejects from a single decoding pass, kept for reuse."""
-        text_of_rejects = F.when(F.col("reason").isNotNull(), F.col(self.raw_column))
-        columns = dict.fromkeys(schemas.column_names(f"{self.record_schema}, {self.reject_schema}"))
-        checked = self.check(raw).withColumn(self.raw_column, text_of_rejects).select(*columns)
-        kept = reusable(checked, "decoded")
+        of_records = schemas.column_names(self.record_schema)
+        of_rejects = (
+            F.when(F.isnotnull("reason"), F.col(name)).alias(name)
+            for name in self.columns[len(of_records) :]
+        )
+        kept = reusable(self.check(raw).select(*of_records, *of_rejects), "decoded")
         return self._records(kept), self._rejects(kept)
 
     def _records(self, checked: DataFrame) -> DataFrame:
@@ -133,35 +144,30 @@ def _check_remark_lines(lines: DataFrame) -> DataFrame:
 MESSAGE_DECODER = Decoder(
     _check_messages,
     raw_schema=schemas.MESSAGES,
-    raw_column="payload",
     record_schema=f"{schemas.READING}, {schemas.MESSAGE_ORIGIN}, received_at timestamp",
     reject_schema=f"seq bigint, {schemas.MESSAGE_ORIGIN}, payload string, reason string",
 )
 SALARY_DECODER = Decoder(
     _check_salary_lines,
     raw_schema=schemas.LINES,
-    raw_column="line",
     record_schema="seq bigint, country string, name string, ct bigint, salary bigint",
     reject_schema=f"{schemas.LINES}, reason string",
 )
 DEVICE_DECODER = Decoder(
     _check_device_lines,
     raw_schema=schemas.LINES,
-    raw_column="line",
     record_schema="seq bigint, device_id string, dt int, device_value int",
     reject_schema=f"{schemas.LINES}, reason string",
 )
 OWNER_DECODER = Decoder(
     _check_owner_lines,
     raw_schema=schemas.UNORDERED_LINES,
-    raw_column="line",
     record_schema="uid string, device_id string",
     reject_schema=f"{schemas.UNORDERED_LINES}, reason string",
 )
 REMARK_DECODER = Decoder(
     _check_remark_lines,
     raw_schema=schemas.LINES,
-    raw_column="line",
     record_schema="seq bigint, code string, remark string",
     reject_schema=f"{schemas.LINES}, reason string",
 )

@@ -73,10 +73,10 @@ def late_corrections(
     # The watermark never falls, so a window's punctual events all precede its late ones and can be
     # summed up as one first step.
     stepped = kept.withColumn("seq", F.when(F.col("is_late"), F.col("seq")).otherwise(BEFORE_ALL))
-    steps = reusable(WINDOW_SUMMARY.summarize(stepped, ["seq", *COUNTRY_WINDOW]), "late-steps")
+    steps = WINDOW_SUMMARY.summarize(stepped, ["is_late", "seq", *COUNTRY_WINDOW])
     measures = {"max_salary": highest("max_salary"), "total_count": total("total_count")}
-    results = running(steps, ["country", "window_start"], ["seq"], measures)
-    return results.where(F.col("seq") != BEFORE_ALL)
+    results = running(reusable(steps, "late-steps"), ["country", "window_start"], ["seq"], measures)
+    return results.where("is_late").drop("is_late")
 
 
 def sum_sessions(events: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFrame:

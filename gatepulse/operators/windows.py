@@ -57,7 +57,7 @@ def slide(
         raise ValueError("The step must be positive and no longer than the window.")
     paned = rows.withColumn("_pane", floor_to(time_ms, math.gcd(size_ms, step_ms)))
     panes = summary.summarize(paned, [*keys, "_pane"])
-    earliest = floor_to(F.col("_pane") - size_ms, step_ms) + step_ms
+    earliest = floor_to(F.try_subtract("_pane", F.lit(size_ms)), step_ms) + step_ms
     starts = F.sequence(earliest, floor_to(F.col("_pane"), step_ms), F.lit(step_ms))
     return summary.merge(_with_bounds(panes, F.explode(starts), size_ms), [*keys, *WINDOW])
 

@@ -6,6 +6,7 @@ arrival order, since the rows of a DataFrame have none. ``ct`` is event time in
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,12 @@ def column_names(schema: str) -> list[str]:
     return parsed(schema).fieldNames()
 
 
+def subset(schema: str, columns: Collection[str]) -> str:
+    """The DDL string of those fields that are named in ``columns``."""
+    fields = (each for each in parsed(schema) if each.name in columns)
+    return joined(*(f"{each.name} {each.dataType.simpleString()}" for each in fields))
+
+
 def joined(*schemas: str) -> str:
     """The fields of several DDL strings, any of which may be empty, as one."""
     return ", ".join(schema for schema in schemas if schema)

@@ -101,8 +101,10 @@ class TopicFeed(Feed):
     arrival = ("_time", "_topic", "_partition", "_offset")
 
     def load(self, spark: SparkSession, streaming: bool) -> DataFrame:
-        reader = spark.readStream if streaming else spark.read
-        return self.from_records(reader.format("kafka").options(**self.consumer_options()).load())
+        reader = (spark.readStream if streaming else spark.read).format("kafka")
+        # This lets Spark share a busy topic partition among several tasks.
+        reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
+        return self.from_records(reader.options(**self.consumer_options()).load())
 
     def consumer_options(self) -> dict[str, str]:
         return {

@@ -76,7 +76,9 @@ class Intake:
     condition: Column | None = None
 
     def only(self, *columns: str) -> Intake:
-        """Read just these columns. Spark can't prune a source on behalf of a batch handler."""
+        """Pass on just these columns. Spark can't prune a source on behalf of a batch handler."""
+        if self.decoder:
+            return replace(self, decoder=self.decoder.keeping(*columns))
         return replace(self, columns=columns)
 
     def where(self, condition: Column) -> Intake:
@@ -84,11 +86,12 @@ class Intake:
         return replace(self, condition=condition)
 
     def stream(self) -> DataFrame:
+        """The feed's raw rows, filtered and pruned."""
         stream = self.feed.stream(self.spark)
         if self.condition is not None:
             stream = stream.where(self.condition)
-        if self.columns is not None:
-            stream = stream.drop(*set(stream.columns) - {*self.columns, *self.feed.arrival})
+        if needed := self.decoder.columns if self.decoder else self.columns:
+            stream = stream.drop(*set(stream.columns) - {*needed, *self.feed.arrival})
         return stream
 
     def state_path(self, name: str) -> str:

@@ -1,14 +1,17 @@
-"""Every ready-made query against the DuckDB SQL that stands beside it."""
+"""Every ready-made query against the DuckDB SQL that stands beside it, or against a model."""
 
 from __future__ import annotations
 
 import importlib
 import pkgutil
+import time
 
 import pytest
 
 from gatepulse import plans
-from tests.support import assert_same, run_sql
+from gatepulse.plans import messages, monitor, readings, salaries
+from tests import awkward
+from tests.support import assert_same, bag, run_sql, write_tables
 
 
 def _queries_with_sql():
@@ -34,3 +37,39 @@ def test_query_agrees_with_its_sql(
         assert_same(query(large_spark if tables == "awkward" else spark, folders[tables]), expected)
 
     concurrently(check)
+
+
+def test_stored_offsets(spark, awkward_dir):
+    began = time.time() * 1000
+    entries = bag(messages.stored_offsets(spark, awkward_dir))
+    latest = {f"{row[1]}{row[2]}": row[1:4] for row in awkward.TABLES["temp_messages"]}
+    assert bag(row[:4] for row in entries) == bag((key, *entry) for key, entry in latest.items())
+    assert all(began <= row[4] <= time.time() * 1000 for row in entries)
+
+
+def test_spread_readings(spark, awkward_dir):
+    spread = list(bag(readings.spread_readings(spark, awkward_dir)).elements())
+    assert bag(row[:5] for row in spread) == bag(row[:5] for row in awkward.TABLES["readings"])
+    assert {row[5] for row in spread} == {0, 1, 2, 3}
+
+
+def test_watermarked_windows_drop_nothing_since_1970_within_one_batch(spark, awkward_dir):
+    recent = f"""
+        SELECT * EXCLUDE (missed_count) FROM ({salaries.BACKFILLED_WINDOWS_SQL})
+        WHERE window_end >= 0
+    """
+    assert_same(salaries.watermarked_windows(spark, awkward_dir), run_sql(awkward_dir, recent))
+
+
+def test_ticked_maxima_repeat_the_open_hour_on_successive_ticks(spark, tmp_path):
+    # The last awkward message closes every window there can be, so it is left out.
+    tables = awkward.TABLES | {"temp_messages": awkward.TABLES["temp_messages"][:-1]}
+    data_dir = write_tables(tmp_path, tables)
+    open_hour = f"FROM ({monitor.AGE_MAXIMA_SQL}) QUALIFY window_end = max(window_end) OVER ()"
+
+    published = monitor.ticked_maxima(spark, data_dir)
+    ticks = sorted(tick for (tick,) in bag(published.select("tick_ms")))
+    assert ticks[-1] - ticks[-2] == 10_000 and ticks[-1] % 10_000 == 2_000
+    for tick in ticks:
+        at_tick = published.where(f"tick_ms = {tick}").drop("tick_ms")
+        assert_same(at_tick, run_sql(data_dir, open_hour))

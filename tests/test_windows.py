@@ -43,6 +43,17 @@ def test_a_late_event_corrects_its_window_and_a_later_one_is_dropped(spark):
     )
 
 
+def test_the_lowest_possible_seq_can_be_a_late_event(spark):
+    events = frame(spark, SALARY_DECODER.record_schema, [(-(2**63), "X", "n", -1000, 3)])
+    assert bag(salaries.late_corrections(events)) == bag([(-(2**63), "X", -10_000, 0, 3, 1)])
+
+
+def test_a_time_whose_windows_overflow_does_not_fail_the_job(spark):
+    rows = frame(spark, "classify string, ct bigint, temp int", [("a", 15 - 2**63, 1), ("b", 0, 1)])
+    stats = classes.sliding_stats(rows, F.col("ct"), 100, 10).collect()
+    assert [row.classify for row in stats] == ["b"] * 10
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_sessions_agree_with_sparks_session_window(spark):
     rng = Random(5)

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from itertools import chain, pairwise
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,8 @@ from pyspark.sql import functions as F
 from gatepulse import files, schemas
 from gatepulse.operators.rows import having_keys, latest_per_key
 
-SNAPSHOT_EVERY = 64
+MERGE_EVERY = 16
+_LEVELS = 5
 _LAYOUT_FILE = "_layout.json"
 
 
@@ -107,8 +110,8 @@ class KeyedTable:
     """A table with one current row per key, which micro-batches update by appending their changes.
 
     A key's current row is the one with the highest ``version``, if that column is named, and then
-    the one from the latest batch. Every ``snapshot_every`` batches the current rows are written out
-    together, so a read covers one snapshot and a bounded number of changes.
+    the one from the latest batch. Every ``merge_every`` folders are merged into one on the next
+    level. Reads thus touch few folders, and a row is rewritten at most once per level.
     """
 
     def __init__(
@@ -119,10 +122,10 @@ class KeyedTable:
         keys: Sequence[str],
         version: str | None = None,
         file_format: str = "parquet",
-        snapshot_every: int = SNAPSHOT_EVERY,
+        merge_every: int = MERGE_EVERY,
     ):
         self.path, self.keys = path, list(keys)
-        self._spark, self._layout_path = spark, f"{path}/{_LAYOUT_FILE}"
+        self._spark, self._merge_every = spark, merge_every
         self._layout = {
             "schema": schema,
             "keys": self.keys,
@@ -130,10 +133,12 @@ class KeyedTable:
             "file_format": file_format,
         }
         self._precedence = [version, "_batch"] if version else ["_batch"]
-        self._snapshot_every = snapshot_every
         stored = f"{schema}, _batch bigint, _deleted boolean"
-        self._changes = AppendTable(spark, f"{path}/changes", stored, file_format)
-        self._snapshots = AppendTable(spark, f"{path}/snapshots", stored, file_format)
+        self._levels = [
+            AppendTable(spark, f"{path}/level-{level}", stored, file_format)
+            for level in range(_LEVELS)
+        ]
+        self._changes = self._levels[0]
 
     def upsert(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
         """Record a batch's new rows and the rows that it removes. No key may occur twice."""
@@ -143,8 +148,7 @@ class KeyedTable:
             removals = deleted.withColumn("_deleted", F.lit(True))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self._changes.append(changes.withColumn("_batch", F.lit(batch_id).cast("bigint")), batch_id)
-        if len(self._in_force(batch_id + 1)[1]) >= self._snapshot_every:
-            self._snapshots.append(self._current(batch_id + 1), batch_id)
+        self._merge_folders(batch_id)
 
     def insert_new(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add and return the rows whose key, which mustn't be null, no earlier batch had."""
@@ -163,39 +167,46 @@ class KeyedTable:
         ``keys_of`` keeps the keys that occur in that DataFrame. ``where`` is applied as the files
         are scanned, so once it holds for a row it must hold for that key's later rows too.
         """
-        return self._current(before, keys_of, where).drop("_batch", "_deleted")
+        folders = self._unmerged(before)
+        parts = [level.read_batches(ids) for level, ids in folders.items() if ids]
+        rows = reduce(DataFrame.union, parts) if parts else self._changes.read_batches([])
+        if where is not None:
+            rows = rows.where(where)
+        if keys_of is not None and self.keys and parts:
+            rows = having_keys(rows, keys_of, self.keys)
+        if sum(map(len, folders.values())) > 1:
+            rows = latest_per_key(rows, self.keys, *self._precedence)
+        return rows.where("NOT _deleted").drop("_batch", "_deleted")
 
     def has_batch(self, batch_id: int) -> bool:
         return self._changes.has_batch(batch_id)
 
     def next_batch_id(self) -> int:
         """The id under which a batch job can add its changes."""
-        return max(self._changes.batch_ids() + self._snapshots.batch_ids(), default=-1) + 1
+        return max(chain.from_iterable(self._unmerged().values()), default=-1) + 1
 
     def _confirm_layout(self) -> None:
         """Describe the table for ``read_table``, or check that it is the table described."""
-        if not files.exists(self._spark, self._layout_path):
-            files.write_json(self._spark, self._layout_path, self._layout)
-        elif (stored := files.read_json(self._spark, self._layout_path)) != self._layout:
-            raise ValueError(f"{self._layout_path} describes another table: {stored}.")
-
-    def _in_force(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if there is one, and the changes since."""
-        snapshot = self._snapshots.batch_ids(before)[-1:]
-        covered = max(snapshot, default=-1)
-        return snapshot, [each for each in self._changes.batch_ids(before) if each > covered]
-
-    def _current(
-        self, before: int | None, keys_of: DataFrame | None = None, where: Column | None = None
-    ) -> DataFrame:
-        snapshot, changes = self._in_force(before)
-        rows = self._changes.read_batches(changes)
-        if snapshot:
-            rows = rows.union(self._snapshots.read_batches(snapshot))
-        if where is not None:
-            rows = rows.where(where)
-        if keys_of is not None and self.keys:
-            rows = having_keys(rows, keys_of, self.keys)
-        if len(snapshot + changes) > 1:
-            rows = latest_per_key(rows, self.keys, *self._precedence)
-        return rows.where("NOT _deleted")
+        path = f"{self.path}/{_LAYOUT_FILE}"
+        if not files.exists(self._spark, path):
+            files.write_json(self._spark, path, self._layout)
+        elif (stored := files.read_json(self._spark, path)) != self._layout:
+            raise ValueError(f"{path} describes another table: {stored}.")
+
+    def _unmerged(self, before: int | None = None) -> dict[AppendTable, list[int]]:
+        """Each level's folders that no higher level covers. A merge bears its last batch's id."""
+        folders, covered = {}, -1
+        for level in reversed(self._levels):
+            folders[level] = [each for each in level.batch_ids(before) if each > covered]
+            covered = max(folders[level], default=covered)
+        return folders
+
+    def _merge_folders(self, batch_id: int) -> None:
+        for number, (level, above) in enumerate(pairwise(self._levels)):
+            folders = self._unmerged(batch_id + 1)
+            if len(folders[level]) < self._merge_every:
+                return
+            rows = latest_per_key(level.read_batches(folders[level]), self.keys, *self._precedence)
+            # A removal must be remembered for as long as an older folder may hold its key.
+            has_older = any(folders[each] for each in self._levels[number + 1 :])
+            above.append(rows if has_older else rows.where("NOT _deleted"), batch_id)

@@ -23,6 +23,7 @@ def spark(tmp_path_factory):
         "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "4",
+            "spark.driver.memory": "4g",
             "spark.sql.ui.retainedExecutions": "10",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with daylight saving and a half-hour offset, which no result may depend on.

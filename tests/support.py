@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -40,8 +42,12 @@ def frame(spark, schema: str, rows):
 def add_file(folder: Path, schema: str, rows) -> str:
     """Let one more Parquet file arrive in a folder, whole."""
     folder.mkdir(parents=True, exist_ok=True)
-    name = f"part-{len(list(folder.iterdir())):03}.parquet"
+    earlier = [path.stat().st_mtime for path in folder.iterdir()]
+    name = f"part-{len(earlier):03}.parquet"
     pq.write_table(arrow_table(schema, list(rows)), folder / f"_{name}")
+    # A file stream takes files in the order of their times, so no two may share one.
+    arrival = max(time.time(), max(earlier, default=0) + 0.01)
+    os.utime(folder / f"_{name}", (arrival, arrival))
     (folder / f"_{name}").rename(folder / name)
     return str(folder)
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -37,6 +37,7 @@ from gatepulse.plans import readings as reading_plans
 from gatepulse.plans import salaries as salary_plans
 from gatepulse.plans import words as word_plans
 from gatepulse.plans.inputs import TABLE_SCHEMAS, location
+from gatepulse.sinks.tables import MERGE_EVERY
 from gatepulse.streaming.runner import StreamJob
 from tests import awkward
 from tests.support import add_file, assert_same, bag, run_sql
@@ -241,6 +242,23 @@ def test_order_free_jobs_accept_instalments_in_any_order(
     concurrently(check)
 
 
+@pytest.mark.parametrize("name", ["sessions", "episodes", "visit_counts"])
+def test_state_outlasts_the_merging_of_its_folders(
+    concurrently, spark, tmp_path_factory, awkward_dir, name
+):
+    def check(name):
+        case, folder = CASES[name], tmp_path_factory.mktemp(name)
+        rows = awkward.TABLES[case.table]
+        for part in batched(rows, len(rows) // (MERGE_EVERY + 2)):
+            source = add_file(folder / "source", TABLE_SCHEMAS[case.table], part)
+        one_by_one = f"parquet:{source}?maxFilesPerTrigger=1"
+        result = case.start(spark, one_by_one, f"{folder}/output", awkward_dir).wait()
+        assert_same(result, run_sql(awkward_dir, case.sql))
+        assert list(folder.rglob("level-1/batch=*"))
+
+    concurrently(check)
+
+
 def test_order_dependent_job_refuses_input_that_goes_back(spark, tmp_path):
     earlier, _, later, _ = instalments("employees")
     source = add_file(tmp_path / "source", TABLE_SCHEMAS["employees"], later)

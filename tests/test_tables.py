@@ -1,4 +1,4 @@
-"""Folder tables: reruns, interruptions, replays, versions, deletions and snapshots."""
+"""Folder tables: reruns, interruptions, replays, versions, deletions and merges."""
 
 from __future__ import annotations
 
@@ -41,11 +41,11 @@ def test_a_batch_is_appended_once_despite_failures_and_replays(spark, tmp_path):
     assert bag(spark.read.parquet(table.path)) == bag([(0, 0), (1, 1)])
 
 
-def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
+def test_keyed_table_follows_a_dictionary_through_merges(spark, tmp_path):
     schema, rng = "key string, value int", Random(8)
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=3)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], merge_every=3)
     states = [{}]
-    for batch_id in range(8):
+    for batch_id in range(14):
         removed, *changed = rng.sample([None, "", "a", "b", "c"], 3)
         rows = [(key, rng.choice([batch_id, None])) for key in changed]
         table.upsert(frame(spark, schema, rows), batch_id, frame(spark, schema, [(removed, None)]))
@@ -59,13 +59,18 @@ def test_keyed_table_follows_a_dictionary_through_snapshots(spark, tmp_path):
         item for item in states[-1].items() if item[0] in (None, "a")
     )
     folders = {tuple(name.split("/")[-3:-1]) for name in table.read().inputFiles()}
-    assert folders == {("snapshots", "batch=5"), ("changes", "batch=6"), ("changes", "batch=7")}
+    assert folders == {
+        ("level-2", "batch=8"),
+        ("level-1", "batch=11"),
+        ("level-0", "batch=12"),
+        ("level-0", "batch=13"),
+    }
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "json"])
 def test_a_lower_version_never_replaces_a_higher_one(spark, tmp_path, file_format):
     schema = "key string, seq bigint"
-    table = KeyedTable(spark, str(tmp_path), schema, ["key"], "seq", file_format, snapshot_every=2)
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], "seq", file_format, merge_every=2)
     for batch_id, seq in enumerate([5, 9, 7]):
         table.upsert(frame(spark, schema, [("k", seq)]), batch_id)
     assert bag(table.read()) == bag(read_table(spark, str(tmp_path))) == bag([("k", 9)])

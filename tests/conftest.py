@@ -66,7 +66,7 @@ def large_spark(spark):
 
 @pytest.fixture(scope="session")
 def background(spark):
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(min(8, spark.sparkContext.defaultParallelism))
     yield pool, {}
     pool.shutdown(cancel_futures=True)
 

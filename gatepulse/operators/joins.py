@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
@@ -33,16 +33,17 @@ class Lookup:
 
     def enrich(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Add the dimension's columns to ``facts`` by a left or inner join. Null never matches."""
+        if how not in ("left", "inner"):
+            raise ValueError(f"A lookup is a left or an inner join, not {how!r}.")
         if self.is_small:
             return facts.join(F.broadcast(self.rows), self.key, how)
         fact_salts, own_salts = _salts(facts, self.key), _salts(self.rows, self.key)
-        left = facts.withColumns({"_a": _one_of(facts, fact_salts), "_b": _each_of(own_salts)})
-        right = self.rows.withColumns(
-            {"_a": _each_of(fact_salts), "_b": _one_of(self.rows, own_salts), "_found": F.lit(True)}
-        )
+        of_facts = {"_fact_salt": _one_of(facts, fact_salts), "_own_salt": _each_of(own_salts)}
+        of_own = {"_fact_salt": _each_of(fact_salts), "_own_salt": _one_of(self.rows, own_salts)}
+        dimension = self.rows.withColumns(of_own).withColumn("_found", F.lit(True))
+        joined = facts.withColumns(of_facts).join(dimension, [self.key, *of_facts], how)
         # A key that is hot in the dimension has matches, though perhaps not under every salt.
-        joined = left.join(right, [self.key, "_a", "_b"], how)
-        return joined.where(F.col("_found") | (own_salts == 1)).drop("_a", "_b", "_found")
+        return joined.where(F.col("_found") | (own_salts == 1)).drop(*of_facts, "_found")
 
 
 def _salts(rows: DataFrame, key: str) -> Column:

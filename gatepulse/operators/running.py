@@ -97,9 +97,11 @@ def running(
     """Add a column for each measure, holding its value over the key's rows so far.
 
     Null keys form a group. ``order`` names integer or string columns, without nulls, that are
-    unique within a key. The measures of a later stage may use the results of an earlier one at no
-    further shuffle. ``start`` has at most one row per key, with the value that each measure has
+    unique within a key. The measures of a later stage may use the results of an earlier one, and
+    share its slices. ``start`` has at most one row per key, with the value that each measure has
     already reached; with it, the first order column must be a ``bigint``.
+
+    ``rows`` is scanned up to four times, so make it ``reusable`` if it is costly to compute.
     """
     slicing = plan_slices(rows, keys, order)
     names = [name for stage in stages for name in stage]

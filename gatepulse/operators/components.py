@@ -7,36 +7,45 @@ Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 202
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatepulse.operators.joins import Lookup
 from gatepulse.workspace import materialize
 
-# A graph that has shrunk to this many edges is finished by a union-find, to save further passes.
-FINISH_EDGES = 100_000
+
+def lower_ends(edges: DataFrame, seed: int) -> DataFrame:
+    """Offer both ends of each edge the one with the lower hash to merge into."""
+    ends = [f"struct(xxhash64({seed}, {end}) AS rank, {end} AS target)" for end in ("a", "b")]
+    offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ends)}) AS offer")
+    return offers.select("node", "offer.*")
 
 
-def connected_components(links: DataFrame, finish_edges: int = FINISH_EDGES) -> DataFrame:
+def connected_components(
+    links: DataFrame, offers: Callable[[DataFrame, int], DataFrame] = lower_ends
+) -> DataFrame:
     """Label each ``node`` with its ``component``, the smallest node that it is connected to.
 
     ``links`` has two columns of one type, without nulls. A node linked only to itself gives no row.
+    ``offers`` proposes, for each ``node`` of a pass, connected nodes (``target``) with a random
+    ``rank``. One that looks further than the node's own edges saves passes.
     """
     edges = _simplified(links.toDF("a", "b"))
     merges = []
-    while edges.count() > finish_edges:
-        merge = Lookup(_choose_targets(edges, seed=len(merges)), "node")
-        merges.append(merge.rows)
-        edges = _simplified(_relabel(_relabel(edges, "a", merge), "b", merge))
-
-    roots = _union_find(edges)
+    while not edges.isEmpty():
+        best = F.min(F.struct("rank", "target"))["target"].alias("target")
+        merges.append(Lookup(offers(edges, len(merges)).groupBy("node").agg(best), "node"))
+        edges = _simplified(_relabel(_relabel(edges, "a", merges[-1]), "b", merges[-1]))
     if not merges:
-        return roots.toDF("node", "component")
+        return edges.toDF("node", "component")
+
+    roots = merges.pop()
     for merge in reversed(merges):
-        roots = _relabel(merge, "target", Lookup(roots, "node"))
-    roots = materialize(roots, "roots")
-    smallest = roots.groupBy("target").agg(F.min("node").alias("component"))
-    return Lookup(smallest, "target").enrich(roots, "inner").select("node", "component")
+        roots = Lookup(_relabel(merge.rows, "target", roots), "node")
+    smallest = roots.rows.groupBy("target").agg(F.min("node").alias("component"))
+    return Lookup(smallest, "target").enrich(roots.rows, "inner").select("node", "component")
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -44,13 +53,6 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return materialize(ordered.distinct(), "edges")
 
 
-def _choose_targets(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the lowest hash among it and its neighbours."""
-    ends = [f"struct(xxhash64({seed}, {end}) AS rank, {end} AS id)" for end in ("a", "b")]
-    offers = edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(ends)}) AS offer")
-    return offers.groupBy("node").agg(F.min("offer")["id"].alias("target"))
-
-
 def _relabel(rows: DataFrame, column: str, targets: Lookup) -> DataFrame:
     """Replace the nodes in ``column`` by their targets, keeping those that have none."""
     (other,) = set(rows.columns) - {column}
@@ -59,27 +61,3 @@ def _relabel(rows: DataFrame, column: str, targets: Lookup) -> DataFrame:
         F.coalesce("target", "node").alias(column), F.col("_other").alias(other)
     )
     return renamed.select(*rows.columns)
-
-
-def _union_find(edges: DataFrame) -> DataFrame:
-    """Each node's smallest connected node, as ``target``, for a graph of checked size."""
-
-    def find_roots(batches):
-        import pandas as pd
-
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for a, b in zip(batch["a"], batch["b"], strict=True):
-                smaller, larger = sorted((root(a), root(b)))
-                parent[larger] = smaller
-        if parent:
-            yield pd.DataFrame([(node, root(node)) for node in parent], columns=["node", "target"])
-
-    return edges.coalesce(1).mapInPandas(find_roots, edges.toDF("node", "target").schema)

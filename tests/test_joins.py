@@ -60,14 +60,13 @@ def test_any_number_of_rules(spark):
         assert bag(classified) == bag([(row[0], row[3]) for row in expected] * 2)
 
 
-@pytest.mark.parametrize("finish_edges", [0, 60, 10_000])
-def test_components_of_chains_stars_and_cycles(spark, finish_edges):
+def test_components_of_chains_stars_and_cycles(spark):
     nodes = [f"n{number}" for number in Random(6).sample(range(999), 120)]
     chain, star, cycle, pair = nodes[:60], nodes[60:100], nodes[100:118], nodes[118:]
     links = [*pairwise(chain), *((leaf, star[0]) for leaf in star), *pairwise(cycle * 2), pair]
 
     source = frame(spark, "a string, b string", [*links, ("alone", "alone")])
-    assert bag(connected_components(source, finish_edges)) == bag(
+    assert bag(connected_components(source)) == bag(
         (node, min(group)) for group in (chain, star, cycle, pair) for node in group
     )
 

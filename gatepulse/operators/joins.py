@@ -31,12 +31,17 @@ class Lookup:
         limit = dimension.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES))
         self.is_small = _size_in_bytes(self.rows) <= int(limit)
 
+    @property
+    def side(self) -> DataFrame:
+        """The rows for a join of the caller's own, in which adaptive execution splits any skew."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
     def enrich(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Add the dimension's columns to ``facts`` by a left or inner join. Null never matches."""
         if how not in ("left", "inner"):
             raise ValueError(f"A lookup is a left or an inner join, not {how!r}.")
         if self.is_small:
-            return facts.join(F.broadcast(self.rows), self.key, how)
+            return facts.join(self.side, self.key, how)
         fact_salts, own_salts = _salts(facts, self.key), _salts(self.rows, self.key)
         of_facts = {"_fact_salt": _one_of(facts, fact_salts), "_own_salt": _each_of(own_salts)}
         of_own = {"_fact_salt": _each_of(fact_salts), "_own_salt": _one_of(self.rows, own_salts)}

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
@@ -73,21 +74,32 @@ def with_fields(rows: DataFrame, value: Column, struct: pa.StructType) -> DataFr
     return rows.withColumns({name: value[name] for name in struct.names}).drop(WORK)
 
 
-def settle(rows: DataFrame, label: str) -> DataFrame:
-    """Write ``rows`` to the shared folder, and free the disk that their shuffles took."""
-    conf = rows.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files as it ends. Its written result makes them needless."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows, label)
+        yield
     finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
+        if before != "true":
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def settle(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` to the shared folder, and free the disk that their shuffles took.
+
+    Settle an aggregate before joining it back on a key that can be hot. Adaptive execution splits
+    a skewed join only if both sides come straight from a shuffle.
+    """
+    with _freeing_shuffles(rows.sparkSession):
+        return materialize(rows, label)
 
 
 def sized(rows: DataFrame, key: str) -> DataFrame:
-    """``rows``, fixed and measured for a join on ``key``: broadcast if small, else shuffled."""
-    lookup = Lookup(rows, key)
-    return F.broadcast(lookup.rows) if lookup.is_small else lookup.rows
+    """``rows``, settled and measured for a join on ``key``: broadcast if small, else shuffled."""
+    with _freeing_shuffles(rows.sparkSession):
+        return Lookup(rows, key).side
 
 
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
@@ -99,12 +111,13 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
 def bounded_sample(
     rows: DataFrame, label: str, counts: Mapping[object, int], limit: int
 ) -> DataFrame:
-    """At most ``limit`` distinct rows of each label, given the labels' row ``counts``.
+    """At most ``limit`` distinct rows of each label, given roughly how many each has.
 
     The choice follows a hash of the rows' content, returned as ``draw``, so reruns agree. Rows that
     stand no real chance are dropped before the shuffle.
     """
-    chances = (F.lit(part) for each, n in counts.items() for part in (each, 2.0 * limit / n))
+    ample = 2 * limit + 50
+    chances = (F.lit(part) for each, n in counts.items() for part in (each, ample / n))
     drawn = rows.withColumn("draw", F.shiftrightunsigned(F.xxhash64(*rows.columns), 1))
     likely = drawn.where(F.col("draw") / 2.0**63 <= F.create_map(*chances)[F.col(label)])
     place = F.row_number().over(Window.partitionBy(label).orderBy("draw"))

@@ -73,14 +73,15 @@ def fit_languages(
         raise ValueError("Each language needs at least one centroid and one text.")
     labelled = docs.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
     most = MAX_CENTROIDS // centroids_per_language
-    counts = dict(labelled.groupBy("lang").count().limit(most + 1).collect())
+    counts = labelled.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text")).take(most + 1)
     if len(counts) > most:
         raise ValueError(f"Over {most} languages; choose fewer centroids for each.")
     if not counts:
         return LanguageModel(np.ones(FEATURES, np.float32), np.zeros((FEATURES, 0)), (), {})
 
-    idf = _inverse_frequencies(labelled, sum(counts.values()))
-    sample = bounded_sample(labelled, "lang", counts, sample_per_language)
+    idf = _inverse_frequencies(labelled, sum(n_rows for _, n_rows, _ in counts))
+    distinct = {language: n_texts for language, _, n_texts in counts}
+    sample = bounded_sample(labelled, "lang", distinct, sample_per_language)
     clusters = sample.groupBy("lang").applyInArrow(
         lambda table: _cluster(table, idf, centroids_per_language),
         "lang string, cluster bigint, total array<float>",

@@ -178,7 +178,7 @@ def _co_occurrences(mentions: DataFrame, min_contexts: int) -> DataFrame:
         F.count("*").alias("n_both"), F.count_distinct("context").alias("n_contexts")
     )
     entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    return pairs.where(F.col("n_contexts") >= min_contexts).join(entities, "entity")
+    return pairs.where(F.col("n_contexts") >= min_contexts).join(settle(entities, "entities"), "entity")
 
 
 def _term_sets(texts: pa.Array) -> pa.Array:
@@ -188,7 +188,8 @@ def _term_sets(texts: pa.Array) -> pa.Array:
 
 def _disclosures(pairs: DataFrame, uses: DataFrame, n_docs: int) -> DataFrame:
     """Each term's highest disclosure. An entity that is in every document can't be disclosed."""
-    counted = pairs.join(uses.groupBy("term").agg(F.count("*").alias("n_term")), "term")
+    terms = uses.groupBy("term").agg(F.count("*").alias("n_term"))
+    counted = pairs.join(settle(terms, "terms"), "term")
     information = F.log(n_docs / F.col("n_entity"))
     mutual = information + F.log(F.col("n_both") / F.col("n_term"))
     return counted.groupBy("term").agg(F.max(F.try_divide(mutual, information)).alias("score"))

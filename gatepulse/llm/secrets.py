@@ -111,7 +111,8 @@ def fit_secret_model(
         F.right(before, reach), value, F.left(after, reach), F.col("is_secret").cast("boolean")
     )
     labelled = labelled.toDF(*_EXAMPLE, "is_secret")
-    counts = dict(labelled.groupBy("is_secret").count().collect())
+    distinct = F.approx_count_distinct(F.xxhash64(*_EXAMPLE))
+    counts = dict(labelled.groupBy("is_secret").agg(distinct).collect())
     if len(counts) < 2:
         return None
     sample = bounded_sample(labelled, "is_secret", counts, sample_per_label).collect()

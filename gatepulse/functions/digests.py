@@ -24,23 +24,20 @@ def message_key(name: Column, ct: Column) -> Column:
     return F.md5(F.concat(name, ct.cast("string")))
 
 
-def key_hash(key: Column) -> Column:
-    """The magnitude of Java's ``String.hashCode`` for the hex MD5 of ``key``.
+def digest_hash(digest: Column) -> Column:
+    """The magnitude of Java's ``String.hashCode`` for ``digest``, the hex MD5 of a message's key.
 
     Producers place a message by this number, so it must be the same here for a key's messages to
-    stay in one partition.
+    stay in one partition. The digest is read once per character, so pass a column that holds it.
     """
-    return F.aggregate(
-        F.split(F.md5(key), ""),
-        F.lit(0).cast("bigint"),
-        lambda code, character: (code * 31 + F.ascii(character)).bitwiseAND(2**32 - 1),
-        lambda code: F.least(code, 2**32 - code),
-    )
+    codes = (F.ascii(digest.substr(32 - power, 1)).cast("bigint") for power in range(32))
+    terms = (code * pow(31, power, 2**32) for power, code in enumerate(codes))
+    return F.abs(sum(terms, F.lit(2**31)).bitwiseAND(2**32 - 1) - 2**31)
 
 
-def key_partition(key: Column, payload: Column, partitions: int) -> Column:
+def digest_partition(digest: Column, payload: Column, partitions: int) -> Column:
     """A message's topic partition: the last one without a payload, else null without a key."""
     if partitions < 1:
         raise ValueError("A topic needs at least one partition.")
-    hashed = key_hash(key) % partitions
+    hashed = digest_hash(digest) % partitions
     return F.when(payload.isNull(), partitions - 1).otherwise(hashed).cast("int")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gatepulse import schemas
 from gatepulse.functions import json, times
+from gatepulse.functions.long_json import parse_long_object
 from gatepulse.functions.text import comma_fields, strict_integer, tokens, trimmed
 from gatepulse.operators.rows import evaluate_once
 from gatepulse.workspace import reusable
@@ -72,25 +73,28 @@ def _check_messages(messages: DataFrame) -> DataFrame:
 
     Integers may be quoted. An absent or null name is null, and such a number is 0.
     """
-    payload, body = F.col("payload"), F.col("_body")
+    payload, body, long_body = F.col("payload"), F.col("_body"), F.col("_long_body")
     fields = ("name", "age", "temp", "ct")
+    name, age, temp, ct = (F.coalesce(body[each], long_body["fields"][each]) for each in fields)
     parsed = evaluate_once(messages, _body=json.parse_object(payload, fields))
     typed = evaluate_once(
-        parsed,
-        age=strict_integer(F.coalesce(body["age"], F.lit("0")), "int", signs="-"),
-        temp=strict_integer(F.coalesce(body["temp"], F.lit("0")), "int", signs="-"),
-        ct=strict_integer(F.coalesce(body["ct"], F.lit("0")), "bigint", signs="-"),
+        parsed.withColumn("_long_body", parse_long_object(payload, body)),
+        age=strict_integer(F.coalesce(age, F.lit("0")), "int", signs="-"),
+        temp=strict_integer(F.coalesce(temp, F.lit("0")), "int", signs="-"),
+        ct=strict_integer(F.coalesce(ct, F.lit("0")), "bigint", signs="-"),
+    )
+    name_is_string = F.coalesce(
+        F.array_contains(long_body["strings"], "name"), json.holds_string(payload, "name", name)
     )
-    name = body["name"]
     reason = _first_fault(
         no_payload=payload.isNull(),
-        not_object=body.isNull(),
-        bad_name=name.isNotNull() & ~json.holds_string(payload, "name", name),
+        not_object=body.isNull() & long_body.isNull(),
+        bad_name=name.isNotNull() & ~name_is_string,
         bad_age=F.isnull("age"),
         bad_temp=F.isnull("temp"),
         bad_ct=F.isnull("ct") | ~F.col("ct").between(0, times.LATEST_MS),
     )
-    return typed.withColumns({"name": name, "reason": reason}).drop("_body")
+    return typed.withColumns({"name": name, "reason": reason}).drop("_body", "_long_body")
 
 
 def _check_salary_lines(lines: DataFrame) -> DataFrame:

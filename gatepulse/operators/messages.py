@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatepulse.functions.digests import hex_digest, key_partition, message_key
+from gatepulse.functions.digests import digest_partition, hex_digest, message_key
 from gatepulse.functions.json import object_entries, record_json
-from gatepulse.operators.rows import latest_per_key
+from gatepulse.functions.long_json import parse_long_object
+from gatepulse.operators.rows import evaluate_once, latest_per_key
+from gatepulse.operators.running import Scan, highest, running
 
 TOPIC_PARTITIONS = 12
 FINGERPRINTS = {"md5_hex": "MD5", "sha1_hex": "SHA-1", "sha256_hex": "SHA-256"}
@@ -15,8 +17,13 @@ FINGERPRINTS = {"md5_hex": "MD5", "sha1_hex": "SHA-1", "sha256_hex": "SHA-256"}
 
 def attributes(messages: DataFrame) -> DataFrame:
     """One row per top-level field of each payload that is a JSON object, with its value as text."""
-    entries = F.inline(object_entries(F.col("payload")))
-    return messages.select("seq", entries.alias("attr_name", "attr_value"))
+    payload, entries = F.col("payload"), F.col("_entries")
+    parsed = evaluate_once(messages, _entries=object_entries(payload))
+    found = F.coalesce(entries, F.map_entries(parse_long_object(payload, entries)["fields"]))
+    listed = parsed.select("seq", found.alias("_entries"))
+    return listed.select("seq", F.inline_outer(entries).alias("attr_name", "attr_value")).where(
+        "attr_name IS NOT NULL"
+    )
 
 
 def fingerprints(messages: DataFrame) -> DataFrame:
@@ -46,20 +53,39 @@ def offset_entries(messages: DataFrame, separator: str = "") -> DataFrame:
     return latest.withColumn("stored_at", F.unix_millis(F.current_timestamp()))
 
 
+def follow_broker_clock(messages: DataFrame, scan: Scan = running) -> DataFrame:
+    """Raise each ``seq`` to at least the message's broker time in nanoseconds, plus its offset.
+
+    The order stays the same, but the numbers no longer start afresh with each consumer, so they can
+    version a store. This is a hybrid logical clock. A time in the future counts as the present.
+    """
+    time = F.greatest(F.unix_micros(F.least("received_at", F.current_timestamp())), F.lit(0))
+    lead = highest(time * 1000 + F.col("msg_offset") - F.col("seq"))
+    ahead = scan(messages, [], ["seq"], {"lead": lead})
+    return ahead.withColumn("seq", F.col("seq") + F.col("lead")).drop("lead")
+
+
 def reassign_partitions(messages: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
     """The partition that a producer would choose for each message in a topic of this size."""
-    target = key_partition(F.col("msg_key"), F.col("payload"), partitions)
-    return messages.select("seq", "msg_key", target.alias("target_partition"))
+    assigned = _with_partition(messages, partitions)
+    return assigned.selectExpr("seq", "msg_key", "partition_id AS target_partition")
 
 
 def outgoing_messages(readings: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
     """Keyed messages for readings that have a name. In a publish batch, a key's last one wins."""
-    keyed = readings.withColumn("msg_key", message_key(F.col("name"), F.col("ct")))
-    fields = keyed.select("batch_id", "msg_key", "seq", "name", "age", "temp", "ct")
-    winners = latest_per_key(fields, ["batch_id", "msg_key"], "seq")
-    winners = winners.withColumn("KAFKA_ID", F.col("msg_key"))
-    payload = record_json(winners, ["name", "age", "temp", "ct", "KAFKA_ID"])
-    partition = key_partition(F.col("msg_key"), F.col("payload"), partitions)
-    return winners.withColumn("payload", payload).select(
-        "batch_id", "msg_key", "seq", partition.alias("partition_id"), "payload"
+    # Grouped by the text behind the key, only numbers are aggregated, which needs no sort.
+    time_text = F.col("ct").cast("string")
+    winners = readings.groupBy("batch_id", F.concat("name", time_text).alias("_text")).agg(
+        *(F.max_by(name, "seq").alias(name) for name in ("seq", "age", "temp", "ct"))
     )
+    named = winners.withColumn("name", F.left("_text", F.length("_text") - F.length(time_text)))
+    keyed = named.withColumn("KAFKA_ID", message_key(F.col("name"), F.col("ct")))
+    payload = record_json(keyed, ["name", "age", "temp", "ct", "KAFKA_ID"])
+    messages = keyed.withColumns({"msg_key": F.col("KAFKA_ID"), "payload": payload})
+    assigned = _with_partition(messages, partitions)
+    return assigned.select("batch_id", "msg_key", "seq", "partition_id", "payload")
+
+
+def _with_partition(messages: DataFrame, partitions: int) -> DataFrame:
+    partition = digest_partition(F.col("_digest"), F.col("payload"), partitions)
+    return messages.withColumn("_digest", F.md5("msg_key")).withColumn("partition_id", partition)

@@ -9,6 +9,7 @@ from random import Random
 from gatepulse import schemas
 from gatepulse.functions.times import LATEST_MS
 from gatepulse.operators.decoding import MESSAGE_DECODER
+from gatepulse.operators.messages import attributes
 from tests.awkward import ODD_PAYLOADS
 from tests.support import bag, frame
 
@@ -55,16 +56,46 @@ def damaged_payloads(count):
         yield "".join(characters)
 
 
-def test_decoder_agrees_with_a_strict_parser(spark):
-    payloads = [*ODD_PAYLOADS, *damaged_payloads(20_000)]
+def as_messages(spark, payloads):
     rows = [(seq, "t", 0, 0, None, text, 0) for seq, text in enumerate(payloads)]
-    messages = frame(spark, schemas.MESSAGES, rows)
+    return frame(spark, schemas.MESSAGES, rows)
+
+
+def decoded(spark, payloads):
+    messages = as_messages(spark, payloads)
     records = MESSAGE_DECODER.records(messages).select(*schemas.READING_COLUMNS)
     outcomes = {row[0]: row[1:] for row in bag(records)}
     outcomes |= dict(bag(MESSAGE_DECODER.rejects(messages).select("seq", "reason")).keys())
+    return [outcomes[seq] for seq in range(len(payloads))]
+
+
+def test_decoder_agrees_with_a_strict_parser(spark):
+    payloads = [*ODD_PAYLOADS, *damaged_payloads(20_000)]
+    for text, outcome in zip(payloads, decoded(spark, payloads), strict=True):
+        assert outcome == decode(text), text
+
 
-    for seq, text in enumerate(payloads):
-        assert outcomes[seq] == decode(text), text
+def test_long_payloads_are_judged_like_short_ones(spark):
+    beyond_limits = '{"big":' + "7" * 1001 + ","
+    payloads = [text.replace("{", beyond_limits, 1) for text in ODD_PAYLOADS if text]
+    payloads += [beyond_limits + text[1:] for text in damaged_payloads(5_000)]
+    assert decoded(spark, payloads) == list(map(decode, payloads))
+
+
+def test_ignored_fields_may_exceed_every_limit_of_the_fast_parser(spark):
+    fields = [
+        ("number", "9" * 5001),
+        ("nested", "[" * 998 + "]" * 998),
+        ("deeper", '{"a":[' * 20_000 + '"x y"' + "]}" * 20_000),
+        ("n" * 50_001, "1.50"),
+    ]
+    payloads = [f'{{"name":"\\u00e9", "{name}": {value}, "age":3}}' for name, value in fields]
+    assert decoded(spark, payloads) == [("é", 3, 0, 0)] * len(fields)
+    assert bag(attributes(as_messages(spark, payloads))) == bag(
+        (seq, *entry) for seq, own in enumerate(fields) for entry in [own, ("name", "é"), ("age", "3")]
+    )
+    too_long = [f'{{"{field}":{"1" * 1001}}}' for field in ("age", "name")]
+    assert decoded(spark, too_long) == ["bad_age", "bad_name"]
 
 
 def test_a_payload_is_parsed_once(spark, sample_dir):

@@ -86,7 +86,8 @@ def test_digests(apply, algorithm):
 def test_message_key_and_key_hash(apply):
     keys = apply(lambda name: digests.message_key(name, F.lit(1_700_000_000_000)), ["Ana", None])
     assert keys == [hashlib.md5(b"Ana1700000000000").hexdigest(), None]
-    assert apply(digests.key_hash, "abc") == [1561023766, 2092918604, 1673356035]
+    hashes = apply(lambda key: digests.digest_hash(F.md5(key)), "abc")
+    assert hashes == [1561023766, 2092918604, 1673356035]
 
 
 def test_records_survive_their_json_form(spark):

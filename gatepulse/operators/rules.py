@@ -6,65 +6,109 @@ matches nothing. The matching rule with the highest id decides. No match gives t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatepulse.operators.joins import Lookup
+from gatepulse.operators.joins import Lookup, join_as_of
+from gatepulse.operators.running import BEFORE_ALL, last, running
 from gatepulse.workspace import reusable
 
 NORMAL_CLASS = "01"
-MAX_INLINE_RULES = 64
 
-_CAN_MATCH = "min_temp < max_temp"
+# Disjoint ranges are cut at multiples of two to this power, so that they can be found by equality.
+_BLOCK_BITS = 20
+_AFTER_ALL = 2**63 - 1
 
 
 class Classifier:
-    """The rule table as it stood when the classifier was made.
-
-    A few rules become a single expression, which needs no join. With more, the distinct
-    temperatures are resolved by a range join and looked up.
-    """
+    """The rule table as it stood when the classifier was made, resolved into disjoint ranges."""
 
-    def __init__(self, rules: DataFrame, max_inline_rules: int = MAX_INLINE_RULES):
-        usable = rules.where(_CAN_MATCH)
-        self._inline = usable.take(max_inline_rules + 1)
-        too_many = len(self._inline) > max_inline_rules
-        self._table = reusable(usable, "rules") if too_many else None
+    def __init__(self, rules: DataFrame):
+        ranges = _temperature_ranges(rules)
+        blocks = f"sequence(shiftright(_low, {_BLOCK_BITS}), shiftright(_high, {_BLOCK_BITS}))"
+        borders = f"concat(array(_low, _high + 1), transform({blocks}, b -> b << {_BLOCK_BITS}))"
+        starts = ranges.selectExpr(f"explode({borders}) AS _from")
+        starts = starts.withColumn("_block", F.shiftright("_from", _BLOCK_BITS))
+        decided = _decide(starts.repartition("_block").distinct(), "_from", ranges, bits=32)
+        until = F.lead("_from").over(Window.partitionBy("_block").orderBy("_from")).alias("_until")
+        self._ranges = Lookup(decided.select("_block", "_from", until, "classify"), "_block")
 
     def classify(self, readings: DataFrame) -> DataFrame:
-        """Add the column ``classify``. Overlapping rules never multiply rows."""
-        if self._table is not None:
-            classes = match_rules(readings.select("temp").distinct(), self._table)
-            lookup = Lookup(classes.select("temp", "classify"), "temp")
-            return lookup.enrich(readings).select(*readings.columns, "classify")
-        temp = F.col("temp")
-        verdict = F.when(F.lit(False), F.lit(None).cast("string"))
-        for rule in sorted(self._inline, key=lambda rule: rule.id, reverse=True):
-            verdict = verdict.when(temp.between(rule.min_temp, rule.max_temp - 1), rule.classify)
-        return readings.withColumn("classify", verdict)
+        """Add the column ``classify``, to a table or a stream. Rows are never multiplied."""
+        within = f"_block = temp >> {_BLOCK_BITS} AND temp >= _from AND (temp < _until) IS NOT FALSE"
+        found = readings.drop("classify").join(self._ranges.side, F.expr(within), "left")
+        return found.drop("_block", "_from", "_until")
 
 
 def match_rules(temps: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add ``matching_rules``, and the deciding ``rule_id`` and ``classify``, to distinct temps.
+    """Add ``matching_rules``, and the deciding ``rule_id`` and ``classify``, to distinct temps."""
+    return _decide(temps, "temp", _temperature_ranges(rules), bits=32)
+
 
-    The range join runs as an equi-join. Each rule is filed in a grid whose cells are about as wide
-    as the rule, where it touches at most three; each temp probes its cell in each of the at most
-    32 grids.
+def classify_as_of(readings: DataFrame, rules: DataFrame, updates: DataFrame) -> DataFrame:
+    """Add ``classify`` by the rules in force at each reading's ``seq``.
+
+    ``rules`` hold from the start. Each of ``updates``, a rule with a ``seq``, replaces or adds the
+    rule of its id from that ``seq`` on. The changes are first resolved into one history of classes
+    per measured temperature, so no reading is ever paired with more than one row.
     """
-    filed = (
-        rules.where(_CAN_MATCH)
-        .withColumn("_grid", F.expr("int(log2(bigint(max_temp) - min_temp))"))
-        .withColumn("_cell", F.expr("explode(sequence(min_temp >> _grid, max_temp - 1 >> _grid))"))
+    versions = rules.selectExpr("*", f"{BEFORE_ALL}L AS seq", "1 AS _age").unionByName(
+        updates.selectExpr(*rules.columns, "seq", "0 AS _age")
+    )
+    newest_first = versions.withColumn("_back", F.bitwise_not("seq"))
+    dated = running(newest_first, ["id"], ["_back", "_age"], {"_next": last("seq").before()})
+    in_force = _temperature_ranges(dated.where("(seq < _next) IS NOT FALSE"))
+    matches = _covering(readings.select("temp").distinct(), "temp", in_force, (), 32)
+    last_seq = f"coalesce(_next - 1, {_AFTER_ALL}) AS _high"
+    periods = matches.where("id IS NOT NULL").selectExpr(
+        "temp", "id", "classify", "_next", "seq AS _low", last_seq
     )
-    grids = filed.agg(F.collect_set("_grid")).first()[0] or [0]
-    probes = temps.withColumn("_probed", F.explode(F.lit(grids)))
-    covers = "_grid = _probed AND _cell = temp >> _probed AND temp >= min_temp AND temp < max_temp"
+    periods = reusable(periods, "rule-periods")
+
+    moments = periods.selectExpr("temp", "explode(array_compact(array(_low, _next))) AS seq")
+    history = reusable(_decide(moments.distinct(), "seq", periods, 64, ["temp"]), "class-history")
+    found = join_as_of(readings, history, "temp", ["classify"])
+    return found.select(*readings.columns, "update.classify")
+
+
+def _temperature_ranges(rules: DataFrame) -> DataFrame:
+    usable = rules.where("min_temp < max_temp")
+    return usable.selectExpr("*", "min_temp AS _low", "max_temp - 1 AS _high")
+
+
+def _decide(
+    points: DataFrame, point: str, ranges: DataFrame, bits: int, keys: Sequence[str] = ()
+) -> DataFrame:
+    """For each of the distinct ``points``, count the ranges that cover it and take the highest id."""
     return (
-        probes.join(filed, F.expr(covers), "left")
-        .groupBy(*temps.columns)
+        _covering(points, point, ranges, keys, bits)
+        .groupBy(*points.columns)
         .agg(
             F.count("id").alias("matching_rules"),
             F.max("id").alias("rule_id"),
             F.max_by("classify", "id").alias("classify"),
         )
     )
+
+
+def _covering(
+    points: DataFrame, point: str, ranges: DataFrame, keys: Sequence[str], bits: int
+) -> DataFrame:
+    """Left-join integers of so many bits to the ranges, ``_low`` to ``_high``, that hold them.
+
+    The range join runs as an equi-join. Each range is filed in a grid whose cells are about as wide
+    as the range, where it touches at most three, and each point probes its cell in every grid.
+    """
+    grid = f"least(int(log2(decimal(0) + _high - _low + 1)), {bits - 1})"
+    filed = ranges.withColumnsRenamed({key: f"_own_{key}" for key in keys})
+    filed = filed.withColumn("_grid", F.expr(grid)).withColumn(
+        "_cell", F.expr("explode(sequence(_low >> _grid, _high >> _grid))")
+    )
+    probes = points.withColumn("_probed", F.expr(f"explode(sequence(0, {bits - 1}))"))
+    conditions = [
+        *(f"{key} = _own_{key}" for key in keys),
+        f"_grid = _probed AND _cell = {point} >> _probed AND {point} BETWEEN _low AND _high",
+    ]
+    return probes.join(filed, F.expr(" AND ".join(conditions)), "left")

@@ -13,7 +13,7 @@ from gatepulse.operators.components import connected_components
 from gatepulse.operators.joins import BROADCAST_BYTES_SETTING, Lookup
 from gatepulse.operators.rows import explode_range
 from gatepulse.operators.rules import Classifier, match_rules
-from tests.support import bag, frame, settings
+from tests.support import add_file, bag, frame, settings
 
 
 @pytest.mark.usefixtures("as_if_large")
@@ -55,11 +55,24 @@ def test_any_number_of_rules(spark):
 
     table, temps = frame(spark, schemas.RULES, rules), frame(spark, "temp int", zip(edges))
     assert bag(match_rules(temps, table)) == bag(expected)
-    for max_inline_rules in (0, 1000):
-        classified = Classifier(table, max_inline_rules).classify(temps.union(temps))
+    for limit in (-1, 10**9):
+        with settings(spark, {BROADCAST_BYTES_SETTING: limit}):
+            classified = Classifier(table).classify(temps.union(temps))
         assert bag(classified) == bag([(row[0], row[3]) for row in expected] * 2)
 
 
+@pytest.mark.parametrize("count", [0, 65])
+def test_rules_classify_a_streaming_dataframe(spark, tmp_path, count):
+    rules = frame(spark, schemas.RULES, [(n, n, n + 2, f"c{n}") for n in range(count)])
+    source = add_file(tmp_path / "source", "temp int", list(zip(range(-1, 68))))
+    classified = Classifier(rules).classify(spark.readStream.schema("temp int").parquet(source))
+    writer = classified.writeStream.option("checkpointLocation", str(tmp_path / "progress"))
+    writer.trigger(availableNow=True).start(str(tmp_path / "output")).awaitTermination()
+    assert bag(spark.read.parquet(str(tmp_path / "output"))) == bag(
+        (temp, f"c{min(temp, 64)}" if count and 0 <= temp <= 65 else None) for temp in range(-1, 68)
+    )
+
+
 def test_components_of_chains_stars_and_cycles(spark):
     nodes = [f"n{number}" for number in Random(6).sample(range(999), 120)]
     chain, star, cycle, pair = nodes[:60], nodes[60:100], nodes[100:118], nodes[118:]

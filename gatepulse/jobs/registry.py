@@ -31,18 +31,13 @@ def extract_query(
     output: str,
     *,
     record_schema: str = schemas.REGISTRY,
-    key: str | None = None,
-    readers: int = 8,
 ) -> DataFrame:
     """Run a query and map its columns by position to records. Rows with a null are quarantined.
 
-    The result is fetched once, so records and quarantine are two parts of the same rows. That takes
-    one connection; for a large result, name an integer ``key`` column to fetch it in ranges.
+    The query runs once, over one connection, so records and quarantine are two parts of the same
+    snapshot. Its result is stored as it comes, and many tasks then share the rest of the work.
     """
-    if key is None:
-        result = database.query(spark, query)
-    else:
-        result = database.scan(spark, f"({query}) query_rows", key, readers)
+    result = database.query(spark, query)
     by_position = result.toDF(*(f"column_{at + 1}" for at in range(len(result.columns))))
     records, incomplete = records_by_position(materialize(by_position, "query"), record_schema)
     write_run(incomplete, f"{output}/quarantine")

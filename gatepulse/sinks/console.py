@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,8 +22,11 @@ def print_rows(rows: DataFrame, label: str) -> None:
     each batch in one process and show only its first rows.
     """
 
-    def print_lines(lines):
-        for (line,) in lines:
-            print(line, flush=True)
+    def print_batches(batches):
+        for batch in batches:
+            sys.stdout.write("".join(f"{line}\n" for line in batch["line"].to_pylist()))
+            sys.stdout.flush()
+        yield from ()
 
-    labelled_lines(rows, label).foreachPartition(print_lines)
+    printed = labelled_lines(rows, label).mapInArrow(print_batches, "line string")
+    printed.write.format("noop").mode("append").save()

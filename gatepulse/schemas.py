@@ -19,6 +19,7 @@ MESSAGE_ORIGIN = "topic string, partition_id int, msg_offset bigint"
 READINGS = f"{READING}, batch_id bigint, received_at timestamp"
 MESSAGES = f"seq bigint, {MESSAGE_ORIGIN}, msg_key string, payload string, received_at timestamp"
 RULES = "id bigint, min_temp int, max_temp int, classify string"
+RULE_UPDATES = "seq bigint, rule_id bigint, min_temp int, max_temp int, classify string"
 LINES = "seq bigint, line string"
 UNORDERED_LINES = "line string"
 EMPLOYEES = "seq bigint, dep string, name string, age int"
@@ -32,6 +33,11 @@ def parsed(schema: str) -> StructType:
     return StructType.fromDDL(schema)
 
 
+def of(rows: DataFrame) -> str:
+    """The DDL string of a DataFrame's columns."""
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
+
+
 def column_names(schema: str) -> list[str]:
     return parsed(schema).fieldNames()
 

@@ -10,7 +10,6 @@ Each task opens one connection and writes in bulk. The client packages are impor
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from itertools import batched
@@ -19,9 +18,9 @@ from typing import Any, Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatepulse import files, schemas
+from gatepulse import schemas
 from gatepulse.functions.json import parse_records, record_json
-from gatepulse.sinks.tables import KeyedTable
+from gatepulse.sinks.tables import KeyedTable, claim_number
 
 BULK_SIZE = 1_000
 DEFAULT_MEMBER_HASH = "PersonName"
@@ -38,23 +37,13 @@ class Store(Protocol):
 
 @dataclass(frozen=True)
 class FolderStore:
-    """A ``KeyedTable`` that, like the other stores, can pass from one job to the next.
-
-    Each job's batch ids start from 0, so a write claims the table's next number in the name of its
-    stream and batch. A replayed batch finds its claim and writes nothing twice.
-    """
+    """A ``KeyedTable`` that, like the other stores, can pass from one job to the next."""
 
     table: KeyedTable
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        spark, claims = rows.sparkSession, f"{self.table.path}/_claims"
-        stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or uuid.uuid4().hex
-        claimed = (int(name) for name in files.list_names(spark, claims) if name.isdigit())
-        number = max(claimed, default=-1)
-        if number < 0 or files.read_json(spark, f"{claims}/{number}") != [stream, batch_id]:
-            number = max(number + 1, self.table.next_batch_id())
-            files.write_json(spark, f"{claims}/{number}", [stream, batch_id])
-        self.table.upsert(rows, number)
+        first_free = self.table.next_batch_id()
+        self.table.upsert(rows, claim_number(rows.sparkSession, self.table.path, batch_id, first_free))
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -20,6 +20,7 @@ from gatepulse.operators.rows import having_keys, latest_per_key
 
 MERGE_EVERY = 16
 _LEVELS = 5
+_LISTED_VALUES = 256
 _LAYOUT_FILE = "_layout.json"
 
 
@@ -78,16 +79,61 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(latest_run(spark, path))
 
 
+def claim_number(spark: SparkSession, path: str, batch_id: int, first_free: int = 0) -> int:
+    """The number under which a batch writes to a table that passes from one job to the next.
+
+    Each job's batch ids start from 0, so a write claims the table's next number in the name of its
+    stream and batch. A replayed batch finds its claim and writes nothing twice.
+    """
+    claims = f"{path}/_claims"
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or uuid.uuid4().hex
+    claimed = (int(name) for name in files.list_names(spark, claims) if name.isdigit())
+    number = max(claimed, default=-1)
+    if number < 0 or files.read_json(spark, f"{claims}/{number}") != [stream, batch_id]:
+        number = max(number + 1, first_free)
+        files.write_json(spark, f"{claims}/{number}", [stream, batch_id])
+    return number
+
+
+def scan_filter(wanted: DataFrame, name: str) -> Column:
+    """A test that a file scan can apply, and that every value of ``wanted``'s column passes.
+
+    A few values are listed, so that one stray value opens no range. Many give their bounds.
+    """
+    column, data_type = F.col(name), dict(wanted.dtypes)[name]
+    # Texts travel as bytes, which keeps even those intact that aren't valid UTF-8.
+    values = wanted.select(column.cast("binary" if data_type == "string" else data_type)).dropna()
+    few = values.distinct().limit(_LISTED_VALUES + 1).collect()
+    if len(few) <= _LISTED_VALUES:
+        passes = column.isin(*(F.lit(value).cast(data_type) for (value,) in few))
+    else:
+        bounds = values.agg(F.min(name), F.max(name)).first()
+        passes = column.between(*(F.lit(value).cast(data_type) for value in bounds))
+    return passes | column.isNull()
+
+
 class AppendTable:
     """A table that grows by one ``batch=N`` folder per micro-batch, exactly once."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, file_format: str = "parquet"):
-        self.spark, self.path, self.schema, self._format = spark, path, schema, file_format
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
+    ):
+        self.spark, self.path, self.schema = spark, path, schema
+        self._format, self._options = file_format, dict(options or {})
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
+    def append(
+        self, rows: DataFrame, batch_id: int, subfolders: Mapping[str, Column] | None = None
+    ) -> None:
+        """Write a batch, unless it is there. ``subfolders`` divides its files by further values."""
         if not self.has_batch(batch_id):
-            writer = rows.select(schemas.column_names(self.schema)).write.format(self._format)
-            _save(self.spark, writer, self.path, f"batch={batch_id}")
+            stored = rows.select(schemas.column_names(self.schema)).withColumns(subfolders or {})
+            writer = stored.write.format(self._format).options(**self._options)
+            _save(self.spark, writer.partitionBy(*subfolders or ()), self.path, f"batch={batch_id}")
 
     def has_batch(self, batch_id: int) -> bool:
         return files.exists(self.spark, f"{self.path}/batch={batch_id}")
@@ -103,7 +149,7 @@ class AppendTable:
         if not batch_ids:
             return schemas.empty(self.spark, self.schema)
         folders = [f"{self.path}/batch={batch_id}" for batch_id in batch_ids]
-        return self.spark.read.load(folders, self._format, self.schema)
+        return self.spark.read.load(folders, self._format, self.schema, **self._options)
 
 
 class KeyedTable:
@@ -111,7 +157,8 @@ class KeyedTable:
 
     A key's current row is the one with the highest ``version``, if that column is named, and then
     the one from the latest batch. Every ``merge_every`` folders are merged into one on the next
-    level. Reads thus touch few folders, and a row is rewritten at most once per level.
+    level. Reads thus touch few folders, and a row is rewritten at most once per level. Merged
+    folders are sorted by time, or else by the first key, so a read of a few keys skips most of them.
     """
 
     def __init__(
@@ -126,6 +173,7 @@ class KeyedTable:
     ):
         self.path, self.keys = path, list(keys)
         self._spark, self._merge_every = spark, merge_every
+        self._order = sorted(self.keys, key=lambda key: not key.endswith("_start"))
         self._layout = {
             "schema": schema,
             "keys": self.keys,
@@ -152,9 +200,19 @@ class KeyedTable:
 
     def insert_new(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add and return the rows whose key, which mustn't be null, no earlier batch had."""
-        known = self.read(before=batch_id, keys_of=rows)
-        self.upsert(rows.join(known, self.keys, "anti"), batch_id)
-        return self._changes.read_batches([batch_id]).drop("_batch", "_deleted")
+        if batch_id:
+            known = self.written(batch_id).where(scan_filter(rows, self._order[0]))
+            rows = rows.join(known, self.keys, "anti")
+        self.upsert(rows, batch_id)
+        return self.changes(batch_id)
+
+    def changes(self, batch_id: int) -> DataFrame:
+        """The rows that one batch wrote."""
+        return _live(self._changes.read_batches([batch_id]))
+
+    def written(self, before: int) -> DataFrame:
+        """The rows as they stood before a batch, perhaps with replaced ones. It needs no shuffle."""
+        return _live(self._stacked(self._unmerged(before)))
 
     def read(
         self,
@@ -168,15 +226,14 @@ class KeyedTable:
         are scanned, so once it holds for a row it must hold for that key's later rows too.
         """
         folders = self._unmerged(before)
-        parts = [level.read_batches(ids) for level, ids in folders.items() if ids]
-        rows = reduce(DataFrame.union, parts) if parts else self._changes.read_batches([])
+        rows, n_folders = self._stacked(folders), sum(map(len, folders.values()))
         if where is not None:
             rows = rows.where(where)
-        if keys_of is not None and self.keys and parts:
-            rows = having_keys(rows, keys_of, self.keys)
-        if sum(map(len, folders.values())) > 1:
+        if keys_of is not None and self.keys and n_folders:
+            rows = having_keys(rows.where(scan_filter(keys_of, self._order[0])), keys_of, self.keys)
+        if n_folders > 1:
             rows = latest_per_key(rows, self.keys, *self._precedence)
-        return rows.where("NOT _deleted").drop("_batch", "_deleted")
+        return _live(rows)
 
     def has_batch(self, batch_id: int) -> bool:
         return self._changes.has_batch(batch_id)
@@ -201,6 +258,10 @@ class KeyedTable:
             covered = max(folders[level], default=covered)
         return folders
 
+    def _stacked(self, folders: Mapping[AppendTable, Sequence[int]]) -> DataFrame:
+        parts = [level.read_batches(ids) for level, ids in folders.items() if ids]
+        return reduce(DataFrame.union, parts) if parts else self._changes.read_batches([])
+
     def _merge_folders(self, batch_id: int) -> None:
         for number, (level, above) in enumerate(pairwise(self._levels)):
             folders = self._unmerged(batch_id + 1)
@@ -209,4 +270,9 @@ class KeyedTable:
             rows = latest_per_key(level.read_batches(folders[level]), self.keys, *self._precedence)
             # A removal must be remembered for as long as an older folder may hold its key.
             has_older = any(folders[each] for each in self._levels[number + 1 :])
-            above.append(rows if has_older else rows.where("NOT _deleted"), batch_id)
+            rows = rows if has_older else rows.where("NOT _deleted")
+            above.append(rows.orderBy(self._order) if self.keys else rows, batch_id)
+
+
+def _live(rows: DataFrame) -> DataFrame:
+    return rows.where("NOT _deleted").drop("_batch", "_deleted")

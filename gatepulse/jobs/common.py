@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from gatepulse import files
 from gatepulse.operators.decoding import Decoder
 from gatepulse.sinks.tables import write_run
-from gatepulse.sources.feeds import Source, open_feed, read_feed
+from gatepulse.sources.feeds import Feed, MergedFeed, Source, open_feed, read_feed
 from gatepulse.streaming.runner import Intake
+from gatepulse.streaming.state import FACTS, UPDATES
 from gatepulse.workspace import caching
 
 
@@ -21,7 +22,7 @@ def typed_intake(
     spark: SparkSession, source: Source, schema: str, output: str, every: float | None
 ) -> Intake:
     """The intake of a stream of records that are already typed."""
-    return Intake(spark, open_feed(source, schema), _checkpoint(spark, output), every)
+    return Intake(spark, open_feed(source, schema), output, _checkpoint(spark, output), every)
 
 
 def decoded_intake(
@@ -35,7 +36,15 @@ def decoded_intake(
     """The intake of a stream of raw messages or lines."""
     feed = open_feed(source, decoder.raw_schema)
     checkpoint = _checkpoint(spark, output, checkpoint)
-    return Intake(spark, feed, checkpoint, every, decoder, f"{output}/quarantine")
+    return Intake(spark, feed, output, checkpoint, every, decoder)
+
+
+def updated_intake(
+    spark: SparkSession, facts: Feed, updates: Feed, output: str, every: float | None
+) -> Intake:
+    """The intake of a stream of facts and a stream of updates that share one ``seq``."""
+    feed = MergedFeed({FACTS: facts, UPDATES: updates})
+    return Intake(spark, feed, output, _checkpoint(spark, output), every)
 
 
 def _checkpoint(spark: SparkSession, output: str, chosen: str | None = None) -> str:

@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatepulse import schemas
 from gatepulse.jobs.common import decoded_intake, typed_intake
 from gatepulse.operators import visitors
 from gatepulse.operators.decoding import MESSAGE_DECODER
-from gatepulse.operators.readings import TEMP_LIMIT, age_band, hour_label, is_abnormal, shown_temp
+from gatepulse.operators.readings import (
+    ELDERLY_BAND,
+    TEMP_LIMIT,
+    YOUNGER_BAND,
+    age_band,
+    hour_label,
+    is_abnormal,
+    shown_temp,
+)
 from gatepulse.operators.rows import combine_feeds
 from gatepulse.operators.rules import Classifier
 from gatepulse.sinks.stores import Store, open_store
@@ -17,13 +25,10 @@ from gatepulse.sinks.tables import KeyedTable, write_run
 from gatepulse.sources.feeds import Source, read_feed
 from gatepulse.streaming.runner import StreamJob
 from gatepulse.streaming.state import carried_scan
-from gatepulse.workspace import reusable
 
 VISIT_INDEX, ABNORMAL_INDEX = "allcount", "specificcount"
 
-BAND_TOTALS = (
-    "age_range string, pv bigint, band_uv bigint, uv bigint, max_temp int, first_seen bigint"
-)
+BAND_TOTALS = "age_range string, pv bigint, band_uv bigint, uv bigint, max_temp int"
 ABNORMAL_HOUR = "hour_label string, abnormal_count bigint, max_temp int"
 
 
@@ -74,36 +79,33 @@ def start_band_totals(
 ) -> StreamJob:
     """Keep a live table of visits, exact visitors and the highest temperature per age band.
 
-    ``band_uv`` counts the band's visitors, and ``uv`` those of the whole site.
+    ``band_uv`` counts the band's visitors, and ``uv`` those of the whole site. The names that have
+    been seen are in Spark's own state store, where a batch looks up only its own.
     """
-    intake = typed_intake(spark, source, schemas.READINGS, output, every)
     totals = KeyedTable(spark, f"{output}/bands", BAND_TOTALS, ["age_range"])
-    member = "name string, age_range string"
-    in_band = KeyedTable(spark, intake.state_path("in_band"), member, ["name", "age_range"])
-    on_site = KeyedTable(spark, intake.state_path("on_site"), member, ["name"])
-
-    def update(readings: DataFrame, batch_id: int) -> None:
-        banded = readings.withColumn("age_range", age_band())
-        seen = banded.where("name IS NOT NULL").select("name", "age_range").distinct()
-        new_in_band = in_band.insert_new(seen, batch_id)
-        # Each visitor is credited to one band, so the bands' credits add up to the site's count.
-        credited = new_in_band.groupBy("name").agg(F.min("age_range").alias("age_range"))
-        new_on_site = on_site.insert_new(credited, batch_id)
-
-        parts = totals.read(before=batch_id)
-        for part in (
-            banded.select("age_range", F.lit(1).alias("pv"), shown_temp().alias("max_temp")),
-            new_in_band.selectExpr("age_range", "1 AS band_uv"),
-            new_on_site.selectExpr("age_range", "1 AS first_seen"),
-        ):
-            parts = parts.unionByName(part, allowMissingColumns=True)
-        sums = (F.zeroifnull(F.sum(name)).alias(name) for name in ("pv", "band_uv", "first_seen"))
-        bands = parts.groupBy("age_range").agg(*sums, F.max("max_temp").alias("max_temp"))
-        bands = reusable(bands, "bands")
-        totals.upsert(bands.withColumn("uv", bands.agg(F.sum("first_seen")).scalar()), batch_id)
-
-    queries = intake.only("name", "age", "temp").each_batch(update)
-    return StreamJob(queries, lambda: totals.read().drop("first_seen"))
+
+    def per_band(readings: DataFrame) -> DataFrame:
+        visits = readings.select("name", age_band().alias("band"), shown_temp().alias("temp"))
+        # A visitor is new once to a band, and once to the site, which stands as the null band.
+        scopes = F.explode(F.array("band", F.lit(None))).alias("band")
+        newcomers = visits.where("name IS NOT NULL").select("name", scopes).dropDuplicates()
+        events = visits.drop("name").unionByName(newcomers, allowMissingColumns=True)
+
+        def figures(band: str) -> Column:
+            temp, name = (F.when(F.col("band") == band, F.col(each)) for each in ("temp", "name"))
+            return F.struct(
+                F.lit(band).alias("age_range"),
+                F.count(temp).alias("pv"),
+                F.count(name).alias("band_uv"),
+                F.count_if(F.isnull("band")).alias("uv"),
+                F.max(temp).alias("max_temp"),
+            )
+
+        bands = events.agg(F.array(figures(YOUNGER_BAND), figures(ELDERLY_BAND)).alias("bands"))
+        return bands.select(F.inline("bands")).where("pv > 0")
+
+    intake = typed_intake(spark, source, schemas.READINGS, output, every)
+    return StreamJob(intake.each_update(per_band, totals), totals.read)
 
 
 def start_abnormal_hours(

@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 from gatepulse import schemas
 from gatepulse.jobs.common import decode, decoded_intake, typed_intake
 from gatepulse.operators.decoding import MESSAGE_DECODER
-from gatepulse.operators.messages import TOPIC_PARTITIONS, offset_entries, outgoing_messages
+from gatepulse.operators.messages import (
+    TOPIC_PARTITIONS,
+    follow_broker_clock,
+    offset_entries,
+    outgoing_messages,
+)
 from gatepulse.operators.readings import document_id
 from gatepulse.operators.rows import latest_per_key
 from gatepulse.sinks import topics
 from gatepulse.sinks.stores import Store, open_set, open_store
-from gatepulse.sinks.tables import KeyedTable, write_run
-from gatepulse.sources.feeds import Source, read_feed
+from gatepulse.sinks.tables import AppendTable, KeyedTable, write_run
+from gatepulse.sources.feeds import Source, TopicFeed, read_feed
 from gatepulse.streaming.runner import StreamJob
+from gatepulse.streaming.state import carried_scan
+from gatepulse.streaming.topics import open_topic
 from gatepulse.workspace import caching
 
 OFFSET_ENTRY = f"store_key string, {schemas.MESSAGE_ORIGIN}, stored_at bigint, seq bigint"
@@ -39,14 +46,16 @@ def start_offset_store(
 ) -> StreamJob:
     """Keep each topic partition's last consumed offset in a keyed store, as JSON.
 
-    Every message counts, whatever its payload. An entry is never replaced by an older message's.
+    Every message counts, whatever its payload. An entry is never replaced by an older message's,
+    whichever job wrote it: stored messages are compared by ``seq``, and a broker's by their offset.
     """
     entries = open_store(spark, store, OFFSET_ENTRY, "store_key", "seq", file_format="json")
+    intake = typed_intake(spark, source, schemas.MESSAGES, output, every)
+    version = F.col("msg_offset" if isinstance(intake.feed, TopicFeed) else "seq")
 
     def record(messages: DataFrame, batch_id: int) -> None:
-        entries.upsert(offset_entries(messages, separator), batch_id)
+        entries.upsert(offset_entries(messages.withColumn("seq", version), separator), batch_id)
 
-    intake = typed_intake(spark, source, schemas.MESSAGES, output, every)
     queries = intake.only("seq", "topic", "partition_id", "msg_offset").each_batch(record)
     return StreamJob(queries, lambda: entries.read().drop("seq"))
 
@@ -59,13 +68,18 @@ def start_reading_index(
     *,
     every: float | None = None,
 ) -> StreamJob:
-    """Keep one document per person and time of measuring, from the latest message about them."""
+    """Keep one document per person and time of measuring, from the latest message about them.
+
+    Messages that different jobs took from a broker are compared by their broker time.
+    """
     documents = open_store(spark, index, INDEXED_READING, "doc_id", "seq")
+    intake = decoded_intake(spark, source, MESSAGE_DECODER, output, every)
 
     def upsert(readings: DataFrame, batch_id: int) -> None:
+        if isinstance(intake.feed, TopicFeed):
+            readings = follow_broker_clock(readings, carried_scan(intake.state_path("clock"), batch_id))
         documents.upsert(_documents(readings.drop("received_at")), batch_id)
 
-    intake = decoded_intake(spark, source, MESSAGE_DECODER, output, every)
     return StreamJob(intake.each_batch(upsert), lambda: documents.read().drop("seq"))
 
 
@@ -136,6 +150,73 @@ def publish_readings(
     topics.require_topic_name(topic)
     readings = read_feed(spark, source, schemas.READINGS)
     messages = outgoing_messages(readings.where("name IS NOT NULL"), partitions)
-    nameless = readings.where("name IS NULL").withColumn("reason", F.lit("no_name"))
-    write_run(nameless, f"{output}/quarantine")
+    write_run(_nameless(readings), f"{output}/quarantine")
     return topics.publish(messages, broker, topic)
+
+
+def _nameless(readings: DataFrame) -> DataFrame:
+    return readings.where("name IS NULL").withColumn("reason", F.lit("no_name"))
+
+
+def start_reading_publisher(
+    spark: SparkSession,
+    source: Source,
+    broker: str,
+    topic: str,
+    output: str,
+    *,
+    partitions: int = TOPIC_PARTITIONS,
+    every: float | None = None,
+) -> StreamJob:
+    """Publish readings as keyed JSON messages as they arrive, quarantining those without a name.
+
+    Nothing marks the end of a publish batch, so a key that recurs in it later is sent again, behind
+    the message that it supersedes. The result is the last message of each publish batch and key.
+    """
+    destination = open_topic(spark, broker, topic, f"{output}/sent")
+    intake = typed_intake(spark, source, schemas.READINGS, output, every)
+    quarantine = AppendTable(spark, f"{output}/quarantine", f"{schemas.READINGS}, reason string")
+
+    def publish(readings: DataFrame, batch_id: int) -> None:
+        messages = outgoing_messages(readings.where("name IS NOT NULL"), partitions)
+        quarantine.append(_nameless(readings), batch_id)
+        destination.append(messages, batch_id)
+
+    return StreamJob(
+        intake.each_batch(publish, in_order=True),
+        lambda: latest_per_key(destination.published(), ["batch_id", "msg_key"], "seq"),
+    )
+
+
+def start_reading_delivery(
+    spark: SparkSession,
+    source: Source,
+    broker: str,
+    topic: str,
+    index: Store | str,
+    output: str,
+    *,
+    partitions: int = TOPIC_PARTITIONS,
+    every: float | None = None,
+) -> StreamJob:
+    """Deliver readings through a keyed topic into an index, where the last correction wins.
+
+    A document's messages share a key and thus a partition, so their offsets tell which is the last.
+    The index is fed from the topic alone. Each half has its own quarantine and checkpoint, in
+    ``producer`` and ``consumer``.
+    """
+    documents = open_store(spark, index, INDEXED_READING, "doc_id", "seq")
+    feed = open_topic(spark, broker, topic, f"{output}/producer/sent").feed()
+    intake = decoded_intake(spark, feed, MESSAGE_DECODER, f"{output}/consumer", every)
+
+    def upsert(readings: DataFrame, batch_id: int) -> None:
+        by_offset = readings.drop("received_at").withColumn("seq", F.col("msg_offset"))
+        documents.upsert(_documents(by_offset), batch_id)
+
+    producer = start_reading_publisher(
+        spark, source, broker, topic, f"{output}/producer", partitions=partitions, every=every
+    )
+    if every is None:
+        producer.wait()
+    queries = [*producer.queries, *intake.each_batch(upsert)]
+    return StreamJob(queries, lambda: documents.read().drop("seq", "topic"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gatepulse import schemas
 from gatepulse.functions.json import record_json
-from gatepulse.jobs.common import decode, typed_intake
+from gatepulse.jobs.common import decode, typed_intake, updated_intake
 from gatepulse.operators import departments
 from gatepulse.operators.decoding import REMARK_DECODER
 from gatepulse.operators.joins import Lookup
@@ -15,7 +15,7 @@ from gatepulse.operators.rows import combine_feeds
 from gatepulse.sinks.tables import AppendTable, write_lines, write_run
 from gatepulse.sources.feeds import Source, open_feed, read_feed
 from gatepulse.streaming.runner import StreamJob
-from gatepulse.streaming.state import carried_scan, follow_order
+from gatepulse.streaming.state import carried_scan, facts_and_due_updates
 from gatepulse.workspace import caching
 
 ENRICHED_EMPLOYEE = f"{schemas.EMPLOYEES}, remark string"
@@ -51,41 +51,25 @@ def start_live_enrichment(
     updates: Source,
     output: str,
     *,
-    wait_for_updates: bool = False,
     every: float | None = None,
 ) -> StreamJob:
     """Add to each employee record the remark that held when it arrived, as updates keep coming.
 
-    The two streams share one ``seq``. Updates that run ahead wait until the employees reach them.
-    A written record is never revised, so if the updates can lag behind, set ``wait_for_updates``:
-    a record is then held back until the updates have reached its ``seq``.
+    The two streams share one ``seq``, and all updates that are available are read before the
+    records that follow them. Updates that run ahead wait until the employees reach them. A record
+    never waits for an update that isn't there yet, and is never revised.
     """
-    intake = typed_intake(spark, employees, schemas.EMPLOYEES, output, every)
+    feeds = open_feed(employees, schemas.EMPLOYEES), open_feed(updates, schemas.DEPARTMENTS)
+    intake = updated_intake(spark, *feeds, output, every)
     enriched = AppendTable(spark, f"{output}/employees", ENRICHED_EMPLOYEE)
-    waiting = AppendTable(spark, intake.state_path("waiting"), f"feed string, {ENRICHED_EMPLOYEE}")
-    is_update = F.col("feed") == "updates"
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        last_employee = follow_order(batch.where(~is_update), intake.state_path("seq"), batch_id)
-        last_update = follow_order(batch.where(is_update), intake.state_path("updates"), batch_id)
-        reached = F.col("seq") <= last_employee
-        if wait_for_updates:
-            reached &= F.col("seq") <= last_update
-        is_due = F.coalesce(reached, F.lit(False))
-
-        rows = batch.unionByName(waiting.read_batches([batch_id - 1] if batch_id else []))
-        waiting.append(rows.where(~is_due), batch_id)
-        records = rows.where(is_due & ~is_update).drop("feed", "remark")
+        records, news = facts_and_due_updates(batch, intake.state_path("updates"), batch_id)
         scan = carried_scan(intake.state_path("remarks"), batch_id)
-        matched = departments.with_remark_as_of(records, rows.where(is_due & is_update), scan)
+        matched = departments.with_remark_as_of(records.drop("feed", "remark"), news, scan)
         enriched.append(matched, batch_id)
 
-    streams = {
-        "employees": intake.stream(),
-        "updates": open_feed(updates, schemas.DEPARTMENTS).stream(spark),
-    }
-    both = combine_feeds(streams, fill=dict.fromkeys(("name", "age", "remark")))
-    return StreamJob([intake.start(both.writeStream.foreachBatch(enrich))], enriched.read)
+    return StreamJob(intake.each_batch(enrich, in_order=True), enriched.read)
 
 
 def start_visit_counts(

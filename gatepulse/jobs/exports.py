@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatepulse import schemas
 from gatepulse.functions.json import record_json
-from gatepulse.jobs.common import typed_intake
+from gatepulse.jobs.common import decoded_intake, typed_intake
+from gatepulse.operators.decoding import MESSAGE_DECODER
 from gatepulse.operators.readings import TEMP_LIMIT, is_abnormal, route_side_outputs, widen
 from gatepulse.operators.rows import assign_writers, route
-from gatepulse.sinks.tables import write_lines, write_run
+from gatepulse.sinks.tables import AppendTable, write_lines, write_run
 from gatepulse.sources.feeds import Source, read_feed
-from gatepulse.streaming.runner import StreamJob
+from gatepulse.streaming.runner import BatchHandler, StreamJob
+
+EXPORTED_FIELDS = ("name", "age", "temp", "ct")
+COMMON_RECORD = f"feed string, {schemas.READING}, batch_id bigint, topic string, json_text string"
+# What stands in a common record for the field that its feed doesn't have.
+NO_TOPIC, NO_BATCH = "nothing", -1
 
 
 def export_readings(
@@ -20,11 +28,45 @@ def export_readings(
 ) -> DataFrame:
     """Write the readings of people above an age as JSON lines; return each with its ``seq``."""
     readings = read_feed(spark, source, schemas.READING).where(F.col("age") > older_than)
-    text = record_json(readings, ["name", "age", "temp", "ct"]).alias("json_text")
+    text = record_json(readings, EXPORTED_FIELDS).alias("json_text")
     write_lines(readings.select(text), f"{output}/messages")
     return readings.select("seq", text)
 
 
+def start_feed_export(
+    spark: SparkSession,
+    readings: Source,
+    messages: Source,
+    output: str,
+    *,
+    older_than: int = 10,
+    every: float | None = None,
+) -> StreamJob:
+    """Export the readings and the valid messages of people above an age as one kind of JSON record.
+
+    Each feed has a query of its own, so neither waits for the other. They share the table
+    ``records``, in which one takes the even batch numbers and the other the odd ones.
+    """
+    records = AppendTable(spark, f"{output}/records", COMMON_RECORD)
+
+    def exporter(feed: str, parity: int, **absent: Column) -> BatchHandler:
+        def export(rows: DataFrame, batch_id: int) -> None:
+            added = {"feed": F.lit(feed), "json_text": record_json(rows, EXPORTED_FIELDS), **absent}
+            chosen = rows.where(F.col("age") > older_than).withColumns(added)
+            records.append(chosen, 2 * batch_id + parity)
+
+        return export
+
+    typed = typed_intake(spark, readings, schemas.READINGS, output, every)
+    typed = replace(typed, checkpoint=f"{typed.checkpoint}/readings")
+    decoded = decoded_intake(spark, messages, MESSAGE_DECODER, output, every)
+    queries = [
+        *typed.each_batch(exporter("readings", 0, topic=F.lit(NO_TOPIC))),
+        *decoded.each_batch(exporter("temp_messages", 1, batch_id=F.lit(NO_BATCH).cast("bigint"))),
+    ]
+    return StreamJob(queries, records.read)
+
+
 def split_wide_readings(
     spark: SparkSession, source: Source, output: str, *, temp_limit: int = TEMP_LIMIT
 ) -> DataFrame:

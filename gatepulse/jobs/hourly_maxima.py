@@ -54,12 +54,13 @@ def start_hourly_maxima(
 ) -> MaximaJob:
     """Track the highest temperature per age and event-time window, dropping late messages.
 
-    A window's final result is written once, when the watermark passes it. The open windows are
+    A window's row in ``windows`` is final once the watermark has passed it. The open windows are
     published on clock ticks: on every tick while the job is live, even if nothing has arrived, and
     after each micro-batch while it is catching up.
     """
     intake = decoded_intake(spark, source, MESSAGE_DECODER, output, every)
-    windows = ClosingWindows(spark, f"{output}/windows", AGE_MAXIMUM, AGE_WINDOW, MAXIMUM_SUMMARY)
+    places = f"{output}/windows", intake.state_path("open_windows")
+    windows = ClosingWindows(spark, *places, AGE_MAXIMUM, AGE_WINDOW, MAXIMUM_SUMMARY)
     clock = TickPublisher(
         spark, f"{output}/early_results", AGE_MAXIMUM, windows.still_open, interval_ms, offset_ms
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatepulse import schemas
-from gatepulse.jobs.common import decoded_intake, typed_intake
+from gatepulse.jobs.common import decoded_intake, typed_intake, updated_intake
 from gatepulse.operators import classes
 from gatepulse.operators.classes import (
     CLASS_WINDOW,
@@ -20,16 +20,16 @@ from gatepulse.operators.classes import (
 )
 from gatepulse.operators.decoding import MESSAGE_DECODER
 from gatepulse.operators.readings import TEMP_LIMIT, arrival_ms, has_fever
-from gatepulse.operators.rows import combine_feeds
-from gatepulse.operators.rules import Classifier
+from gatepulse.operators.rows import combine_feeds, latest_per_key
+from gatepulse.operators.rules import Classifier, classify_as_of
 from gatepulse.operators.visitors import VISITOR_SUMMARY
 from gatepulse.operators.windows import WINDOW_SCHEMA, slide
 from gatepulse.sinks.tables import AppendTable, KeyedTable
-from gatepulse.sources.feeds import Source, read_feed
+from gatepulse.sources.feeds import Source, open_feed, read_feed
 from gatepulse.streaming.patterns import BurstAlerts
 from gatepulse.streaming.runner import BatchHandler, StreamJob
 from gatepulse.streaming.sequences import CountWindows
-from gatepulse.streaming.state import accumulate
+from gatepulse.streaming.state import accumulate, carried_scan, facts_and_due_updates
 
 LIST_PAGE_SIZE = 100_000
 
@@ -69,6 +69,39 @@ def _classifying(spark: SparkSession, rules: Source, *handlers: BatchHandler) ->
     return [wrap(handle) for handle in handlers]
 
 
+def start_live_classification(
+    spark: SparkSession,
+    readings: Source,
+    updates: Source,
+    rules: Source,
+    output: str,
+    *,
+    every: float | None = None,
+) -> StreamJob:
+    """Classify each reading by the rules in force when it arrived, while updates change them.
+
+    ``rules`` are loaded when the job first starts. The two streams share one ``seq``, and on a tie
+    the update comes first. It replaces the whole rule of its ``rule_id``, or adds it. A reading never
+    waits for an update that isn't there yet, and is never revised.
+    """
+    feeds = open_feed(readings, schemas.READING), open_feed(updates, schemas.RULE_UPDATES)
+    intake = updated_intake(spark, *feeds, output, every)
+    classified = AppendTable(spark, f"{output}/readings", f"{schemas.READING}, classify string")
+    # Batch N of this table holds the changes up to, but not including, the stream's batch N.
+    in_force = KeyedTable(spark, intake.state_path("rules"), schemas.RULES, ["id"])
+    if not in_force.has_batch(0):
+        in_force.upsert(read_feed(spark, rules, schemas.RULES), 0)
+
+    def classify(batch: DataFrame, batch_id: int) -> None:
+        facts, news = facts_and_due_updates(batch, intake.state_path("updates"), batch_id)
+        facts = facts.select(*schemas.READING_COLUMNS)
+        news = news.selectExpr("seq", "rule_id AS id", "min_temp", "max_temp", "classify")
+        classified.append(classify_as_of(facts, in_force.read(before=batch_id + 1), news), batch_id)
+        in_force.upsert(latest_per_key(news, ["id"], "seq"), batch_id + 1)
+
+    return StreamJob(intake.each_batch(classify, in_order=True), classified.read)
+
+
 def start_sliding_stats(
     spark: SparkSession,
     source: Source,
@@ -172,16 +205,23 @@ def start_fever_alerts(
 
 
 def start_monitor(
-    spark: SparkSession, source: Source, rules: Source, output: str, *, every: float | None = None
+    spark: SparkSession,
+    source: Source,
+    rules: Source,
+    output: str,
+    *,
+    page_size: int = LIST_PAGE_SIZE,
+    every: float | None = None,
 ) -> StreamJob:
     """Decode the topics once and write all four outputs of the temperature monitor.
 
     They are sliding statistics, lists of unusual readings, count windows and site-wide fever
-    alerts. All advance under one checkpoint. The result counts each output's rows per class.
+    alerts. All advance under one checkpoint. A list of more than ``page_size`` readings goes on in
+    further rows. The result counts each output's entries per class.
     """
     intake = decoded_intake(spark, source, MESSAGE_DECODER, output, every)
     stats = _SlidingStats(spark, f"{output}/sliding_stats", SLIDING_SIZE_MS, SLIDING_STEP_MS)
-    lists = AppendTable(spark, f"{output}/unusual_lists", UNUSUAL_LIST)
+    lists = KeyedTable(spark, f"{output}/unusual_lists", UNUSUAL_LIST, [*CLASS_WINDOW, "page"])
     groups = CountWindows(
         spark,
         f"{output}/count_windows",
@@ -199,7 +239,9 @@ def start_monitor(
     )
 
     def list_unusual(classified: DataFrame, batch_id: int) -> None:
-        lists.append(classes.unusual_lists(classified, page_size=LIST_PAGE_SIZE), batch_id)
+        scan = carried_scan(intake.state_path("list_lengths"), batch_id)
+        pages = classes.unusual_pages(classified, page_size, scan=scan)
+        accumulate(lists, classes.LIST_SUMMARY, pages, batch_id)
 
     def watch_fevers(classified: DataFrame, batch_id: int) -> None:
         alerts.add(classified.where(has_fever()), batch_id)
@@ -216,7 +258,7 @@ def _reconcile(
 ) -> DataFrame:
     outputs = {
         "sliding_windows": stats.select("classify", "reading_count"),
-        "abnormal_lists": lists.select("classify", "window_start").distinct().select("classify"),
+        "abnormal_lists": lists.where("page = 0").select("classify"),
         "count_windows": groups.select("classify"),
         "fever_alerts": alerts.select("classify"),
     }

@@ -19,7 +19,7 @@ from gatepulse.operators.readings import (
 )
 from gatepulse.sinks.tables import AppendTable, write_run
 from gatepulse.sources.feeds import Source, read_feed
-from gatepulse.streaming.patterns import RunMatches
+from gatepulse.streaming.patterns import RunMatches, RunReadings
 from gatepulse.streaming.runner import StreamJob
 
 AGE_STATS = "seq bigint, name string, min_age int, max_age int, reading_count bigint"
@@ -98,3 +98,28 @@ def start_name_runs(
 
     queries = intake.only("seq", "name", "received_at").each_batch(add, in_order=True)
     return StreamJob(queries, matches.read)
+
+
+def start_name_run_readings(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    *,
+    pattern: str = BADGE_PATTERN,
+    min_length: int = RUN_LENGTH,
+    limit_ms: int = RUN_LIMIT_MS,
+    every: float | None = None,
+) -> StreamJob:
+    """Write the readings of each quick run of matching names, once the reading after it has come.
+
+    Readings are adjacent along ``seq``, so nothing that is written ever changes. Overlapping matches
+    all count, and each lists its own readings under its ``first_seq`` and ``last_seq``.
+    """
+    intake = typed_intake(spark, source, schemas.READINGS, output, every)
+    places = f"{output}/readings", intake.state_path("open_run")
+    runs = RunReadings(spark, *places, schemas.READING, min_length, limit_ms)
+
+    def add(readings: DataFrame, batch_id: int) -> None:
+        runs.add(readings, matches_whole(F.col("name"), pattern), batch_id)
+
+    return StreamJob(intake.each_batch(add, in_order=True), runs.read)

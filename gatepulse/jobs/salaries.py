@@ -25,6 +25,8 @@ from gatepulse.streaming.runner import StreamJob
 from gatepulse.streaming.sequences import Sessions
 from gatepulse.streaming.state import ClosingWindows, accumulate, follow_watermark
 
+_WINDOWED = ("seq", "country", "ct", "salary")
+
 
 def load_salary_lines(spark: SparkSession, source: Source, output: str) -> DataFrame:
     """Write valid salary lines to a typed table and the others to quarantine; return both."""
@@ -39,11 +41,13 @@ def start_salary_windows(
     size_ms: int = WINDOW_MS,
     every: float | None = None,
 ) -> StreamJob:
-    """Write the top salary and count per country and window once, dropping late lines."""
-    intake = decoded_intake(spark, source, SALARY_DECODER, output, every)
-    windows = ClosingWindows(
-        spark, f"{output}/windows", SALARY_WINDOW_SCHEMA, COUNTRY_WINDOW, WINDOW_SUMMARY
-    )
+    """Keep the top salary and count per country and window, dropping late lines.
+
+    A window that the watermark has passed is final. An open one shows its values so far.
+    """
+    intake = decoded_intake(spark, source, SALARY_DECODER, output, every).only(*_WINDOWED)
+    places = f"{output}/windows", intake.state_path("open_windows")
+    windows = ClosingWindows(spark, *places, SALARY_WINDOW_SCHEMA, COUNTRY_WINDOW, WINDOW_SUMMARY)
 
     def add(events: DataFrame, batch_id: int) -> None:
         before, after = follow_watermark(events, intake.state_path("watermark"), batch_id)
@@ -63,7 +67,7 @@ def start_corrected_salary_windows(
     every: float | None = None,
 ) -> StreamJob:
     """Publish salary windows, and correct them for lines that are up to ``lateness_ms`` late."""
-    intake = decoded_intake(spark, source, SALARY_DECODER, output, every)
+    intake = decoded_intake(spark, source, SALARY_DECODER, output, every).only(*_WINDOWED)
     schema = f"{SALARY_WINDOW_SCHEMA}, late_count bigint"
     windows = KeyedTable(spark, f"{output}/windows", schema, COUNTRY_WINDOW)
 
@@ -87,8 +91,8 @@ def start_watermarked_salary_windows(
 ) -> StreamJob:
     """Keep salary windows on Spark's own watermark, which releases the state of old windows.
 
-    This is the cheapest form, with a single pass per batch. Every line up to ``lateness_ms`` late
-    counts. A later one may count too, because the watermark moves only between micro-batches.
+    Every line up to ``lateness_ms`` late counts. A later one may count too, because the watermark
+    moves only between micro-batches.
     """
     windows = KeyedTable(spark, f"{output}/windows", SALARY_WINDOW_SCHEMA, COUNTRY_WINDOW)
     # Spark's first watermark is the epoch itself, with no allowance for lateness. Moving event time
@@ -105,7 +109,7 @@ def start_watermarked_salary_windows(
             .withColumn("window_end", F.unix_millis("window.end") - shift)
         )
 
-    intake = decoded_intake(spark, source, SALARY_DECODER, output, every)
+    intake = decoded_intake(spark, source, SALARY_DECODER, output, every).only(*_WINDOWED)
     return StreamJob(intake.each_update(per_window, windows), windows.read)
 
 

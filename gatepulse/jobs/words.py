@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from gatepulse import schemas
 from gatepulse.jobs.common import typed_intake
-from gatepulse.operators.words import count_words, running_counts
-from gatepulse.sinks.tables import KeyedTable, write_run
+from gatepulse.operators.running import Scan
+from gatepulse.operators.words import count_words, number_occurrences, running_counts
+from gatepulse.sinks.tables import AppendTable, KeyedTable, write_run
 from gatepulse.sources.feeds import Source, read_feed
 from gatepulse.streaming.runner import StreamJob
 
+RUNNING_COUNT = "seq bigint, token_pos int, word string, running_count bigint"
+
 # Standard CSV that returns every word unchanged. A word never holds a space, so using one as the
 # null marker keeps the empty word apart from null.
 _EXACT_CSV = {
@@ -33,6 +36,20 @@ def start_word_count(
     return StreamJob(intake.each_update(count_words, counts), counts.read)
 
 
+def start_running_counts(
+    spark: SparkSession, source: Source, output: str, *, every: float | None = None
+) -> StreamJob:
+    """Append every word, with its place and its count so far, to headerless CSV as lines arrive."""
+
+    def count_so_far(lines: DataFrame, scan: Scan) -> DataFrame:
+        return number_occurrences(lines, scan).withColumnRenamed("token", "word")
+
+    counts = AppendTable(spark, f"{output}/counts", RUNNING_COUNT, "csv", _EXACT_CSV)
+    intake = typed_intake(spark, source, schemas.LINES, output, every)
+    trace = intake.tracer(count_so_far, counts)
+    return StreamJob(intake.each_batch(trace, in_order=True), counts.read)
+
+
 def export_running_counts(
     spark: SparkSession, source: Source, output: str, *, writers: int = 2
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gatepulse.functions.times import MINUTE, SECOND
 from gatepulse.operators.readings import arrival_ms, shown_temp
 from gatepulse.operators.rules import NORMAL_CLASS, match_rules
-from gatepulse.operators.running import Scan, highest, running
+from gatepulse.operators.running import Scan, count, highest, running
 from gatepulse.operators.windows import WINDOW, Summary, count_triggered, slide, tumble
 from gatepulse.schemas import READING_COLUMNS
 
@@ -33,6 +33,16 @@ TEMP_SUMMARY = Summary(
         F.expr("sum(temp_sum) div sum(reading_count)").alias("avg_temp"),
     ],
 )
+LIST_SUMMARY = Summary(
+    of_rows=lambda: [
+        F.count("*").alias("person_count"),
+        F.sort_array(F.collect_list(F.struct(*READING_COLUMNS))).alias("persons"),
+    ],
+    of_summaries=lambda: [
+        F.sum("person_count").alias("person_count"),
+        F.sort_array(F.flatten(F.collect_list("persons"))).alias("persons"),
+    ],
+)
 
 
 def sliding_stats(
@@ -45,24 +55,26 @@ def sliding_stats(
     return slide(classified, ["classify"], time_ms, TEMP_SUMMARY, size_ms, step_ms)
 
 
-def unusual_lists(
-    classified: DataFrame, size_ms: int = LIST_WINDOW_MS, page_size: int | None = None
-) -> DataFrame:
+def unusual_lists(classified: DataFrame, size_ms: int = LIST_WINDOW_MS) -> DataFrame:
     """List the readings outside the normal class, per class and window of arrival time.
 
-    A list is one array, which must fit in a task's memory. With ``page_size`` it is instead given
-    in pages, ordered by ``page``, none of which can hold more readings than that.
+    A list is one array, which must fit in a task's memory. ``unusual_pages`` has no such limit.
     """
+    return LIST_SUMMARY.summarize(_unusual(classified, size_ms), CLASS_WINDOW)
+
+
+def unusual_pages(
+    classified: DataFrame, page_size: int, size_ms: int = LIST_WINDOW_MS, scan: Scan = running
+) -> DataFrame:
+    """The lists of ``unusual_lists`` in pages from 0, all but the last of ``page_size`` readings."""
+    placed = scan(_unusual(classified, size_ms), CLASS_WINDOW, ["seq"], {"place": count()})
+    paged = placed.withColumn("page", F.expr(f"(place - 1) div {page_size}"))
+    return LIST_SUMMARY.summarize(paged, [*CLASS_WINDOW, "page"])
+
+
+def _unusual(classified: DataFrame, size_ms: int) -> DataFrame:
     unusual = classified.where(~F.col("classify").eqNullSafe(NORMAL_CLASS))
-    page = [F.expr(f"seq - pmod(seq, {page_size})").alias("page")] if page_size else []
-    return (
-        tumble(unusual, arrival_ms(), size_ms)
-        .groupBy(*CLASS_WINDOW, *page)
-        .agg(
-            F.count("*").alias("person_count"),
-            F.sort_array(F.collect_list(F.struct(*READING_COLUMNS))).alias("persons"),
-        )
-    )
+    return tumble(unusual, arrival_ms(), size_ms)
 
 
 def busy_window_updates(

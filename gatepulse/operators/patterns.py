@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatepulse.operators.rows import explode_range
-from gatepulse.operators.running import count, last, running, total
+from gatepulse.operators.running import count, last, lowest, running, total
 from gatepulse.operators.skew import plan_slices
 from gatepulse.workspace import reusable
 
@@ -90,24 +90,59 @@ def find_runs(rows: DataFrame, qualifies: Column, min_length: int, limit_ms: int
     """
     if min_length < 1:
         raise ValueError("A run must hold at least one row.")
+    timed = rows.withColumn("_time", F.unix_micros("received_at"))
+    candidates = reusable(number_runs(timed, qualifies, ["_time", "seq"]).drop("_time"), "runs")
+    reach = _reach(candidates, ["_run"], limit_ms, look_ahead=True).drop("first_seq")
+    in_company = reach.where(F.col("_behind") + F.col("_ahead") > min_length + 1)
+    return Runs(rows.columns, reusable(in_company, "run-reach"), min_length)
+
+
+def number_runs(rows: DataFrame, qualifies: Column, order: Sequence[str]) -> DataFrame:
+    """The rows that qualify or follow one that does, with their ``position`` along ``order``.
+
+    A run shares its number, ``_run``, with the row that ends it, so a match and its next row are
+    simply a stretch of one run. ``_previous`` is the ``seq`` of the row before.
+    """
     numbered = running(
-        rows.withColumns({"_time": F.unix_micros("received_at"), "_qualifies": qualifies}),
+        rows.withColumn("_qualifies", qualifies),
         [],
-        ["_time", "seq"],
+        order,
         {
             "position": count(),
-            # A run shares its number with the row that ends it, so a match and its next row are
-            # simply a burst within one run.
             "_run": count(~F.col("_qualifies")).before(),
             "_previous": last("seq").before(),
             "_follows_run": last("_qualifies").before(),
         },
     )
     in_runs = numbered.where("_qualifies OR _follows_run")
-    candidates = reusable(in_runs.select(*rows.columns, "position", "_run", "_previous"), "runs")
-    reach = _reach(candidates, ["_run"], limit_ms, look_ahead=True).drop("first_seq")
-    in_company = reach.where(F.col("_behind") + F.col("_ahead") > min_length + 1)
-    return Runs(rows.columns, reusable(in_company, "run-reach"), min_length)
+    return in_runs.select(*rows.columns, "position", "_run", "_previous")
+
+
+def run_readings(runs: DataFrame, min_length: int, limit_ms: int) -> DataFrame:
+    """One row per match and member, for ``number_runs`` along any order, even against the clock.
+
+    A match is ``min_length`` or more rows of a run whose next row came less than ``limit_ms`` after
+    the first, or before it. Each next row finds its earliest start by a probe, and tries only the
+    starts from there on. That match has as many members, so the work is bounded by the result.
+    """
+    if min_length < 1:
+        raise ValueError("A run must hold at least one row.")
+    time, limit_us = F.unix_micros("received_at"), limit_ms * 1000
+    entries = [
+        F.struct(F.lit(kind).alias("_kind"), (shift - time).alias("_time_desc"))
+        for kind, shift in ((_LOOK_BACK, limit_us), (_ROW, 0))
+    ]
+    timeline = runs.select("position", "_run", "_previous", F.inline(F.array(*entries)))
+    earliest = {"_earliest": lowest(F.when(F.col("_kind") == _ROW, F.col("position")))}
+    walked = running(timeline, ["_run"], ["_time_desc", "_kind", "position"], earliest)
+    ends = walked.where(F.col("_kind") == _LOOK_BACK).selectExpr(
+        "_earliest", "_previous AS last_seq", "position - 1 AS last_position", "-_time_desc AS _after"
+    )
+    latest = F.col("last_position") - (min_length - 1)
+    tried = explode_range(ends, F.col("_earliest"), latest, "first_position")
+    starts = runs.select("position", "seq", time).toDF("first_position", "first_seq", "_time")
+    matches = tried.join(starts, "first_position").where("_time > _after")
+    return list_members(matches, runs).drop("position", "_run", "_previous")
 
 
 def list_members(matches: DataFrame, members: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gatepulse.functions.text import tokens
 from gatepulse.operators.rows import explode_range
-from gatepulse.operators.running import count, running
+from gatepulse.operators.running import Scan, count, running
 
 _SKETCH_MERGE_GROUPS = 256
 
@@ -36,9 +36,9 @@ def running_counts(lines: DataFrame) -> DataFrame:
     return counts.select("word", "running_count")
 
 
-def number_occurrences(lines: DataFrame) -> DataFrame:
+def number_occurrences(lines: DataFrame, scan: Scan = running) -> DataFrame:
     """Each token in its place, with the number of times it has occurred so far."""
-    return running(tokenize(lines), ["token"], ["seq", "token_pos"], {"running_count": count()})
+    return scan(tokenize(lines), ["token"], ["seq", "token_pos"], {"running_count": count()})
 
 
 def frequent_words(lines: DataFrame, one_in: int = 1000) -> DataFrame:

@@ -11,6 +11,7 @@ TABLE_SCHEMAS = {
     "readings": schemas.READINGS,
     "temp_messages": schemas.MESSAGES,
     "temp_rules": schemas.RULES,
+    "rule_updates": schemas.RULE_UPDATES,
     "salary_lines": schemas.LINES,
     "device_lines": schemas.LINES,
     "owner_lines": schemas.UNORDERED_LINES,

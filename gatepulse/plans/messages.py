@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatepulse.jobs import delivery, ingest
+from gatepulse.jobs import delivery, exports, ingest
 from gatepulse.operators import decoding, messages
 from gatepulse.operators.rows import combine_feeds
 from gatepulse.plans.inputs import (
@@ -156,6 +156,55 @@ QUALIFY row_number() OVER (PARTITION BY batch_id, msg_key ORDER BY seq DESC) = 1
 """
 
 
+def streamed_publications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last message of each publish batch and key, once all readings have been streamed."""
+    source, output = location(data_dir, "readings"), new_folder(spark, "streamed-publications")
+    job = delivery.start_reading_publisher(spark, source, f"{output}/topics", "readings", output)
+    return job.wait()
+
+
+STREAMED_PUBLICATIONS_SQL = PUBLISHED_READINGS_SQL
+
+
+def delivered_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The content of an index that the readings have reached through a topic."""
+    source, output = location(data_dir, "readings"), new_folder(spark, "delivered-readings")
+    places = f"{output}/topics", "readings", f"{output}/index", output
+    return delivery.start_reading_delivery(spark, source, *places).wait()
+
+
+# The offsets are those of a stream that fits into one step.
+DELIVERED_READINGS_SQL = f"""
+WITH topic AS (
+    SELECT seq, partition_id,
+           row_number() OVER (PARTITION BY partition_id ORDER BY seq) - 1 AS msg_offset
+    FROM ({PUBLISHED_READINGS_SQL})
+)
+SELECT name || ct AS doc_id, name, age, temp, ct, partition_id, msg_offset
+FROM topic JOIN readings USING (seq) WHERE ct BETWEEN 0 AND 253402300799999
+QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY msg_offset DESC) = 1
+"""
+
+
+def exported_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The streamed readings and messages of people over ten, as common records with their JSON."""
+    sources = location(data_dir, "readings"), location(data_dir, "temp_messages")
+    return exports.start_feed_export(spark, *sources, new_folder(spark, "exported-feeds")).wait()
+
+
+EXPORTED_FEEDS_SQL = f"""
+WITH {MESSAGES},
+both_feeds AS (
+    SELECT 'readings' AS feed, seq, name, age, temp, ct, batch_id, 'nothing' AS topic FROM readings
+    UNION ALL
+    SELECT 'temp_messages', seq, name, age, temp, ct, -1, topic FROM messages
+)
+SELECT *,
+       json_object('name', name, 'age', age, 'temp', temp, 'ct', ct::VARCHAR)::VARCHAR AS json_text
+FROM both_feeds WHERE age > 10
+"""
+
+
 def target_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partition that each message would go to in a new topic of twelve."""
     return messages.reassign_partitions(table(spark, data_dir, "temp_messages"))

@@ -36,6 +36,27 @@ SELECT seq, name, age, temp, ct, classify FROM classified
 """
 
 
+def live_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every streamed reading with its class under the rules that were in force when it arrived."""
+    sources = (location(data_dir, name) for name in ("readings", "rule_updates", "temp_rules"))
+    output = new_folder(spark, "live-classes")
+    return monitor.start_live_classification(spark, *sources, output).wait()
+
+
+LIVE_CLASSES_SQL = """
+WITH versions AS (
+    SELECT *, lead(since) OVER (PARTITION BY id ORDER BY since NULLS FIRST) AS replaced_at
+    FROM (SELECT NULL AS since, * FROM temp_rules UNION ALL FROM rule_updates)
+)
+SELECT seq, name, age, temp, ct,
+       (SELECT classify FROM versions
+        WHERE min_temp <= temp AND temp < max_temp
+          AND coalesce(since <= seq, true) AND coalesce(seq < replaced_at, true)
+        ORDER BY id DESC LIMIT 1) AS classify
+FROM readings
+"""
+
+
 def rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measured temperature with its readings and the number of rules that cover it."""
     readings, rules = table(spark, data_dir, "readings"), table(spark, data_dir, "temp_rules")

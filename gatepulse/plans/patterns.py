@@ -13,12 +13,14 @@ from gatepulse.plans.inputs import classified_sql, location, table
 from gatepulse.schemas import READING_COLUMNS
 from gatepulse.workspace import new_folder
 
-_NAME_RUNS = """
+
+def _name_runs_sql(order: str = "received_at, seq") -> str:
+    return f"""
 placed AS (
     SELECT *, coalesce(name IN ('a', 'b', 'c'), false) AS qualifies, row_number() OVER w AS place,
            count(CASE WHEN NOT qualifies THEN 1 END) OVER w AS run,
            lead(seq) OVER w AS next_seq, lead(epoch_us(received_at)) OVER w AS next_time
-    FROM readings WINDOW w AS (ORDER BY received_at, seq)
+    FROM readings WINDOW w AS (ORDER BY {order})
 ),
 name_runs AS (
     SELECT a.run, a.place AS first_place, z.place AS last_place,
@@ -42,12 +44,25 @@ def streamed_name_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NAME_RUNS_SQL = f"""
-WITH {_NAME_RUNS}
+WITH {_name_runs_sql()}
 SELECT first_seq, last_seq, next_seq, last_place - first_place + 1 AS run_length FROM name_runs
 """
 STREAMED_NAME_RUNS_SQL = NAME_RUNS_SQL
 
 
+def streamed_run_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings of every such run along ``seq``, listed once per match as the stream ends it."""
+    output = new_folder(spark, "streamed-run-readings")
+    return people.start_name_run_readings(spark, location(data_dir, "readings"), output).wait()
+
+
+STREAMED_RUN_READINGS_SQL = f"""
+WITH {_name_runs_sql("seq")}
+SELECT first_seq, last_seq, seq, name, age, temp, ct
+FROM placed JOIN name_runs USING (run) WHERE place BETWEEN first_place AND last_place
+"""
+
+
 def name_run_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings in those runs, each with the number of runs that hold it."""
     members = find_name_runs(table(spark, data_dir, "readings")).members()
@@ -55,7 +70,7 @@ def name_run_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 NAME_RUN_MEMBERS_SQL = f"""
-WITH {_NAME_RUNS}
+WITH {_name_runs_sql()}
 SELECT seq, name, age, temp, ct, count(*) AS match_count
 FROM placed JOIN name_runs USING (run)
 WHERE place BETWEEN first_place AND last_place

@@ -59,6 +59,17 @@ FROM tokens
 """
 
 
+def streamed_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every streamed word with its count so far, as read back from the CSV files."""
+    output = new_folder(spark, "streamed-counts")
+    return jobs.start_running_counts(spark, location(data_dir, "text_lines"), output).wait()
+
+
+STREAMED_COUNTS_SQL = f"""
+SELECT seq, token_pos, token AS word, running_count FROM ({NUMBERED_OCCURRENCES_SQL})
+"""
+
+
 def frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up at least a thousandth of all tokens, with estimated counts."""
     return words.frequent_words(table(spark, data_dir, "text_lines"))

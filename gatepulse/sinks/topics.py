@@ -1,4 +1,8 @@
-"""Publishing keyed messages to the partitions of a topic."""
+"""Publishing keyed messages to the partitions of a topic.
+
+A broker is ``kafka://HOST:PORT``, optionally followed by producer options as a query string, or a
+folder with one subfolder per topic. Kafka delivery is at least once.
+"""
 
 from __future__ import annotations
 
@@ -15,22 +19,28 @@ def require_topic_name(topic: str) -> None:
         raise ValueError(f"{topic!r} is not a valid topic name.")
 
 
-def producer_records(messages: DataFrame) -> DataFrame:
-    """Messages in the columns that Spark's Kafka connector expects."""
-    return messages.selectExpr("msg_key AS key", "payload AS value", "partition_id AS partition")
+def is_kafka(broker: str) -> bool:
+    return urlsplit(broker).scheme == "kafka"
 
 
-def publish(messages: DataFrame, broker: str, topic: str) -> DataFrame:
-    """Write each message to its ``partition_id``, and return the messages as written.
+def producer_records(messages: DataFrame) -> DataFrame:
+    """Messages as Spark's Kafka connector expects them. One task sends a key's, in ``seq`` order."""
+    in_order = messages.repartition("msg_key").sortWithinPartitions("seq")
+    return in_order.selectExpr("msg_key AS key", "payload AS value", "partition_id AS partition")
 
-    ``broker`` is ``kafka://HOST:PORT``, optionally followed by producer options as a query string,
-    or a folder with one subfolder per topic and partition. Kafka delivery is at least once.
-    """
-    require_topic_name(topic)
+
+def send(messages: DataFrame, broker: str, topic: str) -> None:
+    """Hand messages to a Kafka broker."""
     url = urlsplit(broker)
-    if url.scheme != "kafka":
-        return write_run(messages, f"{broker}/{topic}", partition_by=["partition_id"])
     options = {"kafka.bootstrap.servers": url.netloc, "kafka.acks": "all", "topic": topic}
     writer = producer_records(messages).write.format("kafka")
     writer.options(**{**options, **dict(parse_qsl(url.query))}).save()
+
+
+def publish(messages: DataFrame, broker: str, topic: str) -> DataFrame:
+    """Write each message to its ``partition_id``, and return the messages as written."""
+    require_topic_name(topic)
+    if not is_kafka(broker):
+        return write_run(messages, f"{broker}/{topic}", partition_by=["partition_id"])
+    send(messages, broker, topic)
     return messages

@@ -13,18 +13,22 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
 from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatepulse import files, schemas
-from gatepulse.operators.running import count, running
+from gatepulse.operators.running import count, highest, running
 from gatepulse.workspace import reusable
 
-# A feed without a seq of its own gives each micro-batch a block of this many numbers.
-SEQ_PER_BATCH = 2**37
+# What a micro-batch takes on for each core, where order doesn't matter and no limit is given.
+BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+BATCH_MESSAGES_PER_CORE = 4_000_000
+
+_MAX_FILES, _MAX_BYTES = "maxFilesPerTrigger", "maxBytesPerTrigger"
 
 
 class Feed(ABC):
@@ -32,6 +36,10 @@ class Feed(ABC):
 
     # The helper columns that order the rows; none if they bring their own seq.
     arrival: Sequence[str] = ()
+    # The column that tells several inputs apart, each of which is in order by itself.
+    lane: str | None = None
+    # If set, a job that takes this feed in order works through about this many files at a time.
+    files_per_step: int | None = None
 
     @abstractmethod
     def load(self, spark: SparkSession, streaming: bool) -> DataFrame:
@@ -44,12 +52,20 @@ class Feed(ABC):
     def stream(self, spark: SparkSession) -> DataFrame:
         return self.load(spark, streaming=True)
 
-    def numbered(self, rows: DataFrame, batch_id: int = 0) -> DataFrame:
-        """Give a bounded set of rows their ``seq``, above that of all earlier batches."""
+    def ordered_stream(self, spark: SparkSession) -> DataFrame:
+        """A stream whose micro-batches leave out no available row that comes before their own."""
+        return self.stream(spark)
+
+    def bounded_stream(self, spark: SparkSession) -> DataFrame:
+        """A stream whose micro-batches have a bounded size, in any order."""
+        return self.stream(spark)
+
+    def numbered(self, rows: DataFrame, after: int = 0) -> DataFrame:
+        """Give a bounded set of rows their ``seq``, counting on from ``after``."""
         if not self.arrival:
             return rows
         counted = running(rows, [], self.arrival, {"seq": count()}).drop(*self.arrival)
-        return counted.withColumn("seq", F.col("seq") + batch_id * SEQ_PER_BATCH)
+        return counted.withColumn("seq", F.col("seq") + after)
 
 
 @dataclass(frozen=True)
@@ -63,6 +79,20 @@ class TableFeed(Feed):
     def load(self, spark: SparkSession, streaming: bool) -> DataFrame:
         return _load_files(spark, streaming, "parquet", self.schema, self.path, self.options)
 
+    @property
+    def files_per_step(self) -> int | None:
+        limit = _file_limits(self.options).get(_MAX_FILES.lower())
+        return limit and int(limit)
+
+    def ordered_stream(self, spark: SparkSession) -> DataFrame:
+        # Any file may hold the next row, so a limit can apply only once the rows are in order.
+        limits = _file_limits(self.options)
+        others = {key: value for key, value in self.options.items() if key.lower() not in limits}
+        return replace(self, options=others).stream(spark)
+
+    def bounded_stream(self, spark: SparkSession) -> DataFrame:
+        return replace(self, options=_with_file_limit(spark, self.options)).stream(spark)
+
 
 @dataclass(frozen=True)
 class TextFeed(Feed):
@@ -78,20 +108,24 @@ class TextFeed(Feed):
             "line", "_metadata.file_path AS _file", "_metadata.file_block_start AS _split"
         )
 
+    def bounded_stream(self, spark: SparkSession) -> DataFrame:
+        return replace(self, options=_with_file_limit(spark, self.options)).stream(spark)
+
     def read(self, spark: SparkSession) -> DataFrame:
         # Numbering takes several passes, and only a micro-batch splits its files alike on each.
         lines = _with_row_ids(self.load(spark, streaming=False))
         return super().numbered(reusable(lines, "text-lines"))
 
-    def numbered(self, rows: DataFrame, batch_id: int = 0) -> DataFrame:
-        return super().numbered(_with_row_ids(rows), batch_id)
+    def numbered(self, rows: DataFrame, after: int = 0) -> DataFrame:
+        return super().numbered(_with_row_ids(rows), after)
 
 
 @dataclass(frozen=True)
 class TopicFeed(Feed):
     """Kafka topics, as messages or as lines. Needs Spark's Kafka connector.
 
-    Within a micro-batch, messages are ordered by their broker time, and then by their position.
+    Each partition keeps its offset order. Within a micro-batch, partitions are interleaved by the
+    latest broker time that each has shown so far.
     """
 
     servers: str
@@ -106,6 +140,16 @@ class TopicFeed(Feed):
         reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
         return self.from_records(reader.options(**self.consumer_options()).load())
 
+    def bounded_stream(self, spark: SparkSession) -> DataFrame:
+        limit = BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
+        options = {"maxOffsetsPerTrigger": str(limit), **self.options}
+        return replace(self, options=options).stream(spark)
+
+    def numbered(self, rows: DataFrame, after: int = 0) -> DataFrame:
+        timed = running(rows, ["_topic", "_partition"], ["_offset"], {"_latest": highest("_time")})
+        steady = timed.withColumn("_time", F.col("_latest")).drop("_latest")
+        return super().numbered(reusable(steady, "messages"), after)
+
     def consumer_options(self) -> dict[str, str]:
         return {
             "kafka.bootstrap.servers": self.servers,
@@ -148,8 +192,8 @@ class SocketFeed(Feed):
         reader = spark.readStream.format("socket")
         return reader.options(host=self.host, port=self.port, numPartitions=1).load().toDF("line")
 
-    def numbered(self, rows: DataFrame, batch_id: int = 0) -> DataFrame:
-        return super().numbered(_with_row_ids(rows), batch_id)
+    def numbered(self, rows: DataFrame, after: int = 0) -> DataFrame:
+        return super().numbered(_with_row_ids(rows), after)
 
 
 @dataclass(frozen=True)
@@ -166,6 +210,29 @@ class FrameFeed(Feed):
         return self.rows.select(*(F.col(each.name).cast(each.dataType) for each in fields))
 
 
+@dataclass(frozen=True)
+class MergedFeed(Feed):
+    """Feeds that share one ``seq``, stacked, with each row's origin in the column ``feed``."""
+
+    feeds: Mapping[str, Feed]
+    lane = "feed"
+
+    def load(self, spark: SparkSession, streaming: bool) -> DataFrame:
+        return self._stacked([feed.load(spark, streaming) for feed in self.feeds.values()])
+
+    @property
+    def files_per_step(self) -> int | None:
+        return min(filter(None, (feed.files_per_step for feed in self.feeds.values())), default=None)
+
+    def ordered_stream(self, spark: SparkSession) -> DataFrame:
+        return self._stacked([feed.ordered_stream(spark) for feed in self.feeds.values()])
+
+    def _stacked(self, parts: Sequence[DataFrame]) -> DataFrame:
+        named = zip(self.feeds, parts, strict=True)
+        labelled = (rows.withColumn(self.lane, F.lit(name)) for name, rows in named)
+        return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), labelled)
+
+
 Source = Feed | DataFrame | str
 
 
@@ -199,6 +266,17 @@ def read_feed(spark: SparkSession, source: Source, schema: str) -> DataFrame:
     return rows.select(columns)
 
 
+def _file_limits(options: Mapping[str, str]) -> dict[str, str]:
+    """The options that limit a micro-batch of files, under their lower-case names."""
+    names = _MAX_FILES.lower(), _MAX_BYTES.lower()
+    return {key.lower(): value for key, value in options.items() if key.lower() in names}
+
+
+def _with_file_limit(spark: SparkSession, options: Mapping[str, str]) -> Mapping[str, str]:
+    limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return options if _file_limits(options) else {**options, _MAX_BYTES: str(limit)}
+
+
 def _with_row_ids(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_row", F.monotonically_increasing_id())
 

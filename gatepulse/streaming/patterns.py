@@ -1,70 +1,61 @@
 """Row patterns continued across micro-batches.
 
-A batch is matched together with the earlier rows that lie within its time limit. While arrival
-times don't run backwards, every match is written once and stays. A row that does arrive out of time
-order corrects the matches around it, so the outcome never depends on where batches end.
+Patterns on arrival time keep their rows in a history that is filed by periods of one time limit. A
+batch is matched together with the periods next to its own rows, however old those are, and only
+results that differ from the stored ones are written. The outcome never depends on where batches end.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatepulse.operators.patterns import burst_matches, find_runs
+from gatepulse.functions.times import floor_to
+from gatepulse.operators.patterns import burst_matches, find_runs, number_runs, run_readings
 from gatepulse.operators.rows import having_keys
 from gatepulse.schemas import joined
-from gatepulse.sinks.tables import AppendTable, KeyedTable
-from gatepulse.streaming.state import HighWaterMark
+from gatepulse.sinks.tables import AppendTable, KeyedTable, scan_filter
 from gatepulse.workspace import reusable
 
+_PERIOD = "period_start"
 
-class _RecentRows:
-    """A stream's rows, of which each batch reads back only the batches that its limit reaches."""
 
-    def __init__(self, spark: SparkSession, path: str, label_schema: str, limit_ms: int):
-        schema = joined(label_schema, "seq bigint, received_at timestamp")
-        self._rows = AppendTable(spark, f"{path}/rows", schema)
-        self._latest_time = HighWaterMark(spark, f"{path}/latest_time")
-        self._limit_us = limit_ms * 1000
+class _History:
+    """All rows of a stream, since a late row of any age still has to meet its neighbours."""
 
-    def add(
-        self, rows: DataFrame, batch_id: int, keys: Sequence[str] = ()
-    ) -> tuple[DataFrame, Column]:
-        """Return the batch with its context, and a test for rows whose matches it affects."""
-        self._rows.append(rows, batch_id)
-        fresh = self._rows.read_batches([batch_id])
-        time = F.unix_micros("received_at")
-        earliest, latest, lowest_seq = fresh.agg(F.min(time), F.max(time), F.min("seq")).first()
-        self._latest_time.advance(batch_id, latest)
-        if earliest is None:
-            return fresh, F.lit(False)
-
-        horizon = earliest - self._limit_us
-        context = self._rows.read_batches(self._batches_past(horizon, batch_id))
-        if keys:
-            context = having_keys(context, fresh, keys)
-        is_affected = _received_after(earliest) | (F.col("seq") >= lowest_seq)
-        return fresh.union(context.where(_received_after(horizon))), is_affected
-
-    def _batches_past(self, horizon: int, batch_id: int) -> list[int]:
-        def reaches(earlier: int) -> bool:
-            mark = self._latest_time.before(earlier + 1)
-            return mark is not None and mark > horizon
+    def __init__(
+        self, spark: SparkSession, path: str, label_schema: str, keys: Sequence[str], limit_ms: int
+    ):
+        schema = joined(label_schema, f"seq bigint, received_at timestamp, {_PERIOD} bigint")
+        self._rows = KeyedTable(spark, path, schema, [_PERIOD, "seq"])
+        self._keys, self._limit_ms = keys, limit_ms
 
-        return list(takewhile(reaches, reversed(range(batch_id))))
+    def period(self) -> Column:
+        return floor_to(F.unix_millis("received_at"), self._limit_ms)
 
+    def add(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """Return the batch with its context, and the keys and periods whose matches it can change."""
+        self._rows.upsert(rows.withColumn(_PERIOD, self.period()), batch_id)
+        fresh = self._rows.changes(batch_id)
+        if batch_id == 0:
+            return fresh, fresh
+        near = self._periods(fresh, (-1, 0, 1))
+        earlier = self._rows.written(batch_id).where(scan_filter(near, _PERIOD))
+        context = having_keys(earlier, near, near.columns)
+        return reusable(fresh.union(context), "pattern-rows"), self._periods(fresh, (0, 1))
 
-def _received_after(micros: int) -> Column:
-    return F.col("received_at") > F.timestamp_micros(F.lit(micros))
+    def _periods(self, rows: DataFrame, shifts: Sequence[int]) -> DataFrame:
+        periods = F.array(*(F.col(_PERIOD) + shift * self._limit_ms for shift in shifts))
+        return rows.select(*self._keys, F.explode(periods).alias(_PERIOD))
 
 
 class BurstAlerts:
     """Keeps an alert for each row that ends a burst, as ``burst_matches`` defines it.
 
-    ``label_schema`` declares the columns that an alert takes from its row, ``keys`` among them.
+    ``label_schema`` declares the columns that an alert takes from its row, ``keys`` among them. An
+    alert is written again only if a row that came out of time order changes its values.
     """
 
     def __init__(
@@ -80,13 +71,17 @@ class BurstAlerts:
         self._keys, self._min_length, self._limit_ms = keys, min_length, limit_ms
         alert = joined(label_schema, "last_seq bigint, first_seq bigint, longest_length bigint")
         self._alerts = KeyedTable(spark, output, alert, ["last_seq"])
-        self._recent = _RecentRows(spark, state, label_schema, limit_ms)
+        self._history = _History(spark, state, label_schema, keys, limit_ms)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        in_reach, is_affected = self._recent.add(rows, batch_id, self._keys)
+        in_reach, affected = self._history.add(rows, batch_id)
         matches = burst_matches(in_reach, self._keys, self._min_length, self._limit_ms)
-        # A further row can only lengthen a burst, so no alert is ever withdrawn.
-        alerts = matches.where(is_affected).withColumnRenamed("seq", "last_seq")
+        alerts = matches.withColumnRenamed("seq", "last_seq")
+        if batch_id:
+            alerts = reusable(having_keys(alerts, affected, [*self._keys, _PERIOD]), "alerts")
+            # A further row can only lengthen a burst, so no alert is withdrawn or changes back.
+            known = self._alerts.written(batch_id).where(scan_filter(alerts, "last_seq"))
+            alerts = alerts.join(known, ["last_seq", "longest_length"], "anti")
         self._alerts.upsert(alerts, batch_id)
 
     def read(self) -> DataFrame:
@@ -94,29 +89,63 @@ class BurstAlerts:
 
 
 class RunMatches:
-    """Keeps the matches of ``find_runs``, each with the ``seq`` and time of the row after it."""
+    """Keeps the matches of ``find_runs``, each filed under the period of the row after it."""
 
-    _KEY = ("first_seq", "last_seq", "seq")
+    _KEY = (_PERIOD, "first_seq", "last_seq", "next_seq")
 
     def __init__(
         self, spark: SparkSession, output: str, state: str, min_length: int, limit_ms: int
     ):
         self._min_length, self._limit_ms = min_length, limit_ms
-        span = "first_seq bigint, last_seq bigint, run_length bigint"
-        match = joined(span, "seq bigint, received_at timestamp")
+        match = ", ".join(f"{name} bigint" for name in (*self._KEY, "run_length"))
         self._matches = KeyedTable(spark, output, match, self._KEY)
-        self._recent = _RecentRows(spark, state, "qualifies boolean", limit_ms)
+        self._history = _History(spark, state, "qualifies boolean", (), limit_ms)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """``rows`` says in the column ``qualifies`` which of them can be part of a run."""
-        in_reach, is_affected = self._recent.add(rows, batch_id)
+        in_reach, affected = self._history.add(rows, batch_id)
         runs = find_runs(in_reach, F.col("qualifies"), self._min_length, self._limit_ms)
-        renamed = runs.matches().withColumnsRenamed({"next_seq": "seq", "next_at": "received_at"})
-        found = reusable(renamed.where(is_affected), "run-matches")
-        stored = self._matches.read(before=batch_id, where=is_affected)
-        self._matches.upsert(found, batch_id, deleted=stored.join(found, list(self._KEY), "anti"))
+        found = runs.matches().withColumnRenamed("next_at", "received_at")
+        found = found.withColumn(_PERIOD, self._history.period())
+        if batch_id == 0:
+            self._matches.upsert(found, batch_id)
+            return
+        found = reusable(having_keys(found, affected, [_PERIOD]), "run-matches")
+        stored = self._matches.read(before=batch_id, where=scan_filter(affected, _PERIOD))
+        stored = having_keys(stored, affected, [_PERIOD])
+        changed = found.join(stored, [*self._KEY, "run_length"], "anti")
+        self._matches.upsert(changed, batch_id, deleted=stored.join(found, list(self._KEY), "anti"))
+
+    def read(self) -> DataFrame:
+        return self._matches.read().drop(_PERIOD)
+
+
+class RunReadings:
+    """Writes the rows of ``run_readings`` once each. The state is the run that is still open."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        state: str,
+        row_schema: str,
+        min_length: int,
+        limit_ms: int,
+    ):
+        self._min_length, self._limit_ms = min_length, limit_ms
+        self._members = AppendTable(spark, output, f"first_seq bigint, last_seq bigint, {row_schema}")
+        self._open = AppendTable(spark, state, f"{row_schema}, received_at timestamp")
+
+    def add(self, rows: DataFrame, qualifies: Column, batch_id: int) -> None:
+        unfinished = self._open.read_batches([batch_id - 1] if batch_id else [])
+        rows = unfinished.union(rows.select(unfinished.columns))
+        runs = reusable(number_runs(rows, qualifies, ["seq"]), "runs")
+        members = run_readings(runs, self._min_length, self._limit_ms)
+        # Matches that end before the open run's last row had their next row already.
+        is_new = F.col("last_seq") >= unfinished.agg(F.max("seq")).first()[0]
+        self._members.append(members.where(F.coalesce(is_new, F.lit(True))), batch_id)
+        is_open = F.col("seq") > rows.where(~qualifies).agg(F.max("seq")).first()[0]
+        self._open.append(rows.where(F.coalesce(is_open, F.lit(True))), batch_id)
 
     def read(self) -> DataFrame:
-        return self._matches.read().selectExpr(
-            "first_seq", "last_seq", "seq AS next_seq", "run_length"
-        )
+        return self._members.read()

@@ -17,10 +17,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gatepulse import files
 from gatepulse.operators.decoding import Decoder
 from gatepulse.sinks.tables import AppendTable, KeyedTable
-from gatepulse.sources.feeds import Feed
-from gatepulse.streaming.state import carried_scan, follow_order
+from gatepulse.sources.feeds import Feed, TableFeed
+from gatepulse.streaming.state import carried_scan
+from gatepulse.streaming.steps import Steps
 from gatepulse.workspace import caching
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -63,15 +65,16 @@ class StreamJob:
 class Intake:
     """A feed on its way into a job: numbered, checked for order, decoded and quarantined.
 
-    The job's progress and state lie under ``checkpoint``. Rejected rows go to ``quarantine``.
+    The job's progress and state lie under ``checkpoint``. Rows that it can't use go to the tables
+    ``quarantine`` and ``out_of_order`` in ``output``.
     """
 
     spark: SparkSession
     feed: Feed
+    output: str
     checkpoint: str
     every: float | None = None
     decoder: Decoder | None = None
-    quarantine: str | None = None
     columns: Sequence[str] | None = None
     condition: Column | None = None
 
@@ -85,9 +88,9 @@ class Intake:
         """Pass over the raw rows that don't meet a condition."""
         return replace(self, condition=condition)
 
-    def stream(self) -> DataFrame:
+    def stream(self, in_order: bool = False) -> DataFrame:
         """The feed's raw rows, filtered and pruned."""
-        stream = self.feed.stream(self.spark)
+        stream = (self.feed.ordered_stream if in_order else self.feed.bounded_stream)(self.spark)
         if self.condition is not None:
             stream = stream.where(self.condition)
         if needed := self.decoder.columns if self.decoder else self.columns:
@@ -98,25 +101,25 @@ class Intake:
         return f"{self.checkpoint}/state/{name}"
 
     def each_batch(self, *handlers: BatchHandler, in_order: bool = False) -> list[StreamingQuery]:
-        """Pass the valid records of every micro-batch to each handler.
+        """Pass the valid records of every batch to each handler, with the batch's number.
 
         Handlers run side by side, and must give the same outputs when a batch is replayed.
 
-        With ``in_order``, a batch that reaches back before an earlier one fails the job, since its
-        results would silently depend on how the input was cut.
+        With ``in_order``, the batches are the ``Steps`` along ``seq``. Input that reaches back before
+        a finished step fails the job, since its results would silently depend on when it came.
         """
+        places = self.state_path("steps"), f"{self.output}/out_of_order"
+        steps = Steps(self.spark, self.feed, in_order, *places)
 
         def process(batch: DataFrame, batch_id: int) -> None:
-            with caching():
-                records = self.feed.numbered(batch, batch_id)
-                if self.decoder:
-                    records, rejects = self.decoder.split(records)
-                    self._rejects().append(rejects, batch_id)
-                if in_order:
-                    follow_order(records, self.state_path("seq"), batch_id)
-                _side_by_side(batch, [partial(handle, records, batch_id) for handle in handlers])
+            for records, step in steps.of(batch, batch_id):
+                with caching():
+                    if self.decoder:
+                        records, rejects = self.decoder.split(records)
+                        self._rejects().append(rejects, step)
+                    _side_by_side(batch, [partial(handle, records, step) for handle in handlers])
 
-        return [self.start(self.stream().writeStream.foreachBatch(process))]
+        return [self.start(self.stream(in_order).writeStream.foreachBatch(process))]
 
     def tracer(self, operator: Callable[..., DataFrame], table: AppendTable) -> BatchHandler:
         """A handler that appends the rows of an operator which takes a ``scan``, carrying it on."""
@@ -130,7 +133,10 @@ class Intake:
     def each_update(
         self, aggregate: Callable[[DataFrame], DataFrame], table: KeyedTable
     ) -> list[StreamingQuery]:
-        """Run a streaming aggregation of the valid records, and upsert the rows that change."""
+        """Run a streaming aggregation of the valid records, and upsert the rows that change.
+
+        Raw rows are decoded once, by a query of their own that lands the records in ``seq`` order.
+        """
 
         def upsert(changes: DataFrame, batch_id: int) -> None:
             if table.has_batch(batch_id):
@@ -138,22 +144,26 @@ class Intake:
                 changes.write.format("noop").mode("append").save()
             table.upsert(changes, batch_id)
 
-        stream = self.stream()
-        records = self.decoder.records(stream) if self.decoder else stream
+        records, landing = self._landed() if self.decoder else (self.stream(), [])
         updates = aggregate(records).writeStream.outputMode("update").foreachBatch(upsert)
-        queries = [self.start(updates)]
-        if self.decoder:
+        return [self.start(updates, "aggregation", after=landing), *landing]
 
-            def quarantine(batch: DataFrame, batch_id: int) -> None:
-                rows = self.feed.numbered(batch, batch_id)
-                self._rejects().append(self.decoder.rejects(rows), batch_id)
+    def _landed(self) -> tuple[DataFrame, list[StreamingQuery]]:
+        table = AppendTable(self.spark, self.state_path("records"), self.decoder.record_schema)
+        files.make_folder(self.spark, table.path)
+        feed = TableFeed(table.path, table.schema, {"recursiveFileLookup": "true"})
+        return feed.stream(self.spark), self.each_batch(table.append, in_order=True)
 
-            queries.append(self.start(stream.writeStream.foreachBatch(quarantine), "quarantine"))
-        return queries
+    def start(
+        self, writer: DataStreamWriter, name: str = "main", after: Sequence[StreamingQuery] = ()
+    ) -> StreamingQuery:
+        """Start one of the job's queries, with a checkpoint of its own.
 
-    def start(self, writer: DataStreamWriter, name: str = "main") -> StreamingQuery:
-        """Start one of the job's queries, with a checkpoint of its own."""
+        If it is to catch up and stop, it first waits for the queries ``after`` that feed it.
+        """
         if self.every is None:
+            for query in after:
+                query.awaitTermination()
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{int(self.every * 1000)} milliseconds")
@@ -161,7 +171,7 @@ class Intake:
             return writer.option("checkpointLocation", f"{self.checkpoint}/{name}").start()
 
     def _rejects(self) -> AppendTable:
-        return AppendTable(self.spark, self.quarantine, self.decoder.reject_schema)
+        return AppendTable(self.spark, f"{self.output}/quarantine", self.decoder.reject_schema)
 
 
 def _side_by_side(batch: DataFrame, steps: Sequence[Callable[[], None]]) -> None:

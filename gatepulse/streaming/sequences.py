@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatepulse.functions.times import HOUR, floor_to
 from gatepulse.operators.episodes import EPISODE_SCHEMA, STATE_SCHEMA, device_states, find_episodes
 from gatepulse.operators.rows import having_keys, latest_per_key
 from gatepulse.operators.sessions import link_pieces, merge_pieces, session_pieces
@@ -13,6 +17,9 @@ from gatepulse.schemas import column_names, joined
 from gatepulse.sinks.tables import AppendTable, KeyedTable
 from gatepulse.workspace import reusable
 
+# A batch that touches up to this many hours looks for stored sessions in just those.
+_LISTED_HOURS = 64
+
 
 class CountWindows:
     """Writes each full group of ``size`` rows per key once. The state is each key's last group."""
@@ -89,10 +96,12 @@ class Sessions:
 
     def add(self, events: DataFrame, batch_id: int) -> None:
         keys = self._keys
-        earliest, latest = events.agg(F.min("ct"), F.max("ct") + self._gap_ms).first()
-        in_reach = (F.col("session_end") >= earliest) & (F.col("session_start") <= latest)
-        stored = self._table.read(before=batch_id, where=in_reach)
         fresh = session_pieces(events, keys, self._gap_ms, self._summary)
+        if batch_id == 0:
+            self._table.upsert(merge_pieces(link_pieces(fresh, keys), keys, self._summary), batch_id)
+            return
+        stored = self._table.read(before=batch_id, where=self._in_reach(events))
+        stored = having_keys(stored, events, keys)
         pieces = fresh.withColumn("_is_new", F.lit(True)).unionByName(
             stored.withColumn("_is_new", F.lit(False))
         )
@@ -103,3 +112,12 @@ class Sessions:
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+    def _in_reach(self, events: DataFrame) -> Column:
+        """A test for the scan of stored sessions, which all that the events can touch will pass."""
+        reach = F.min("ct").alias("low"), (F.max("ct") + self._gap_ms).alias("high")
+        spans = events.groupBy(floor_to(F.col("ct"), HOUR)).agg(*reach).take(_LISTED_HOURS + 1)
+        if len(spans) > _LISTED_HOURS:
+            spans = events.agg(*reach).collect()
+        overlaps = (f"session_end >= {each.low} AND session_start <= {each.high}" for each in spans)
+        return reduce(or_, map(F.expr, overlaps), F.lit(False))

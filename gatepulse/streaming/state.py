@@ -13,16 +13,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatepulse import files
+from gatepulse import files, schemas
 from gatepulse.operators.lateness import window_closed
 from gatepulse.operators.running import Measure, Scan, running, totals
 from gatepulse.operators.windows import Summary
 from gatepulse.sinks.tables import AppendTable, KeyedTable
 from gatepulse.workspace import reusable
 
-
-class OutOfOrderInput(RuntimeError):
-    """A micro-batch holds rows that belong before rows which were already processed."""
+# The lanes of a feed in which updates change how facts are treated.
+FACTS, UPDATES = "facts", "updates"
 
 
 class HighWaterMark:
@@ -45,14 +44,23 @@ class HighWaterMark:
         return mark
 
 
-def follow_order(rows: DataFrame, path: str, batch_id: int) -> int | None:
-    """Check that a batch comes after all earlier ones, and return the highest ``seq`` so far."""
-    mark = HighWaterMark(rows.sparkSession, path)
-    lowest, highest = rows.agg(F.min("seq"), F.max("seq")).first()
-    reached = mark.before(batch_id)
-    if lowest is not None and reached is not None and lowest <= reached:
-        raise OutOfOrderInput(f"Batch {batch_id} goes back to seq {lowest} from {reached}.")
-    return mark.advance(batch_id, highest)
+def facts_and_due_updates(
+    batch: DataFrame, path: str, batch_id: int
+) -> tuple[DataFrame, DataFrame]:
+    """Split a batch of both lanes. Updates that run ahead of all facts wait at ``path``.
+
+    Facts never wait: a step holds every available update that comes before its facts.
+    """
+    spark, facts = batch.sparkSession, batch.where(F.col("feed") == FACTS)
+    mark = HighWaterMark(spark, f"{path}/latest_fact")
+    latest_fact = mark.advance(batch_id, facts.agg(F.max("seq")).first()[0])
+    is_due = F.coalesce(F.col("seq") <= latest_fact, F.lit(False))
+
+    waiting = AppendTable(spark, f"{path}/waiting", schemas.of(batch))
+    earlier = waiting.read_batches([batch_id - 1] if batch_id else [])
+    updates = batch.where(F.col("feed") == UPDATES).unionByName(earlier)
+    waiting.append(updates.where(~is_due), batch_id)
+    return facts, updates.where(is_due)
 
 
 def follow_watermark(rows: DataFrame, path: str, batch_id: int) -> tuple[int, int]:
@@ -67,8 +75,7 @@ def carried_scan(path: str, batch_id: int) -> Scan:
     def scan(
         rows: DataFrame, keys: Sequence[str], order: Sequence[str], measures: Mapping[str, Measure]
     ) -> DataFrame:
-        fields = totals(rows, keys, order, measures).dtypes
-        schema = ", ".join(f"`{name}` {data_type}" for name, data_type in fields)
+        schema = schemas.of(totals(rows, keys, order, measures))
         state = KeyedTable(rows.sparkSession, path, schema, keys)
         start = state.read(before=batch_id, keys_of=rows) if batch_id else None
         state.upsert(totals(rows, keys, order, measures, start), batch_id)
@@ -82,37 +89,40 @@ def accumulate(table: KeyedTable, summary: Summary, windows: DataFrame, batch_id
     if batch_id == 0:
         table.upsert(windows, batch_id)
         return
-    windows, start = reusable(windows, "windows"), F.col("window_start")
-    in_range = start.between(*windows.agg(F.min(start), F.max(start)).first())
-    earlier = table.read(before=batch_id, keys_of=windows, where=in_range)
+    windows = reusable(windows, "windows")
+    earlier = table.read(before=batch_id, keys_of=windows)
     table.upsert(summary.merge(windows.unionByName(earlier), table.keys), batch_id)
 
 
 class ClosingWindows:
     """Window results that become final when the watermark passes them.
 
-    Each batch writes the windows that it closed and those still open. The next batch reads only
-    the open ones, so neither the state nor the work grows with the history.
+    The table at ``output`` has one row per window: its final result, or its result so far. A batch
+    reads only the open windows, kept at ``state``, so its work doesn't grow with the history.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], summary: Summary
+        self,
+        spark: SparkSession,
+        output: str,
+        state: str,
+        schema: str,
+        keys: Sequence[str],
+        summary: Summary,
     ):
-        self._table = AppendTable(spark, path, f"{schema}, is_final boolean")
+        self._table = KeyedTable(spark, output, schema, keys)
+        self._open = AppendTable(spark, state, schema)
         self._keys, self._summary = keys, summary
 
     def add(self, rows: DataFrame, watermark_ms: int, batch_id: int) -> None:
         """Count in rows that came while their window was open; ``watermark_ms`` follows them."""
         fresh = self._summary.summarize(rows, self._keys)
-        merged = self._summary.merge(fresh.unionByName(self.still_open(batch_id)), self._keys)
-        self._table.append(merged.withColumn("is_final", window_closed(watermark_ms)), batch_id)
+        was_open = self._open.read_batches([batch_id - 1] if batch_id else [])
+        self._table.upsert(self._summary.merge(fresh.unionByName(was_open), self._keys), batch_id)
+        self._open.append(self._table.changes(batch_id).where(~window_closed(watermark_ms)), batch_id)
 
-    def still_open(self, before: int | None = None) -> DataFrame:
-        latest = self._table.read_batches(self._table.batch_ids(before)[-1:])
-        return latest.where("NOT is_final").drop("is_final")
+    def still_open(self) -> DataFrame:
+        return self._open.read_batches(self._open.batch_ids()[-1:])
 
     def read(self) -> DataFrame:
-        """One row per window: its final result, or its result so far if it is still open."""
-        batch_ids = self._table.batch_ids()
-        closed_earlier = self._table.read_batches(batch_ids[:-1]).where("is_final")
-        return closed_earlier.union(self._table.read_batches(batch_ids[-1:])).drop("is_final")
+        return self._table.read()

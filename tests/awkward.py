@@ -250,12 +250,24 @@ def _employees_and_departments(rng):
     return employees, [*updates, (last + 5, "d1", None), (last + 6, "unvisited", "r")]
 
 
+def _rule_updates(readings):
+    """Changes beside, between and after the readings, some of which switch a rule off."""
+    rng, bounds = Random(9), [None, -INT_MAX - 1, -1, 33, 36, 37, 38, 41, 50, INT_MAX]
+    seqs = {seq + rng.choice([0, 1]) for seq, *_ in rng.sample(readings[20:-20], 50)}
+    return [
+        (seq, rng.choice([1, 2, 3, 11, 20]), *rng.choices(bounds, k=2), rng.choice([None, f"c{seq}"]))
+        for seq in [*sorted(seqs), readings[-1][0] + 1]
+    ]
+
+
 def _tables():
     rng = Random(7)
     employees, departments = _employees_and_departments(rng)
     remarks = ["hot first", "", "d1", "d2, gone", " d9 shifted", "hot,second third", "HOT\tloud ,"]
+    readings = _readings(rng)
     return {
-        "readings": _readings(rng),
+        "readings": readings,
+        "rule_updates": _rule_updates(readings),
         "temp_messages": _messages(rng),
         "temp_rules": [
             (1, 34, 38, "01"),

@@ -44,7 +44,7 @@ GROUP BY ALL
 @pytest.fixture(params=["large", "awkward", "empty"])
 def data_dir(request):
     if request.param == "large":
-        return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+        return os.path.join(request.getfixturevalue("samples"), "sf0.1")
     return request.getfixturevalue(f"{request.param}_dir")
 
 

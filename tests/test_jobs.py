@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import csv
 import json
+import subprocess
+import sys
 from collections import Counter
 from pathlib import Path
 
@@ -19,6 +21,7 @@ from gatepulse.jobs import (
     exports,
     hourly_maxima,
     ingest,
+    monitor,
     salaries,
     words,
 )
@@ -27,6 +30,7 @@ from gatepulse.plans import salaries as salary_plans
 from gatepulse.plans.inputs import location
 from gatepulse.sinks import console, topics
 from gatepulse.sinks.tables import read_table
+from gatepulse.streaming.steps import STEP_ROWS_SETTING
 from tests import awkward
 from tests.support import add_file, assert_same, bag, frame, run_sql
 
@@ -156,15 +160,92 @@ def test_dashboard_takes_a_temperature_limit(spark, tmp_path):
     )
 
 
-def test_a_final_window_is_written_once_and_leaves_the_state(spark, tmp_path, awkward_dir):
-    lines = awkward.TABLES["salary_lines"]
+def test_the_window_table_has_one_row_per_window_and_closed_ones_leave_the_state(
+    spark, tmp_path, awkward_dir
+):
+    lines, output = awkward.TABLES["salary_lines"], str(tmp_path / "output")
     for part in (lines[:100], lines[100:200], lines[200:]):
         source = add_file(tmp_path / "source", schemas.LINES, part)
-        salaries.start_salary_windows(spark, source, str(tmp_path / "output")).wait()
-    written = spark.read.parquet(str(tmp_path / "output/windows"))
-    current = written.where("is_final OR batch = 2").drop("is_final", "batch")
-    assert_same(current, run_sql(awkward_dir, salary_plans.SALARY_WINDOWS_SQL))
-    assert written.where("NOT is_final").select("batch", "window_start").distinct().count() == 3
+        result = salaries.start_salary_windows(spark, source, output).wait()
+        assert bag(read_table(spark, f"{output}/windows")) == bag(result)
+    assert_same(result, run_sql(awkward_dir, salary_plans.SALARY_WINDOWS_SQL))
+    still_open = spark.read.parquet(f"{output}/_checkpoint/state/open_windows")
+    assert still_open.select("batch", "window_start").distinct().count() == 3
+
+
+def test_an_alert_is_written_again_only_when_it_changes(spark, tmp_path):
+    minute, output = 60 * 10**6, str(tmp_path / "output")
+    batches = [{n: n * minute for n in range(1, 8)}, {8: -28 * 60 * minute}, {9: 390 * 10**6}]
+    for times in batches:
+        rows = [(seq, "a", 30, 38, 0, 0, time) for seq, time in times.items()]
+        source = add_file(tmp_path / "source", schemas.READINGS, rows)
+        monitor.start_fever_alerts(spark, source, output).wait()
+    written = spark.read.parquet(f"{output}/alerts/level-0").select("batch", "last_seq")
+    assert bag(written) == bag([(0, 5), (0, 6), (0, 7), (2, 9), (2, 7)])
+    assert bag(read_table(spark, f"{output}/alerts")) == bag(
+        [("a", 5, 1, 5), ("a", 6, 1, 6), ("a", 9, 1, 7), ("a", 7, 1, 8)]
+    )
+
+
+@pytest.mark.parametrize("step_rows", [3, 100])
+def test_lists_are_paged_by_their_length_however_the_input_is_cut(
+    concurrently, spark, tmp_path_factory, step_rows
+):
+    def check(step_rows):
+        folder, session = tmp_path_factory.mktemp("lists"), spark.newSession()
+        session.conf.set(STEP_ROWS_SETTING, step_rows)
+        temps = {1: 50, 2: 50, 99_999: 40, 100_000: 40, 100_001: 50, 10**9: 50, 10**10: 50}
+        rows = [message(seq, temp=temp) for seq, temp in temps.items()]
+        source = add_file(folder / "source", schemas.MESSAGES, rows)
+        rules = add_file(folder / "rules", schemas.RULES, [(1, 40, 41, "high")])
+        monitor.start_monitor(session, source, rules, f"{folder}/output", page_size=3).wait()
+        pages = read_table(spark, f"{folder}/output/unusual_lists")
+        assert bag(pages.select("classify", "page", "person_count", "persons.seq")) == bag(
+            [
+                ("high", 0, 2, [99_999, 100_000]),
+                (None, 0, 3, [1, 2, 100_001]),
+                (None, 1, 2, [10**9, 10**10]),
+            ]
+        )
+
+    concurrently(check)
+
+
+def test_rows_are_printed_under_their_label():
+    # The lines come from the session's own worker processes, so the session has to be a new one.
+    program = """if True:
+        from gatepulse.session import build_session
+        from gatepulse.sinks.console import print_rows
+        print_rows(build_session(master="local[1]").range(3).selectExpr("int(id) AS n"), "gate")
+    """
+    root = Path(cli.__file__).parents[1]
+    run = subprocess.run([sys.executable, "-c", program], cwd=root, capture_output=True, check=True)
+    lines = (run.stdout + run.stderr).decode().splitlines()
+    assert [line for line in lines if "gate>" in line] == [f'gate> {{"n":{n}}}' for n in range(3)]
+
+
+def test_jobs_with_several_inputs_quarantine_the_rejects_of_each(spark, tmp_path):
+    def lines(*texts):
+        return frame(spark, schemas.LINES, enumerate(texts))
+
+    def rejects(folder, text="line"):
+        return bag(read_table(spark, str(tmp_path / folder)).select(text, "reason"))
+
+    visits, readings = frame(spark, schemas.EMPLOYEES, []), frame(spark, schemas.READING, [])
+    meters = lines("d,1,230", "d,x,230")
+    topic = frame(spark, schemas.MESSAGES, [message(1, age=3), message(2, age="old")])
+    departments.enrich_from_file(spark, visits, lines("a b", "lonely"), str(tmp_path / "lookup"))
+    devices.report_device_states(spark, meters, str(tmp_path / "states"))
+    devices.report_episodes(spark, meters, lines("u,d", "u"), str(tmp_path / "episodes"))
+    ingest.combine_readings(spark, readings, topic, str(tmp_path / "union"))
+    delivery.merge_messages(spark, topic, str(tmp_path / "merge"))
+
+    assert rejects("lookup/quarantine") == bag([("lonely", "too_few_tokens")])
+    assert rejects("episodes/quarantine/owners") == bag([("u", "no_device")])
+    for folder in ("states/quarantine", "episodes/quarantine/meters"):
+        assert rejects(folder) == bag([("d,x,230", "bad_dt")])
+    for folder in ("union/quarantine", "merge/quarantine"):
+        assert rejects(folder, "payload") == bag([('{"age": "old"}', "bad_age")])
 
 
 def test_live_tail_skips_the_backlog_but_not_what_came_while_it_was_down(spark, tmp_path):

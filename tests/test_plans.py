@@ -24,11 +24,16 @@ def _queries_with_sql():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_query_agrees_with_its_sql_on_samples(concurrently, spark, sample_dir, query, sql):
+    concurrently(lambda query, sql: assert_same(query(spark, sample_dir), run_sql(sample_dir, sql)))
+
+
+@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
 def test_query_agrees_with_its_sql(
-    concurrently, spark, large_spark, sample_dir, awkward_dir, empty_dir, tables, query, sql
+    concurrently, spark, large_spark, awkward_dir, empty_dir, tables, query, sql
 ):
-    folders = {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
+    folders = {"awkward": awkward_dir, "empty": empty_dir}
 
     def check(tables, query, sql):
         expected = run_sql(folders[tables], sql)

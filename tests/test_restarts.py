@@ -8,7 +8,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import batched, pairwise
+from itertools import batched, groupby, pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -27,6 +27,7 @@ from gatepulse.jobs import (
     salaries,
     words,
 )
+from gatepulse.jobs.common import typed_intake
 from gatepulse.plans import dashboards as dashboard_plans
 from gatepulse.plans import departments as department_plans
 from gatepulse.plans import devices as device_plans
@@ -37,10 +38,11 @@ from gatepulse.plans import readings as reading_plans
 from gatepulse.plans import salaries as salary_plans
 from gatepulse.plans import words as word_plans
 from gatepulse.plans.inputs import TABLE_SCHEMAS, location
-from gatepulse.sinks.tables import MERGE_EVERY
+from gatepulse.sinks.tables import MERGE_EVERY, read_table
 from gatepulse.streaming.runner import StreamJob
+from gatepulse.streaming.steps import SET_ASIDE_SETTING, STEP_ROWS_SETTING
 from tests import awkward
-from tests.support import add_file, assert_same, bag, run_sql
+from tests.support import add_file, assert_same, bag, run_sql, settings
 
 
 @dataclass(frozen=True)
@@ -73,6 +75,10 @@ def _ingest(spark, source, output, _tables):
     return ingest.start_reading_ingest(spark, source, output, f"{output}-progress", every=None)
 
 
+def _publisher(spark, source, output, _tables):
+    return delivery.start_reading_publisher(spark, source, f"{output}-broker", "gate", output)
+
+
 CASES = {
     "decoding": Case(
         "temp_messages", _plain(ingest.start_message_decoding), message_plans.DECODED_MESSAGES_SQL
@@ -127,6 +133,13 @@ CASES = {
     "age_stats": Case("readings", _plain(people.start_age_stats), reading_plans.AGE_STATS_SQL),
     "age_sums": Case("readings", _plain(people.start_age_sums), reading_plans.AGE_SUMS_SQL),
     "name_runs": Case("readings", _plain(people.start_name_runs), pattern_plans.NAME_RUNS_SQL),
+    "run_readings": Case(
+        "readings", _plain(people.start_name_run_readings), pattern_plans.STREAMED_RUN_READINGS_SQL
+    ),
+    "publisher": Case("readings", _publisher, message_plans.PUBLISHED_READINGS_SQL),
+    "running_counts": Case(
+        "text_lines", _plain(words.start_running_counts), word_plans.STREAMED_COUNTS_SQL
+    ),
     "salary_windows": Case(
         "salary_lines", _plain(salaries.start_salary_windows), salary_plans.SALARY_WINDOWS_SQL
     ),
@@ -259,8 +272,8 @@ def test_state_outlasts_the_merging_of_its_folders(
     concurrently(check)
 
 
-def test_order_dependent_job_refuses_input_that_goes_back(spark, tmp_path):
-    earlier, _, later, _ = instalments("employees")
+def test_ordered_job_refuses_input_that_goes_back_until_told_to_set_it_aside(spark, tmp_path):
+    earlier, _, later, latest = instalments("employees")
     source = add_file(tmp_path / "source", TABLE_SCHEMAS["employees"], later)
     before = bag(departments.start_visit_counts(spark, source, str(tmp_path / "output")).wait())
     add_file(tmp_path / "source", TABLE_SCHEMAS["employees"], earlier)
@@ -270,6 +283,107 @@ def test_order_dependent_job_refuses_input_that_goes_back(spark, tmp_path):
         job.wait()
     assert bag(job.result()) == before
 
+    add_file(tmp_path / "source", TABLE_SCHEMAS["employees"], latest)
+    with settings(spark, {SET_ASIDE_SETTING: "true"}):
+        after = departments.start_visit_counts(spark, source, str(tmp_path / "output")).wait()
+    assert before <= bag(after)
+    assert bag(after.select("seq")) == bag(row[:1] for row in later + latest)
+    assert bag(read_table(spark, str(tmp_path / "output/out_of_order"))) == bag(earlier)
+
+
+ORDERED = [
+    "site_dashboard",
+    "monitor",
+    "hourly_maxima",
+    "fever_alerts",
+    "name_runs",
+    "run_readings",
+    "publisher",
+    "salary_windows",
+    "episodes",
+    "age_sums",
+]
+
+
+@pytest.mark.parametrize("name", ORDERED)
+def test_files_with_overlapping_seq_are_worked_through_in_bounded_steps(
+    concurrently, spark, tmp_path_factory, awkward_dir, name
+):
+    def check(name):
+        case, folder = CASES[name], tmp_path_factory.mktemp(name)
+        for first in range(3):
+            rows = awkward.TABLES[case.table][first::3]
+            source = add_file(folder / "source", TABLE_SCHEMAS[case.table], rows)
+        one_by_one = f"parquet:{source}?maxFilesPerTrigger=1"
+        result = case.start(spark, one_by_one, f"{folder}/output", awkward_dir).wait()
+        assert_same(result, run_sql(awkward_dir, case.sql))
+        assert list(folder.rglob("batch=2"))
+
+    concurrently(check)
+
+
+def test_a_crash_resumes_at_the_step_that_failed(spark, tmp_path, awkward_dir):
+    seen = []
+
+    def note(rows, step):
+        seen.append((step, sorted(seq for (seq,) in bag(rows.select("seq")))))
+        if len(seen) == 3:
+            raise OSError("Simulated crash.")
+
+    source, schema = location(awkward_dir, "employees"), TABLE_SCHEMAS["employees"]
+    intake = typed_intake(spark, source, schema, str(tmp_path), None)
+    with settings(spark, {STEP_ROWS_SETTING: 70}), pytest.raises(StreamingQueryException):
+        intake.each_batch(note, in_order=True)[0].awaitTermination()
+    intake.each_batch(note, in_order=True)[0].awaitTermination()
+
+    assert [step for step, _ in seen] == [0, 1, 2, 2, 3]
+    assert seen.pop(2) == seen[2]
+    assert max(len(seqs) for _, seqs in seen) <= 70
+    assert [seq for _, seqs in seen for seq in seqs] == [r[0] for r in awkward.TABLES["employees"]]
+
+
+def test_delivery_keeps_the_last_correction_and_sends_nothing_twice(spark, tmp_path, awkward_dir):
+    broker, index, output = (str(tmp_path / name) for name in ("broker", "index", "output"))
+
+    def start():
+        source = str(tmp_path / "source")
+        return delivery.start_reading_delivery(spark, source, broker, "gate", index, output)
+
+    rows = awkward.TABLES["readings"]
+    add_file(tmp_path / "source", TABLE_SCHEMAS["readings"], rows[:200])
+    start().wait()
+    add_file(tmp_path / "source", TABLE_SCHEMAS["readings"], rows[200:])
+    run_with_crashes(tmp_path, start)
+    sent = bag(spark.read.parquet(f"{broker}/gate").select("partition_id", "msg_offset", "seq"))
+
+    expected = run_sql(awkward_dir, message_plans.DELIVERED_READINGS_SQL)
+    assert_same(start().wait().drop("msg_offset"), expected.drop_columns("msg_offset"))
+    assert spark.read.parquet(f"{broker}/gate").count() == len({seq for *_, seq in sent})
+    for _, messages in groupby(sorted(sent), key=lambda message: message[0]):
+        _, offsets, seqs = zip(*messages, strict=True)
+        assert offsets == tuple(range(len(seqs))) and seqs == tuple(sorted(seqs))
+    reasons = (read_table(spark, f"{output}/{half}/quarantine") for half in ("producer", "consumer"))
+    assert [set(bag(each.select("reason"))) for each in reasons] == [{("no_name",)}, {("bad_ct",)}]
+
+
+def test_feed_export_goes_on_while_either_feed_is_idle(spark, tmp_path, awkward_dir):
+    sources = [tmp_path / name for name in ("readings", "temp_messages")]
+
+    def start():
+        return exports.start_feed_export(spark, *map(str, sources), str(tmp_path / "output"))
+
+    for source in sources:
+        source.mkdir()
+    written = [0]
+    for half in (slice(100, None), slice(100)):
+        for source in sources:
+            add_file(source, TABLE_SCHEMAS[source.name], awkward.TABLES[source.name][half])
+            written.append(run_with_crashes(tmp_path, start).count())
+    assert written == sorted(set(written))
+    assert_same(start().wait(), run_sql(awkward_dir, message_plans.EXPORTED_FEEDS_SQL))
+    quarantine = read_table(spark, str(tmp_path / "output/quarantine"))
+    assert_same(quarantine, run_sql(awkward_dir, message_plans.REJECTED_MESSAGES_SQL))
+
 
 def test_each_rejected_message_is_quarantined_once(spark, tmp_path, awkward_dir):
     source, output = str(tmp_path / "source"), str(tmp_path / "output")
@@ -289,34 +403,53 @@ def test_side_outputs_stay_consistent_across_restarts(spark, tmp_path, awkward_d
     assert folders == {"route=main", "route=OldPerson", "route=ErrorTemp"}
 
 
-@pytest.mark.usefixtures("as_if_large")
+def _live_classification(spark, readings, updates, output, tables):
+    rules = location(tables, "temp_rules")
+    return monitor.start_live_classification(spark, readings, updates, rules, output)
+
+
+# Per table of facts: the table of its updates, its job, and the SQL of the result.
+UPDATED = {
+    "employees": (
+        "departments",
+        lambda spark, *places: departments.start_live_enrichment(spark, *places[:-1]),
+        department_plans.LIVE_REMARKS_SQL,
+    ),
+    "readings": ("rule_updates", _live_classification, monitor_plans.LIVE_CLASSES_SQL),
+}
+
+
 @pytest.mark.parametrize("lead", [0, 1], ids=["in_step", "updates_ahead"])
-def test_live_enrichment_across_restarts(spark, tmp_path, awkward_dir, lead):
-    parts = instalments("employees")
-    ends = [rows[-1][0] for rows in parts[lead:-1]] + [awkward.LONG_MAX] * (1 + lead)
+@pytest.mark.parametrize("facts", UPDATED)
+def test_updates_apply_across_restarts(
+    concurrently, large_spark, tmp_path_factory, awkward_dir, facts, lead
+):
+    def check(facts, lead):
+        (updates, job, sql), folder = UPDATED[facts], tmp_path_factory.mktemp(facts)
+        parts = instalments(facts)
+        ends = [rows[-1][0] for rows in parts[lead:-1]] + [awkward.LONG_MAX] * (1 + lead)
 
-    def start():
-        sources = str(tmp_path / "employees"), str(tmp_path / "updates")
-        return departments.start_live_enrichment(spark, *sources, str(tmp_path / "output"))
-
-    for number, (after, upto) in enumerate(pairwise([-awkward.LONG_MAX, *ends])):
-        updates = [row for row in awkward.TABLES["departments"] if after < row[0] <= upto]
-        add_file(tmp_path / "employees", TABLE_SCHEMAS["employees"], parts[number])
-        add_file(tmp_path / "updates", TABLE_SCHEMAS["departments"], updates)
-        result = run_with_crashes(tmp_path, start) if number == 2 else start().wait()
-    assert_same(result, run_sql(awkward_dir, department_plans.LIVE_REMARKS_SQL))
-
-
-def test_live_enrichment_can_wait_for_updates_that_lag(spark, tmp_path, awkward_dir):
-    updates = awkward.TABLES["departments"]
-    lagging = [], [], updates[:9], updates[9:]
-    for records, news in zip(instalments("employees"), lagging, strict=True):
-        employees = add_file(tmp_path / "employees", TABLE_SCHEMAS["employees"], records)
-        remarks = add_file(tmp_path / "updates", TABLE_SCHEMAS["departments"], news)
-        result = departments.start_live_enrichment(
-            spark, employees, remarks, str(tmp_path / "output"), wait_for_updates=True
-        ).wait()
-    assert_same(result, run_sql(awkward_dir, department_plans.LIVE_REMARKS_SQL))
+        def start():
+            places = (str(folder / name) for name in (facts, updates, "output"))
+            return job(large_spark, *places, awkward_dir)
+
+        for number, (after, upto) in enumerate(pairwise([-awkward.LONG_MAX, *ends])):
+            news = [row for row in awkward.TABLES[updates] if after < row[0] <= upto]
+            add_file(folder / facts, TABLE_SCHEMAS[facts], parts[number])
+            add_file(folder / updates, TABLE_SCHEMAS[updates], news)
+            result = run_with_crashes(folder, start) if number == 2 else start().wait()
+        assert_same(result, run_sql(awkward_dir, sql))
+
+    concurrently(check)
+
+
+def test_available_updates_are_read_first_and_no_record_waits_for_a_later_one(spark, tmp_path):
+    visits = add_file(tmp_path / "visits", TABLE_SCHEMAS["employees"], [(n, "d", "", 1) for n in (5, 9)])
+    for update in ((1, "d", "old"), (7, "d", "new")):
+        updates = add_file(tmp_path / "updates", TABLE_SCHEMAS["departments"], [update])
+    one_by_one = f"parquet:{updates}?maxFilesPerTrigger=1"
+    job = departments.start_live_enrichment(spark, visits, one_by_one, str(tmp_path / "output"))
+    assert bag(job.wait().select("seq", "remark")) == bag([(5, "old"), (9, "new")])
 
 
 def test_an_old_output_is_not_continued_from_a_new_checkpoint(spark, tmp_path, awkward_dir):

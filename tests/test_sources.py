@@ -9,7 +9,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatepulse import schemas
-from gatepulse.jobs import dashboards, departments, devices, monitor, registry, salaries, words
+from gatepulse.jobs import (
+    dashboards,
+    delivery,
+    departments,
+    devices,
+    monitor,
+    registry,
+    salaries,
+    words,
+)
 from gatepulse.plans import departments as department_plans
 from gatepulse.plans import devices as device_plans
 from gatepulse.plans.inputs import location
@@ -133,6 +142,42 @@ def test_topic_messages_are_ordered_by_batch_then_time_then_position(spark, tmp_
     assert bag(documents) == bag([(1, 1, 10), (2, 1, 20), (3, 1, 21), (4, 2, 30), (5, 3, 30)])
 
 
+def test_numbering_continues_from_the_last_batch(spark, tmp_path):
+    for name, lines in (("z.txt", "ab"), ("a.txt", "cad")):
+        write_text(tmp_path / "texts" / name, lines)
+        job = words.start_running_counts(spark, f"text:{tmp_path}/texts", str(tmp_path / "output"))
+        counts = job.wait().drop("token_pos")
+    assert bag(counts) == bag(zip(range(1, 6), "abcad", [1, 1, 1, 2, 1], strict=True))
+
+
+def consume(spark, start, folder, store, *batches):
+    """Run a job of its own over batches of (partition, offset, time) that correct one reading."""
+    for batch in batches:
+        records = [(None, b'{"name":"a","temp":%d}' % each[1], "gate", *each) for each in batch]
+        feed = FolderTopics(add_file(folder / "topics", RECORDS, records), "gate")
+        result = start(spark, feed, str(store), str(folder / "output")).wait()
+    return result.first()["msg_offset"]
+
+
+def test_stored_offsets_follow_a_partition_whatever_its_times_and_jobs(spark, tmp_path):
+    def stored(job, *records):
+        return consume(spark, delivery.start_offset_store, tmp_path / job, tmp_path / "store", records)
+
+    assert stored("first", (0, 10, 9_000), (0, 11, 5_000)) == 11
+    assert stored("second", (0, 500, 0)) == 500
+    assert stored("replay", (0, 10, 9_000)) == 500
+
+
+def test_a_later_message_replaces_a_document_across_batches_and_jobs(spark, tmp_path):
+    def indexed(job, *batches):
+        start = delivery.start_reading_index
+        return consume(spark, start, tmp_path / job, tmp_path / "index", *batches)
+
+    assert indexed("first", [(0, 10, 9_000), (0, 11, 5_000)], [(0, 12, 1_000)]) == 12
+    assert indexed("second", [(1, 3, 10_000)]) == 3
+    assert indexed("replay", [(0, 10, 9_000)]) == 3
+
+
 def test_salary_lines_from_a_topic(spark, tmp_path):
     seconds = [1, 12, 3, 16, 4, 5]
     lines = [f"X,n,197001010000{second:02},{second}".encode() for second in seconds]
@@ -171,10 +216,19 @@ def test_clustered_keys_are_shared_among_the_readers(spark, database):
     assert max(sizes) <= 2 * len(PEOPLE) / 6
 
 
-@pytest.mark.parametrize("key", [None, "code"])
-def test_query_columns_are_mapped_by_position(spark, tmp_path, database, key):
+def test_a_query_is_executed_once(spark, tmp_path, database):
+    connection = spark._jvm.java.sql.DriverManager.getConnection(database.url)
+    connection.createStatement().execute("CREATE SEQUENCE tickets AS BIGINT START WITH 0")
+    connection.close()
+    query = "SELECT NEXT VALUE FOR tickets AS ticket, 'drawn' AS label FROM people"
+    for run in range(2):
+        tickets = registry.extract_query(spark, database, query, str(tmp_path)).select("id")
+        assert bag(tickets) == bag(zip(range(run * len(PEOPLE), (run + 1) * len(PEOPLE))))
+
+
+def test_query_columns_are_mapped_by_position(spark, tmp_path, database):
     query = "SELECT id AS code, name AS label, 1 AS extra FROM people"
-    records = registry.extract_query(spark, database, query, str(tmp_path), key=key)
+    records = registry.extract_query(spark, database, query, str(tmp_path))
     quarantine = read_table(spark, str(tmp_path / "quarantine"))
     assert records.columns == ["id", "name"]
     assert bag(records) == bag(row for row in PEOPLE if None not in row)

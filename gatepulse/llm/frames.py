@@ -26,6 +26,10 @@ WORK = "_work"
 # Tasks take texts in chunks of about this size, which bounds their memory and suits the CPU cache.
 CHUNK_BYTES = 256 * 1024
 _BYTES_PER_ROW = 32
+# Texts go to Python in batches of this size, unless the session has chosen its own. Each batch is
+# held several times outside the JVM's heap, so Spark's 64 MiB would fill the overhead memory.
+BATCH_BYTES = 8 * 1024 * 1024
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -41,6 +45,12 @@ def chunks(texts: pa.Array) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts.tolist(), len(texts)]))
 
 
+def _bound_batches() -> None:
+    conf = SparkSession.active().conf
+    if conf.get(_BATCH_BYTES_SETTING, None) is None:
+        conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def text_function(compute: Callable[..., pa.Array], result: pa.DataType) -> Callable[..., Column]:
     """A column function that calls ``compute`` on chunks of its columns, the first being text."""
 
@@ -48,6 +58,7 @@ def text_function(compute: Callable[..., pa.Array], result: pa.DataType) -> Call
         parts = (compute(*(column[rows] for column in columns)) for rows in chunks(columns[0]))
         return pa.concat_arrays([part.cast(result) for part in parts])
 
+    _bound_batches()
     return F.arrow_udf(run, from_arrow_type(result))
 
 
@@ -66,6 +77,7 @@ def expand_texts(
             for columns in expand(chunk):
                 yield pa.record_batch(columns, schema=schema)
 
+    _bound_batches()
     return rows.mapInArrow(run, from_arrow_schema(schema))
 
 

@@ -45,7 +45,8 @@ def fit_robust(
     points = points.select("group", "point")
     estimates = Lookup(_starts(points, floors), "group")
     for _ in range(max_steps):
-        estimates = Lookup(_concentrate(estimates.enrich(points, "inner"), floors, support), "group")
+        refitted = _concentrate(estimates.enrich(points, "inner"), floors, support)
+        estimates = Lookup(refitted, "group")
         if estimates.rows.where(F.col("previous") - F.col("log_det") > tolerance).isEmpty():
             break
     best = F.min_by(F.struct("centre", "precision"), F.struct("log_det", "start"))
@@ -84,7 +85,8 @@ def _pairs(size: int) -> list[tuple[int, int]]:
 def _moments(size: int) -> dict[str, str]:
     """The names of a point's moments up to the second, with their SQL."""
     first = {f"m_{i}": f"point[{i}]" for i in range(size)}
-    return {"m": "1D", **first, **{f"m_{i}_{j}": f"point[{i}] * point[{j}]" for i, j in _pairs(size)}}
+    second = {f"m_{i}_{j}": f"point[{i}] * point[{j}]" for i, j in _pairs(size)}
+    return {"m": "1D", **first, **second}
 
 
 def _sums(values: dict[str, str]) -> list[Column]:

@@ -71,9 +71,10 @@ def fit_languages(
     """
     if centroids_per_language < 1 or sample_per_language < 1:
         raise ValueError("Each language needs at least one centroid and one text.")
-    labelled = docs.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    labelled = docs.select("lang", "text").dropna().where(F.col("text").rlike(r"\p{L}"))
     most = MAX_CENTROIDS // centroids_per_language
-    counts = labelled.groupBy("lang").agg(F.count("*"), F.approx_count_distinct("text")).take(most + 1)
+    sizes = F.count("*"), F.approx_count_distinct("text")
+    counts = labelled.groupBy("lang").agg(*sizes).take(most + 1)
     if len(counts) > most:
         raise ValueError(f"Over {most} languages; choose fewer centroids for each.")
     if not counts:

@@ -69,8 +69,8 @@ def plan_mix(
     others by weight, and the mix falls short only if all that have weight are used up.
 
     Adds ``size`` (the argument, by default the words; 0 if null or negative), the source's
-    ``source_size`` and ``target``, and ``taken``, which counts repeats. A source's ``taken`` adds up
-    to its rounded target: all its documents for each full epoch, then those before the cut, and
+    ``source_size`` and ``target``, and ``taken``, which counts repeats. A source's ``taken`` adds
+    up to its rounded target: all its documents for each full epoch, then those before the cut, and
     the leading part of the one on the cut. Repeated rows count separately. Reruns agree.
     """
     if share < 0 or max_epochs <= 0:
@@ -94,7 +94,8 @@ def plan_mix(
 
     work = F.col(WORK)
     before = work["before"] + _sum_before(Window.partitionBy(DOC).orderBy(key, "doc_id", "size"))
-    budget, epoch = F.round(work["target"]).cast("bigint"), F.greatest(work["source_size"], F.lit(1))
+    budget = F.round(work["target"]).cast("bigint")
+    epoch = F.greatest(work["source_size"], F.lit(1))
     last_epoch = F.least(F.greatest(budget % epoch - before, F.lit(0)), "size")
     taken = F.call_function("div", budget, epoch) * F.col("size") + last_epoch
     results = {"source_size": work["source_size"], "target": work["target"], "taken": taken}

@@ -93,7 +93,7 @@ def judge_quality(
     min_group: int = 50,
     support: float = 0.6,
 ) -> DataFrame:
-    """One verdict per input row: ``doc_id``, ``lang``, ``source``, its statistics and these columns.
+    """One verdict per input row: ``doc_id``, ``lang``, ``source``, its statistics and these.
 
     - ``base_failed``: it has under ``min_words`` words, as null and empty texts do, or over
       ``max_repeat_percent`` of them repeat.
@@ -119,7 +119,8 @@ def judge_quality(
     judges = Lookup(_judging_groups(statistics, members, min_group), "own")
     needed = Lookup(judges.rows.select("group").distinct(), "group")
     floors = list(COORDINATES.values())
-    estimates = fit_robust(needed.enrich(members.select("group", "point"), "inner"), floors, support)
+    fitted = needed.enrich(members.select("group", "point"), "inner")
+    estimates = fit_robust(fitted, floors, support)
 
     judged = Lookup(estimates, "group").enrich(judges.enrich(points))
     steadiness = F.least(F.col("n_words") / steady_words, F.lit(1.0))

@@ -141,7 +141,7 @@ def scan_secrets(docs: DataFrame, model: SecretModel | None) -> DataFrame:
     ``learned`` if they reach the model's threshold. Secrets are ordered by start, then by kind in
     that order. Without a model only the rules apply, and probabilities are null.
 
-    Rows are scanned on their own, so repeated rows agree. A null text has no secrets and stays null.
+    Rows are scanned on their own, so repeated rows agree. A null text has none and stays null.
     """
     result = with_fields(docs, text_function(lambda t: _scan(t, model), _RESULT)("text"), _RESULT)
     return result.withColumn("masked_text", F.coalesce("masked_text", "text"))

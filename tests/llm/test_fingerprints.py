@@ -44,7 +44,9 @@ def test_stored_fingerprints_reveal_a_small_edit_of_a_long_text(spark):
     old = lines(range(5000))
     pairs = [(old, lines(range(1, 5002))), (old, old), (old, lines(range(100))), (None, "")]
     stored = frame(spark, "old string, new string", pairs).select(
-        fingerprint("old").alias("a"), fingerprint("new").alias("b"), fingerprint("old", 48).alias("c")
+        fingerprint("old").alias("a"),
+        fingerprint("new").alias("b"),
+        fingerprint("old", 48).alias("c"),
     )
     others = ["b", "c", F.lit(None).cast("string")]
     edit, same, rewrite, blank = rows = stored.select(
@@ -52,7 +54,7 @@ def test_stored_fingerprints_reveal_a_small_edit_of_a_long_text(spark):
     ).collect()
     assert (len(edit[0].removed), len(edit[0].added), edit[0].likeness) == (1, 2, 4999 / 5002)
     assert same[0].likeness == blank[0].likeness == 1 and rewrite[0] is None
-    assert [row[1:] for row in rows] == [(None, None, equal) for equal in (False, True, False, True)]
+    assert [row[1:] for row in rows] == [(None, None, False), (None, None, True)] * 2
 
 
 def test_a_table_needs_equal_sections():

@@ -42,7 +42,8 @@ def test_the_estimate_ignores_a_third_of_outliers(spark):
     assert len(estimates) == 2
     for group, centre, precision in estimates:
         assert centre == pytest.approx(centres[group], abs=0.1)
-        assert np.linalg.inv(np.reshape(precision, (3, 3))) / scale == pytest.approx(covariance, abs=0.15)
+        estimated = np.linalg.inv(np.reshape(precision, (3, 3)))
+        assert estimated / scale == pytest.approx(covariance, abs=0.15)
 
 
 def test_the_consistency_factor_matches_its_closed_form_in_two_dimensions():

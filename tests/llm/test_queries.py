@@ -14,6 +14,7 @@ from tests.llm import models
 from tests.llm.corpus import with_clashing_columns
 from tests.support import bag
 
+PERSONAL_KINDS = ["email", "ip", "card", "phone"]
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 
@@ -86,10 +87,10 @@ def check_mix(result, docs):
         sizes[doc["source"]] += len(models.words(doc["text"]))
     ordered = sorted(sizes, key=lambda source: (source is None, source))
     targets = models.mix_targets(sizes, {s: (5, 2, 1)[at % 3] for at, s in enumerate(ordered)})
+    of_source = {source: (sizes[source], round(targets[source], 6)) for source in sizes}
     rows, taken = result.collect(), Counter()
     assert bag((*row[:3], round(row.target, 6)) for row in rows) == bag(
-        (d["doc_id"], len(models.words(d["text"])), sizes[d["source"]], round(targets[d["source"]], 6))
-        for d in docs
+        (doc["doc_id"], len(models.words(doc["text"])), *of_source[doc["source"]]) for doc in docs
     )
     for row in rows:
         assert 0 <= row.taken <= 3 * row.size
@@ -125,7 +126,7 @@ CHECKS = {
     queries.license_report: check_licenses,
     queries.repeated_passage_report: check_passages,
     queries.quality_report: check_quality,
-    queries.personal_data_report: span_check(models.personal_spans, ["email", "ip", "card", "phone"]),
+    queries.personal_data_report: span_check(models.personal_spans, PERSONAL_KINDS),
     queries.near_duplicate_groups: check_groups,
     queries.source_mix: check_mix,
     queries.language_report: check_languages,

@@ -23,7 +23,8 @@ def findings(rng, count, noise=0.0):
     forms = [("Bearer ", "", 1), ("commit ", "", 0), ("", "tok_", 1), ("", "img_", 0)]
     for cue, prefix, label in rng.choices(forms, k=count):
         value = prefix + "".join(rng.choices(string.ascii_letters, k=rng.randint(12, 30))) + "7"
-        yield f"{prose(rng, 4)} {cue}"[-24:], value, f" {prose(rng, 4)}"[:24], label ^ (rng.random() < noise)
+        before, after = f"{prose(rng, 4)} {cue}", f" {prose(rng, 4)}"
+        yield before[-24:], value, after[:24], label ^ (rng.random() < noise)
 
 
 @pytest.fixture(scope="module")
@@ -34,7 +35,7 @@ def model(spark):
 
 def test_gradients_agree_with_finite_differences():
     random = np.random.default_rng(1)
-    network = Network(*(each + random.normal(0, 0.1, each.shape) for each in random_network(random)))
+    network = Network(*(w + random.normal(0, 0.1, w.shape) for w in random_network(random)))
     examples, labels = [("key=", "aaaaaaaaB3", ""), ("", "é", " and")], np.array([1, 0])
 
     def loss(layer, step):
@@ -57,7 +58,8 @@ def test_a_score_depends_on_neither_its_batch_nor_the_blocks(monkeypatch):
 
 def test_rules_are_those_of_the_plain_patterns(spark):
     rng = Random(22)
-    pieces = [*"=: \"'é🌿/", "ToKeN", "api_key", "ſecret", "AKIA", "ABCDEFG", "abcdef", "012345", "token="]
+    pieces = [*"=: \"'é🌿/", "ToKeN", "api_key", "ſecret", "AKIA"]
+    pieces += ["ABCDEFG", "abcdef", "012345", "token="]
     texts = ["".join(rng.choices(pieces, k=rng.randrange(30))) for _ in range(6000)]
     texts += ["ApiKey: onlylowerletters", "abcdefabcdefabcd", "AKIA" + "B" * 14, "AKIA" + "B" * 13]
     found = by_id(scan_secrets(numbered(spark, texts), None))
@@ -78,7 +80,8 @@ def test_unseen_secrets_are_found_by_their_context_or_their_shape(spark, model):
 def test_rule_matches_stay_whatever_the_model_thinks(spark, model):
     texts = ["é commit 0123456789abcdef ", 'token = "0123456789abcdef"', None]
     digest, token, null = by_id(scan_secrets(numbered(spark, texts), model))
-    assert [(each["kind"], each["probability"] < 0.5) for each in digest["secrets"]] == [("hex", True)]
+    (doubted,) = digest["secrets"]
+    assert doubted["kind"] == "hex" and doubted["probability"] < 0.5
     assert token["masked_text"] == 'token = "[SECRET]"'
     assert (null["secrets"], null["masked_text"]) == ([], None)
     assert bag(find_candidates(numbered(spark, texts[:1]))) == bag(

@@ -30,7 +30,8 @@ def test_words_are_found_per_text_and_hashed_by_their_bytes(texts):
 def test_hashed_shingles_overlap_like_the_shingles_themselves(texts, width):
     hashed = [set(own.tolist()) for own in shingle_sets(pa.array(texts, pa.string()), width)]
     exact = [models.shingles(text, width) for text in texts]
-    assert [len(a & b) for a in hashed for b in hashed] == [len(a & b) for a in exact for b in exact]
+    overlaps = [len(a & b) for a in exact for b in exact]
+    assert [len(a & b) for a in hashed for b in hashed] == overlaps
 
 
 def test_long_words_differ_by_the_order_of_their_blocks():

@@ -48,7 +48,8 @@ def parse_long_object(text: Column, first_try: Column) -> Column:
         if texts.null_count == len(texts):
             return pa.nulls(len(texts), _OBJECT)
         encoded = texts.cast(pa.large_binary()).to_pylist()
-        return pa.array([each and _read(each.decode(errors="replace")) for each in encoded], _OBJECT)
+        objects = [each and _read(each.decode(errors="replace")) for each in encoded]
+        return pa.array(objects, _OBJECT)
 
     at_risk = first_try.isNull() & (F.octet_length(text) >= SHORTEST_AT_RISK)
     return F.arrow_udf(parse, from_arrow_type(_OBJECT))(F.when(at_risk, text))
@@ -60,11 +61,12 @@ def _read(text: str) -> dict | None:
         return None
     strings = [name for name, value in members.items() if value.startswith('"')]
     fields = {name: None if value == "null" else value for name, value in members.items()}
-    return {"fields": fields | {name: _unescaped(fields[name]) for name in strings}, "strings": strings}
+    fields |= {name: _unescaped(fields[name]) for name in strings}
+    return {"fields": fields, "strings": strings}
 
 
 def _members(text: str) -> dict[str, str] | None:
-    """Each top-level field's last value, spelt without white space; None unless it is one object."""
+    """Each top-level field's last value without white space; None unless it is one object."""
     members: dict[str, list[str]] = {}
     closers, expected, wants_name, tokens = [], {"{"}, False, []
     for match in _TOKEN.finditer(text.rstrip(_SPACE)):

@@ -77,7 +77,8 @@ def start_reading_index(
 
     def upsert(readings: DataFrame, batch_id: int) -> None:
         if isinstance(intake.feed, TopicFeed):
-            readings = follow_broker_clock(readings, carried_scan(intake.state_path("clock"), batch_id))
+            scan = carried_scan(intake.state_path("clock"), batch_id)
+            readings = follow_broker_clock(readings, scan)
         documents.upsert(_documents(readings.drop("received_at")), batch_id)
 
     return StreamJob(intake.each_batch(upsert), lambda: documents.read().drop("seq"))

@@ -81,8 +81,8 @@ def start_live_classification(
     """Classify each reading by the rules in force when it arrived, while updates change them.
 
     ``rules`` are loaded when the job first starts. The two streams share one ``seq``, and on a tie
-    the update comes first. It replaces the whole rule of its ``rule_id``, or adds it. A reading never
-    waits for an update that isn't there yet, and is never revised.
+    the update comes first. It replaces the whole rule of its ``rule_id``, or adds it. A reading
+    never waits for an update that isn't there yet, and is never revised.
     """
     feeds = open_feed(readings, schemas.READING), open_feed(updates, schemas.RULE_UPDATES)
     intake = updated_intake(spark, *feeds, output, every)

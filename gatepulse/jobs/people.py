@@ -112,8 +112,8 @@ def start_name_run_readings(
 ) -> StreamJob:
     """Write the readings of each quick run of matching names, once the reading after it has come.
 
-    Readings are adjacent along ``seq``, so nothing that is written ever changes. Overlapping matches
-    all count, and each lists its own readings under its ``first_seq`` and ``last_seq``.
+    Readings are adjacent along ``seq``, so nothing that is written ever changes. Overlapping
+    matches all count, and each lists its own readings under its ``first_seq`` and ``last_seq``.
     """
     intake = typed_intake(spark, source, schemas.READINGS, output, every)
     places = f"{output}/readings", intake.state_path("open_run")

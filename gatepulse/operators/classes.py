@@ -66,7 +66,7 @@ def unusual_lists(classified: DataFrame, size_ms: int = LIST_WINDOW_MS) -> DataF
 def unusual_pages(
     classified: DataFrame, page_size: int, size_ms: int = LIST_WINDOW_MS, scan: Scan = running
 ) -> DataFrame:
-    """The lists of ``unusual_lists`` in pages from 0, all but the last of ``page_size`` readings."""
+    """The lists of ``unusual_lists`` in pages from 0, each full one of ``page_size`` readings."""
     placed = scan(_unusual(classified, size_ms), CLASS_WINDOW, ["seq"], {"place": count()})
     paged = placed.withColumn("page", F.expr(f"(place - 1) div {page_size}"))
     return LIST_SUMMARY.summarize(paged, [*CLASS_WINDOW, "page"])

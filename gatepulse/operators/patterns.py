@@ -136,7 +136,10 @@ def run_readings(runs: DataFrame, min_length: int, limit_ms: int) -> DataFrame:
     earliest = {"_earliest": lowest(F.when(F.col("_kind") == _ROW, F.col("position")))}
     walked = running(timeline, ["_run"], ["_time_desc", "_kind", "position"], earliest)
     ends = walked.where(F.col("_kind") == _LOOK_BACK).selectExpr(
-        "_earliest", "_previous AS last_seq", "position - 1 AS last_position", "-_time_desc AS _after"
+        "_earliest",
+        "_previous AS last_seq",
+        "position - 1 AS last_position",
+        "-_time_desc AS _after",
     )
     latest = F.col("last_position") - (min_length - 1)
     tried = explode_range(ends, F.col("_earliest"), latest, "first_position")

@@ -37,8 +37,9 @@ class Classifier:
 
     def classify(self, readings: DataFrame) -> DataFrame:
         """Add the column ``classify``, to a table or a stream. Rows are never multiplied."""
-        within = f"_block = temp >> {_BLOCK_BITS} AND temp >= _from AND (temp < _until) IS NOT FALSE"
-        found = readings.drop("classify").join(self._ranges.side, F.expr(within), "left")
+        in_block = F.col("_block") == F.shiftright("temp", _BLOCK_BITS)
+        within = F.expr("temp >= _from AND (temp < _until) IS NOT FALSE")
+        found = readings.drop("classify").join(self._ranges.side, in_block & within, "left")
         return found.drop("_block", "_from", "_until")
 
 
@@ -81,7 +82,7 @@ def _temperature_ranges(rules: DataFrame) -> DataFrame:
 def _decide(
     points: DataFrame, point: str, ranges: DataFrame, bits: int, keys: Sequence[str] = ()
 ) -> DataFrame:
-    """For each of the distinct ``points``, count the ranges that cover it and take the highest id."""
+    """For each distinct point, count the ranges that cover it and take the highest id."""
     return (
         _covering(points, point, ranges, keys, bits)
         .groupBy(*points.columns)

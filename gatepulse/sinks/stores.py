@@ -42,8 +42,8 @@ class FolderStore:
     table: KeyedTable
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        first_free = self.table.next_batch_id()
-        self.table.upsert(rows, claim_number(rows.sparkSession, self.table.path, batch_id, first_free))
+        spark, first_free = rows.sparkSession, self.table.next_batch_id()
+        self.table.upsert(rows, claim_number(spark, self.table.path, batch_id, first_free))
 
     def read(self) -> DataFrame:
         return self.table.read()

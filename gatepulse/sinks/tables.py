@@ -158,7 +158,8 @@ class KeyedTable:
     A key's current row is the one with the highest ``version``, if that column is named, and then
     the one from the latest batch. Every ``merge_every`` folders are merged into one on the next
     level. Reads thus touch few folders, and a row is rewritten at most once per level. Merged
-    folders are sorted by time, or else by the first key, so a read of a few keys skips most of them.
+    folders are sorted by the keys, those named ``*_start`` first, so that a read of a few times or
+    keys skips most of their files.
     """
 
     def __init__(
@@ -211,7 +212,7 @@ class KeyedTable:
         return _live(self._changes.read_batches([batch_id]))
 
     def written(self, before: int) -> DataFrame:
-        """The rows as they stood before a batch, perhaps with replaced ones. It needs no shuffle."""
+        """The rows from before a batch, perhaps with replaced ones. This needs no shuffle."""
         return _live(self._stacked(self._unmerged(before)))
 
     def read(

@@ -24,7 +24,7 @@ def is_kafka(broker: str) -> bool:
 
 
 def producer_records(messages: DataFrame) -> DataFrame:
-    """Messages as Spark's Kafka connector expects them. One task sends a key's, in ``seq`` order."""
+    """Messages for Spark's Kafka connector. One task sends all of a key, in ``seq`` order."""
     in_order = messages.repartition("msg_key").sortWithinPartitions("seq")
     return in_order.selectExpr("msg_key AS key", "payload AS value", "partition_id AS partition")
 

@@ -222,7 +222,8 @@ class MergedFeed(Feed):
 
     @property
     def files_per_step(self) -> int | None:
-        return min(filter(None, (feed.files_per_step for feed in self.feeds.values())), default=None)
+        limits = (feed.files_per_step for feed in self.feeds.values())
+        return min(filter(None, limits), default=None)
 
     def ordered_stream(self, spark: SparkSession) -> DataFrame:
         return self._stacked([feed.ordered_stream(spark) for feed in self.feeds.values()])

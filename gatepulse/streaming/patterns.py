@@ -2,7 +2,7 @@
 
 Patterns on arrival time keep their rows in a history that is filed by periods of one time limit. A
 batch is matched together with the periods next to its own rows, however old those are, and only
-results that differ from the stored ones are written. The outcome never depends on where batches end.
+results that differ from the stored ones are written. Where batches end never matters.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ class _History:
         return floor_to(F.unix_millis("received_at"), self._limit_ms)
 
     def add(self, rows: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
-        """Return the batch with its context, and the keys and periods whose matches it can change."""
+        """Return the batch with its context, and the keys and periods that it can affect."""
         self._rows.upsert(rows.withColumn(_PERIOD, self.period()), batch_id)
         fresh = self._rows.changes(batch_id)
         if batch_id == 0:
@@ -133,7 +133,8 @@ class RunReadings:
         limit_ms: int,
     ):
         self._min_length, self._limit_ms = min_length, limit_ms
-        self._members = AppendTable(spark, output, f"first_seq bigint, last_seq bigint, {row_schema}")
+        member = f"first_seq bigint, last_seq bigint, {row_schema}"
+        self._members = AppendTable(spark, output, member)
         self._open = AppendTable(spark, state, f"{row_schema}, received_at timestamp")
 
     def add(self, rows: DataFrame, qualifies: Column, batch_id: int) -> None:

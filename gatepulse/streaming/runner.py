@@ -105,8 +105,8 @@ class Intake:
 
         Handlers run side by side, and must give the same outputs when a batch is replayed.
 
-        With ``in_order``, the batches are the ``Steps`` along ``seq``. Input that reaches back before
-        a finished step fails the job, since its results would silently depend on when it came.
+        With ``in_order``, the batches are the ``Steps`` along ``seq``. Input that reaches back
+        before a finished step fails the job, since results would silently depend on when it came.
         """
         places = self.state_path("steps"), f"{self.output}/out_of_order"
         steps = Steps(self.spark, self.feed, in_order, *places)

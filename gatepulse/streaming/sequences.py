@@ -98,7 +98,7 @@ class Sessions:
         keys = self._keys
         fresh = session_pieces(events, keys, self._gap_ms, self._summary)
         if batch_id == 0:
-            self._table.upsert(merge_pieces(link_pieces(fresh, keys), keys, self._summary), batch_id)
+            self._table.upsert(merge_pieces(link_pieces(fresh, keys), keys, self._summary), 0)
             return
         stored = self._table.read(before=batch_id, where=self._in_reach(events))
         stored = having_keys(stored, events, keys)

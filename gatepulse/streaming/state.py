@@ -119,7 +119,8 @@ class ClosingWindows:
         fresh = self._summary.summarize(rows, self._keys)
         was_open = self._open.read_batches([batch_id - 1] if batch_id else [])
         self._table.upsert(self._summary.merge(fresh.unionByName(was_open), self._keys), batch_id)
-        self._open.append(self._table.changes(batch_id).where(~window_closed(watermark_ms)), batch_id)
+        is_open = ~window_closed(watermark_ms)
+        self._open.append(self._table.changes(batch_id).where(is_open), batch_id)
 
     def still_open(self) -> DataFrame:
         return self._open.read_batches(self._open.batch_ids()[-1:])

@@ -55,7 +55,7 @@ class Steps:
     set_aside: str
 
     def of(self, batch: DataFrame, batch_id: int) -> Iterator[tuple[DataFrame, int]]:
-        """The rows and the number of each step that is left. Asking for the next one ends a step."""
+        """The rows and number of each step that is left. Asking for the next one ends a step."""
         if not self.in_order and not self.feed.arrival:
             yield batch, batch_id
             return
@@ -109,7 +109,7 @@ class Steps:
         return _Plan(before.first_step + len(before.cuts) + 1, cuts, highest, goes_back)
 
     def _extents(self, batch: DataFrame, before: _Plan) -> list[tuple]:
-        """Per lane with rows: its name, rows, lowest and highest ``seq``, and files if they count."""
+        """Per lane: its name, rows, lowest and highest ``seq``, and files if they count."""
         if self.feed.arrival:
             after, count = before.highest.get(_ONLY_LANE, 0), batch.count()
             return [(_ONLY_LANE, count, after + 1, after + count, 0)]
@@ -118,7 +118,7 @@ class Steps:
         return lanes.agg(F.count("*"), F.min("seq"), F.max("seq"), n_files).collect()
 
     def _ranges(self, rows: DataFrame, plan: _Plan) -> Iterator[tuple[DataFrame, int]]:
-        """Sort the unfinished rows into a folder per step once, so that a step reads only its own."""
+        """Sort the unfinished rows into a folder per step, so that each reads only its own."""
         steps = range(plan.first_step, plan.first_step + len(plan.cuts) + 1)
         finished = set(files.list_names(self.spark, f"{self.path}/finished-{steps[0]}"))
         left = [step for step in steps if str(step) not in finished]

@@ -254,8 +254,9 @@ def _rule_updates(readings):
     """Changes beside, between and after the readings, some of which switch a rule off."""
     rng, bounds = Random(9), [None, -INT_MAX - 1, -1, 33, 36, 37, 38, 41, 50, INT_MAX]
     seqs = {seq + rng.choice([0, 1]) for seq, *_ in rng.sample(readings[20:-20], 50)}
+    ids = [1, 2, 3, 11, 20]
     return [
-        (seq, rng.choice([1, 2, 3, 11, 20]), *rng.choices(bounds, k=2), rng.choice([None, f"c{seq}"]))
+        (seq, rng.choice(ids), *rng.choices(bounds, k=2), rng.choice([None, f"c{seq}"]))
         for seq in [*sorted(seqs), readings[-1][0] + 1]
     ]
 

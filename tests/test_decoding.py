@@ -92,7 +92,9 @@ def test_ignored_fields_may_exceed_every_limit_of_the_fast_parser(spark):
     payloads = [f'{{"name":"\\u00e9", "{name}": {value}, "age":3}}' for name, value in fields]
     assert decoded(spark, payloads) == [("é", 3, 0, 0)] * len(fields)
     assert bag(attributes(as_messages(spark, payloads))) == bag(
-        (seq, *entry) for seq, own in enumerate(fields) for entry in [own, ("name", "é"), ("age", "3")]
+        (seq, *entry)
+        for seq, own in enumerate(fields)
+        for entry in [own, ("name", "é"), ("age", "3")]
     )
     too_long = [f'{{"{field}":{"1" * 1001}}}' for field in ("age", "name")]
     assert decoded(spark, too_long) == ["bad_age", "bad_name"]

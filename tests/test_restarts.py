@@ -362,8 +362,9 @@ def test_delivery_keeps_the_last_correction_and_sends_nothing_twice(spark, tmp_p
     for _, messages in groupby(sorted(sent), key=lambda message: message[0]):
         _, offsets, seqs = zip(*messages, strict=True)
         assert offsets == tuple(range(len(seqs))) and seqs == tuple(sorted(seqs))
-    reasons = (read_table(spark, f"{output}/{half}/quarantine") for half in ("producer", "consumer"))
-    assert [set(bag(each.select("reason"))) for each in reasons] == [{("no_name",)}, {("bad_ct",)}]
+    for half, reason in {"producer": "no_name", "consumer": "bad_ct"}.items():
+        quarantine = read_table(spark, f"{output}/{half}/quarantine")
+        assert set(bag(quarantine.select("reason"))) == {(reason,)}
 
 
 def test_feed_export_goes_on_while_either_feed_is_idle(spark, tmp_path, awkward_dir):
@@ -444,7 +445,8 @@ def test_updates_apply_across_restarts(
 
 
 def test_available_updates_are_read_first_and_no_record_waits_for_a_later_one(spark, tmp_path):
-    visits = add_file(tmp_path / "visits", TABLE_SCHEMAS["employees"], [(n, "d", "", 1) for n in (5, 9)])
+    records = [(seq, "d", "", 1) for seq in (5, 9)]
+    visits = add_file(tmp_path / "visits", TABLE_SCHEMAS["employees"], records)
     for update in ((1, "d", "old"), (7, "d", "new")):
         updates = add_file(tmp_path / "updates", TABLE_SCHEMAS["departments"], [update])
     one_by_one = f"parquet:{updates}?maxFilesPerTrigger=1"

@@ -161,7 +161,8 @@ def consume(spark, start, folder, store, *batches):
 
 def test_stored_offsets_follow_a_partition_whatever_its_times_and_jobs(spark, tmp_path):
     def stored(job, *records):
-        return consume(spark, delivery.start_offset_store, tmp_path / job, tmp_path / "store", records)
+        start = delivery.start_offset_store
+        return consume(spark, start, tmp_path / job, tmp_path / "store", records)
 
     assert stored("first", (0, 10, 9_000), (0, 11, 5_000)) == 11
     assert stored("second", (0, 500, 0)) == 500

@@ -40,7 +40,11 @@ EXAMPLES = {
     ),
     messages.feed_quality: (
         {
-            "temp_messages": [message(1), message(2, payload=None), message(3, payload='{"ct":-1}')],
+            "temp_messages": [
+                message(1),
+                message(2, payload=None),
+                message(3, payload='{"ct":-1}'),
+            ],
             "salary_lines": [(1, "X,n,20240229000000,5"), (2, None)],
             "owner_lines": [("u,d",), ("u,d",), ("u, ",)],
         },
@@ -129,11 +133,14 @@ EXAMPLES = {
                 reading(4, "x", at=SECOND_US),
             ]
         },
-        [(1, last, seq, "abc"[seq - 1], 30, 36, 0) for last in (2, 3) for seq in range(1, last + 1)],
+        [(1, end, seq, "abc"[seq - 1], 30, 36, 0) for end in (2, 3) for seq in range(1, end + 1)],
     ),
     words.numbered_occurrences: (
         {"text_lines": [(7, "b a,"), (2, "a, b a")]},
-        [(2, 0, "a", 1), (2, 1, "", 1), (2, 2, "b", 1), (2, 3, "a", 2), (7, 0, "b", 2), (7, 1, "a", 3)],
+        [
+            *[(2, 0, "a", 1), (2, 1, "", 1), (2, 2, "b", 1), (2, 3, "a", 2)],
+            *[(7, 0, "b", 2), (7, 1, "a", 3)],
+        ],
     ),
 }
 

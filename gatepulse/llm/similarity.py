@@ -55,8 +55,8 @@ class JaccardJoin:
         self._profiles = self._profile()
         # Each distinct set is represented by the first node that has it.
         sets = self._profiles.where("size > 0").groupBy("digest").agg(F.min("node").alias("first"))
-        copies = self._profiles.select(DOC, "node", "size", "digest").join(sets, "digest", "left")
-        members = copies.withColumn("first", F.coalesce("first", "node")).drop("digest")
+        copies = self._profiles.join(settle(sets, "distinct-sets"), "digest", "left")
+        members = copies.select(DOC, "node", "size", F.coalesce("first", "node").alias("first"))
         self._members = settle(members, "members")
         self._postings = self._shared_postings()
 
@@ -124,7 +124,7 @@ class JaccardJoin:
             "node", "size", F.posexplode("prefix").alias("position", "token")
         )
         shared = postings.groupBy("token").count().where("count > 1").select("token")
-        return settle(postings.join(shared, "token"), "postings")
+        return settle(postings.join(settle(shared, "shared-tokens"), "token"), "postings")
 
     def _labelled_members(self) -> DataFrame:
         """Every document with a ``label`` that it shares with exactly those it is connected to."""
@@ -143,7 +143,8 @@ class JaccardJoin:
     def _star_pairs(self) -> DataFrame:
         """Each set (``a``) with the leaders (``b``) of its tokens."""
         leaders = self._postings.groupBy("token").agg(*map(_of_leader, ["node", "size", "position"]))
-        pairs = self._postings.alias("a").join(leaders.alias("b"), "token").where("a.node <> b.node")
+        leaders = settle(leaders, "leaders").alias("b")
+        pairs = self._postings.alias("a").join(leaders, "token").where("a.node <> b.node")
         return pairs.where(self._can_reach()).selectExpr("a.node AS a", "b.node AS b").distinct()
 
     def _crossing_pairs(self, postings: DataFrame) -> DataFrame:
@@ -227,7 +228,8 @@ def _undecided(postings: DataFrame) -> DataFrame:
     """The postings of the tokens whose sets have several labels, with the leader's as ``main``."""
     is_mixed = (F.min("label") < F.max("label")).alias("is_mixed")
     tokens = postings.groupBy("token").agg(_of_leader("label").alias("main"), is_mixed)
-    return settle(postings.join(tokens.where("is_mixed"), "token"), "undecided-postings")
+    mixed = settle(tokens.where("is_mixed"), "mixed-tokens")
+    return settle(postings.join(mixed, "token"), "undecided-postings")
 
 
 def _with_sides(pairs: DataFrame, sides: DataFrame) -> DataFrame:

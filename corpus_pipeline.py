@@ -1,22 +1,26 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on everything that the one before it kept.
-All but the last return the columns of their input. ``run`` writes each result to the shared folder
-before the next stage reads it, so a lost executor costs no more than part of one stage.
+All but the last return the columns of their input. Each result is written as Parquet before the
+next stage reads it, so a lost executor costs no more than part of one stage.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatepulse.llm.frames import settle
 from gatepulse.llm.languages import fit_languages, identify_languages
 from gatepulse.llm.mixing import mix_documents, repeating_weights
 from gatepulse.llm.packing import pack_sequences
 from gatepulse.llm.personal_data import sanitise
 from gatepulse.llm.queries import SOURCE_WEIGHTS, documents
 from gatepulse.llm.similarity import JaccardJoin
+from gatepulse.session import build_session
+from gatepulse.sinks.tables import write_run
+from gatepulse.workspace import new_folder
 
 # The columns that the operators read.
 _READ = ("doc_id", "text", "lang", "source")
@@ -69,14 +73,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``, and return the packed pieces."""
+def write_stages(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Apply all stages to the documents in ``sf_dir``, writing each one's table to ``output``.
+
+    Returns the table ``packing``, whose pieces refer to the texts of the table ``source_mix``.
+    """
     docs = documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir), name)
+        docs = write_run(stage(spark, docs, sf_dir), f"{output}/{name}")
     return docs
 
 
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The packed pieces of the documents in ``sf_dir``, with all tables in the shared folder."""
+    return write_stages(spark, sf_dir, new_folder(spark, "corpus"))
+
+
 def _shielded(docs: DataFrame) -> DataFrame:
     """Rename the columns that only pass through, so that no operator's result replaces one."""
     return docs.toDF(*(n if n in _READ else f"passed_{at}" for at, n in enumerate(docs.columns)))
@@ -92,3 +104,15 @@ def _recounted(docs: DataFrame) -> DataFrame:
         return docs
     length = F.length("text").cast(docs.schema["n_chars"].dataType)
     return docs.withColumn("n_chars", F.coalesce(length, "n_chars"))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder for each stage's table")
+    options = parser.parse_args()
+    write_stages(build_session("corpus pipeline"), options.folder, options.output)
+
+
+if __name__ == "__main__":
+    main()

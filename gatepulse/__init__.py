@@ -1,3 +1,3 @@
 """Stream and batch analytics for temperature gates, meters and other event feeds, on PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -118,11 +118,30 @@ def test_publishing_writes_partitions_and_quarantines_the_nameless(spark, tmp_pa
     assert quarantine.count() == sum(row[1] is None for row in awkward.TABLES["readings"])
 
 
+def test_a_broker_is_sent_each_correction_once_behind_its_original(spark, tmp_path, monkeypatch):
+    sent = []
+
+    def send(messages, _broker, _topic):
+        records = topics.producer_records(messages).collect()
+        sent.extend(json.loads(record.value)["temp"] for record in records)
+
+    monkeypatch.setattr(topics, "send", send)
+    # Each reading is a (seq, temp, publish batch) of one and the same measurement.
+    for batch in ([(3, 38, 1), (1, 36, 0), (2, 37, 0)], [(4, 39, 0)], []):
+        rows = [(seq, "a", 30, temp, 0, batch_id, 0) for seq, temp, batch_id in batch]
+        source = add_file(tmp_path / "source", schemas.READINGS, rows)
+        places = "kafka://broker.example:9092", "gate", str(tmp_path / "output")
+        result = delivery.start_reading_publisher(spark, source, *places).wait()
+    assert sent == [37, 38, 39]
+    assert bag(result.select("batch_id", "seq")) == bag([(0, 4), (1, 3)])
+
+
+@pytest.mark.parametrize("job", [delivery.publish_readings, delivery.start_reading_publisher])
 @pytest.mark.parametrize("topic", ["", " ", "..", "a/b", None])
-def test_a_bad_topic_name_is_refused_before_any_write(spark, tmp_path, awkward_dir, topic):
+def test_a_bad_topic_name_is_refused_before_any_write(spark, tmp_path, awkward_dir, topic, job):
     source = location(awkward_dir, "readings")
     with pytest.raises(ValueError, match="topic name"):
-        delivery.publish_readings(spark, source, str(tmp_path), topic, str(tmp_path))
+        job(spark, source, str(tmp_path), topic, str(tmp_path))
     assert not list(tmp_path.iterdir())
 
 

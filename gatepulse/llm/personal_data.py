@@ -15,7 +15,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -33,11 +33,11 @@ from gatepulse.llm.frames import (
     expand_texts,
     settle,
     sized,
+    text_batches,
     text_function,
     with_fields,
 )
 from gatepulse.llm.words import ALPHANUMERIC, Words
-from gatepulse.operators.joins import Lookup
 
 # The forms of identifiers. Those that begin with a run of characters consume it even where the rest
 # is missing, which keeps the search linear; such matches lack the group and are dropped.
@@ -94,14 +94,13 @@ def sanitise(
     texts = docs.select(document_key(), "text")
     mentions = expand_texts(texts.select("text"), lambda c: _mentions(c, named, window), _MENTIONS)
     pairs = settle(_co_occurrences(settle(mentions, "mentions"), min_contexts), "co-occurrences")
+    scores = _disclosures(pairs, texts).where(F.col("score") >= generalise_from)
+    revealing = scores.select("term", (F.col("score") >= remove_from).alias("is_removed"))
 
-    terms = F.explode(text_function(_term_sets, pa.list_(pa.int64()))("text")).alias("term")
-    suspects = sized(pairs.select("term").distinct(), "term")
-    uses = settle(texts.select(DOC, terms).join(suspects, "term"), "term-uses")
-    revealing = _disclosures(pairs, uses, docs.count()).where(F.col("score") >= generalise_from)
-    verdict = F.struct("term", (F.col("score") >= remove_from).alias("is_removed"))
-    found = Lookup(revealing, "term").enrich(uses, "inner")
-    per_document = found.groupBy(DOC).agg(F.collect_set(verdict).alias(WORK))
+    term_sets = text_function(lambda own: list_array(_term_sets(own)), pa.list_(pa.int64()))
+    uses = texts.select(DOC, F.explode_outer(term_sets("text")).alias("term"))
+    found = uses.join(sized(revealing, "term"), "term")
+    per_document = found.groupBy(DOC).agg(F.collect_set(F.struct(*revealing.columns)).alias(WORK))
 
     wider = {term.encode().lower(): general.encode() for term, general in (broader or {}).items()}
     rewrite = text_function(lambda texts, found: _rewrite(texts, found, named, wider), _RESULT)
@@ -181,15 +180,22 @@ def _co_occurrences(mentions: DataFrame, min_contexts: int) -> DataFrame:
     return pairs.where(F.col("n_contexts") >= min_contexts).join(settle(entities, "entities"), "entity")
 
 
-def _term_sets(texts: pa.Array) -> pa.Array:
+def _term_sets(texts: pa.Array) -> list[np.ndarray]:
     terms = Words(texts, ALPHANUMERIC, lower=True)
-    return list_array([sorted_set(own) for own in split_at(terms.hashes(), terms.bounds)])
+    return [sorted_set(own) for own in split_at(terms.hashes().view(np.int64), terms.bounds)]
 
 
-def _disclosures(pairs: DataFrame, uses: DataFrame, n_docs: int) -> DataFrame:
+def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = [own for chunk in text_batches([batch]) for own in _term_sets(chunk["text"])]
+        yield pa.record_batch([*np.unique_counts(np.concatenate(sets))], names=["term", "n"])
+
+
+def _disclosures(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """Each term's highest disclosure. An entity that is in every document can't be disclosed."""
-    terms = uses.groupBy("term").agg(F.count("*").alias("n_term"))
-    counted = pairs.join(settle(terms, "terms"), "term")
+    partial = texts.select("text").mapInArrow(_count_documents, "term bigint, n bigint")
+    terms = partial.groupBy("term").agg(F.sum("n").alias("n_term"))
+    counted, n_docs = pairs.join(settle(terms, "terms"), "term"), texts.count()
     information = F.log(n_docs / F.col("n_entity"))
     mutual = information + F.log(F.col("n_both") / F.col("n_term"))
     return counted.groupBy("term").agg(F.max(F.try_divide(mutual, information)).alias("score"))

@@ -3,7 +3,8 @@
 Every operator takes a DataFrame of documents with an integer ``doc_id`` and a string ``text``.
 Unless its docstring says otherwise:
 
-- a null text counts as an empty one, and texts of any length are read whole;
+- a null text counts as an empty one;
+- texts of any length are read whole, so a task's memory grows with the longest one;
 - a null or repeated ``doc_id`` is allowed, and every input row gets a result of its own;
 - other columns pass through, except those named like a result column, which are replaced, and
   ``_doc`` and ``_work``, which the operators use themselves;

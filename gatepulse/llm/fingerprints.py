@@ -126,7 +126,7 @@ def _peel(tables: np.ndarray) -> _Entries:
     """Take out every digest that can be recovered, from all tables at once."""
     cells, flat = tables.shape[1], tables.reshape(-1)
     changed, found = np.arange(len(flat)), []
-    # Every round empties a cell of each table that it changes.
+    # Every pass empties a cell of each table that it changes.
     for _ in range(cells):
         changed = changed[np.abs(flat["count"][changed]) == 1]
         pure = changed[_checks(flat["digests"][changed]) == flat["checks"][changed]]

@@ -88,7 +88,7 @@ def with_fields(rows: DataFrame, value: Column, struct: pa.StructType) -> DataFr
 
 @contextmanager
 def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files as it ends. Its written result makes them needless."""
+    """Have Spark drop a query's shuffle files as it ends, for a query whose result is written."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

@@ -28,7 +28,7 @@ FEATURES = 2**FEATURE_BITS
 # A centroid takes 256 KiB, so this bounds the model that is collected and broadcast at 256 MiB.
 MAX_CENTROIDS = 1024
 
-_K_MEANS_ROUNDS = 8
+_K_MEANS_STEPS = 8
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 # Folds A to Z, and turns digits into zero bytes and the rest of ASCII into spaces.
 _FOLD = re.sub(rb"[0-9]", b"\0", re.sub(rb"[^0-9a-z\x80-\xff]", b" ", bytes(range(256)).lower()))
@@ -157,7 +157,7 @@ def _cluster(sample: pa.Table, idf: np.ndarray, clusters: int) -> pa.Table:
     texts = sample.sort_by("draw")["text"].combine_chunks()
     vectors = [vector for rows in chunks(texts) for vector in _vectors(texts[rows], idf)]
     homes = np.arange(len(vectors)) % clusters
-    for _ in range(_K_MEANS_ROUNDS):
+    for _ in range(_K_MEANS_STEPS):
         totals = np.zeros((clusters, FEATURES), np.float32)
         for home, vector in zip(homes, vectors, strict=True):
             totals[home, vector.features] += vector.weights

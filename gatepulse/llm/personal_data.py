@@ -75,15 +75,15 @@ def sanitise(
 
     Protected are e-mail addresses, IPv4 addresses, card numbers that pass the Luhn check, phone
     numbers in international form, and the given ``names``. Each is replaced by its kind, as in
-    ``[EMAIL]``. A term (a run of letters and digits, with A to Z folded) co-occurs with an entity in
-    the documents that have it within ``window`` terms. The estimate is trusted once the two have
+    ``[EMAIL]``. A term (a run of letters and digits, with A to Z folded) co-occurs with an entity
+    in the documents that have it within ``window`` terms. The estimate is trusted once the two have
     met in ``min_contexts`` different surroundings, so copies of one text prove nothing.
 
     A term whose disclosure reaches ``remove_from`` is removed from every text. One that reaches
     ``generalise_from`` is replaced by its entry in ``broader``, or else by its class: ``[NUMBER]``,
     ``[NAME]`` or ``[WORD]``.
 
-    A span has a ``kind`` (email, ip, card, phone, name, generalised or removed), and a ``start`` and
+    A span has a ``kind`` (email, ip, card, phone, name, generalised or removed), a ``start`` and
     an exclusive ``end`` in code points. Spans come in that order of kinds, then by start, and those
     of different kinds may overlap. A text without any is unchanged, and null stays null. Repeated
     rows count as documents, and each gets the same result.
@@ -134,7 +134,8 @@ def _entities(data: bytes, named: re.Pattern | None) -> list[_Span]:
         for match in form.finditer(data)
         if match[1] and _is_valid(kind, match[0])
     ]
-    return spans + [_Span("name", *match.span()) for match in (named.finditer(data) if named else ())]
+    names = named.finditer(data) if named else ()
+    return spans + [_Span("name", *match.span()) for match in names]
 
 
 def _may_have_entities(texts: pa.Array, named: re.Pattern | None) -> np.ndarray:
@@ -176,8 +177,8 @@ def _co_occurrences(mentions: DataFrame, min_contexts: int) -> DataFrame:
     pairs = met.groupBy("entity", "term").agg(
         F.count("*").alias("n_both"), F.count_distinct("context").alias("n_contexts")
     )
-    entities = mentions.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    return pairs.where(F.col("n_contexts") >= min_contexts).join(settle(entities, "entities"), "entity")
+    entities = settle(mentions.groupBy("entity").agg(F.count("*").alias("n_entity")), "entities")
+    return pairs.where(F.col("n_contexts") >= min_contexts).join(entities, "entity")
 
 
 def _term_sets(texts: pa.Array) -> list[np.ndarray]:

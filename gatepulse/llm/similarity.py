@@ -86,7 +86,7 @@ class JaccardJoin:
         return judged.where(F.col(WORK).isNull()).union(repeated).drop(WORK)
 
     def classes(self) -> DataFrame:
-        """One row per input row: ``doc_id``, and ``class_id``, the smallest id with the same set."""
+        """One row per input row: ``doc_id``, and ``class_id``, the smallest id with its set."""
         found = self._class_ids().enrich(self._members, "inner")
         return found.select(F.col(DOC)["doc_id"].alias("doc_id"), "class_id")
 
@@ -111,9 +111,9 @@ class JaccardJoin:
         width, threshold = self._width, self._threshold
         context = self._texts.sparkSession.sparkContext
         levels = context.broadcast(frequency_levels(self._texts, width))
-        further = dict.fromkeys(self._further_orders, pa.list_(pa.int32()))
-        result = pa.struct({"size": pa.int64(), "digest": pa.binary(), "prefix": _HASHES, **further})
-        profile = text_function(lambda t: _profile(t, width, threshold, levels.value, result), result)
+        fields = {"size": pa.int64(), "digest": pa.binary(), "prefix": _HASHES}
+        shape = pa.struct(fields | dict.fromkeys(self._further_orders, pa.list_(pa.int32())))
+        profile = text_function(lambda t: _profile(t, width, threshold, levels.value, shape), shape)
         profiles = self._texts.select(DOC, profile("text").alias(WORK)).select(DOC, f"{WORK}.*")
         return settle(profiles.withColumn("node", F.monotonically_increasing_id()), "profiles")
 
@@ -142,8 +142,8 @@ class JaccardJoin:
 
     def _star_pairs(self) -> DataFrame:
         """Each set (``a``) with the leaders (``b``) of its tokens."""
-        leaders = self._postings.groupBy("token").agg(*map(_of_leader, ["node", "size", "position"]))
-        leaders = settle(leaders, "leaders").alias("b")
+        leader = map(_of_leader, ["node", "size", "position"])
+        leaders = settle(self._postings.groupBy("token").agg(*leader), "leaders").alias("b")
         pairs = self._postings.alias("a").join(leaders, "token").where("a.node <> b.node")
         return pairs.where(self._can_reach()).selectExpr("a.node AS a", "b.node AS b").distinct()
 

@@ -100,15 +100,17 @@ def scan_filter(wanted: DataFrame, name: str) -> Column:
 
     A few values are listed, so that one stray value opens no range. Many give their bounds.
     """
-    column, data_type = F.col(name), dict(wanted.dtypes)[name]
-    # Texts travel as bytes, which keeps even those intact that aren't valid UTF-8.
-    values = wanted.select(column.cast("binary" if data_type == "string" else data_type)).dropna()
-    few = values.distinct().limit(_LISTED_VALUES + 1).collect()
-    if len(few) <= _LISTED_VALUES:
-        passes = column.isin(*(F.lit(value).cast(data_type) for (value,) in few))
+    column = F.col(name)
+    is_broken = F.bool_or(~F.is_valid_utf8(column.cast("string")))
+    figures = F.approx_count_distinct(name), F.min(name), F.max(name), is_broken
+    count, low, high, has_broken_text = wanted.agg(*figures).first()
+    if has_broken_text:
+        # Spark alters invalid UTF-8 when it hands a filter to the file reader.
+        return F.lit(True)
+    if count <= _LISTED_VALUES:
+        passes = column.isin([value for (value,) in wanted.select(name).distinct().collect()])
     else:
-        bounds = values.agg(F.min(name), F.max(name)).first()
-        passes = column.between(*(F.lit(value).cast(data_type) for value in bounds))
+        passes = column.between(low, high)
     return passes | column.isNull()
 
 

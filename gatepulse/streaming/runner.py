@@ -146,18 +146,19 @@ class Intake:
 
         records, landing = self._landed() if self.decoder else (self.stream(), [])
         updates = aggregate(records).writeStream.outputMode("update").foreachBatch(upsert)
-        return [self.start(updates, "aggregation", after=landing), *landing]
+        return [self.start(updates, after=landing), *landing]
 
     def _landed(self) -> tuple[DataFrame, list[StreamingQuery]]:
         table = AppendTable(self.spark, self.state_path("records"), self.decoder.record_schema)
         files.make_folder(self.spark, table.path)
         feed = TableFeed(table.path, table.schema, {"recursiveFileLookup": "true"})
-        return feed.stream(self.spark), self.each_batch(table.append, in_order=True)
+        landing = replace(self, checkpoint=f"{self.checkpoint}/landing")
+        return feed.stream(self.spark), landing.each_batch(table.append, in_order=True)
 
     def start(
-        self, writer: DataStreamWriter, name: str = "main", after: Sequence[StreamingQuery] = ()
+        self, writer: DataStreamWriter, after: Sequence[StreamingQuery] = ()
     ) -> StreamingQuery:
-        """Start one of the job's queries, with a checkpoint of its own.
+        """Start the query that records its progress in this intake's checkpoint.
 
         If it is to catch up and stop, it first waits for the queries ``after`` that feed it.
         """
@@ -168,7 +169,7 @@ class Intake:
         else:
             writer = writer.trigger(processingTime=f"{int(self.every * 1000)} milliseconds")
         with _starting, _defaults(self.spark, _STREAM_SETTINGS):
-            return writer.option("checkpointLocation", f"{self.checkpoint}/{name}").start()
+            return writer.option("checkpointLocation", f"{self.checkpoint}/main").start()
 
     def _rejects(self) -> AppendTable:
         return AppendTable(self.spark, f"{self.output}/quarantine", self.decoder.reject_schema)

@@ -52,42 +52,48 @@ def runs(rows, names, min_length, limit_ms):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(("min_length", "limit_ms"), [(1, 1), (2, 2000), (5, 1001)])
 @pytest.mark.parametrize("keys", [[], ["name"]], ids=["whole", "keyed"])
-def test_bursts(spark, keys, min_length, limit_ms):
-    rows = make_rows(min_length)
-    listed = list(bursts(rows, bool(keys), min_length, limit_ms))
-    ending = Counter(match[-1] for match in listed)
-    longest = {match[-1]: match for match in sorted(listed, key=len)}
-    held = Counter(row for match in listed for row in match)
-
-    source = frame(spark, SCHEMA, rows[::-1])
-    assert bag(burst_matches(source, keys, min_length, limit_ms)) == bag(
-        (*row, match[0][0], len(match), ending[row]) for row, match in longest.items()
-    )
-    assert bag(burst_members(source, keys, min_length, limit_ms)) == bag(
-        (*row, count) for row, count in held.items()
-    )
+def test_bursts(concurrently, spark, keys, min_length, limit_ms):
+    def check(keys, min_length, limit_ms):
+        rows = make_rows(min_length)
+        listed = list(bursts(rows, bool(keys), min_length, limit_ms))
+        ending = Counter(match[-1] for match in listed)
+        longest = {match[-1]: match for match in sorted(listed, key=len)}
+        held = Counter(row for match in listed for row in match)
+
+        source = frame(spark, SCHEMA, rows[::-1])
+        assert bag(burst_matches(source, keys, min_length, limit_ms)) == bag(
+            (*row, match[0][0], len(match), ending[row]) for row, match in longest.items()
+        )
+        assert bag(burst_members(source, keys, min_length, limit_ms)) == bag(
+            (*row, count) for row, count in held.items()
+        )
+
+    concurrently(check)
 
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize(
     ("names", "min_length", "limit_ms"), [("abc", 2, 1000), ("a", 1, 250), ("abcx", 4, 2001)]
 )
-def test_runs(spark, names, min_length, limit_ms):
-    rows = make_rows(limit_ms)
-    listed = list(runs(rows, set(names), min_length, limit_ms))
-    assert listed
-
-    found = find_name_runs(as_readings(spark, rows[::-1]), f"[{names}]", min_length, limit_ms)
-    matches, members = found.matches(), found.members()
-    assert bag(matches.select("first_seq", "last_seq", "next_seq", "run_length")) == bag(
-        (stretch[0][0], stretch[-1][0], after[0], len(stretch)) for stretch, after in listed
-    )
-    assert bag(members.select("seq", "match_count")) == bag(
-        Counter(row[0] for stretch, _ in listed for row in stretch).items()
-    )
-    assert bag(list_members(matches, members).select("first_seq", "last_seq", "seq")) == bag(
-        (stretch[0][0], stretch[-1][0], row[0]) for stretch, _ in listed for row in stretch
-    )
+def test_runs(concurrently, spark, names, min_length, limit_ms):
+    def check(names, min_length, limit_ms):
+        rows = make_rows(limit_ms)
+        listed = list(runs(rows, set(names), min_length, limit_ms))
+        assert listed
+
+        found = find_name_runs(as_readings(spark, rows[::-1]), f"[{names}]", min_length, limit_ms)
+        matches, members = found.matches(), found.members()
+        assert bag(matches.select("first_seq", "last_seq", "next_seq", "run_length")) == bag(
+            (stretch[0][0], stretch[-1][0], after[0], len(stretch)) for stretch, after in listed
+        )
+        assert bag(members.select("seq", "match_count")) == bag(
+            Counter(row[0] for stretch, _ in listed for row in stretch).items()
+        )
+        assert bag(list_members(matches, members).select("first_seq", "last_seq", "seq")) == bag(
+            (stretch[0][0], stretch[-1][0], row[0]) for stretch, _ in listed for row in stretch
+        )
+
+    concurrently(check)
 
 
 def test_streams_correct_their_matches_when_arrival_times_run_backwards(spark, tmp_path):

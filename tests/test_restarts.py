@@ -234,10 +234,14 @@ def test_result_is_unaffected_by_batches_and_crashes(
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_job_starts_before_any_input_has_arrived(spark, tmp_path, awkward_dir, name):
-    (tmp_path / "source").mkdir()
-    job = CASES[name].start(spark, str(tmp_path / "source"), str(tmp_path / "output"), awkward_dir)
-    assert job.wait().count() == 0
+def test_job_starts_before_any_input_has_arrived(
+    concurrently, spark, tmp_path_factory, awkward_dir, name
+):
+    def check(name):
+        source, output = (str(tmp_path_factory.mktemp(f"{name}-{n}")) for n in ("source", "output"))
+        assert CASES[name].start(spark, source, output, awkward_dir).wait().count() == 0
+
+    concurrently(check)
 
 
 @pytest.mark.parametrize("name", ["reading_index", "sliding_stats", "sessions", "band_totals"])

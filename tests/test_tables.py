@@ -8,8 +8,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from gatepulse import workspace
-from gatepulse.sinks.tables import AppendTable, KeyedTable, latest_run, read_table, write_run
+from gatepulse import schemas, workspace
+from gatepulse.sinks.tables import (
+    AppendTable,
+    KeyedTable,
+    latest_run,
+    read_table,
+    scan_filter,
+    write_run,
+)
 from tests.support import bag, frame
 
 
@@ -76,6 +83,23 @@ def test_a_lower_version_never_replaces_a_higher_one(spark, tmp_path, file_forma
     assert bag(table.read()) == bag(read_table(spark, str(tmp_path))) == bag([("k", 9)])
 
 
+BROKEN_TEXT = "concat(string(X'FF'), id)"
+
+
+@pytest.mark.parametrize("key", ["id", "concat('é', id)", BROKEN_TEXT])
+@pytest.mark.parametrize("wanted", [0, 3, 700])
+def test_a_scan_is_narrowed_to_the_wanted_keys_and_loses_none(spark, tmp_path, key, wanted):
+    def keyed(numbers):
+        return numbers.selectExpr(f"{key} AS key", "id")
+
+    rows, chosen = keyed(spark.range(5000)), keyed(spark.range(1000, 1000 + 2 * wanted, 2))
+    table = KeyedTable(spark, str(tmp_path), schemas.of(rows), ["key"])
+    table.upsert(rows, 0)
+    assert bag(table.read(keys_of=chosen).select("id")) == bag(chosen.select("id"))
+    scanned = rows.where(scan_filter(chosen, "key")).count()
+    assert scanned == 5000 if wanted and key == BROKEN_TEXT else wanted <= scanned <= 3 * wanted
+
+
 def test_a_keyed_table_refuses_rows_of_another_layout(spark, tmp_path):
     KeyedTable(spark, str(tmp_path), "id bigint", ["id"]).upsert(spark.range(1), 0)
     with pytest.raises(ValueError, match="another table"):

@@ -146,7 +146,8 @@ EXAMPLES = {
 
 
 def folder_with(tmp_path_factory, tables):
-    return write_tables(tmp_path_factory.mktemp("example"), dict.fromkeys(TABLE_SCHEMAS, ()) | tables)
+    all_tables = dict.fromkeys(TABLE_SCHEMAS, ()) | tables
+    return write_tables(tmp_path_factory.mktemp("example"), all_tables)
 
 
 @pytest.mark.parametrize("query", EXAMPLES, ids=lambda query: query.__name__)

@@ -44,10 +44,12 @@ PART_ROWS = 1024
 _CONTEXTS_PER_BATCH = 16_384
 
 _SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
-_ANCHORS = pa.schema({DOC: DOC_TYPE, "position": pa.int64(), "anchor": pa.int64()})
+_ANCHORS = pa.schema({DOC: DOC_TYPE, **dict.fromkeys(["position", "anchor", "end"], pa.int64())})
 _CONTEXTS = pa.schema(
     {
-        **{field.name: field.type for field in _ANCHORS},
+        DOC: DOC_TYPE,
+        "position": pa.int64(),
+        "anchor": pa.int64(),
         "parts": pa.int64(),
         "leads": pa.bool_(),
         "words_before": pa.int64(),
@@ -75,6 +77,7 @@ class _Anchors(NamedTuple):
     # The context of an anchor: the words of all the windows that picked it.
     context_starts: np.ndarray
     context_ends: np.ndarray
+    context_hashes: np.ndarray
 
 
 def remove_repeats(docs: DataFrame, min_words: int = 35, seed_words: int = 12) -> DataFrame:
@@ -94,12 +97,13 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, seed_words: int = 12) -
     sizes = min_words, min(seed_words, min_words)
     texts = docs.select(document_key(), "text")
     anchors = settle(expand_texts(texts, lambda c: _anchor_rows(c, *sizes), _ANCHORS), "anchors")
-    seeded = texts.join(settle(_seeds(anchors), "seeds"), DOC)
+    seeded = texts.join(settle(_seeds(anchors.where("anchor IS NOT NULL")), "seeds"), DOC)
     contexts = expand_texts(seeded, lambda chunk: _context_rows(chunk, *sizes), _CONTEXTS)
     extended = _by_anchor(contexts).mapInArrow(
         lambda batches: _extend_all(batches, *sizes), from_arrow_schema(_EXTENDED)
     )
-    repeats = _maximal(_matches(settle(extended, "matches")))
+    loops = anchors.where("anchor IS NULL").select(DOC, "position", "end")
+    repeats = _maximal(_matches(settle(extended, "matches")).union(loops))
     cut = text_function(_cut, _RESULT)
     return with_fields(attach(docs, repeats), cut("text", WORK), _RESULT)
 
@@ -107,7 +111,8 @@ def remove_repeats(docs: DataFrame, min_words: int = 35, seed_words: int = 12) -
 def _winnow(words: Words, min_words: int, seed_words: int) -> _Anchors:
     _, windows = words.windows(min_words)
     starts = np.arange(max(len(words.starts) - seed_words + 1, 0))
-    hashes = RollingHash(words.hashes()).of(starts, starts + seed_words)
+    rolling = RollingHash(words.hashes())
+    hashes = rolling.of(starts, starts + seed_words)
     # With the position in the low bits, a sliding minimum finds the leftmost lowest hash.
     lowest = hashes >> 32 << 32 | starts.view(np.uint64)
     covered, choices = 1, min_words - seed_words + 1
@@ -118,18 +123,32 @@ def _winnow(words: Words, min_words: int, seed_words: int) -> _Anchors:
     picked = (lowest[windows] & 0xFFFFFFFF).view(np.int64)
     is_first = starts_run(picked)
     is_last = np.roll(is_first, -1)
-    anchors = picked[is_first]
-    return _Anchors(hashes[anchors], anchors, windows[is_first], windows[is_last] + min_words)
+    anchors, contexts = picked[is_first], (windows[is_first], windows[is_last] + min_words)
+    return _Anchors(hashes[anchors], anchors, *contexts, rolling.of(*contexts))
 
 
 def _anchor_rows(chunk: pa.RecordBatch, min_words: int, seed_words: int) -> Iterator[dict]:
+    """The anchors, then the loops: stretches in which one context follows itself again and again.
+
+    A loop is a repeat as it stands, from ``position`` to ``end``, so only its first anchor is sent.
+    """
     words = Words(chunk["text"])
     anchors = _winnow(words, min_words, seed_words)
     rows = np.searchsorted(words.bounds, anchors.words, "right") - 1
+    is_first, origins = starts_run(rows, anchors.context_hashes), words.bounds[rows]
+    yield {
+        DOC: chunk[DOC].take(rows[is_first]),
+        "position": (anchors.words - origins)[is_first],
+        "anchor": anchors.hashes[is_first].view(np.int64),
+        "end": pa.nulls(is_first.sum(), pa.int64()),
+    }
+    is_last = np.roll(is_first, -1)
+    opens, closes = is_first & ~is_last, is_last & ~is_first
     yield {
-        DOC: chunk[DOC].take(rows),
-        "position": anchors.words - words.bounds[rows],
-        "anchor": anchors.hashes.view(np.int64),
+        DOC: chunk[DOC].take(rows[opens]),
+        "position": (anchors.context_starts - origins)[opens],
+        "anchor": pa.nulls(opens.sum(), pa.int64()),
+        "end": (anchors.context_ends - origins)[closes],
     }
 
 
@@ -142,8 +161,8 @@ def _seeds(anchors: DataFrame) -> DataFrame:
         F.ceil(F.col("n") / PART_ROWS).alias("parts"),
         (draw == F.col("leader")).alias("leads"),
     )
-    shared = anchors.join(counted.where("n > 1"), "anchor").select(DOC, seed.alias("seed"))
-    return shared.groupBy(DOC).agg(F.collect_set("seed").alias("seeds"))
+    shared = anchors.join(settle(counted.where("n > 1"), "shared-anchors"), "anchor")
+    return shared.groupBy(DOC).agg(F.collect_set(seed).alias("seeds"))
 
 
 def _context_rows(chunk: pa.RecordBatch, min_words: int, seed_words: int) -> Iterator[dict]:

@@ -37,6 +37,15 @@ _OBJECT = pa.struct({"fields": pa.map_(pa.string(), pa.string()), "strings": pa.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def may_exceed_limits(text: Column) -> Column:
+    return F.octet_length(text) >= SHORTEST_AT_RISK
+
+
+def unparsed() -> Column:
+    """A null of the type that ``parse_long_object`` gives, for a plan that does without Python."""
+    return F.lit(None).cast(from_arrow_type(_OBJECT))
+
+
 def parse_long_object(text: Column, first_try: Column) -> Column:
     """Read the long texts whose ``first_try`` is null again; null for all others and non-objects.
 
@@ -51,7 +60,7 @@ def parse_long_object(text: Column, first_try: Column) -> Column:
         objects = [each and _read(each.decode(errors="replace")) for each in encoded]
         return pa.array(objects, _OBJECT)
 
-    at_risk = first_try.isNull() & (F.octet_length(text) >= SHORTEST_AT_RISK)
+    at_risk = first_try.isNull() & may_exceed_limits(text)
     return F.arrow_udf(parse, from_arrow_type(_OBJECT))(F.when(at_risk, text))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gatepulse import schemas
 from gatepulse.functions import json, times
-from gatepulse.functions.long_json import parse_long_object
+from gatepulse.functions.long_json import may_exceed_limits, parse_long_object, unparsed
 from gatepulse.functions.text import comma_fields, strict_integer, tokens, trimmed
 from gatepulse.operators.rows import evaluate_once
 from gatepulse.workspace import reusable
@@ -18,6 +18,8 @@ from gatepulse.workspace import reusable
 # The level that a meter reports when all is well. Meters may leave it out.
 NORMAL_LEVEL = 220
 
+_UNSURE = "unsure"
+
 
 @dataclass(frozen=True)
 class Decoder:
@@ -28,6 +30,8 @@ class Decoder:
     raw_schema: str
     record_schema: str
     reject_schema: str
+    # A cheaper form of ``check``, which gives the few rows that it can't judge the reason _UNSURE.
+    quick_check: Callable[[DataFrame], DataFrame] | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -50,11 +54,19 @@ class Decoder:
     def split(self, raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Records and rejects from a single decoding pass, kept for reuse."""
         of_records = schemas.column_names(self.record_schema)
-        of_rejects = (
+        of_rejects = [
             F.when(F.isnotnull("reason"), F.col(name)).alias(name)
             for name in self.columns[len(of_records) :]
-        )
-        kept = reusable(self.check(raw).select(*of_records, *of_rejects), "decoded")
+        ]
+
+        def keep(checked: DataFrame) -> DataFrame:
+            return reusable(checked.select(*of_records, *of_rejects), "decoded")
+
+        kept = keep((self.quick_check or self.check)(raw))
+        is_unsure = F.col("reason").eqNullSafe(_UNSURE)
+        if self.quick_check and kept.where(is_unsure).count():
+            unsure = kept.where(is_unsure).select([n for n in raw.columns if n in kept.columns])
+            kept = kept.where(~is_unsure).union(keep(self.check(unsure)))
         return self._records(kept), self._rejects(kept)
 
     def _records(self, checked: DataFrame) -> DataFrame:
@@ -68,7 +80,7 @@ def _first_fault(**faults: Column) -> Column:
     return F.coalesce(*(F.when(applies, reason) for reason, applies in faults.items()))
 
 
-def _check_messages(messages: DataFrame) -> DataFrame:
+def _check_messages(messages: DataFrame, reads_long: bool = True) -> DataFrame:
     """A payload is a JSON object with a string ``name`` and integers ``age``, ``temp`` and ``ct``.
 
     Integers may be quoted. An absent or null name is null, and such a number is 0.
@@ -77,8 +89,9 @@ def _check_messages(messages: DataFrame) -> DataFrame:
     fields = ("name", "age", "temp", "ct")
     name, age, temp, ct = (F.coalesce(body[each], long_body["fields"][each]) for each in fields)
     parsed = evaluate_once(messages, _body=json.parse_object(payload, fields))
+    second_try = parse_long_object(payload, body) if reads_long else unparsed()
     typed = evaluate_once(
-        parsed.withColumn("_long_body", parse_long_object(payload, body)),
+        parsed.withColumn("_long_body", second_try),
         age=strict_integer(F.coalesce(age, F.lit("0")), "int", signs="-"),
         temp=strict_integer(F.coalesce(temp, F.lit("0")), "int", signs="-"),
         ct=strict_integer(F.coalesce(ct, F.lit("0")), "bigint", signs="-"),
@@ -97,6 +110,13 @@ def _check_messages(messages: DataFrame) -> DataFrame:
     return typed.withColumns({"name": name, "reason": reason}).drop("_body", "_long_body")
 
 
+def _check_messages_quickly(messages: DataFrame) -> DataFrame:
+    """Stay in the JVM, and leave open the payloads that may have failed only for their size."""
+    is_unsure = (F.col("reason") == "not_object") & may_exceed_limits(F.col("payload"))
+    checked = _check_messages(messages, reads_long=False)
+    return checked.withColumn("reason", F.when(is_unsure, _UNSURE).otherwise(F.col("reason")))
+
+
 def _check_salary_lines(lines: DataFrame) -> DataFrame:
     """``country,name,yyyyMMddHHmmss,salary``, in UTC. Nothing is trimmed or quoted."""
     country, name, time, salary = comma_fields(F.col("line"), 4)
@@ -150,6 +170,7 @@ MESSAGE_DECODER = Decoder(
     raw_schema=schemas.MESSAGES,
     record_schema=f"{schemas.READING}, {schemas.MESSAGE_ORIGIN}, received_at timestamp",
     reject_schema=f"seq bigint, {schemas.MESSAGE_ORIGIN}, payload string, reason string",
+    quick_check=_check_messages_quickly,
 )
 SALARY_DECODER = Decoder(
     _check_salary_lines,

@@ -63,9 +63,10 @@ def as_messages(spark, payloads):
 
 def decoded(spark, payloads):
     messages = as_messages(spark, payloads)
-    records = MESSAGE_DECODER.records(messages).select(*schemas.READING_COLUMNS)
-    outcomes = {row[0]: row[1:] for row in bag(records)}
-    outcomes |= dict(bag(MESSAGE_DECODER.rejects(messages).select("seq", "reason")).keys())
+    records, rejects = map(bag, MESSAGE_DECODER.split(messages))
+    assert records == bag(MESSAGE_DECODER.records(messages))
+    assert rejects == bag(MESSAGE_DECODER.rejects(messages))
+    outcomes = {row[0]: row[1:5] for row in records} | {row[0]: row[-1] for row in rejects}
     return [outcomes[seq] for seq in range(len(payloads))]
 
 

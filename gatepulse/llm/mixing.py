@@ -2,7 +2,8 @@
 
 Documents are put in a random order within their source by a hash. Prefix sums of their sizes along
 that order tell where the budget ends. The hash space is cut into ranges that are sorted and summed
-separately, so a source of any size is spread over the cluster.
+separately, so a source of any size is spread over the cluster. Only keys and sizes are sorted: the
+texts stay where they are, and each compares its key with the one on its source's cut.
 """
 
 from __future__ import annotations
@@ -75,31 +76,61 @@ def plan_mix(
     """
     if share < 0 or max_epochs <= 0:
         raise ValueError("The share can't be negative, and max_epochs must be positive.")
-    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tokens = F.greatest((word_count("text") if size is None else size).cast("bigint"), F.lit(0))
-    key = F.xxhash64(F.lit(seed), "doc_id", "text")
-    key_range = F.shiftright(key, 64 - (tasks * _RANGES_PER_TASK).bit_length())
-    keyed = docs.drop(WORK).withColumns(
-        {"size": tokens, DOC: F.struct("source", key_range.alias("range"))}
-    )
-
-    ranges = settle(keyed.groupBy(DOC).agg(F.sum("size").alias("size")), "mix-ranges")
-    ranges = ranges.withColumn("source", F.col(DOC)["source"])
-    sources = settle(ranges.groupBy("source").agg(F.sum("size").alias("source_size")), "sources")
-    targets = _targets(settle(weighting(sources), "weights"), share, max_epochs)
-    earlier_ranges = _sum_before(Window.partitionBy("source").orderBy(F.col(DOC)["range"]))
-    ranges = ranges.select(DOC, earlier_ranges.alias("before"))
-    ranges = ranges.join(targets, F.col(DOC)["source"].eqNullSafe(targets["source"]))
-    facts = ranges.select(DOC, F.struct("before", "source_size", "target").alias(WORK))
-
-    work = F.col(WORK)
-    before = work["before"] + _sum_before(Window.partitionBy(DOC).orderBy(key, "doc_id", "size"))
-    budget = F.round(work["target"]).cast("bigint")
-    epoch = F.greatest(work["source_size"], F.lit(1))
-    last_epoch = F.least(F.greatest(budget % epoch - before, F.lit(0)), "size")
-    taken = F.call_function("div", budget, epoch) * F.col("size") + last_epoch
-    results = {"source_size": work["source_size"], "target": work["target"], "taken": taken}
-    return keyed.join(sized(facts, DOC), DOC).withColumns(results).drop(DOC, WORK)
+    key, cut = F.xxhash64(F.lit(seed), "doc_id", "text"), F.col(WORK)
+    # In a struct, the null source joins like any other.
+    docs = docs.drop(WORK).withColumn(DOC, F.struct("source"))
+    draws = docs.select(DOC, key.alias("key"), tokens.alias("size")).groupBy(DOC, "key")
+    draws = settle(draws.agg(F.sum("size").alias("size"), F.count("*").alias("rows")), "mix-keys")
+    sources = draws.groupBy(f"{DOC}.source").agg(F.sum("size").alias("source_size"))
+    targets = _targets(settle(weighting(settle(sources, "sources")), "weights"), share, max_epochs)
+    cuts = sized(_cuts(draws, targets), DOC)
+
+    placed = docs.join(cuts, DOC)
+    if not cuts.where(cut["rows"] > 1).isEmpty():
+        is_tied = key.eqNullSafe(cut["key"]) & (cut["rows"] > 1)
+        placed = placed.where(~is_tied).union(_share_cut(placed.where(is_tied), tokens))
+    own = F.col("size")
+    on_cut = F.least(F.greatest(cut["left"], F.lit(0)), own)
+    last_epoch = F.when(key < cut["key"], own).when(key == cut["key"], on_cut).otherwise(0)
+    taken = cut["epochs"] * own + last_epoch
+    results = {"source_size": cut["source_size"], "target": cut["target"], "taken": taken}
+    return placed.withColumn("size", tokens).withColumns(results).drop(DOC, WORK)
+
+
+def _cuts(draws: DataFrame, targets: DataFrame) -> DataFrame:
+    """Per source: its full ``epochs``, and the ``key`` at which the last one ends.
+
+    ``left`` tokens remain for the ``rows`` with that key. A source without tokens has no key.
+    """
+    budget, epoch = "bigint(round(target))", "greatest(source_size, 1)"
+    shares = f"{budget} div {epoch} AS epochs", f"{budget} % {epoch} AS rest"
+    budgets = targets.selectExpr(f"struct(source) AS {DOC}", "source_size", "target", *shares)
+    summed = _prefix_sums(draws).join(budgets.select(DOC, "rest"), DOC)
+    ends = summed.where("before <= rest AND rest < before + size")
+    cuts = budgets.join(ends.selectExpr(DOC, "key", "rows", "rest - before AS left"), DOC, "left")
+    return cuts.select(DOC, F.struct(*cuts.drop(DOC, "rest").columns).alias(WORK))
+
+
+def _share_cut(tied: DataFrame, tokens: Column) -> DataFrame:
+    """Give repeated rows on a cut keys of their own, and each what the earlier ones have left."""
+    key = F.xxhash64(F.monotonically_increasing_id()).alias("key")
+    rows = tied.select(F.struct("*").alias("row"), DOC, key, tokens.alias("size"))
+    left = F.col("row")[WORK]["left"] - F.col("before")
+    summed = _prefix_sums(settle(rows, "tied-rows"))
+    return summed.withColumn("row", F.col("row").withField(f"{WORK}.left", left)).select("row.*")
+
+
+def _prefix_sums(draws: DataFrame) -> DataFrame:
+    """Add ``before``, the total ``size`` of the source's rows with a lower ``key``."""
+    tasks = int(draws.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bits = (tasks * _RANGES_PER_TASK).bit_length()
+    ranged = draws.withColumn("range", F.shiftright("key", 64 - bits))
+    ranges = ranged.groupBy(DOC, "range").agg(F.sum("size").alias("size"))
+    earlier_ranges = _sum_before(Window.partitionBy(DOC).orderBy("range")).alias("before")
+    in_range = _sum_before(Window.partitionBy(DOC, "range").orderBy("key"))
+    offset = ranged.join(ranges.select(DOC, "range", earlier_ranges), [DOC, "range"])
+    return offset.withColumn("before", F.col("before") + in_range)
 
 
 def _sum_before(window) -> Column:
@@ -135,8 +166,10 @@ def mix_documents(
     The rows are those of ``plan_mix``. The text on a source's cut ends after its last taken word.
     Documents without words are never taken.
     """
-    plan = plan_mix(docs, weighting, share, max_epochs, seed=seed).where("taken > 0")
-    reads = plan.withColumn("epoch", F.explode(F.expr("sequence(0L, (taken - 1) div size)")))
+    plan = plan_mix(docs, weighting, share, max_epochs, seed=seed)
+    # A filter on ``taken`` would be pushed down, and count the words a second time.
+    epochs = F.expr("CASE WHEN taken > 0 THEN sequence(0L, (taken - 1) div size) END")
+    reads = plan.withColumn("epoch", F.explode(epochs))
     wanted = F.col("taken") - F.col("epoch") * F.col("size")
     # Only the few texts that are cut are passed to Python.
     to_cut = F.when(wanted < F.col("size"), F.col("text"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from random import Random
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gatepulse.llm.mixing import mix_documents, named_weights, plan_mix
 from tests.llm import models
-from tests.llm.corpus import prose
+from tests.llm.corpus import prose, with_clashing_columns
 from tests.support import bag, frame
 
 WEIGHTS = {"hot": 1, "small": 6, "tiny": 3, None: 2, "unwanted": 0, "blank": 4}
@@ -60,6 +61,24 @@ def test_the_mixed_corpus_holds_exactly_the_taken_words(docs, rows):
     assert 1 <= sum(row.text != rows[row.doc_id][1] for row in mixed) <= 2
 
 
+def test_repeated_rows_on_a_cut_share_what_is_left(shuffling_spark):
+    rows = [(1, "a b c d e f g", "web")] * 300 + [(None, "h i j k l m n o", None)] * 50
+    docs = frame(shuffling_spark, "doc_id bigint, text string, source string", rows)
+    plan = plan_mix(with_clashing_columns(docs), named_weights({"web": 3, None: 1}))
+    # The targets are 1,875 = 267 * 7 + 6 words, and 625 = 400 + 28 * 8 + 1 words.
+    of_web = [("web", 7, 267), ("web", 6, 1), ("web", 0, 32)]
+    of_none = [(None, 16, 28), (None, 9, 1), (None, 8, 21)]
+    assert bag(plan.groupBy("source", "taken").count()) == bag(of_web + of_none)
+
+
+def test_mixing_moves_no_text_and_counts_its_words_once(docs, capsys):
+    mix_documents(docs.where("doc_id > 0"), named_weights(WEIGHTS)).explain()
+    plan = capsys.readouterr().out
+    assert not re.search(r"\b(Exchange|Sort)\b", plan)
+    # One call counts the words, and the other shortens the texts on a cut.
+    assert plan.count("ArrowEvalPython") == 2
+
+
 @pytest.mark.parametrize("weight", [-1, float("inf"), float("nan")])
 def test_impossible_weights_are_refused(weight):
     with pytest.raises(ValueError, match="finite and not negative"):

@@ -72,6 +72,44 @@ def pack_sequences(
     return packed.unionByName(pieces.where("size = 0").select(*_PIECE), allowMissingColumns=True)
 
 
+def build_sequences(
+    docs: DataFrame,
+    tokens: Column,
+    padding: int,
+    costs: Mapping[int, float] | None = None,
+    shard_pieces: int = SHARD_PIECES,
+) -> DataFrame:
+    """The training sequences themselves, for ``tokens``, an array of each document's token ids.
+
+    A row has the ``sequence_id``, the ``input_ids``, filled up with ``padding`` to a permitted
+    length, and its ``pieces`` in order, from which an attention mask follows: each is the
+    ``length`` tokens from ``start`` on of the document ``doc_id``, and lies at ``position``.
+
+    Every row is packed, whether its id is null or repeats; one without tokens is in no sequence.
+    No other column is returned. Reruns agree as long as the input is partitioned alike.
+    """
+    costs = dict(training_costs() if costs is None else costs)
+    rows = docs.select(F.col("doc_id").alias("origin"), tokens.cast("array<int>").alias("ids"))
+    rows = settle(rows.withColumn("doc_id", F.monotonically_increasing_id()), "token-ids")
+    rows = rows.where("size(ids) > 0")
+    places = pack_sequences(rows, costs, F.size("ids"), shard_pieces)
+
+    longest = max(costs)
+    starts = f"sequence(0, size(ids) - 1, {longest})"
+    cut = f"transform({starts}, start -> struct(start, slice(ids, start + 1, {longest}) AS ids))"
+    pieces = rows.selectExpr("doc_id", "origin", f"inline({cut})").join(places, ["doc_id", "start"])
+    piece = F.struct("position", F.col("origin").alias("doc_id"), "start", "length", "ids")
+    sequences = pieces.groupBy("sequence_id", "capacity", "filled").agg(
+        F.sort_array(F.collect_list(piece)).alias("pieces")
+    )
+    unused = F.array_repeat(F.lit(padding), F.expr("int(capacity - filled)"))
+    return sequences.select(
+        "sequence_id",
+        F.concat(F.flatten("pieces.ids"), unused).alias("input_ids"),
+        F.transform("pieces", lambda each: each.dropFields("ids")).alias("pieces"),
+    )
+
+
 def _pack_shard(pieces: pa.Table, costs: Mapping[int, float]) -> pa.Table:
     order = [("length", "descending"), *((name, "ascending") for name in _PIECE[:-1])]
     pieces = pieces.sort_by(order)

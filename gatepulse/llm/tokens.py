@@ -1,0 +1,59 @@
+"""Token ids under a ready-made vocabulary, for mixing and packing in a model's own units."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
+
+from gatepulse.llm.arrays import split_at
+from gatepulse.llm.frames import text_function
+from gatepulse.llm.words import text_bytes
+
+# The vocabulary is broadcast, so executors needn't see its file.
+MAX_VOCABULARY_BYTES = 64 * 1024 * 1024
+
+_IDS = pa.list_(pa.int32())
+_Encoder = Callable[[list[str]], list[list[int]]]
+
+
+def token_ids(text: Column | str, vocabulary: str | Path, end: int | None = None) -> Column:
+    """The token ids of each whole text, followed by the id ``end`` if one is given.
+
+    ``vocabulary`` is a local ``.json`` file of the tokenizers library or a SentencePiece
+    ``.model``. The spelling of a special token in a text is ordinary text. A null or empty text
+    has no ids, not even ``end``, and bytes that aren't UTF-8 count as U+FFFD.
+    """
+    path = Path(vocabulary)
+    load = {".json": _json_encoder, ".model": _piece_encoder}.get(path.suffix)
+    if load is None or path.stat().st_size > MAX_VOCABULARY_BYTES:
+        raise ValueError(f"{path} is not a .json or .model vocabulary of at most 64 MiB.")
+    content = SparkSession.active().sparkContext.broadcast(path.read_bytes())
+    ending, encode = [] if end is None else [end], None
+
+    def compute(texts: pa.Array) -> pa.Array:
+        nonlocal encode
+        encode = encode or load(content.value)
+        decoded = [data.decode(errors="replace") for data in split_at(*text_bytes(texts))]
+        return pa.array([ids + ending if ids else [] for ids in encode(decoded)], _IDS)
+
+    return text_function(compute, _IDS)(text)
+
+
+def _json_encoder(content: bytes) -> _Encoder:
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_buffer(content)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return lambda texts: [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def _piece_encoder(content: bytes) -> _Encoder:
+    from sentencepiece import SentencePieceProcessor
+
+    processor = SentencePieceProcessor(model_proto=content)
+    return lambda texts: processor.encode(texts, num_threads=1)

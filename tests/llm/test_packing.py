@@ -9,7 +9,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from gatepulse.llm.packing import best_fit, cheapest_length, pack_sequences, training_costs
+from gatepulse.llm.packing import (
+    best_fit,
+    build_sequences,
+    cheapest_length,
+    pack_sequences,
+    training_costs,
+)
+from tests.llm.corpus import with_clashing_columns
 from tests.support import bag, frame
 
 COSTS = {4: 6.0, 10: 10.0, 20: 25.0}
@@ -53,6 +60,25 @@ def test_every_token_is_placed_once_with_little_padding(spark):
     assert bag(again) == bag(packed)
 
 
+def test_sequences_hold_every_token_once_and_then_padding(shuffling_spark):
+    rng = Random(3)
+    rows = [(at, rng.choices(range(99), k=rng.randrange(50))) for at in range(200)]
+    rows += [(7, [1, 2, 3])] * 80 + [(7, [4, 5, 6]), (None, [9] * 41), (None, None), (-1, [])]
+    docs = shuffling_spark.createDataFrame(rows, "doc_id bigint, ids array<int>")
+    docs, found = with_clashing_columns(docs), []
+    for _, ids, pieces in build_sequences(docs, F.col("ids"), -1, COSTS, 100).collect():
+        *positions, filled = accumulate((piece.length for piece in pieces), initial=0)
+        assert [piece.position for piece in pieces] == positions
+        assert ids[filled:] == [-1] * (cheapest_length(filled, COSTS) - filled)
+        found += [(doc_id, start, *ids[at : at + length]) for at, doc_id, start, length in pieces]
+    assert bag(found) == bag(
+        (doc_id, start, *ids[start : start + 20])
+        for doc_id, ids in rows
+        for start in range(0, len(ids or ()), 20)
+    )
+    assert build_sequences(docs.limit(0), F.col("ids"), -1).isEmpty()
+
+
 @pytest.mark.parametrize("costs", [{}, {0: 1.0}])
 def test_impossible_lengths_are_refused(spark, costs):
     with pytest.raises(ValueError, match="positive sequence lengths"):

@@ -47,6 +47,18 @@ FORMS = {
     "card": re.compile(rb"([0-9](?:[ -]?[0-9])++)"),
     "phone": re.compile(rb"(\+[0-9][ ().0-9-]+[0-9])"),
 }
+# Numbers that stand side by side run together, and then are too long for those forms. Within such a
+# run, a card is known by its issuer's first digits and its usual grouping, and a phone by its plus.
+_IN_A_RUN = {
+    "card": re.compile(
+        rb"""(?<![0-9]) (?=[3-6]|2[2-7]) (?=(
+            [0-9]{13,19} | [0-9]{4} (?:[ -][0-9]{4}){3} | [0-9]{4} [ -][0-9]{6} [ -][0-9]{4,5}
+        ) (?![0-9]))""",
+        re.VERBOSE,
+    ),
+    "phone": re.compile(rb"(\+[0-9](?:[ ().-]{0,2}[0-9]){8,14})(?![0-9])"),
+}
+_RUN = re.compile(rb"[+0-9][ ().0-9-]{9,}")
 _NOT_DIGITS = bytes(byte for byte in range(256) if not bytes([byte]).isdigit())
 
 _MENTIONS = pa.schema({"entity": pa.binary(), "terms": pa.list_(pa.int64())})
@@ -75,18 +87,20 @@ def sanitise(
 
     Protected are e-mail addresses, IPv4 addresses, card numbers that pass the Luhn check, phone
     numbers in international form, and the given ``names``. Each is replaced by its kind, as in
-    ``[EMAIL]``. A term (a run of letters and digits, with A to Z folded) co-occurs with an entity
-    in the documents that have it within ``window`` terms. The estimate is trusted once the two have
-    met in ``min_contexts`` different surroundings, so copies of one text prove nothing.
+    ``[EMAIL]``. A card or phone number that runs into other digits is of the kind ``number``.
+
+    A term (a run of letters and digits, with A to Z folded) co-occurs with an entity in the
+    documents that have it within ``window`` terms. The estimate is trusted once the two have met in
+    ``min_contexts`` different surroundings, so copies of one text prove nothing.
 
     A term whose disclosure reaches ``remove_from`` is removed from every text. One that reaches
     ``generalise_from`` is replaced by its entry in ``broader``, or else by its class: ``[NUMBER]``,
     ``[NAME]`` or ``[WORD]``.
 
-    A span has a ``kind`` (email, ip, card, phone, name, generalised or removed), a ``start`` and
-    an exclusive ``end`` in code points. Spans come in that order of kinds, then by start, and those
-    of different kinds may overlap. A text without any is unchanged, and null stays null. Repeated
-    rows count as documents, and each gets the same result.
+    A span has a ``kind`` (email, ip, card, phone, number, name, generalised or removed), a
+    ``start`` and an exclusive ``end`` in code points. Spans come in that order of kinds, then by
+    start. Numbers and spans of different kinds may overlap. A text without any is unchanged, and
+    null stays null. Repeated rows count as documents, and each gets the same result.
     """
     if not 0 < generalise_from <= remove_from or window < 1:
         raise ValueError("Need 0 < generalise_from <= remove_from, and a positive window.")
@@ -135,7 +149,21 @@ def _entities(data: bytes, named: re.Pattern | None) -> list[_Span]:
         if match[1] and _is_valid(kind, match[0])
     ]
     names = named.finditer(data) if named else ()
-    return spans + [_Span("name", *match.span()) for match in names]
+    return [*spans, *_run_together(data, spans), *(_Span("name", *each.span()) for each in names)]
+
+
+def _run_together(data: bytes, known: Sequence[_Span]) -> list[_Span]:
+    """The card and phone numbers inside longer runs of digits, apart from the ``known`` spans."""
+    rest = bytearray(data)
+    for _, start, end in known:
+        rest[start:end] = bytes(end - start)
+    return sorted(
+        _Span("number", *match.span(1))
+        for run in _RUN.finditer(rest)
+        for kind, form in _IN_A_RUN.items()
+        for match in form.finditer(rest, *run.span())
+        if _is_valid(kind, match[1])
+    )
 
 
 def _may_have_entities(texts: pa.Array, named: re.Pattern | None) -> np.ndarray:
@@ -162,7 +190,7 @@ def _mentions(chunk: pa.RecordBatch, named: re.Pattern | None, window: int) -> I
         starts, _, hashes = _free_terms(texts[row : row + 1], spans)
         near = defaultdict(list)
         for kind, start, end in spans:
-            noise = _NOT_DIGITS if kind in ("card", "phone") else b""
+            noise = _NOT_DIGITS if kind in ("card", "phone", "number") else b""
             at = starts.searchsorted(start)
             value = data[start:end].lower().translate(None, noise)
             near[value].append(hashes[max(at - window, 0) : at + window])

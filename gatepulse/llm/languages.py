@@ -8,7 +8,7 @@ the highest cosine names the language, and a text that is far even from that one
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +27,8 @@ FEATURE_BITS = 16
 FEATURES = 2**FEATURE_BITS
 # A centroid takes 256 KiB, so this bounds the model that is collected and broadcast at 256 MiB.
 MAX_CENTROIDS = 1024
+# A score within this many standard deviations of the usual one is never a reason for rejection.
+USUAL_DEVIATIONS = 4
 
 _K_MEANS_STEPS = 8
 _HASH_FACTOR = np.uint32(0x9E3779B1)
@@ -51,13 +53,16 @@ class LanguageModel(NamedTuple):
     # One column per centroid, and each one's language.
     centroids: np.ndarray
     languages: tuple[str, ...]
-    # Per language: rising numbers of distinct features, and its texts' mean cosine at each.
-    usual_scores: dict[str, tuple[Sequence[float], Sequence[float]]]
+    # Per language: rising numbers of distinct features, and at each the mean and the standard
+    # deviation of its texts' cosines.
+    usual_scores: dict[str, tuple[Sequence[float], Sequence[float], Sequence[float]]]
 
-    def usual_score(self, language: str, n_features: int) -> float:
-        """Short texts lie further from any centroid, so they are held against their own kind."""
-        sizes, scores = self.usual_scores.get(language, ([1.0], [0.0]))
-        return float(np.interp(n_features, sizes, scores)) * min(1, n_features / sizes[0]) ** 0.5
+    def least_score(self, language: str, n_features: int, min_closeness: float) -> float:
+        """Short texts lie further out and scatter more, so they are held against their own kind."""
+        sizes, *figures = self.usual_scores.get(language, ([1.0], [0.0], [0.0]))
+        mean, deviation = (float(np.interp(n_features, sizes, each)) for each in figures)
+        mean *= min(1, n_features / sizes[0]) ** 0.5
+        return min(min_closeness * mean, mean - USUAL_DEVIATIONS * deviation)
 
 
 def fit_languages(
@@ -80,7 +85,7 @@ def fit_languages(
     if not counts:
         return LanguageModel(np.ones(FEATURES, np.float32), np.zeros((FEATURES, 0)), (), {})
 
-    idf = _inverse_frequencies(labelled, sum(n_rows for _, n_rows, _ in counts))
+    idf = _inverse_frequencies(labelled, {language: n_rows for language, n_rows, _ in counts})
     distinct = {language: n_texts for language, _, n_texts in counts}
     sample = bounded_sample(labelled, "lang", distinct, sample_per_language)
     clusters = sample.groupBy("lang").applyInArrow(
@@ -98,8 +103,9 @@ def identify_languages(
 
     Only the text is read, so repeated rows agree. Ties go to the language that sorts first. A text
     is rejected if its score is under ``min_closeness`` times what is usual for training texts of
-    that language and length. A text that is null or has no letter is ``und``, scores 0 and is
-    rejected. A model that knows no language calls every text ``und`` but rejects only those.
+    that language and length, and lies outside their scatter too. A text that is null or has no
+    letter is ``und``, scores 0 and is rejected. A model that knows no language calls every text
+    ``und`` but rejects only those.
     """
     return with_fields(docs, _classified(docs, model, min_closeness), _RESULT)
 
@@ -137,18 +143,32 @@ def _unit(columns: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(columns / np.maximum(np.linalg.norm(columns, axis=0), 1e-12))
 
 
-def _inverse_frequencies(labelled: DataFrame, n_docs: int) -> np.ndarray:
-    partial = labelled.select("text").mapInArrow(_count_documents, "feature bigint, n bigint")
+def _inverse_frequencies(labelled: DataFrame, sizes: Mapping[str, int]) -> np.ndarray:
+    """Count as if all languages were equally large, by whole weights so that sums are exact.
+
+    Otherwise the largest one's n-grams would all be common, and it would lose mixed texts to a
+    minority language.
+    """
+    n_docs = sum(sizes.values())
+    weights = {language: round(16 * n_docs / size) for language, size in sizes.items()}
+    per_document = sum(weights[language] * size for language, size in sizes.items()) / n_docs
+    partial = labelled.mapInArrow(
+        lambda batches: _count_documents(batches, weights), "feature bigint, n bigint"
+    )
     table = partial.groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     frequencies = np.zeros(FEATURES)
-    frequencies[table["feature"].to_numpy()] = table["n"].to_numpy()
+    frequencies[table["feature"].to_numpy()] = table["n"].to_numpy() / per_document
     return (1 + np.log((1 + n_docs) / (1 + frequencies))).astype(np.float32)
 
 
-def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_documents(
+    batches: Iterable[pa.RecordBatch], weights: Mapping[str, int]
+) -> Iterator[pa.RecordBatch]:
     totals = np.zeros(FEATURES, np.int64)
     for chunk in text_batches(batches):
-        totals += np.bincount(_feature_counts(chunk["text"])[0], minlength=FEATURES)
+        features, _, bounds = _feature_counts(chunk["text"])
+        own = np.repeat([weights[each] for each in chunk["lang"].to_pylist()], np.diff(bounds))
+        totals += np.bincount(features, own, FEATURES).astype(np.int64)
     yield pa.record_batch({"feature": np.flatnonzero(totals), "n": totals[totals > 0]})
 
 
@@ -191,14 +211,17 @@ def _usual_scores(labelled: DataFrame, model: LanguageModel) -> dict:
     size, score = F.col("found.n_features"), F.col("found.score").cast("decimal(10, 9)")
     is_right = (F.col("lang") == F.col("found.lang_pred")).alias("is_right")
     classes = scored.groupBy("lang", is_right, F.floor(2 * F.log2(size))).agg(
-        F.avg(size).alias("size"), F.avg(score).cast("double").alias("score")
+        F.avg(size).alias("size"),
+        F.avg(score).cast("double").alias("score"),
+        F.avg(score * score).cast("double").alias("square"),
     )
     usual = {}
     for row in sorted(classes.collect(), key=lambda row: row["size"]):
         if row["is_right"]:
-            sizes, scores = usual.setdefault(row["lang"], ([], []))
+            sizes, scores, deviations = usual.setdefault(row["lang"], ([], [], []))
             sizes.append(row["size"])
             scores.append(row["score"])
+            deviations.append(max(row["square"] - row["score"] ** 2, 0.0) ** 0.5)
     return usual
 
 
@@ -222,6 +245,6 @@ def _classify(texts: pa.Array, model: LanguageModel, min_closeness: float) -> pa
         cosines = vector.cosines(model.centroids)
         nearest = cosines.argmax()
         language, score = model.languages[nearest], min(round(float(cosines[nearest]), 5), 1.0)
-        is_far = score < min_closeness * model.usual_score(language, size)
+        is_far = score < model.least_score(language, size, min_closeness)
         results.append((language, score, is_far, size))
     return pa.array(results, _DETAILS)

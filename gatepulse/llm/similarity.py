@@ -81,9 +81,12 @@ class JaccardJoin:
         grouped = Lookup(groups, "label").enrich(members, "inner")
         fates = grouped.groupBy(DOC, (F.col(DOC) == F.col("keeper")).alias(WORK)).count()
         # Documents without a fate stay; of a keeper that is a repeated row, one row stays.
-        judged = attach(self._docs, fates.where(~F.col(WORK) | (F.col("count") > 1)))
-        repeated = judged.where(F.col(WORK)).dropDuplicates(["doc_id", "text"])
-        return judged.where(F.col(WORK).isNull()).union(repeated).drop(WORK)
+        fates = settle(fates.where(~F.col(WORK) | (F.col("count") > 1)), "fates")
+        judged = attach(self._docs, fates)
+        kept = judged.where(F.col(WORK).isNull())
+        if not fates.where(F.col(WORK)).isEmpty():
+            kept = kept.union(judged.where(F.col(WORK)).dropDuplicates(["doc_id", "text"]))
+        return kept.drop(WORK)
 
     def classes(self) -> DataFrame:
         """One row per input row: ``doc_id``, and ``class_id``, the smallest id with its set."""

@@ -10,18 +10,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatepulse.llm.frames import DOC, WORK, settle, sized, text_function
-from gatepulse.llm.words import Words, word_count
+from gatepulse.llm.frames import DOC, WORK, settle, sized
+from gatepulse.llm.words import WORD, word_count
 from gatepulse.operators.running import count, running
 
 # Adds the column ``weight`` to a table that has one row per ``source``.
 Weighting = Callable[[DataFrame], DataFrame]
 
 _RANGES_PER_TASK = 4
+_SPACED_WORD = rf"\G\s*+{WORD}"
 
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Weighting:
@@ -171,15 +171,7 @@ def mix_documents(
     epochs = F.expr("CASE WHEN taken > 0 THEN sequence(0L, (taken - 1) div size) END")
     reads = plan.withColumn("epoch", F.explode(epochs))
     wanted = F.col("taken") - F.col("epoch") * F.col("size")
-    # Only the few texts that are cut are passed to Python.
-    to_cut = F.when(wanted < F.col("size"), F.col("text"))
-    cut = text_function(_first_words, pa.string())(to_cut, wanted)
-    return reads.withColumn("text", F.coalesce(cut, "text"))
-
-
-def _first_words(texts: pa.Array, counts: pa.Array) -> pa.Array:
-    words, heads = Words(texts), [None] * len(texts)
-    for row in words.counts.nonzero()[0]:
-        last_word = words.bounds[row] + counts[row].as_py() - 1
-        heads[row] = words.data[words.text_starts[row] : words.ends[last_word]]
-    return pa.array(heads, pa.binary()).view(pa.string())
+    # The cut stays in the JVM: a second Python step in this stage would double its workers.
+    words = F.regexp_extract_all("text", F.lit(_SPACED_WORD), 0)
+    head = F.array_join(F.slice(words, 1, wanted.cast("int")), "")
+    return reads.withColumn("text", F.when(wanted < F.col("size"), head).otherwise(F.col("text")))

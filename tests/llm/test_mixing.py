@@ -75,8 +75,7 @@ def test_mixing_moves_no_text_and_counts_its_words_once(docs, capsys):
     mix_documents(docs.where("doc_id > 0"), named_weights(WEIGHTS)).explain()
     plan = capsys.readouterr().out
     assert not re.search(r"\b(Exchange|Sort)\b", plan)
-    # One call counts the words, and the other shortens the texts on a cut.
-    assert plan.count("ArrowEvalPython") == 2
+    assert plan.count("ArrowEvalPython") == 1
 
 
 @pytest.mark.parametrize("weight", [-1, float("inf"), float("nan")])

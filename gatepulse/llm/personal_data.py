@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -61,7 +60,10 @@ _IN_A_RUN = {
 _RUN = re.compile(rb"[+0-9][ ().0-9-]{9,}")
 _NOT_DIGITS = bytes(byte for byte in range(256) if not bytes([byte]).isdigit())
 
-_MENTIONS = pa.schema({"entity": pa.binary(), "terms": pa.list_(pa.int64())})
+_TERMS = pa.list_(pa.int64())
+_MENTIONS = pa.schema(
+    {"digest": pa.binary(), "entities": pa.list_(pa.binary()), "free": _TERMS, "inner": _TERMS}
+)
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _RESULT = pa.struct({"spans": pa.list_(_SPAN), "sanitised_text": pa.string()})
 
@@ -80,7 +82,6 @@ def sanitise(
     broader: Mapping[str, str] | None = None,
     generalise_from: float = 0.95,
     remove_from: float = 0.99,
-    window: int = 10,
     min_contexts: int = 3,
 ) -> DataFrame:
     """Add ``spans``, the personal data in each text, and ``sanitised_text``, the text without it.
@@ -89,9 +90,10 @@ def sanitise(
     numbers in international form, and the given ``names``. Each is replaced by its kind, as in
     ``[EMAIL]``. A card or phone number that runs into other digits is of the kind ``number``.
 
-    A term (a run of letters and digits, with A to Z folded) co-occurs with an entity in the
-    documents that have it within ``window`` terms. The estimate is trusted once the two have met in
-    ``min_contexts`` different surroundings, so copies of one text prove nothing.
+    A term (a run of letters and digits, with A to Z folded) co-occurs with an entity in every
+    document that has both, however far apart. A document's context is the set of its terms outside
+    identifiers. The estimate is trusted once the term is in ``min_contexts`` different contexts of
+    the entity, so copies of one text prove nothing, though versions with other terms do count.
 
     A term whose disclosure reaches ``remove_from`` is removed from every text. One that reaches
     ``generalise_from`` is replaced by its entry in ``broader``, or else by its class: ``[NUMBER]``,
@@ -102,16 +104,19 @@ def sanitise(
     start. Numbers and spans of different kinds may overlap. A text without any is unchanged, and
     null stays null. Repeated rows count as documents, and each gets the same result.
     """
-    if not 0 < generalise_from <= remove_from or window < 1:
-        raise ValueError("Need 0 < generalise_from <= remove_from, and a positive window.")
+    if not 0 < generalise_from <= remove_from:
+        raise ValueError("Need 0 < generalise_from <= remove_from.")
     named = _name_pattern(names)
     texts = docs.select(document_key(), "text")
-    mentions = expand_texts(texts.select("text"), lambda c: _mentions(c, named, window), _MENTIONS)
-    pairs = settle(_co_occurrences(settle(mentions, "mentions"), min_contexts), "co-occurrences")
-    scores = _disclosures(pairs, texts).where(F.col("score") >= generalise_from)
+    mentions = expand_texts(texts.select("text"), lambda chunk: _mentions(chunk, named), _MENTIONS)
+    mentions = settle(mentions.withColumn("context", F.xxhash64("free")), "mentions")
+    n_docs = texts.count()
+    entities = _recurring_entities(mentions, n_docs, generalise_from, min_contexts)
+    pairs = _co_occurrences(mentions, entities, _term_counts(texts), min_contexts)
+    scores = _disclosures(pairs, n_docs).where(F.col("score") >= generalise_from)
     revealing = scores.select("term", (F.col("score") >= remove_from).alias("is_removed"))
 
-    term_sets = text_function(lambda own: list_array(_term_sets(own)), pa.list_(pa.int64()))
+    term_sets = text_function(lambda own: list_array(_term_sets(own)), _TERMS)
     uses = texts.select(DOC, F.explode_outer(term_sets("text")).alias("term"))
     found = uses.join(sized(revealing, "term"), "term")
     per_document = found.groupBy(DOC).agg(F.collect_set(F.struct(*revealing.columns)).alias(WORK))
@@ -180,33 +185,73 @@ def _free_terms(text: pa.Array, spans: Sequence[_Span]) -> tuple[np.ndarray, ...
     return terms.starts[is_free], terms.ends[is_free], terms.hashes().view(np.int64)[is_free]
 
 
-def _mentions(chunk: pa.RecordBatch, named: re.Pattern | None, window: int) -> Iterator[dict]:
-    """One row per document and entity, with the set of terms near it."""
-    texts, entities, contexts = chunk["text"], [], []
+def _digest(value: bytes) -> bytes:
+    return hashlib.blake2b(value, digest_size=16).digest()
+
+
+def _mentions(chunk: pa.RecordBatch, named: re.Pattern | None) -> Iterator[dict]:
+    """One row per document with entities: its text's digest, the entities, and all its terms.
+
+    Terms are ``inner`` if the text has them only within identifiers, and otherwise ``free``.
+    """
+    texts, rows, digests, entities, free = chunk["text"], [], [], [], []
     for row in np.flatnonzero(_may_have_entities(texts, named)):
         data = texts[row].as_buffer().to_pybytes()
         if not (spans := _entities(data, named)):
             continue
-        starts, _, hashes = _free_terms(texts[row : row + 1], spans)
-        near = defaultdict(list)
+        values = set()
         for kind, start, end in spans:
             noise = _NOT_DIGITS if kind in ("card", "phone", "number") else b""
-            at = starts.searchsorted(start)
-            value = data[start:end].lower().translate(None, noise)
-            near[value].append(hashes[max(at - window, 0) : at + window])
-        entities += [hashlib.blake2b(value, digest_size=16).digest() for value in near]
-        contexts += [sorted_set(np.concatenate(terms)) for terms in near.values()]
-    yield {"entity": pa.array(entities, pa.binary()), "terms": list_array(contexts)}
-
-
-def _co_occurrences(mentions: DataFrame, min_contexts: int) -> DataFrame:
-    """Entities and terms that met often enough, with the documents of both and of the entity."""
-    met = mentions.withColumn("context", F.xxhash64("terms")).withColumn("term", F.explode("terms"))
-    pairs = met.groupBy("entity", "term").agg(
+            values.add(data[start:end].lower().translate(None, noise))
+        rows.append(row)
+        digests.append(_digest(data))
+        entities.append(sorted(map(_digest, values)))
+        free.append(sorted_set(_free_terms(texts[row : row + 1], spans)[2]))
+    if rows:
+        sets = zip(_term_sets(texts.take(rows)), free, strict=True)
+        inner = list_array([np.setdiff1d(whole, own, assume_unique=True) for whole, own in sets])
+        yield {"digest": digests, "entities": entities, "free": list_array(free), "inner": inner}
+
+
+def _recurring_entities(
+    mentions: DataFrame, n_docs: int, least_score: float, min_contexts: int
+) -> DataFrame:
+    """The entities that have enough contexts, once for each distinct text that holds them.
+
+    A term shares at most ``n_entity`` documents with an entity. So if it is in more than
+    ``max_n_term`` documents, its disclosure can't reach ``least_score``.
+    """
+    held = mentions.select("digest", "context", F.explode("entities").alias("entity"))
+    counts = held.groupBy("entity").agg(
+        F.count("*").alias("n_entity"), F.count_distinct("context").alias("n_contexts")
+    )
+    limit = F.ceil(F.col("n_entity") * F.pow(n_docs / F.col("n_entity"), 1.0 - least_score))
+    recurring = counts.where(F.col("n_contexts") >= min_contexts)
+    recurring = recurring.select("entity", "n_entity", limit.alias("max_n_term"))
+    found = held.drop("context").join(sized(recurring, "entity"), "entity")
+    return settle(found.distinct(), "entities")
+
+
+def _co_occurrences(
+    mentions: DataFrame, entities: DataFrame, terms: DataFrame, min_contexts: int
+) -> DataFrame:
+    """Entities and terms that met often enough, with the documents of both and of each.
+
+    Terms too rare or too common to reveal any entity of a text are dropped before they are paired.
+    """
+    may_reveal = F.col("n_term") <= F.col("max_n_term")
+    limits = entities.groupBy("digest").agg(F.max("max_n_term").alias("max_n_term"))
+    uses = mentions.join(sized(limits, "digest"), "digest").withColumn("n_free", F.size("free"))
+    uses = uses.select("*", F.posexplode(F.concat("free", "inner")).alias("place", "term"))
+    uses = uses.join(sized(terms.where(F.col("n_term") >= min_contexts), "term"), "term")
+    context = F.when(F.col("place") < F.col("n_free"), F.col("context")).alias("context")
+    uses = uses.where(may_reveal).select("digest", "term", "n_term", context)
+
+    met = uses.join(entities, "digest").where(may_reveal)
+    pairs = met.groupBy("entity", "term", "n_entity", "n_term").agg(
         F.count("*").alias("n_both"), F.count_distinct("context").alias("n_contexts")
     )
-    entities = settle(mentions.groupBy("entity").agg(F.count("*").alias("n_entity")), "entities")
-    return pairs.where(F.col("n_contexts") >= min_contexts).join(entities, "entity")
+    return pairs.where(F.col("n_contexts") >= min_contexts)
 
 
 def _term_sets(texts: pa.Array) -> list[np.ndarray]:
@@ -220,14 +265,16 @@ def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield pa.record_batch([*np.unique_counts(np.concatenate(sets))], names=["term", "n"])
 
 
-def _disclosures(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each term's highest disclosure. An entity that is in every document can't be disclosed."""
+def _term_counts(texts: DataFrame) -> DataFrame:
     partial = texts.select("text").mapInArrow(_count_documents, "term bigint, n bigint")
-    terms = partial.groupBy("term").agg(F.sum("n").alias("n_term"))
-    counted, n_docs = pairs.join(settle(terms, "terms"), "term"), texts.count()
+    return partial.groupBy("term").agg(F.sum("n").alias("n_term"))
+
+
+def _disclosures(pairs: DataFrame, n_docs: int) -> DataFrame:
+    """Each term's highest disclosure. An entity that is in every document can't be disclosed."""
     information = F.log(n_docs / F.col("n_entity"))
     mutual = information + F.log(F.col("n_both") / F.col("n_term"))
-    return counted.groupBy("term").agg(F.max(F.try_divide(mutual, information)).alias("score"))
+    return pairs.groupBy("term").agg(F.max(F.try_divide(mutual, information)).alias("score"))
 
 
 def _rewrite(

@@ -1,15 +1,18 @@
 """Finding credentials in texts: fixed rules, and a character network for what they miss.
 
-A loose pattern proposes every string that might be a credential. The network reads each with the
-text around it. Its output is calibrated to a probability on findings that it wasn't trained on, and
-the threshold is set there to keep a promised recall.
+Loose patterns propose candidates: long tokens unlike prose, whatever follows a cue such as
+"password", and the password of a URL. The network reads each with the text around it. Its output is
+calibrated to a probability on findings that it wasn't trained on, and the threshold is set there so
+that patterns and network together keep a promised recall.
 """
 
 from __future__ import annotations
 
 import math
 import re
+import warnings
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -40,8 +43,24 @@ RULES = {
 LEARNED = "learned"
 _TOKEN = re.compile(r"[A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{10,}[A-Za-z0-9+/_-]={0,2}")
 _UNLIKE_PROSE = re.compile(r"[0-9_]|[a-z][A-Z]")
+# So is any value after a cue, which may be part of a longer name, and in a URL's password place.
+_CUE_WORDS = (
+    r"pass(?:word|wd|phrase|code)|(?:\b|_)(?:pass|pw|auth)\b|pwd|secret|token|credential|bearer"
+    r"|authorization|(?:api|access|private)[_ -]?key"
+)
+# A name is consumed even where no separator follows, which keeps the search linear.
+_CUE = re.compile(
+    rf"""(?:{_CUE_WORDS}) [\w-]*+ (?:[ ]key\b)? (?P<separator>
+        (?: ["'\]]*+ \s*+ (?:=>|:=|={{2,3}}(?=\s)|[:=]) \s*+ | \s++ (?:(?:is|was):?\s++)? | \( )
+        (?:(?:basic|bearer|token)[ ]++(?![:=]))?
+    )?""",
+    re.IGNORECASE | re.ASCII | re.VERBOSE,
+)
+_QUOTED = re.compile(r"""(["'`])(?P<value>(?:\\.|(?!\1)[^\\])*+)\1""", re.DOTALL)
+_BARE = re.compile(r"""["'`]?(?P<value>\S*[^\s"'`,;.])""")
+_IN_A_URL = re.compile(r"://[^\s:/]*+:(?P<value>(?:(?!://)\S)+)@")
 # Every text with a candidate matches this, and few others do.
-_WORTH_A_LOOK = _UNLIKE_PROSE.pattern + r"|(?i:passw|secret|token|apikey)|AKIA|[a-f]{16}"
+_WORTH_A_LOOK = rf"{_UNLIKE_PROSE.pattern}|(?i:{_CUE_WORDS})|://|AKIA|[a-f]{{16}}"
 
 _EXAMPLE = ("before", "value", "after")
 _PLACE = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}
@@ -64,6 +83,8 @@ class SecretModel(NamedTuple):
     slope: float
     intercept: float
     threshold: float
+    # The share of the held-out secrets that a scan masks completely.
+    recall: float | None = None
 
     def probabilities(self, examples: Sequence[Example]) -> np.ndarray:
         logits = self.network.logits(examples).astype(np.float64)
@@ -71,7 +92,7 @@ class SecretModel(NamedTuple):
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """Every string that might be a credential, for labelling.
+    """Every string that the rules match or the loose patterns propose, for labelling.
 
     A row has ``doc_id``, the ``kind``, ``start`` and ``end`` as in ``scan_secrets``, the ``value``,
     and the text ``before`` and ``after`` it.
@@ -99,8 +120,10 @@ def fit_secret_model(
     """Learn from ``findings``: candidates (``before``, ``value``, ``after``) with ``is_secret``.
 
     At most ``sample_per_label`` distinct findings of each label are used. A quarter are held out to
-    fit Platt's calibration and the threshold. That is one half, lowered as far as needed to pass
-    ``min_recall`` of the held-out secrets. Null texts are empty, and unlabelled rows are skipped.
+    fit Platt's calibration and the threshold. That is one half, lowered as far as needed for a scan
+    of their texts to mask ``min_recall`` of the held-out secrets completely. If too few of them
+    become candidates for that, it passes all that do, with a warning. The model's ``recall`` says
+    what was reached. Null texts are empty, and unlabelled rows are skipped.
     There is no model unless both labels have two distinct findings.
     """
     if not 0 < min_recall <= 1:
@@ -126,10 +149,15 @@ def fit_secret_model(
     network = train(examples[~is_held_out], labels[~is_held_out], steps, seed)
     calibration = _calibrate(network.logits(examples[is_held_out]), labels[is_held_out])
     model = SecretModel(network, *calibration, threshold=0.5)
-    secrets = np.sort(model.probabilities(examples[is_held_out & labels]))
+    secrets = np.sort([_masked_up_to(model, each) for each in examples[is_held_out & labels]])
     # A new secret scores below the k-th lowest of n with a chance of k / (n + 1).
     k = max(math.floor((1 - min_recall) * (len(secrets) + 1)), 1)
-    return model._replace(threshold=min(model.threshold, float(secrets[k - 1])))
+    wanted = secrets[k - 1 :]
+    threshold = float(wanted[wanted >= 0].min(initial=model.threshold))
+    recall = float(np.mean(secrets >= threshold))
+    if recall < min_recall:
+        warnings.warn(f"Only {recall:.1%} of the held-out secrets become candidates.", stacklevel=2)
+    return model._replace(threshold=threshold, recall=recall)
 
 
 def scan_secrets(docs: DataFrame, model: SecretModel | None) -> DataFrame:
@@ -165,14 +193,39 @@ def _calibrate(logits: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return float(fit[0]), float(fit[1])
 
 
+def _masked_up_to(model: SecretModel, secret: Example) -> float:
+    """The highest threshold at which a scan masks all of the value, or -1 if it never does."""
+    before, value, _ = secret
+    text = "".join(secret)
+    levels = np.full(len(text), -1.0)
+    for found in _candidates(text):
+        level = model.probabilities([found.example])[0] if found.kind == LEARNED else 1.0
+        masked = slice(found.end - len(found.example[1]), found.end)
+        levels[masked] = np.maximum(levels[masked], level)
+    return float(levels[len(before) : len(before) + len(value)].min(initial=1.0))
+
+
+def _proposals(text: str) -> Iterator[tuple[int, int]]:
+    """The spans of the loose patterns. They may overlap or repeat."""
+    yield from (match.span() for match in _TOKEN.finditer(text) if _UNLIKE_PROSE.search(match[0]))
+    yield from (match.span("value") for match in _IN_A_URL.finditer(text))
+    starts, done = [cue.end() for cue in _CUE.finditer(text) if cue["separator"]], 0
+    for start, following in pairwise([*starts, len(text)]):
+        # Within a value that is proposed whole, each further cue adds the part up to the next.
+        limit = following if start < done else len(text)
+        match = _QUOTED.match(text, start) or _BARE.match(text, start, limit)
+        if match and match["value"]:
+            done = max(done, match.end())
+            yield match.span("value")
+
+
 def _candidates(text: str) -> list[_Candidate]:
-    def candidate(kind: str, match: re.Match, group: int) -> _Candidate:
-        start, end = match.span(group)
+    def example(start: int, end: int) -> Example:
         before, after = text[max(start - CONTEXT_CHARS, 0) : start], text[end : end + CONTEXT_CHARS]
-        return _Candidate(kind, *match.span(), (before, match[group], after))
+        return before, text[start:end], after
 
     found = [
-        candidate(kind, match, 1)
+        _Candidate(kind, *match.span(), example(*match.span(1)))
         for kind, (pattern, least) in RULES.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= least
@@ -181,9 +234,9 @@ def _candidates(text: str) -> list[_Candidate]:
     for _, start, end, _ in found:
         is_ruled[start:end] = True
     found += [
-        candidate(LEARNED, match, 0)
-        for match in _TOKEN.finditer(text)
-        if _UNLIKE_PROSE.search(match[0]) and not is_ruled[match.start() : match.end()].all()
+        _Candidate(LEARNED, start, end, example(start, end))
+        for start, end in sorted(set(_proposals(text)))
+        if not is_ruled[start:end].all()
     ]
     return sorted(found, key=lambda each: each.start)
 

@@ -103,3 +103,61 @@ def test_noisy_labels_give_honest_probabilities_and_a_threshold_that_keeps_the_r
 
 def test_one_label_gives_no_model(spark):
     assert fit_secret_model(frame(spark, FINDINGS, [("", "a", "", 1), ("", "b", "", 1)])) is None
+
+
+def test_any_value_after_a_cue_or_in_a_url_is_a_candidate(spark):
+    # These credentials are made up for the test.
+    cases = [
+        ('password = "', "Tr0ub4dor&3x!9q", '"'),
+        ("pwd=", "correcthorsebatterystaple", ""),
+        ("postgres://app:", "S3cr3t!pw", "@db"),
+        ("redis://:", "p@ss/word", "@cache/one"),
+        ("{'passphrase': '", r"it\'s a grüne horse", "'}"),
+        ("DB_PASS=", "x!y", "; run"),
+        ("login --password ", "hunter", " now"),
+        ("the password is ", "swordfish", "."),
+        ("secret token: ", "plain", ""),
+        ("token=a;pwd=", "b$c", ""),
+        ("Authorization: Basic ", "dTpw", ""),
+        ("password=", "longenoughforarule&more", ""),
+    ]
+    found = find_candidates(numbered(spark, ["".join(case) for case in cases]))
+    values = set(map(tuple, found.select("doc_id", "value").collect()))
+    assert values >= {(at, value) for at, (_, value, _) in enumerate(cases)}
+
+
+def test_runs_of_cues_give_candidates_in_proportion(spark):
+    texts = [piece * 20_000 for piece in ("pwd", "pwd=", "pwd='", "://a:", "pwd ")]
+    values = [row["value"] for row in find_candidates(numbered(spark, texts)).collect()]
+    assert sum(map(len, values)) <= 2 * sum(map(len, texts))
+
+
+def passwords(rng, count):
+    """Passwords with symbols or of plain letters, all made up for the test, and harmless words."""
+    places = [('password = "', '"'), ("pwd=", ""), ("postgres://app:", "@db")]
+    for cue, end in rng.choices(places, k=count):
+        letters = rng.choice([string.ascii_lowercase, string.ascii_letters + "0123456789&!#$%"])
+        value = "".join(rng.choices(letters, k=rng.randint(8, 25)))
+        yield f"{prose(rng, 4)} {cue}", value, f"{end} {prose(rng, 4)}", 1
+        yield f"{prose(rng, 4)} the secret ", prose(rng, 1), f" {prose(rng, 4)}", 0
+
+
+def test_the_recall_holds_for_whole_scans(spark):
+    rng = Random(25)
+    model = fit_secret_model(frame(spark, FINDINGS, passwords(rng, 1000)), steps=150)
+    unseen = list(passwords(rng, 300))
+    rows = by_id(scan_secrets(numbered(spark, ["".join(each[:3]) for each in unseen]), model))
+    right = [
+        row["masked_text"] == before + ("[SECRET]" if is_secret else value) + after
+        for row, (before, value, after, is_secret) in zip(rows, unseen, strict=True)
+    ]
+    assert min(np.mean(right[::2]), np.mean(right[1::2])) >= 0.99
+    assert model.recall >= 0.99
+
+
+def test_secrets_that_never_become_candidates_count_against_the_recall(spark):
+    rng = Random(26)
+    unmarked = [(f"{prose(rng, 4)} ", prose(rng, 1), "", 1) for _ in range(400)]
+    with pytest.warns(UserWarning, match="become candidates"):
+        model = fit_secret_model(frame(spark, FINDINGS, [*findings(rng, 800), *unmarked]), steps=50)
+    assert model.recall == pytest.approx(0.5, abs=0.1) and model.threshold > 0

@@ -27,8 +27,10 @@ FEATURE_BITS = 16
 FEATURES = 2**FEATURE_BITS
 # A centroid takes 256 KiB, so this bounds the model that is collected and broadcast at 256 MiB.
 MAX_CENTROIDS = 1024
-# A score within this many standard deviations of the usual one is never a reason for rejection.
+# Scores scatter this many standard deviations below the usual one, but not under this share of it.
+# Cosines are never negative, so without that floor a wide scatter would let every text pass.
 USUAL_DEVIATIONS = 4
+LEAST_SHARE = 0.1
 
 _K_MEANS_STEPS = 8
 _HASH_FACTOR = np.uint32(0x9E3779B1)
@@ -61,8 +63,9 @@ class LanguageModel(NamedTuple):
         """Short texts lie further out and scatter more, so they are held against their own kind."""
         sizes, *figures = self.usual_scores.get(language, ([1.0], [0.0], [0.0]))
         mean, deviation = (float(np.interp(n_features, sizes, each)) for each in figures)
-        mean *= min(1, n_features / sizes[0]) ** 0.5
-        return min(min_closeness * mean, mean - USUAL_DEVIATIONS * deviation)
+        mean *= min(1, max(n_features, 1) / max(sizes[0], 1)) ** 0.5
+        scatter_ends = max(mean - USUAL_DEVIATIONS * deviation, LEAST_SHARE * mean)
+        return min(min_closeness * mean, scatter_ends)
 
 
 def fit_languages(
@@ -103,9 +106,9 @@ def identify_languages(
 
     Only the text is read, so repeated rows agree. Ties go to the language that sorts first. A text
     is rejected if its score is under ``min_closeness`` times what is usual for training texts of
-    that language and length, and lies outside their scatter too. A text that is null or has no
-    letter is ``und``, scores 0 and is rejected. A model that knows no language calls every text
-    ``und`` but rejects only those.
+    that language and length, and lies outside their scatter too, as any score under a tenth of the
+    usual one does. A text that is null or has no letter is ``und``, scores 0 and is rejected. A
+    model that knows no language calls every text ``und`` but rejects only those.
     """
     return with_fields(docs, _classified(docs, model, min_closeness), _RESULT)
 

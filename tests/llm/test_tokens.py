@@ -1,16 +1,16 @@
-"""Token ids, and training sequences from which the texts can be read back."""
+"""Training sequences of a caller's token ids, from which the texts can be read back."""
 
 from __future__ import annotations
 
 import os
 from collections import defaultdict
+from importlib.util import find_spec
 from pathlib import Path
 
 import pytest
 
 from gatepulse.llm.packing import build_sequences, training_costs
-from gatepulse.llm.tokens import token_ids
-from tests.llm.corpus import ODD_DOCUMENTS, by_id, numbered
+from tests.llm.corpus import ODD_DOCUMENTS
 
 END_OF_TEXT = 50256
 TEXTS = [*(row[1] for row in ODD_DOCUMENTS), "a <|endoftext|> b </s>"]
@@ -25,13 +25,19 @@ def vocabularies():
 
 def test_packed_sequences_decode_to_the_texts(spark, vocabularies):
     tokenizers, path = pytest.importorskip("tokenizers"), vocabularies / "byte_bpe_50k.json"
-    tokens, costs = token_ids("text", path, END_OF_TEXT), training_costs([128, 512])
+    tokenizer = tokenizers.Tokenizer.from_file(str(path))
+    tokenizer.encode_special_tokens = True
+    encoded = [
+        (at, tokenizer.encode(text, add_special_tokens=False).ids + [END_OF_TEXT] if text else [])
+        for at, text in enumerate(TEXTS)
+    ]
+    docs = spark.createDataFrame(encoded, "doc_id bigint, ids array<int>").repartition(3)
     parts = defaultdict(dict)
-    for row in build_sequences(numbered(spark, TEXTS), tokens, 0, costs).collect():
+    for row in build_sequences(docs, docs["ids"], 0, training_costs([128, 512])).collect():
         for position, doc_id, start, length in row.pieces:
             parts[doc_id][start] = row.input_ids[position : position + length]
 
-    tokenizer, decoded = tokenizers.Tokenizer.from_file(str(path)), {}
+    decoded = {}
     for doc_id, own in parts.items():
         *ids, last = (token for start in sorted(own) for token in own[start])
         assert last == END_OF_TEXT and END_OF_TEXT not in ids
@@ -39,13 +45,5 @@ def test_packed_sequences_decode_to_the_texts(spark, vocabularies):
     assert decoded == {at: text for at, text in enumerate(TEXTS) if text}
 
 
-def test_piece_ids_equal_those_of_the_library(spark, vocabularies):
-    pieces, path = pytest.importorskip("sentencepiece"), vocabularies / "piece_bpe_32k.model"
-    processor = pieces.SentencePieceProcessor(model_file=str(path))
-    found = by_id(numbered(spark, TEXTS).withColumn("ids", token_ids("text", path)))
-    assert [row["ids"] for row in found] == [processor.encode(text or "") for text in TEXTS]
-
-
-def test_an_unknown_kind_of_vocabulary_is_refused():
-    with pytest.raises(ValueError, match="vocabulary"):
-        token_ids("text", "words.txt")
+def test_encoding_is_left_to_the_caller():
+    assert find_spec("gatepulse.llm.tokens") is None

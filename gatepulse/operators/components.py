@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatepulse.operators.joins import Lookup
-from gatepulse.workspace import materialize
+from gatepulse.workspace import materialize, materializing
 
 
 def lower_ends(edges: DataFrame, seed: int) -> DataFrame:
@@ -23,6 +23,7 @@ def lower_ends(edges: DataFrame, seed: int) -> DataFrame:
     return offers.select("node", "offer.*")
 
 
+@materializing()
 def connected_components(
     links: DataFrame, offers: Callable[[DataFrame, int], DataFrame] = lower_ends
 ) -> DataFrame:

@@ -74,3 +74,17 @@ def caching() -> Iterator[None]:
         _held.reset(token)
         for rows in reversed(held):
             rows.unpersist()
+
+
+@contextmanager
+def materializing() -> Iterator[None]:
+    """A block, or a decorated function, that writes what it reuses even within ``caching``.
+
+    It is for loops that build each result on the last. A cached result keeps its plan and its
+    broadcasts in memory, and the plan's description doubles with each cached result beneath it.
+    """
+    token = _held.set(None)
+    try:
+        yield
+    finally:
+        _held.reset(token)

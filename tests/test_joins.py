@@ -13,6 +13,7 @@ from gatepulse.operators.components import connected_components
 from gatepulse.operators.joins import BROADCAST_BYTES_SETTING, Lookup
 from gatepulse.operators.rows import explode_range
 from gatepulse.operators.rules import Classifier, match_rules
+from gatepulse.workspace import caching, reusable
 from tests.support import add_file, bag, frame, settings
 
 
@@ -84,6 +85,19 @@ def test_components_of_chains_stars_and_cycles(spark):
     )
 
 
+def test_components_keep_no_plan_of_their_passes_in_a_caching_job(spark, capsys):
+    def plan_lines(length):
+        chain = frame(spark, "a int, b int", pairwise(range(length)))
+        with caching():
+            components = connected_components(chain)
+            assert bag(components) == bag((node, 0) for node in range(length))
+            assert reusable(chain, "chain").is_cached
+            components.explain()
+        return len(capsys.readouterr().out.splitlines())
+
+    assert plan_lines(40) == plan_lines(2)
+
+
 def test_ranges_are_expanded_whole_across_chunks(spark):
     ranges = [(1, 0), (5, 5), (-3, 4), (1, 8), (1, 9), (None, 3)]
     rows = frame(spark, "low bigint, high bigint", ranges)

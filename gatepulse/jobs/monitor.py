@@ -93,7 +93,8 @@ def start_live_classification(
         in_force.upsert(read_feed(spark, rules, schemas.RULES), 0)
 
     def classify(batch: DataFrame, batch_id: int) -> None:
-        facts, news = facts_and_due_updates(batch, intake.state_path("updates"), batch_id)
+        state = intake.state_path("updates")
+        facts, news = facts_and_due_updates(batch, state, batch_id, schemas.READING_COLUMNS)
         facts = facts.select(*schemas.READING_COLUMNS)
         news = news.selectExpr("seq", "rule_id AS id", "min_temp", "max_temp", "classify")
         classified.append(classify_as_of(facts, in_force.read(before=batch_id + 1), news), batch_id)

@@ -45,20 +45,24 @@ class HighWaterMark:
 
 
 def facts_and_due_updates(
-    batch: DataFrame, path: str, batch_id: int
+    batch: DataFrame, path: str, batch_id: int, fact_columns: Sequence[str] = ("*",)
 ) -> tuple[DataFrame, DataFrame]:
     """Split a batch of both lanes. Updates that run ahead of all facts wait at ``path``.
 
     Facts never wait: a step holds every available update that comes before its facts.
+
+    A filter on a micro-batch doesn't reach its sources, so each pass over one lane would read both
+    again. The lanes are therefore kept for reuse, the facts with just their ``fact_columns``.
     """
-    spark, facts = batch.sparkSession, batch.where(F.col("feed") == FACTS)
+    spark = batch.sparkSession
+    facts = reusable(batch.where(F.col("feed") == FACTS).select(*fact_columns), "facts")
     mark = HighWaterMark(spark, f"{path}/latest_fact")
     latest_fact = mark.advance(batch_id, facts.agg(F.max("seq")).first()[0])
     is_due = F.coalesce(F.col("seq") <= latest_fact, F.lit(False))
 
     waiting = AppendTable(spark, f"{path}/waiting", schemas.of(batch))
     earlier = waiting.read_batches([batch_id - 1] if batch_id else [])
-    updates = batch.where(F.col("feed") == UPDATES).unionByName(earlier)
+    updates = reusable(batch.where(F.col("feed") == UPDATES), "updates").unionByName(earlier)
     waiting.append(updates.where(~is_due), batch_id)
     return facts, updates.where(is_due)
 

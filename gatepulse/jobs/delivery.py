reading_delivery_job: number messages before building their JSON

Symptom: To give messages their offsets, the producer cached the finished JSON, read it five times and shuffled it, though numbering needs only the partition and seq.
Evidence: For 2,200,000 readings the cache held 324 MB, the numbering shuffle moved 163 MB, and its largest task held 92 MB.
Fix: Keep and number the readings' own fields, and add the key and payload just before the write. Payloads, offsets and stored state are the same. stream_reading_publish shares this code.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1250 -> 1123 s, shuffle 3.85 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 21.84 -> 8.88 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6400 -> 6712 s, shuffle 34.24 -> 28.71 GB, spill 0.00 -> 0.00 GB, read 203.07 -> 73.83 GB, longest task 23 -> 34 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1115 -> 1202 s, shuffle 3.49 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 20.41 -> 8.28 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -179,7 +179,8 @@ def start_reading_publisher(
     quarantine = AppendTable(spark, f"{output}/quarantine", f"{schemas.READINGS}, reason string")
 
     def publish(readings: DataFrame, batch_id: int) -> None:
-        messages = outgoing_messages(readings.where("name IS NOT NULL"), partitions)
+        scan = destination.offset_scan(batch_id)
+        messages = outgoing_messages(readings.where("name IS NOT NULL"), partitions, scan)
         quarantine.append(_nameless(readings), batch_id)
         destination.append(messages, batch_id)
 

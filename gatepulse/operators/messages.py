@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatepulse.functions.digests import digest_partition, hex_digest, message_key
 from gatepulse.functions.json import object_entries, record_json
 from gatepulse.functions.long_json import parse_long_object
 from gatepulse.operators.rows import evaluate_once, latest_per_key
-from gatepulse.operators.running import Scan, highest, running
+from gatepulse.operators.running import Scan, count, highest, running
+from gatepulse.workspace import reusable
 
 TOPIC_PARTITIONS = 12
 FINGERPRINTS = {"md5_hex": "MD5", "sha1_hex": "SHA-1", "sha256_hex": "SHA-256"}
@@ -67,25 +68,38 @@ def follow_broker_clock(messages: DataFrame, scan: Scan = running) -> DataFrame:
 
 def reassign_partitions(messages: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
     """The partition that a producer would choose for each message in a topic of this size."""
-    assigned = _with_partition(messages, partitions)
+    assigned = _with_partition(messages, F.col("payload"), partitions)
     return assigned.selectExpr("seq", "msg_key", "partition_id AS target_partition")
 
 
-def outgoing_messages(readings: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
-    """Keyed messages for readings that have a name. In a publish batch, a key's last one wins."""
+def outgoing_messages(
+    readings: DataFrame, partitions: int = TOPIC_PARTITIONS, scan: Scan | None = None
+) -> DataFrame:
+    """Keyed messages for readings that have a name. In a publish batch, a key's last one wins.
+
+    With a ``scan``, each partition also numbers its messages along ``seq``, as ``msg_offset``.
+    """
     # Grouped by the text behind the key, only numbers are aggregated, which needs no sort.
     time_text = F.col("ct").cast("string")
     winners = readings.groupBy("batch_id", F.concat("name", time_text).alias("_text")).agg(
         *(F.max_by(name, "seq").alias(name) for name in ("seq", "age", "temp", "ct"))
     )
     named = winners.withColumn("name", F.left("_text", F.length("_text") - F.length(time_text)))
-    keyed = named.withColumn("KAFKA_ID", message_key(F.col("name"), F.col("ct")))
+    key = message_key(F.col("name"), F.col("ct"))
+    # Every reading will have a payload, and its content has no bearing on the partition.
+    placed = _with_partition(named.withColumn("msg_key", key), F.lit(""), partitions)
+    columns = ["batch_id", "msg_key", "seq", "partition_id", "payload"]
+    if scan:
+        # Numbering rereads and shuffles the rows, so the bulky key and JSON are added afterwards.
+        fields = placed.select("batch_id", "seq", "name", "age", "temp", "ct", "partition_id")
+        counted = scan(reusable(fields, "messages"), ["partition_id"], ["seq"], {"end": count()})
+        placed = counted.withColumns({"msg_key": key, "msg_offset": F.col("end") - 1})
+        columns.append("msg_offset")
+    keyed = placed.withColumn("KAFKA_ID", F.col("msg_key"))
     payload = record_json(keyed, ["name", "age", "temp", "ct", "KAFKA_ID"])
-    messages = keyed.withColumns({"msg_key": F.col("KAFKA_ID"), "payload": payload})
-    assigned = _with_partition(messages, partitions)
-    return assigned.select("batch_id", "msg_key", "seq", "partition_id", "payload")
+    return keyed.withColumn("payload", payload).select(columns)
 
 
-def _with_partition(messages: DataFrame, partitions: int) -> DataFrame:
-    partition = digest_partition(F.col("_digest"), F.col("payload"), partitions)
+def _with_partition(messages: DataFrame, payload: Column, partitions: int) -> DataFrame:
+    partition = digest_partition(F.col("_digest"), payload, partitions)
     return messages.withColumn("_digest", F.md5("msg_key")).withColumn("partition_id", partition)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatepulse import files, schemas
-from gatepulse.operators.running import count
+from gatepulse.operators.running import Scan
 from gatepulse.sinks import topics
 from gatepulse.sinks.tables import AppendTable, claim_number
 from gatepulse.sources.feeds import Feed, TableFeed, TopicFeed
@@ -29,16 +29,16 @@ class FolderTopic:
         schema = f"{schemas.MESSAGES}, batch_id bigint"
         self._log = AppendTable(spark, self._path, schema, options=self._FLAT)
 
+    def offset_scan(self, batch_id: int) -> Scan:
+        """The scan that numbers a batch's messages on from where each partition ended."""
+        number = claim_number(self._log.spark, self._path, batch_id)
+        return carried_scan(f"{self._path}/_offsets/ends", number)
+
     def append(self, messages: DataFrame, batch_id: int) -> None:
+        """Write messages that have their ``msg_offset`` from this batch's ``offset_scan``."""
         number = claim_number(self._log.spark, self._path, batch_id)
-        scan = carried_scan(f"{self._path}/_offsets/ends", number)
-        counted = scan(reusable(messages, "messages"), ["partition_id"], ["seq"], {"end": count()})
-        stamps = {
-            "topic": F.lit(self._name),
-            "msg_offset": F.col("end") - 1,
-            "received_at": F.current_timestamp(),
-        }
-        self._log.append(counted.withColumns(stamps), number, {"partition": F.col("partition_id")})
+        stamps = {"topic": F.lit(self._name), "received_at": F.current_timestamp()}
+        self._log.append(messages.withColumns(stamps), number, {"partition": F.col("partition_id")})
 
     def published(self) -> DataFrame:
         return self._log.read().select(schemas.column_names(OUTGOING))
@@ -55,6 +55,9 @@ class KafkaTopic:
         self._broker, self._name = broker, name
         self._log = AppendTable(spark, log, OUTGOING)
 
+    def offset_scan(self, batch_id: int) -> None:
+        """None, since the broker numbers the messages itself."""
+
     def append(self, messages: DataFrame, batch_id: int) -> None:
         if not self._log.has_batch(batch_id):
             messages = reusable(messages, "messages")

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
 from gatepulse import schemas
-from gatepulse.jobs import monitor
+from gatepulse.jobs import delivery, monitor
+from gatepulse.plans.inputs import location
+from gatepulse.plans.messages import PUBLISHED_READINGS_SQL
+from gatepulse.sinks import topics
+from gatepulse.sinks.tables import read_table
+from gatepulse.streaming import state
 from gatepulse.streaming.runner import StreamJob
-from tests.support import add_file, bag
+from tests.support import add_file, assert_same, bag, run_sql
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -57,3 +64,57 @@ def test_classification_keeps_null_and_repeated_rows(spark, tmp_path):
     readings = [row[:-1] for row in classified]
     job = start_classification(spark, tmp_path, readings, updates, [(1, 30, 40, "old")] * 2)
     assert bag(job.wait()) == bag(classified)
+
+
+def start_delivery(spark, folder, readings) -> StreamJob:
+    source = add_file(folder / "readings", schemas.READINGS, readings)
+    places = f"{folder}/broker", "gate", f"{folder}/index", f"{folder}/output"
+    return delivery.start_reading_delivery(spark, source, *places, partitions=1)
+
+
+def test_offsets_are_counted_without_carrying_keys_and_payloads(spark, tmp_path, monkeypatch):
+    running, texts = state.running, []
+
+    def note_texts(rows, *arguments, **options):
+        texts.extend(name for name, kind in rows.dtypes if kind == "string")
+        return running(rows, *arguments, **options)
+
+    monkeypatch.setattr(state, "running", note_texts)
+    job = start_delivery(spark, tmp_path, [(at, "a", 30, 37, at, 0, 0) for at in range(100)])
+    assert bag(job.wait().select("ct", "msg_offset")) == bag((at, at) for at in range(100))
+    assert texts == ["name"]
+
+
+def test_delivery_keeps_null_and_repeated_rows(spark, tmp_path):
+    nameless = [(1, None, 30, 37, 5, 0, 7), (1, None, None, None, None, None, None)] * 2
+    named = [
+        (2, "", None, None, 5, None, None),
+        (3, "no time", 30, 37, None, 0, 0),
+        (4, "é1", 30, 36, 5, 0, 0),
+        (5, "é", 30, 37, 15, 0, 0),
+    ] * 2
+    for readings in (nameless + named, [], [(6, "é", 30, 38, 15, 1, 0)]):
+        index = start_delivery(spark, tmp_path, readings).wait()
+
+    documents = [
+        ("5", "", 0, 0, 5, 0, 0),
+        ("null0", None, 30, 37, 0, None, 0),
+        ("é15", "é", 30, 38, 15, 0, 2),
+    ]
+    assert bag(index) == bag(documents)
+    sent = read_table(spark, f"{tmp_path}/broker/gate")
+    places = [(2, 0, 0), (3, None, 0), (5, 0, 1), (6, 0, 2)]
+    assert bag(sent.select("seq", "partition_id", "msg_offset")) == bag(places)
+    keyless = json.loads(sent.where("msg_key IS NULL").first().payload)
+    assert keyless == {"name": None, "age": 30, "temp": 37, "ct": None, "KAFKA_ID": None}
+    quarantine = read_table(spark, f"{tmp_path}/output/producer/quarantine")
+    assert bag(quarantine) == bag((*row, "no_name") for row in nameless)
+
+
+def test_kafka_is_sent_finished_messages_without_offsets(spark, tmp_path, awkward_dir, monkeypatch):
+    sent, expected = [], run_sql(awkward_dir, PUBLISHED_READINGS_SQL)
+    monkeypatch.setattr(topics, "send", lambda messages, *_: sent.append(bag(messages)))
+    source, broker = location(awkward_dir, "readings"), "kafka://broker.invalid:9092"
+    job = delivery.start_reading_publisher(spark, source, broker, "gate", str(tmp_path))
+    assert_same(job.wait(), expected)
+    assert sent == [bag(expected)]

stream_reading_publish: check order while writing the quarantine

Symptom: The publisher read every micro-batch three times: to check its order, to quarantine nameless readings and to build the messages.
Evidence: 2,200,000 readings cost 8,651,131 rows read. Caching them saved one scan but added a stage and 69 MB of cache, so that was dropped.
Fix: Observe the row count and the range of seq on the pass that writes the quarantine, which now covers all steps of the micro-batch. Sources limited by file count and batches that were already planned still quarantine step by step.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 838 -> 885 s, shuffle 4.55 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 19.78 -> 6.83 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3944 -> 3805 s, shuffle 31.41 -> 25.88 GB, spill 0.00 -> 0.00 GB, read 191.40 -> 62.15 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 707 -> 809 s, shuffle 4.20 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 18.48 -> 6.36 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -22,6 +22,7 @@ from gatepulse.sinks.tables import AppendTable, KeyedTable, write_run
 from gatepulse.sources.feeds import Source, TopicFeed, read_feed
 from gatepulse.streaming.runner import StreamJob
 from gatepulse.streaming.state import carried_scan
+from gatepulse.streaming.steps import Quarantine
 from gatepulse.streaming.topics import open_topic
 from gatepulse.workspace import caching
 
@@ -176,16 +177,15 @@ def start_reading_publisher(
     """
     destination = open_topic(spark, broker, topic, f"{output}/sent")
     intake = typed_intake(spark, source, schemas.READINGS, output, every)
-    quarantine = AppendTable(spark, f"{output}/quarantine", f"{schemas.READINGS}, reason string")
+    rejected = AppendTable(spark, f"{output}/quarantine", f"{schemas.READINGS}, reason string")
 
     def publish(readings: DataFrame, batch_id: int) -> None:
         scan = destination.offset_scan(batch_id)
         messages = outgoing_messages(readings.where("name IS NOT NULL"), partitions, scan)
-        quarantine.append(_nameless(readings), batch_id)
         destination.append(messages, batch_id)
 
     return StreamJob(
-        intake.each_batch(publish, in_order=True),
+        intake.each_batch(publish, in_order=True, quarantine=Quarantine(rejected, _nameless)),
         lambda: latest_per_key(destination.published(), ["batch_id", "msg_key"], "seq"),
     )
 

@@ -22,7 +22,7 @@ from gatepulse.operators.decoding import Decoder
 from gatepulse.sinks.tables import AppendTable, KeyedTable
 from gatepulse.sources.feeds import Feed, TableFeed
 from gatepulse.streaming.state import carried_scan
-from gatepulse.streaming.steps import Steps
+from gatepulse.streaming.steps import Quarantine, Steps
 from gatepulse.workspace import caching
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -100,16 +100,20 @@ class Intake:
     def state_path(self, name: str) -> str:
         return f"{self.checkpoint}/state/{name}"
 
-    def each_batch(self, *handlers: BatchHandler, in_order: bool = False) -> list[StreamingQuery]:
+    def each_batch(
+        self, *handlers: BatchHandler, in_order: bool = False, quarantine: Quarantine | None = None
+    ) -> list[StreamingQuery]:
         """Pass the valid records of every batch to each handler, with the batch's number.
 
         Handlers run side by side, and must give the same outputs when a batch is replayed.
 
         With ``in_order``, the batches are the ``Steps`` along ``seq``. Input that reaches back
         before a finished step fails the job, since results would silently depend on when it came.
+
+        A ``quarantine`` is written before the handlers run. They still receive the rows it picks.
         """
         places = self.state_path("steps"), f"{self.output}/out_of_order"
-        steps = Steps(self.spark, self.feed, in_order, *places)
+        steps = Steps(self.spark, self.feed, in_order, *places, quarantine)
 
         def process(batch: DataFrame, batch_id: int) -> None:
             for records, step in steps.of(batch, batch_id):

@@ -8,11 +8,11 @@ The cuts and the finished steps are recorded, so a restart continues with the st
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gatepulse import files, schemas
@@ -34,6 +34,13 @@ class OutOfOrderInput(RuntimeError):
     """Rows have arrived that belong before rows which were already processed."""
 
 
+class Quarantine(NamedTuple):
+    """A table for the rows that ``pick`` takes from a batch, judging each row by itself."""
+
+    table: AppendTable
+    pick: Callable[[DataFrame], DataFrame]
+
+
 class _Plan(NamedTuple):
     """How a micro-batch is worked through. Each cut is the highest ``seq`` of a step."""
 
@@ -42,6 +49,12 @@ class _Plan(NamedTuple):
     # The highest seq so far of each of the feed's lanes.
     highest: dict[str, int]
     goes_back: bool
+    # Whether the quarantine of all steps has been written, under the number of the first.
+    is_quarantined: bool = False
+
+    @property
+    def next_step(self) -> int:
+        return self.first_step + len(self.cuts) + 1
 
 
 @dataclass(frozen=True)
@@ -53,10 +66,12 @@ class Steps:
     in_order: bool
     path: str
     set_aside: str
+    quarantine: Quarantine | None = None
 
     def of(self, batch: DataFrame, batch_id: int) -> Iterator[tuple[DataFrame, int]]:
         """The rows and number of each step that is left. Asking for the next one ends a step."""
         if not self.in_order and not self.feed.arrival:
+            self._write_quarantine(batch, batch_id)
             yield batch, batch_id
             return
         before = self._recorded(batch_id - 1) if batch_id else _Plan(-1, [], {}, False)
@@ -69,10 +84,17 @@ class Steps:
             late = AppendTable(self.spark, self.set_aside, schemas.of(rows))
             late.append(rows.where(is_behind), batch_id)
             rows = rows.where(~is_behind)
-        if plan.cuts:
-            yield from self._ranges(rows, plan)
-        else:
-            yield rows, plan.first_step
+        for part, step in self._ranges(rows, plan) if plan.cuts else [(rows, plan.first_step)]:
+            if not plan.is_quarantined:
+                self._write_quarantine(part, step)
+            yield part, step
+
+    def _owes_quarantine(self, step: int) -> bool:
+        return self.quarantine is not None and not self.quarantine.table.has_batch(step)
+
+    def _write_quarantine(self, rows: DataFrame, step: int) -> None:
+        if self.quarantine is not None:
+            self.quarantine.table.append(self.quarantine.pick(rows), step)
 
     def _recorded(self, batch_id: int) -> _Plan:
         return _Plan(*files.read_json(self.spark, f"{self.path}/{batch_id}"))
@@ -106,17 +128,30 @@ class Steps:
             shares = F.expr(f"array({', '.join(f'{at / n_steps}D' for at in range(1, n_steps))})")
             quantiles = F.percentile_approx("seq", shares, max(10_000, 20 * n_steps))
             cuts = sorted(set(rows.agg(quantiles).first()[0]))
-        return _Plan(before.first_step + len(before.cuts) + 1, cuts, highest, goes_back)
+        is_quarantined = not self._owes_quarantine(before.next_step)
+        return _Plan(before.next_step, cuts, highest, goes_back, is_quarantined)
 
     def _extents(self, batch: DataFrame, before: _Plan) -> list[tuple]:
         """Per lane: its name, rows, lowest and highest ``seq``, and files if they count."""
         if self.feed.arrival:
             after, count = before.highest.get(_ONLY_LANE, 0), batch.count()
             return [(_ONLY_LANE, count, after + 1, after + count, 0)]
+        needs_grouping = self.feed.lane or self.feed.files_per_step
+        if self._owes_quarantine(before.next_step) and not needs_grouping:
+            return self._extents_while_quarantining(batch, before)
         n_files = F.count_distinct("_file") if self.feed.files_per_step else F.lit(0)
         lanes = batch.withColumn("_file", F.input_file_name()).groupBy(self._lane())
         return lanes.agg(F.count("*"), F.min("seq"), F.max("seq"), n_files).collect()
 
+    def _extents_while_quarantining(self, batch: DataFrame, before: _Plan) -> list[tuple]:
+        """Write the whole batch's quarantine, and measure its only lane on the same pass."""
+        extent = Observation()
+        figures = F.count("*").alias("count"), F.min("seq").alias("low"), F.max("seq").alias("high")
+        in_time = batch.observe(extent, *figures).where(~self._is_behind(before.highest))
+        self._write_quarantine(in_time, before.next_step)
+        seen = extent.get
+        return [(_ONLY_LANE, seen["count"], seen["low"], seen["high"], 0)] if seen["count"] else []
+
     def _ranges(self, rows: DataFrame, plan: _Plan) -> Iterator[tuple[DataFrame, int]]:
         """Sort the unfinished rows into a folder per step, so that each reads only its own."""
         steps = range(plan.first_step, plan.first_step + len(plan.cuts) + 1)

@@ -399,6 +399,21 @@ def test_each_rejected_message_is_quarantined_once(spark, tmp_path, awkward_dir)
     assert_same(quarantine, run_sql(awkward_dir, message_plans.REJECTED_MESSAGES_SQL))
 
 
+@pytest.mark.parametrize("options", ["", "?maxFilesPerTrigger=1"], ids=["by_rows", "by_files"])
+def test_each_nameless_reading_is_quarantined_once_in_several_steps(spark, tmp_path, options):
+    rows = [(seq, "a" if seq % 3 else None, 30, 37, seq, 0, 0) for seq in range(12)]
+    for half in (rows[::2], rows[1::2]):
+        source = add_file(tmp_path / "source", TABLE_SCHEMAS["readings"], half)
+    source, output = f"parquet:{source}{options}", str(tmp_path / "output")
+    with settings(spark, {STEP_ROWS_SETTING: 6}):
+        result = run_with_crashes(tmp_path, lambda: _publisher(spark, source, output, None))
+
+    assert (tmp_path / "output-broker/gate/batch=1").exists()
+    assert bag(result.select("seq")) == bag(row[:1] for row in rows if row[1])
+    quarantine = read_table(spark, f"{output}/quarantine")
+    assert bag(quarantine) == bag((*row, "no_name") for row in rows if not row[1])
+
+
 def test_side_outputs_stay_consistent_across_restarts(spark, tmp_path, awkward_dir):
     for rows in instalments("readings"):
         source = add_file(tmp_path / "source", TABLE_SCHEMAS["readings"], rows)

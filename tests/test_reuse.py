@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from gatepulse import schemas
 from gatepulse.jobs import delivery, monitor
@@ -14,7 +15,8 @@ from gatepulse.sinks import topics
 from gatepulse.sinks.tables import read_table
 from gatepulse.streaming import state
 from gatepulse.streaming.runner import StreamJob
-from tests.support import add_file, assert_same, bag, run_sql
+from gatepulse.streaming.steps import SET_ASIDE_SETTING, STEP_ROWS_SETTING
+from tests.support import add_file, assert_same, bag, run_sql, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -118,3 +120,30 @@ def test_kafka_is_sent_finished_messages_without_offsets(spark, tmp_path, awkwar
     job = delivery.start_reading_publisher(spark, source, broker, "gate", str(tmp_path))
     assert_same(job.wait(), expected)
     assert sent == [bag(expected)]
+
+
+def start_publisher(spark, folder, readings) -> StreamJob:
+    source = add_file(folder / "readings", schemas.READINGS, readings)
+    places = f"{folder}/broker", "gate", f"{folder}/output"
+    return delivery.start_reading_publisher(spark, source, *places)
+
+
+def test_the_order_check_and_the_quarantine_share_one_read(spark, tmp_path):
+    readings = [(seq, "a" if seq % 10 else None, 30, 37, seq, 0, 0) for seq in range(100)]
+    job = start_publisher(spark, tmp_path, readings)
+    assert job.wait().count() == 90
+    assert read_table(spark, f"{tmp_path}/output/quarantine").count() == 10
+    assert rows_read(job) == 2 * len(readings)
+
+
+def test_nameless_readings_count_for_the_order_and_late_ones_are_only_set_aside(spark, tmp_path):
+    first, late, last = ((seq, None, 30, 37, 0, 0, 0) for seq in (5, 4, 6))
+    start_publisher(spark, tmp_path, [first]).wait()
+    with pytest.raises(StreamingQueryException, match="OutOfOrderInput"):
+        start_publisher(spark, tmp_path, [late, last]).wait()
+    with settings(spark, {SET_ASIDE_SETTING: "true"}):
+        assert start_publisher(spark, tmp_path, []).wait().count() == 0
+
+    quarantine = read_table(spark, f"{tmp_path}/output/quarantine")
+    assert bag(quarantine.drop("reason")) == bag([first, last])
+    assert bag(read_table(spark, f"{tmp_path}/output/out_of_order")) == bag([late])

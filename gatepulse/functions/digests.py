stream_reading_publish: stop rescanning the key's digest

Symptom: Choosing each message's topic partition was the publisher's costliest stage.
Evidence: It took 21 CPU seconds for 2,050,052 rows. The hash takes 32 one-character substrings of the digest, and Spark walks the text from its start for each.
Fix: Take the substrings from the digest cast to binary, where a position is found directly. Hex digits are one byte each, so the partitions are the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 838 -> 885 s, shuffle 4.55 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 19.78 -> 6.83 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3944 -> 3805 s, shuffle 31.41 -> 25.88 GB, spill 0.00 -> 0.00 GB, read 191.40 -> 62.15 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 707 -> 809 s, shuffle 4.20 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 18.48 -> 6.36 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -30,7 +30,9 @@ def digest_hash(digest: Column) -> Column:
     Producers place a message by this number, so it must be the same here for a key's messages to
     stay in one partition. The digest is read once per character, so pass a column that holds it.
     """
-    codes = (F.ascii(digest.substr(32 - power, 1)).cast("bigint") for power in range(32))
+    # Spark finds a character by walking its text from the start, but a byte by its position.
+    digits = (digest.cast("binary").substr(32 - power, 1) for power in range(32))
+    codes = (F.ascii(digit.cast("string")).cast("bigint") for digit in digits)
     terms = (code * pow(31, power, 2**32) for power, code in enumerate(codes))
     return F.abs(sum(terms, F.lit(2**31)).bitwiseAND(2**32 - 1) - 2**31)
 

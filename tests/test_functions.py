@@ -90,6 +90,23 @@ def test_message_key_and_key_hash(apply):
     assert hashes == [1561023766, 2092918604, 1673356035]
 
 
+def test_key_hash_equals_the_producers_string_hash(apply):
+    def model(key):
+        code = 0
+        for character in hashlib.md5(key.encode()).hexdigest():
+            code = (31 * code + ord(character) + 2**31) % 2**32 - 2**31
+        return abs(code)
+
+    keys = ["", "é🌿", *map(str, range(200))]
+    hashes = apply(lambda key: digests.digest_hash(F.md5(key)), [*keys, None])
+    assert hashes == [*map(model, keys), None]
+
+
+def test_key_hash_picks_its_digits_as_bytes(spark):
+    hashed = frame(spark, "digest string", []).select(digests.digest_hash(F.col("digest")))
+    assert hashed.columns[0].count("substr(CAST(digest AS BINARY)") == 32
+
+
 def test_records_survive_their_json_form(spark):
     records = [(None, -1, 2**63 - 1), ('\x00\x1f"\\\n <é🌿', None, None)]
     rows = frame(spark, "name string, age int, ct bigint", records)
